@@ -60,7 +60,10 @@ def heavy_wallets(transactions: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(*named({"rows": "count(*)", "sketch": f"approx_top_k_accumulate(wallet, {counters})"}))
     )
-    merged = groups.agg(*named({"all_transactions": "sum(rows)", "sketch": f"approx_top_k_combine(sketch, {counters})"}))
+    # Under a constant key, an empty input gives no row instead of a merge of no sketches, which fails.
+    merged = groups.groupBy(F.lit("all")).agg(
+        *named({"all_transactions": "sum(rows)", "sketch": f"approx_top_k_combine(sketch, {counters})"})
+    )
     return (
         merged.selectExpr("all_transactions", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(F.col("count") >= 0.75 * share * F.col("all_transactions"))

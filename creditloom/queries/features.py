@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators import features, signals, token_units
-from creditloom.plans.scoring import store_features
+from creditloom.plans.scoring import FeatureTable
 from creditloom.queries.inputs import home_transactions
 from creditloom.sources.tables import read_table
 from creditloom.storage.scratch import scratch_folder
@@ -12,7 +12,7 @@ from creditloom.storage.scratch import scratch_folder
 def wallet_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the table of all 32 features."""
     table = features.wallet_features(home_transactions(spark, tables_dir))
-    return store_features(table, scratch_folder(spark, "features"))
+    return FeatureTable(spark, scratch_folder(spark, "features")).replace(table)
 
 
 def wallet_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def score_with_added_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _scores_from_feature_table(spark: SparkSession, tables_dir: str, settings: ModelSettings) -> DataFrame:
     folder = scratch_folder(spark, "scoring")
-    scoring.store_features(wallet_features(home_transactions(spark, tables_dir)), f"{folder}/features")
+    scoring.FeatureTable(spark, f"{folder}/features").replace(wallet_features(home_transactions(spark, tables_dir)))
     scores = scoring.score_feature_table(spark, f"{folder}/features", f"{folder}/scored_wallets", settings)
     return scores.select("wallet", "base_score", "is_anomaly", "penalised_score", "model_score", "final_score")
 
