@@ -15,7 +15,9 @@ def named(expressions: Mapping[str, str | Column]) -> list[Column]:
 
 def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns that are given as SQL text."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    kept = {name: f"`{name}`" for name in rows.columns}
+    computed = {name: f"{formula} AS `{name}`" for name, formula in formulas.items()}
+    return rows.selectExpr(*(kept | computed).values())
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite_or_zero(value: Column) -> Column:
-    """Replace null, NaN and infinite values by 0."""
+def finite_or_zero(formula: str) -> str:
+    """SQL for the value of `formula`, or 0 where that is null, NaN or infinite."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < float("inf"), value).otherwise(0)
+    return f"if(abs({formula}) < double('Infinity'), {formula}, 0)"
 
 
 def clip(value: Column, lowest: float, highest: float) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import long_form, named
-from creditloom.functions.numbers import clip
 from creditloom.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -60,8 +59,9 @@ class RobustScaling:
     def names(self) -> list[str]:
         return list(self.centres)
 
-    def scaled(self, name: str) -> Column:
-        return (F.col(name) - self.centres[name]) / self.divisors[name]
+    def scaled(self, name: str) -> str:
+        """SQL for the scaled value of a feature."""
+        return f"(`{name}` - {self.centres[name]!r}D) / {self.divisors[name]!r}D"
 
     def model_input(self, names: Sequence[str] | None = None) -> Column:
         """The scaled features, by default all of them, as one array in single precision.
@@ -69,5 +69,5 @@ class RobustScaling:
         The last bits of a distributed sum depend on the order of its parts. Dropping them keeps
         fitted models the same from run to run.
         """
-        values = [clip(self.scaled(name), -_MAX_FLOAT, _MAX_FLOAT) for name in names or self.names]
-        return F.array(*values).cast("array<float>")
+        values = [f"least(greatest({self.scaled(name)}, -{_MAX_FLOAT}), {_MAX_FLOAT})" for name in names or self.names]
+        return F.expr(f"cast(array({', '.join(values)}) AS array<float>)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creditloom.errors import SchemaError
-from creditloom.frames import named, union_all
+from creditloom.frames import named, union_all, with_formulas
 from creditloom.functions.numbers import finite_or_zero
 from creditloom.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from creditloom.operators import totals
@@ -98,8 +98,12 @@ def feature_schema(names: Sequence[str] = FEATURES) -> str:
 
 def feature_columns(names: Sequence[str]) -> list[Column]:
     """The named features as columns over per-wallet totals. Undefined and infinite values become 0."""
-    columns = {name: F.expr(FORMULAS[name]) for name in names}
-    return named({name: x.cast("long") if name in _COUNT_FEATURES else finite_or_zero(x) for name, x in columns.items()})
+    return named(
+        {
+            name: f"bigint({FORMULAS[name]})" if name in _COUNT_FEATURES else finite_or_zero(FORMULAS[name])
+            for name in names
+        }
+    )
 
 
 def wallet_features(
@@ -119,7 +123,7 @@ def wallet_features(
     median_of = [source for name, source in _MEDIAN_SOURCES.items() if name in names]
     extra = {f"added_{name}": aggregate for name, aggregate in added.items()}
     wallets = per_timeline(transactions, lambda part: totals.timeline_totals(part, median_of, extra), tie_break)
-    added_columns = {name: finite_or_zero(F.col(f"added_{name}").cast("double")) for name in added}
+    added_columns = {name: finite_or_zero(f"double(`added_{name}`)") for name in added}
     return wallets.select("wallet", *feature_columns(names), *named(added_columns))
 
 
@@ -136,7 +140,7 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def with_finite_features(features: DataFrame) -> DataFrame:
     """Replace null, NaN and infinite values by 0 in a feature table that may come from elsewhere."""
-    return features.withColumns({name: finite_or_zero(F.col(name)) for name in features.columns if name != "wallet"})
+    return with_formulas(features, {name: finite_or_zero(f"`{name}`") for name in features.columns if name != "wallet"})
 
 
 # The feature groups below do not depend on order, so they skip the sort of `wallet_features`.

@@ -63,7 +63,7 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
 
 
 def _shifted(rows: DataFrame, neighbours: Mapping[str, tuple[str, int]], window: WindowSpec) -> DataFrame:
-    return rows.withColumns({name: F.lead(column, offset).over(window) for name, (column, offset) in neighbours.items()})
+    return rows.withColumns({name: F.lead(*neighbour).over(window) for name, neighbour in neighbours.items()})
 
 
 class OrderedGroups:
@@ -125,20 +125,28 @@ class SlicedGroups(OrderedGroups):
     def with_neighbours(self, neighbours: Mapping[str, tuple[str, int]]) -> DataFrame:
         offsets = [offset for _, offset in neighbours.values()]
         borrowed = [self._edge_rows(reach) for reach in (min(0, *offsets), max(0, *offsets)) if reach]
-        rows = union_all([self.rows.withColumn(_SIDE, F.lit(0)), *borrowed])
+        rows = self._by_slice(union_all([self.rows.withColumn(_SIDE, F.lit(0)), *borrowed]))
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order, _SIDE)
         return _shifted(rows, neighbours, window).where(F.col(_SIDE) == 0).drop(_SIDE)
 
     def numbered(self, rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-        counted = self.rows.withColumn(name, F.lit(1))
-        return self._add_earlier_slices(super().numbered(rows, name, within), counted, {name: "sum"}, within)
+        local = super().numbered(self._by_slice(rows), name, within)
+        return self._add_earlier_slices(local, self.rows.withColumn(name, F.lit(1)), {name: "sum"}, within)
 
     def accumulated(self, rows: DataFrame, totals: Mapping[str, str], include_current: bool = True) -> DataFrame:
-        return self._add_earlier_slices(super().accumulated(rows, totals, include_current), rows, totals)
+        local = super().accumulated(self._by_slice(rows), totals, include_current)
+        return self._add_earlier_slices(local, rows, totals)
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return super()._window([_SLICE, *within])
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        """Spread slices over a fixed number of tasks; Spark skips this for rows that already are.
+
+        A busy group compresses so well that adaptive execution would put its slices back together.
+        """
+        return rows.repartition(self.slices, *self.keys, _SLICE)
+
     def _edge_rows(self, reach: int) -> DataFrame:
         """Copies of the rows that other slices need in order to look `reach` rows back or ahead.
 

@@ -32,7 +32,7 @@ def exact_quantiles(
     Null values are ignored. `rows` are read twice, so they should be stored. Passing their
     `row_count` lets a small input take a single aggregation instead.
     """
-    rows = rows.select(*keys, *(F.col(name).cast("double") for name in columns))
+    rows = rows.selectExpr(*keys, *(f"double(`{name}`) AS `{name}`" for name in columns))
     values = long_form(rows, keys, columns, "column").where("value IS NOT NULL")
     if row_count is not None and row_count <= group_limit(rows.sparkSession):
         ranked = values.groupBy(*keys, "column").agg(F.sort_array(F.collect_list("value")).alias("values"))

@@ -15,37 +15,38 @@ from creditloom.operators.totals import timeline_totals
 
 
 class Rule(NamedTuple):
-    """Points as a formula over features. With a cap, they are limited to the range from 0 to it."""
+    """Points as a weight times a measure over features. With a cap, they lie between 0 and the cap."""
 
-    formula: str
+    measure: str
+    weight: int
     cap: int | None = None
 
     @property
     def points(self) -> str:
-        limited = self.formula if self.cap is None else f"least(greatest({self.formula}, 0), {self.cap})"
-        return f"double({limited})"
+        weighted = f"double({self.measure}) * {self.weight}"
+        return weighted if self.cap is None else f"least(greatest({weighted}, 0), {self.cap})"
 
 
-# The scorecard: the starting score and the weights and caps of its terms.
+# The scorecard: the starting score, and the weights and caps of its terms.
 NEUTRAL_SCORE = 500
 REWARDS = {
-    "longevity": Rule("days_active / 30 * 50", cap=100),
-    "consistency": Rule("activity_consistency * 80"),
-    "deposit_cover": Rule("deposit_to_borrow_ratio * 20", cap=60),
-    "repayment": Rule("repay_to_borrow_ratio * 40", cap=40),
-    "diversification": Rule("unique_reserves * 10", cap=40),
-    "low_concentration": Rule("(1 - reserve_concentration) * 20"),
-    "action_balance": Rule("(1 - abs(deposit_ratio - borrow_ratio)) * 40"),
-    "healthy_cycles": Rule("healthy_patterns * 40"),
+    "longevity": Rule("days_active / 30", 50, cap=100),
+    "consistency": Rule("activity_consistency", 80),
+    "deposit_cover": Rule("deposit_to_borrow_ratio", 20, cap=60),
+    "repayment": Rule("repay_to_borrow_ratio", 40, cap=40),
+    "diversification": Rule("unique_reserves", 10, cap=40),
+    "low_concentration": Rule("1 - reserve_concentration", 20),
+    "action_balance": Rule("1 - abs(deposit_ratio - borrow_ratio)", 40),
+    "healthy_cycles": Rule("healthy_patterns", 40),
 }
 PENALTIES = {
-    "repeated_actions": Rule("consecutive_same_actions * 100"),
-    "rapid_fire": Rule("very_short_intervals * 100"),
-    "liquidations": Rule("liquidation_count * 50"),
-    "liquidation_rate": Rule("liquidation_frequency * 100"),
-    "heavy_borrowing": Rule("(borrow_ratio - 0.5D) * 200", cap=100),
-    "low_repayment": Rule("(0.3D - repay_ratio) * 100", cap=50),
-    "inactivity": Rule("(7 - days_active) * 10", cap=50),
+    "repeated_actions": Rule("consecutive_same_actions", 100),
+    "rapid_fire": Rule("very_short_intervals", 100),
+    "liquidations": Rule("liquidation_count", 50),
+    "liquidation_rate": Rule("liquidation_frequency", 100),
+    "heavy_borrowing": Rule("borrow_ratio - 0.5", 200, cap=100),
+    "low_repayment": Rule("0.3 - repay_ratio", 100, cap=50),
+    "inactivity": Rule("7 - days_active", 10, cap=50),
 }
 
 # The features that the rules read. None is a median, so rule scores need only mergeable totals.
@@ -98,6 +99,21 @@ def rule_scores(
     return score_totals(per_timeline(transactions, lambda part: timeline_totals(part, extra=extra), tie_break))
 
 
+def score_reasons(scores: DataFrame, count: int = 3) -> DataFrame:
+    """For each wallet, the rules that cost it the most points: penalties taken and rewards missed."""
+    # A reward without a cap measures a share, so its weight is the most that it can give.
+    losses = {name: f"{rule.cap or rule.weight} - {rule.points}" for name, rule in REWARDS.items()}
+    losses |= {name: rule.points for name, rule in PENALTIES.items()}
+    # Losses that agree to six decimals are ordered by name.
+    entries = [f"struct(-rint(({x}) * 1e6) AS place, '{name}' AS reason, {x} AS lost)" for name, x in losses.items()]
+    largest = F.slice(F.sort_array(F.array(*map(F.expr, entries))), 1, count)
+    return (
+        scores.select("wallet", "rule_score", F.posexplode(largest).alias("index", "loss"))
+        .where("loss.lost > 0")
+        .selectExpr("wallet", "rule_score", "index + 1 AS reason_rank", "loss.reason", "loss.lost AS points_lost")
+    )
+
+
 def top_bot_wallets(scores: DataFrame, count: int = 100) -> DataFrame:
     """The wallets of `rule_scores` that lose the most points for repetitive, rapid-fire activity."""
     # With 25 decimals, two shares compare as equal only if they are the same fraction.

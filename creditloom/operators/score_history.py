@@ -4,24 +4,14 @@ A transaction's signals look only backwards, so the totals of any beginning of a
 totals. Scoring a wallet at a thousand points in time costs one pass, not a thousand.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.score_ranges import all_score_ranges, score_range
 from creditloom.functions.times import utc_month
 from creditloom.operators.ordered_groups import OrderedGroups
-from creditloom.operators.rules import rule_scores, score_totals
+from creditloom.operators.rules import score_totals
 from creditloom.operators.signals import per_timeline, with_signals
-from creditloom.operators.totals import (
-    ORDINAL_TOTALS,
-    PLAIN_TOTALS,
-    SEQUENCE_TOTALS,
-    plain_totals,
-    totals_of_rows,
-    with_ordinals,
-)
+from creditloom.operators.totals import ORDINAL_TOTALS, PLAIN_TOTALS, SEQUENCE_TOTALS, totals_of_rows, with_ordinals
 
 _TOTALS = PLAIN_TOTALS | SEQUENCE_TOTALS | ORDINAL_TOTALS
 _RUNNING = {name: total.aggregate for name, total in _TOTALS.items()}
@@ -65,26 +55,3 @@ def scores_before_borrows(transactions: DataFrame) -> DataFrame:
     return borrows.join(scores, ["wallet", "ts"], "left").selectExpr(
         "txn_id", "wallet", "ts", "coalesce(transactions, 0) AS prior_transactions", "base_score", "rule_score"
     )
-
-
-def liquidation_backtest(transactions: DataFrame, cut_off: datetime) -> DataFrame:
-    """By score range at `cut_off`: how many wallets were active, and how many liquidated, from then on."""
-    is_earlier = F.col("ts") < F.lit(cut_off)
-    scores = rule_scores(transactions.where(is_earlier)).select("wallet", "rule_score")
-    later = plain_totals(transactions.where(~is_earlier)).select("wallet", "liquidations")
-    outcomes = (
-        scores.join(later, "wallet", "left")
-        .groupBy(score_range(F.col("rule_score")).alias("score_range"))
-        .agg(
-            F.count("*").alias("wallets"),
-            F.count("liquidations").alias("active_later"),
-            F.count_if(F.col("liquidations") > 0).alias("liquidated_later"),
-        )
-    )
-    return (
-        all_score_ranges(transactions.sparkSession)
-        .select("score_range")
-        .join(outcomes, "score_range", "left")
-        .fillna(0)
-        .withColumn("liquidation_rate", F.try_divide("liquidated_later", "wallets"))
-    )

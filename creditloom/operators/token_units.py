@@ -28,10 +28,7 @@ def with_token_units(transactions: DataFrame, reserve_assets: DataFrame) -> Data
 
 def reserve_positions(transactions: DataFrame, reserve_assets: DataFrame) -> DataFrame:
     """Per wallet and asset: its share of the wallet's transactions and its flows in tokens."""
-    flows = {
-        name: finite_or_zero(F.sum(F.when(F.col("action") == action, F.col("tokens"))))
-        for name, action in _POSITIONS.items()
-    }
+    flows = {name: finite_or_zero(f"sum(if(action = '{action}', tokens, 0))") for name, action in _POSITIONS.items()}
     positions = (
         with_token_units(transactions.where("reserve IS NOT NULL"), reserve_assets)
         .groupBy("wallet", "reserve", "decimals_used")

@@ -91,7 +91,8 @@ def ingest_exports(spark: SparkSession, path: str, output: str, run: int | None
 
     `output/load_report` lists every file with its status, which for a refused file is the reason.
     """
-    loaded = checkpoint(exports.load_exports(read_export_folder(spark, path)))
+    # Without the rebalance, many small exports would make as many small Parquet files.
+    loaded = checkpoint(exports.load_exports(read_export_folder(spark, path)).hint("rebalance"))
     report = SnapshotTable(spark, f"{output}/load_report").replace(exports.load_report(loaded))
     reasons = (*exports.REFUSED_SHAPES, "empty")
     figures = {

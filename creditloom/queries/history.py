@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators import filings, score_history
+from creditloom.operators import backtest, filings, score_history
 from creditloom.plans import refresh
 from creditloom.queries.inputs import home_transactions
 from creditloom.sources.tables import read_table
@@ -41,7 +41,12 @@ def score_before_each_borrow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def liquidation_backtest(spark: SparkSession, tables_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
     """Whether the score predicts risk: later liquidation rates by score range at a cut-off."""
-    return score_history.liquidation_backtest(home_transactions(spark, tables_dir), cut_off)
+    return backtest.liquidation_rates(backtest.outcomes_by_score(home_transactions(spark, tables_dir), cut_off))
+
+
+def score_discrimination(spark: SparkSession, tables_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """The backtest in three numbers: AUC, Gini coefficient and Kolmogorov-Smirnov distance."""
+    return backtest.discrimination(backtest.outcomes_by_score(home_transactions(spark, tables_dir), cut_off))
 
 
 def upsert_current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

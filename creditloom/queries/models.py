@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import named
-from creditloom.models import anomalies, evaluation, scaling
+from creditloom.models import anomalies, drift, evaluation, scaling
 from creditloom.models.scoring import ModelSettings, fit_and_score
 from creditloom.operators.features import FEATURES, wallet_features
 from creditloom.plans import scoring
@@ -64,15 +64,24 @@ def boosted_refiner_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores_from_feature_table(spark, tables_dir, ModelSettings(refiner="boosted"))
 
 
+def _other_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wallet_features(other_transactions(spark, tables_dir), tie_break=["event_id"])
+
+
 def score_with_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the models on the home history, then score other protocols' wallets with them."""
     folder = scratch_folder(spark, "scoring")
     scoring.ModelStore(spark, f"{folder}/models").save(fit_and_score(stored_features(spark, tables_dir)).models)
-    features = wallet_features(other_transactions(spark, tables_dir), tie_break=["event_id"])
+    features = _other_features(spark, tables_dir)
     scores = scoring.score_with_saved_models(features, f"{folder}/models", f"{folder}/scored_wallets")
     return scores.select("wallet", "base_score", "anomaly_score", "is_anomaly", "model_score", "final_score")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far other protocols' wallets differ from the home wallets that the models are fitted on."""
+    return drift.feature_drift(stored_features(spark, tables_dir), _other_features(spark, tables_dir), FEATURES)
+
+
 def robust_scaler_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact quartiles and the divisor of each of the 32 features."""
     return scaling.scaler_parameters(stored_features(spark, tables_dir), FEATURES)

@@ -23,6 +23,11 @@ def rule_score_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.explain_points(scored_wallets(spark, tables_dir), rules.PENALTIES)
 
 
+def score_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three rules that cost each wallet the most points, to tell a borrower why."""
+    return rules.score_reasons(scored_wallets(spark, tables_dir))
+
+
 def top_bot_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred wallets that lose the most points for bot-like behaviour."""
     return rules.top_bot_wallets(scored_wallets(spark, tables_dir))

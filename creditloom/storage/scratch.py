@@ -52,10 +52,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `others`.
+    """The `rows` whose keys occur in `others`, in a form that may be read more than once.
 
     The keys are counted first, so that a small batch filters a large table where it lies. Left to
-    itself, Spark would start shuffling the table before it learns how few the keys are.
+    itself, Spark would start shuffling the table before it learns how few the keys are. With many
+    keys the table is shuffled, once.
     """
-    wanted = broadcast_if_small(checkpoint(others.select(*keys).distinct()))
-    return rows.join(wanted, list(keys), "left_semi").select(rows.columns)
+    wanted = checkpoint(others.select(*keys).distinct())
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows.columns)
+    return scratch_table(rows.join(wanted, list(keys), "left_semi").select(rows.columns))

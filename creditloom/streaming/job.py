@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.storage.scratch import checkpoint
 from creditloom.storage.tables import AppendTable, UpsertTable
 
 
@@ -54,8 +55,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        if self.keeps_state:
+            # Computing the rows commits the state. That must happen exactly once, even for a stored batch.
+            rows = checkpoint(rows)
         if not self.table.has_reached(batch):
             self.apply_batch(rows, batch)
-        elif self.keeps_state:
-            # Spark commits a batch's state only when its rows are consumed, even if they are stored already.
-            rows.write.format("noop").mode("append").save()

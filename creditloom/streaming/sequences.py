@@ -61,7 +61,7 @@ class DailyHistory:
             .select("wallet", "day", "is_revised")
         )
         transactions = self.transactions.read(before=batch + 1).join(broadcast_if_small(days), ["wallet", "day"])
-        return Revision(days.where("is_revised"), transactions)
+        return Revision(days.where("is_revised"), checkpoint(transactions))
 
 
 class LiveRuleScores(StreamJob):

@@ -44,7 +44,7 @@ class DailyActivity(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = totals_of_rows({name: PLAIN_TOTALS[name] for name in (*_DAILY_COUNTS, "volume")})
         days = clean_history(stream).groupBy("wallet", utc_date(F.col("ts")).alias("activity_date")).agg(*totals)
-        return days.withColumn("volume", finite_or_zero(F.col("volume")))
+        return days.withColumn("volume", F.expr(finite_or_zero("volume")))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(rows, batch)

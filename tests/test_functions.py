@@ -95,7 +95,7 @@ def test_json_of_any_length_is_read_whole(spark):
 
 def test_undefined_and_infinite_values_become_zero(spark):
     values = spark.createDataFrame([(x,) for x in (None, math.nan, math.inf, -math.inf, -1.5)], "x double")
-    assert [row[0] for row in values.select(finite_or_zero(F.col("x"))).collect()] == [0, 0, 0, 0, -1.5]
+    assert [row[0] for row in values.selectExpr(finite_or_zero("x")).collect()] == [0, 0, 0, 0, -1.5]
 
 
 def test_numbers_are_printed_from_their_exact_binary_value(spark):

@@ -9,7 +9,14 @@ RESCORINGS = [queries.token_unit_rule_scores, queries.deduplicated_rule_scores,
 
 @pytest.mark.parametrize(
     "query",
-    [queries.rule_scores, queries.rule_score_rewards, queries.rule_score_penalties, queries.top_bot_wallets, *RESCORINGS],
+    [
+        queries.rule_scores,
+        queries.rule_score_rewards,
+        queries.rule_score_penalties,
+        queries.score_reasons,
+        queries.top_bot_wallets,
+        *RESCORINGS,
+    ],
 )
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, query.__name__)

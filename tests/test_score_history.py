@@ -22,6 +22,7 @@ ORDERED_QUERIES = [
     [
         *ORDERED_QUERIES,
         (queries.liquidation_backtest, "liquidation_backtest"),
+        (queries.score_discrimination, "score_discrimination"),
         (queries.incremental_feature_refresh, "refreshed_features"),
         (queries.upsert_current_scores, "current_scores"),
         (queries.score_range_migration, "score_range_migration"),
