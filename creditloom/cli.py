@@ -51,8 +51,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         folder = job.score_events(spark.read.json(args.input, primitivesAsString=True))
     else:
         folder = job.score_events(spark.read.load(args.input, format=args.format, header=True))
-    summary = job.summary().first()
-    print(f"Scored {summary.wallets} wallets: mean {summary.mean_score:.1f}, {summary.min_score} to {summary.max_score}")
+    run = job.summary().first()
+    print(f"Scored {run.wallets} wallets: mean {run.mean_score:.1f}, {run.min_score} to {run.max_score}")
     print(folder)
 
 

@@ -5,18 +5,21 @@ Every function takes one row per wallet and the name of its integer score column
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import long_form, named
 from creditloom.functions.numbers import clip
 from creditloom.functions.score_ranges import (
+    CLASSIFICATIONS,
     HIGH_SEGMENT_FROM,
     LOW_SEGMENT_BELOW,
+    MAX_SCORE,
+    MIN_SCORE,
     RANGE_NAMES,
-    all_score_ranges,
     score_range,
 )
 from creditloom.operators.quantiles import exact_quantiles
@@ -63,6 +66,24 @@ def _wallets_by(scores: DataFrame, *columns: str | Column) -> DataFrame:
     return scores.groupBy(*columns).agg(F.count("*").alias("wallets"))
 
 
+def sums_by_range(rows: DataFrame, score: str, values: Mapping[str, str]) -> DataFrame:
+    """Ten rows, one per `score_range` with its `classification`, holding the sums of integer `values`.
+
+    An empty range has sums of 0. For each value, `all_<name>` is its sum over all ranges.
+    """
+    lines = []
+    for name, classification in zip(RANGE_NAMES, CLASSIFICATIONS, strict=True):
+        cells = [f"'{name}' AS score_range", f"'{classification}' AS classification"]
+        cells += [f"coalesce(sum(if(in_range = '{name}', {value}, 0)), 0) AS {key}" for key, value in values.items()]
+        lines.append(f"struct({', '.join(cells)})")
+    overall = [f"coalesce(sum({value}), 0) AS all_{key}" for key, value in values.items()]
+    return (
+        rows.withColumn("in_range", score_range(F.col(score)))
+        .selectExpr(f"array({', '.join(lines)}) AS lines", *overall)
+        .select(F.inline("lines"), *(f"all_{key}" for key in values))
+    )
+
+
 def score_stats(scores: DataFrame, score: str) -> DataFrame:
     """One row: the number of wallets and the mean, median, deviation and extremes of their scores."""
     statistics = {f"{name}_score": f"{aggregate}({score})" for name, aggregate in STATISTICS.items()}
@@ -71,10 +92,9 @@ def score_stats(scores: DataFrame, score: str) -> DataFrame:
 
 def score_distribution(scores: DataFrame, score: str) -> DataFrame:
     """The ten score ranges, empty ones too, with their wallets, percentage and class."""
-    counts = _wallets_by(scores, score_range(F.col(score)).alias("score_range"))
-    shares = counts.withColumn("percentage", 100 * F.col("wallets") / F.sum("wallets").over(Window.partitionBy()))
-    ranges = all_score_ranges(scores.sparkSession).join(shares, "score_range", "left").fillna(0)
-    return ranges.select("score_range", "wallets", "percentage", "classification")
+    return sums_by_range(scores, score, {"wallets": "1"}).selectExpr(
+        "score_range", "wallets", "100 * wallets / greatest(all_wallets, 1) AS percentage", "classification"
+    )
 
 
 def segment_profile(scores: DataFrame, score: str, segment: Segment) -> DataFrame:
@@ -133,10 +153,10 @@ def with_score_rank(scores: DataFrame, score: str) -> DataFrame:
 
     `scores` are read twice, so they should be stored.
     """
-    higher = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("wallets").over(higher), F.lit(0)) + 1
-    ranks = _wallets_by(scores, score).select(score, rank.alias("score_rank"))
-    return scores.join(F.broadcast(ranks), score).select(*scores.columns, "score_rank")
+    wallets = dict(_wallets_by(scores, score).collect())
+    ranks = accumulate((wallets.get(higher, 0) for higher in range(MAX_SCORE, MIN_SCORE, -1)), initial=1)
+    from_top = F.expr(f"array({', '.join(f'{rank}L' for rank in ranks)})")
+    return scores.withColumn("score_rank", F.get(from_top, MAX_SCORE - F.col(score)))
 
 
 def score_range_profiles(scores: DataFrame, score: str, features: Sequence[str]) -> DataFrame:

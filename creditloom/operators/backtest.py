@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.frames import named
-from creditloom.functions.score_ranges import all_score_ranges, score_range
+from creditloom.operators.analysis import sums_by_range
 from creditloom.operators.rules import rule_scores
 from creditloom.operators.totals import plain_totals
 
@@ -30,14 +30,9 @@ def outcomes_by_score(transactions: DataFrame, cut_off: datetime) -> DataFrame:
 
 def liquidation_rates(outcomes: DataFrame) -> DataFrame:
     """The later liquidation rate in each of the ten score ranges; null for an empty one."""
-    by_range = outcomes.groupBy(score_range(F.col("rule_score")).alias("score_range"))
-    return (
-        all_score_ranges(outcomes.sparkSession)
-        .select("score_range")
-        .join(by_range.agg(*(F.sum(name).alias(name) for name in _OUTCOMES)), "score_range", "left")
-        .fillna(0)
-        .withColumn("liquidation_rate", F.try_divide("liquidated_later", "wallets"))
-    )
+    ranges = sums_by_range(outcomes, "rule_score", {name: name for name in _OUTCOMES})
+    rate = F.try_divide("liquidated_later", "wallets")
+    return ranges.select("score_range", *_OUTCOMES, rate.alias("liquidation_rate"))
 
 
 def discrimination(outcomes: DataFrame) -> DataFrame:

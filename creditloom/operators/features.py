@@ -165,7 +165,8 @@ def reserve_features(transactions: DataFrame) -> DataFrame:
 
 
 def calendar_features(transactions: DataFrame) -> DataFrame:
-    wallets = with_day(transactions).groupBy("wallet").agg(F.count("*").alias("transactions"), *totals.calendar_totals())
+    aggregates = [F.count("*").alias("transactions"), *totals.calendar_totals()]
+    wallets = with_day(transactions).groupBy("wallet").agg(*aggregates)
     return wallets.select("wallet", *feature_columns(CALENDAR_FEATURES))
 
 

@@ -48,7 +48,9 @@ def exact_quantiles(
     return neighbours.select(*keys, "column", "probability", quantile.alias("quantile"))
 
 
-def _brackets(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], keys: Sequence[str]) -> DataFrame:
+def _brackets(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], keys: Sequence[str]
+) -> DataFrame:
     """Each quantile's exact `position`, and values `low` and `high` around it; null is no bound."""
     edges = [min(1.0, max(0.0, p + margin)) for p in probabilities for margin in (-_MARGIN, _MARGIN)]
     sketches = [

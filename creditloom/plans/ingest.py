@@ -13,10 +13,10 @@ from creditloom.errors import NoDataError
 from creditloom.frames import named
 from creditloom.sources import events, exports, feed, history
 from creditloom.sources.export_folder import read_export_folder
-from creditloom.sources.field_names import ALIASES
+from creditloom.sources.field_names import ALIASES, choose_sources
 from creditloom.sources.tables import read_checked
 from creditloom.storage import files
-from creditloom.storage.scratch import checkpoint, scratch_table
+from creditloom.storage.scratch import scratch_table
 from creditloom.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -42,14 +42,14 @@ class Loaded(NamedTuple):
 class TransactionTable(SnapshotTable):
     """A table of standard transactions, stored together with the counts of its load."""
 
-    def store(self, transactions: DataFrame, rows_in: int, number: int | None = None) -> Loaded:
-        """Replace the table. With no transaction it fails and keeps the old one."""
+    def store(self, transactions: DataFrame, rows_in: int, number: int | None, allow_empty: bool = False) -> Loaded:
+        """Replace the table. Unless `allow_empty`, a load of no transactions fails and keeps the old one."""
         written = Observation()
         with self.new_version(number) as folder:
             transactions.observe(written, F.count("*").alias("rows")).write.parquet(folder)
             counts = LoadCounts(rows_in, written.get["rows"])
             log.info("Read %d rows: removed %d, kept %d", counts.rows_in, counts.rows_removed, counts.rows_out)
-            if counts.rows_out == 0:
+            if counts.rows_out == 0 and not allow_empty:
                 raise NoDataError(f"no valid transaction among {counts.rows_in} rows")
             files.write_text(self.spark, f"{folder}/{_COUNTS_FILE}", json.dumps(asdict(counts)))
         return Loaded(self.spark.read.schema(transactions.schema).parquet(folder), counts)
@@ -75,15 +75,17 @@ def quarantine_history(spark: SparkSession, table: str, output: str) -> DataFram
     return SnapshotTable(spark, f"{output}/quarantine").replace(rejected)
 
 
-def ingest_events(source: DataFrame, output: str, keep: Sequence[str] = (), run: int | None = None) -> Loaded:
+def ingest_events(
+    source: DataFrame, output: str, keep: Sequence[str] = (), run: int | None = None, allow_empty: bool = False
+) -> Loaded:
     """Load a table with alias column names into `output/transactions`, keeping the columns `keep`."""
-    for target, column in events.source_columns(source.schema).items():
+    for target, column in choose_sources(source.columns).items():
         if column is None:
             log.warning("No column feeds '%s'; it is filled with its default", target)
         elif column != target:
             log.info("Column '%s' feeds '%s'", column, target)
     transactions = events.standardise_events(source, keep)
-    return transaction_table(source.sparkSession, output).store(transactions, source.count(), run)
+    return transaction_table(source.sparkSession, output).store(transactions, source.count(), run, allow_empty)
 
 
 def ingest_exports(spark: SparkSession, path: str, output: str, run: int | None = None) -> Loaded:
@@ -91,8 +93,8 @@ def ingest_exports(spark: SparkSession, path: str, output: str, run: int | None
 
     `output/load_report` lists every file with its status, which for a refused file is the reason.
     """
-    # Without the rebalance, many small exports would make as many small Parquet files.
-    loaded = checkpoint(exports.load_exports(read_export_folder(spark, path)).hint("rebalance"))
+    # The rebalance spreads the records of a large export and gathers those of many small ones.
+    loaded = scratch_table(exports.load_exports(read_export_folder(spark, path)).hint("rebalance"))
     report = SnapshotTable(spark, f"{output}/load_report").replace(exports.load_report(loaded))
     reasons = (*exports.REFUSED_SHAPES, "empty")
     figures = {

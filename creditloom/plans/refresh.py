@@ -40,6 +40,11 @@ class FeatureRefresh:
     def apply_batch(self, raw: DataFrame, batch_date: date) -> None:
         """Take in a batch of raw rows. Batches come in date order; one that is done changes nothing."""
         batch = batch_date.toordinal()
+        taken = [version.number for version in self.history.versions()]
+        if taken and batch not in taken:
+            last_date = date.fromordinal(taken[-1])
+            if batch_date < last_date or not self.features.has_reached(taken[-1]):
+                raise ValueError(f"the batch of {last_date} is later than that of {batch_date}, or is unfinished")
         if self.features.has_reached(batch):
             log.info("The batch of %s is already done", batch_date)
             return

@@ -9,7 +9,7 @@ from creditloom.plans.ledger import Ledger
 from creditloom.queries.inputs import home_transactions, unpacked_exports
 from creditloom.sources import exports, feed, history
 from creditloom.sources.tables import TRANSACTION_COLUMNS, read_table, table_path
-from creditloom.storage.scratch import scratch_folder
+from creditloom.storage.scratch import scratch_folder, scratch_table
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def daily_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_file_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shape of each JSON export, where its records are and how many it has."""
-    located = exports.locate_records(read_table(spark, tables_dir, "export_files"))
-    return located.select("file_id", "shape", "list_key", "record_count")
+    return exports.file_shapes(read_table(spark, tables_dir, "export_files"))
 
 
 def export_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def export_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load report of each export."""
-    loaded = exports.load_exports(read_table(spark, tables_dir, "export_files"))
+    loaded = scratch_table(exports.load_exports(read_table(spark, tables_dir, "export_files")))
     return exports.load_report(loaded).drop("file_name", "defaulted_fields")
 
 
@@ -59,8 +58,8 @@ def load_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_protocol_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load other protocols' events into a standard transaction table by resolving their column names."""
-    events = read_table(spark, tables_dir, "protocol_events")
-    return ingest.ingest_events(events, scratch_folder(spark, "ingest"), keep=("event_id", "protocol")).transactions
+    events, output = read_table(spark, tables_dir, "protocol_events"), scratch_folder(spark, "ingest")
+    return ingest.ingest_events(events, output, keep=("event_id", "protocol"), allow_empty=True).transactions
 
 
 def normalise_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
-SELECT
-    feature,
-    if(min(value) < max(value) AND min(rule_score) < max(rule_score), corr(value, rule_score), NULL) AS correlation
-FROM {feature_values}
-JOIN {rule_scores} USING (wallet)
-GROUP BY feature
+WITH correlations AS (
+    SELECT corr(COLUMNS(* EXCLUDE (wallet, base_score, rule_score)), rule_score) FROM {scored_wallets}
+)
+SELECT feature, if(isnan(correlation), NULL, correlation) AS correlation
+FROM correlations UNPIVOT INCLUDE NULLS (correlation FOR feature IN (COLUMNS(*)))

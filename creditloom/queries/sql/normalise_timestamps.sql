@@ -13,7 +13,8 @@ WITH texts AS (
 instants AS (
     SELECT
         *,
-        if(number.sign = '-', -1, 1) * try_cast(number.seconds || rpad(number.fraction, 6, '0') AS BIGINT) AS epoch_micros,
+        if(number.sign = '-', -1, 1) * try_cast(number.seconds || rpad(number.fraction, 6, '0') AS BIGINT)
+            AS epoch_micros,
         if(iso.sign = '-', -1, 1) * (('0' || iso.zone_hours)::BIGINT * 60 + ('0' || iso.zone_minutes)::BIGINT) AS shift,
         ('0' || iso.hours)::BIGINT * 60 + ('0' || iso.minutes)::BIGINT - shift AS minutes,
         epoch_us(try_cast(iso.date AS DATE)) + minutes * 60000000 + (iso.seconds || rpad(iso.fraction, 6, '0'))::BIGINT

@@ -1,5 +1,10 @@
 WITH statistics AS (
-    SELECT mean_score AS mean, median_score AS median, std_score AS std, min_score::DOUBLE AS min, max_score::DOUBLE AS max
+    SELECT
+        mean_score AS mean,
+        median_score AS median,
+        std_score AS std,
+        min_score::DOUBLE AS min,
+        max_score::DOUBLE AS max
     FROM {score_stats}
 ),
 low AS (SELECT wallets::DOUBLE AS count, * EXCLUDE wallets FROM {low_score_profile}),

@@ -1,51 +1,37 @@
 """Tables of transactions under other column names, such as the events of other protocols."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType, TimestampType
+from pyspark.sql.types import AtomicType, DataType, NumericType, TimestampType
 
 from creditloom.frames import with_costly_columns
 from creditloom.functions.amounts import parse_amount, to_tokens
 from creditloom.functions.times import from_epoch_seconds, in_epoch_range, parse_time
-from creditloom.sources.field_names import ALIASES, DETAIL_KEYS, DETAILS_FIELD, UNKNOWN, exact_names
+from creditloom.sources.field_names import UNKNOWN, choose_sources
+from creditloom.sources.tables import IS_VALID_TRANSACTION, leaf_types
 
 
-def source_columns(schema: StructType) -> dict[str, str | None]:
-    """For each standard field, the column that feeds it, or None if its default applies.
+def _text(source: str, data_type: DataType | None) -> Column:
+    """A column's values as text. A nested column, or a nested field that is not there, has none."""
+    return (F.col(source) if isinstance(data_type, AtomicType) else F.lit(None)).cast("string")
 
-    Among several aliases the first column of the table wins.
-    """
-    details = schema[DETAILS_FIELD].dataType if DETAILS_FIELD in schema.names else None
-    detail_names = details.names if isinstance(details, StructType) else []
-    sources = {}
-    for target, aliases in ALIASES.items():
-        folded = {alias.lower() for alias in aliases}
-        candidates = [
-            *(f"{DETAILS_FIELD}.{name}" for name in detail_names if name == DETAIL_KEYS.get(target)),
-            *(name for name in exact_names(target) if name in schema.names),
-            *(name for name in schema.names if name.lower() in folded),
-        ]
-        sources[target] = candidates[0] if candidates else None
-    return sources
-
-
-def _time(events: DataFrame, source: str) -> Column:
-    value, data_type = F.col(source), events.select(source).schema[0].dataType
+
+def _time(source: str, data_type: DataType | None) -> Column:
     if isinstance(data_type, TimestampType):
-        return F.when(in_epoch_range(F.unix_seconds(value)), value)
+        return F.when(in_epoch_range(F.unix_seconds(source)), F.col(source))
     if isinstance(data_type, NumericType):
-        return from_epoch_seconds(value.try_cast("decimal(16,6)"))
-    return parse_time(value.cast("string"))
+        return from_epoch_seconds(F.col(source).try_cast("decimal(16,6)"))
+    return parse_time(_text(source, data_type))
 
 
-def _amount(events: DataFrame, source: str) -> Column:
-    value, data_type = F.col(source), events.select(source).schema[0].dataType
+def _amount(source: str, data_type: DataType | None) -> Column:
+    # As text, a large number would be printed with an exponent, which the lenient conversion misreads.
     if isinstance(data_type, NumericType):
-        return to_tokens(F.nanvl(F.abs(value.cast("double")), F.lit(0.0)))
-    return parse_amount(value.cast("string"))
+        return to_tokens(F.nanvl(F.abs(F.col(source).cast("double")), F.lit(0.0)))
+    return parse_amount(_text(source, data_type))
 
 
 def standardise_events(events: DataFrame, keep: Sequence[str] = (), now: datetime | None = None) -> DataFrame:
@@ -54,24 +40,23 @@ def standardise_events(events: DataFrame, keep: Sequence[str] = (), now: datetim
     A null in the chosen column is never filled from another alias. Where the table has no column at
     all for a field, the amount is 0, the time is `now`, and text is 'unknown'.
     """
-    sources = source_columns(events.schema)
+    sources, types = choose_sources(events.columns), leaf_types(events.schema)
 
-    def text(target: str) -> Column:
-        return F.col(sources[target]).cast("string") if sources[target] else F.lit(UNKNOWN)
+    def read(target: str, convert: Callable[[str, DataType | None], Column], default: object) -> Column:
+        source = sources[target]
+        return convert(source, types.get(source)) if source else F.lit(default)
 
-    amount = _amount(events, sources["amount"]) if sources["amount"] else F.lit(0.0)
-    ts = _time(events, sources["timestamp"]) if sources["timestamp"] else F.lit(now or datetime.now(timezone.utc))
     return (
-        with_costly_columns(events, {"_ts": ts})
+        with_costly_columns(events, {"_ts": read("timestamp", _time, now or datetime.now(timezone.utc))})
         .select(
             *keep,
-            text("user").alias("wallet"),
-            text("action").alias("action"),
-            text("reserve").alias("reserve"),
-            amount.alias("amount"),
+            read("user", _text, UNKNOWN).alias("wallet"),
+            read("action", _text, UNKNOWN).alias("action"),
+            read("reserve", _text, UNKNOWN).alias("reserve"),
+            read("amount", _amount, 0.0).alias("amount"),
             F.col("_ts").alias("ts"),
         )
-        .where("wallet IS NOT NULL AND action IS NOT NULL AND ts IS NOT NULL")
+        .where(IS_VALID_TRANSACTION)
     )
 
 

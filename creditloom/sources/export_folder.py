@@ -32,13 +32,18 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at `path`, which is a file, a folder or a pattern.
 
     Unless its name says otherwise, a file is identified by a hash of its path and arrived when it
-    was last modified. Spark passes over files of no bytes and names that start with `_` or `.`.
+    was last modified. Spark passes over names that start with `_` or `.`.
     """
-    return _as_exports(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+    documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Spark lists a file of no bytes but reads no row from it, which would keep it out of the load report.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
+    blank = listed.join(documents.select(F.input_file_name().alias("path")), "path", "left_anti")
+    blank = blank.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    return _as_exports(documents.unionByName(blank, allowMissingColumns=True))
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive in a folder, as a stream with the columns of `read_export_folder`."""
+    """The files with content that arrive in a folder, as a stream with the columns of `read_export_folder`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _as_exports(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path))
 
@@ -46,10 +51,11 @@ def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 1
 def unpack_exports(exports: DataFrame, folder: str) -> None:
     """Write archived exports out as JSON files, in parallel, keeping their ids and arrival times."""
     spark = exports.sparkSession
-    folder = files.qualified(spark, folder)
+    # Arrow knows Hadoop's s3a scheme as s3.
+    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(folder, safe="/:@"))
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
         file_system.create_dir(path)
         # Files get their name only when whole, so a lost or duplicate task leaves no cut-off export.
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
@@ -62,8 +68,7 @@ def unpack_exports(exports: DataFrame, folder: str) -> None:
 
     documents = exports.select(
         F.format_string(_STAMPED_NAME, "file_id", F.unix_micros("received_at")).alias("name"),
-        # The line feed keeps an export without a body visible to Spark, to be reported as malformed.
-        F.concat_ws("", "body", F.lit("\n")).cast("binary").alias("content"),
+        F.coalesce("body", F.lit("")).cast("binary").alias("content"),
     )
     written = documents.mapInArrow(write_files, "name string").count()
     files.write_text(spark, f"{folder}/_UNPACKED", f"{written}\n")

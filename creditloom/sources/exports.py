@@ -1,164 +1,135 @@
 """JSON exports: whole documents of any supported shape and field naming.
 
-Every file has its own shape and its own field names, so both are worked out inside the file's row.
-Loading is one pass without a shuffle, and works on streams as it does on tables.
+A document is decoded once, into a row for the file and a row for each of its records. From there on
+records are ordinary rows, so the work on even a very large export is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.frames import named, with_costly_columns
-from creditloom.functions import json_text
 from creditloom.functions.amounts import parse_amount
-from creditloom.functions.times import parse_time
-from creditloom.sources.field_names import ALIASES, DETAIL_KEYS, DETAILS_FIELD, UNKNOWN, exact_names
+from creditloom.functions.times import MICROS_PER_SECOND, parse_time
+from creditloom.sources import export_decoder, field_names
+from creditloom.sources.export_decoder import decode
+from creditloom.sources.field_names import ALIASES, UNKNOWN
+from creditloom.sources.tables import IS_VALID_TRANSACTION, TRANSACTION_COLUMNS
+
+# The decoder travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(export_decoder)
+cloudpickle.register_pickle_by_value(field_names)
 
-# Keys under which an object is expected to hold its records, in order of preference.
-LIST_KEYS = ("transactions", "data")
 REFUSED_SHAPES = ("malformed", "unsupported")
 SAMPLE_AMOUNTS = 5
 
+_ROWS_PER_BATCH = 10_000
+_TEXTS = dict.fromkeys(ALIASES, pa.string())
+_LAYOUT = {
+    "shape": pa.string(),
+    "list_key": pa.string(),
+    "record_count": pa.int64(),
+    "field_count": pa.int64(),
+    "sources": pa.struct(_TEXTS),
+}
+_DECODED = pa.schema(
+    {"file_id": pa.int64(), "file_name": pa.string(), "layout": pa.struct(_LAYOUT), "record_no": pa.int64(), **_TEXTS}
+)
 
-def _list_key(members: Column) -> Column:
-    """The preferred key that an object has, or else its first key that holds an array."""
-    ever_arrays = F.filter(F.map_entries(members), lambda entry: json_text.is_array(entry["value"]))["key"]
-    # A repeated key keeps the place of its first appearance and the value of its last.
-    candidates = F.array_intersect(F.map_keys(members), ever_arrays)
-    with_arrays = F.filter(candidates, lambda key: json_text.is_array(json_text.member(members, key)))
-    preferred = [F.when(F.map_contains_key(members, key), key) for key in LIST_KEYS]
-    return F.coalesce(*preferred, F.get(with_arrays, 0))
-
-
-def locate_records(exports: DataFrame) -> DataFrame:
-    """Replace each export's `body` by its `shape`, `list_key`, `records` and `record_count`."""
-    parsed = with_costly_columns(exports, {"document": json_text.document(F.col("body"))})
-    parsed = parsed.withColumn("root", json_text.root(F.col("document")))
-    root, members, key, listed = F.col("root"), F.col("members"), F.col("key"), F.col("listed")
-    parsed = with_costly_columns(parsed, {"members": json_text.members(root)})
-    parsed = with_costly_columns(parsed, {"key": _list_key(members)})
-    parsed = with_costly_columns(
-        parsed, {"listed": json_text.elements(F.when(key.isNull(), root).otherwise(json_text.member(members, key)))}
-    )
-    is_single = json_text.is_object(root) & key.isNull()
-    shape = (
-        F.when(~json_text.is_valid(F.col("document")), "malformed")
-        .when(is_single, "single")
-        .when(listed.isNull(), "unsupported")
-        .when(key.isNull(), "list")
-        .when(key.isin(*LIST_KEYS), key)
-        .otherwise("first_list")
-    )
-    records = F.coalesce(F.filter(listed, json_text.is_object), F.when(is_single, F.array(root)), F.array())
-    return parsed.select(
-        *(name for name in exports.columns if name != "body"),
-        shape.alias("shape"),
-        F.when(listed.isNotNull(), key).alias("list_key"),
-        records.alias("records"),
-    ).withColumn("record_count", F.size("records").cast("long"))
+
+def _decode(exports: DataFrame, with_records: bool) -> DataFrame:
+    """A row with the `layout` of each file and, if wanted, rows with the texts of its records."""
+    arrival = (F.unix_micros("received_at").cast("decimal(19, 0)") / MICROS_PER_SECOND).cast("decimal(19, 6)")
+    defaults = {**dict.fromkeys(ALIASES, F.lit(UNKNOWN)), "amount": F.lit("0"), "timestamp": arrival.cast("string")}
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for export in (export for batch in batches for export in batch.to_pylist()):
+            layout, records = decode(export["body"], export["defaults"])
+            yield {"file_id": export["file_id"], "file_name": export["file_name"], "layout": layout}
+            if with_records:
+                yield from ({"file_id": export["file_id"], **record} for record in records)
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoded = rows(batches)
+        while some := list(islice(decoded, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _DECODED)
+
+    inputs = {"body": F.col("body").cast("binary"), "defaults": F.struct(*named(defaults))}
+    documents = exports.select("file_id", "file_name", *named(inputs))
+    return documents.mapInArrow(decode_batches, from_arrow_schema(_DECODED))
 
 
-def _source_field(fields: Column, target: str) -> Column:
-    """The field that feeds `target`, given a file's fields in order of first appearance."""
-    choices = [F.when(F.array_contains(fields, name), name) for name in exact_names(target)]
-    if target in DETAIL_KEYS:
-        choices.insert(0, F.when(F.array_contains(fields, DETAILS_FIELD), f"{DETAILS_FIELD}.{DETAIL_KEYS[target]}"))
-    any_alias = rf"(?i)\A(?:{'|'.join(ALIASES[target])})\z"
-    return F.coalesce(*choices, F.get(F.filter(fields, lambda field: field.rlike(any_alias)), 0))
+def _layouts(decoded: DataFrame) -> DataFrame:
+    return decoded.where("record_no IS NULL").select("file_id", "file_name", "layout.*")
 
 
-def _with_sources(located: DataFrame) -> DataFrame:
-    """Add each file's parsed `entries`, its `fields`, and the `sources` chosen among them."""
-    files = with_costly_columns(located, {"entries": F.transform("records", json_text.members)})
-    keys = F.transform("entries", lambda entry: F.map_keys(entry))
-    files = with_costly_columns(files, {"fields": F.array_distinct(F.flatten(keys))})
-    sources = {target: _source_field(F.col("fields"), target) for target in ALIASES}
-    return with_costly_columns(files, {"sources": F.struct(*named(sources))})
+def file_shapes(exports: DataFrame) -> DataFrame:
+    """Each file's `shape`, the `list_key` under which its records are, and their number."""
+    return _layouts(_decode(exports, with_records=False)).select("file_id", "shape", "list_key", "record_count")
 
 
 def column_mapping(exports: DataFrame) -> DataFrame:
     """For each file with records and each standard field, its source; null where a default applies."""
-    files = _with_sources(locate_records(exports)).where(F.size("entries") > 0)
+    files = _layouts(_decode(exports, with_records=False)).where("record_count > 0")
     return files.select("file_id", "sources.*").unpivot("file_id", list(ALIASES), "target", "source_field")
 
 
-def _record_nodes(entry: Column, index: Column) -> Column:
-    """One record's JSON node for each standard field, taken from the sources chosen for its file."""
-    is_nested = F.array_contains("fields", DETAILS_FIELD)
-    flat = {target: json_text.member(entry, F.col("sources")[target]) for target in ALIASES}
-    nested_details = json_text.fields(json_text.member(entry, F.lit(DETAILS_FIELD)), list(DETAIL_KEYS.values()))
-    flat_details = F.struct(*(flat[target].alias(key) for target, key in DETAIL_KEYS.items()))
-    return F.struct(
-        (index + 1).cast("long").alias("record_no"),
-        *(flat[target].alias(target) for target in ALIASES if target not in DETAIL_KEYS),
-        F.when(is_nested, nested_details).otherwise(flat_details).alias("details"),
-    )
-
+def load_exports(exports: DataFrame) -> DataFrame:
+    """Decode and convert a table or stream of exports, for `export_transactions` and `load_report`.
 
-def _standard_record(record: Column) -> Column:
-    def text(target: str) -> Column:
-        return json_text.scalar(record["details"][DETAIL_KEYS[target]] if target in DETAIL_KEYS else record[target])
+    Where a whole file has no source for a field, the amount is 0, the time is the file's arrival
+    and text is 'unknown'.
+    """
+    decoded = with_costly_columns(_decode(exports, with_records=True), {"ts": parse_time(F.col("timestamp"))})
+    converted = decoded.withColumnRenamed("user", "wallet").withColumn("amount", parse_amount(F.col("amount")))
+    return converted.drop("timestamp")
 
-    def or_default(target: str, value: Column, default: Column | str) -> Column:
-        return F.when(F.col("sources")[target].isNull(), default).otherwise(value)
 
-    return F.struct(
-        record["record_no"].alias("record_no"),
-        or_default("user", text("user"), UNKNOWN).alias("wallet"),
-        or_default("action", text("action"), UNKNOWN).alias("action"),
-        or_default("reserve", text("reserve"), UNKNOWN).alias("reserve"),
-        parse_amount(text("amount")).alias("amount"),
-        or_default("timestamp", parse_time(text("timestamp")), F.col("received_at")).alias("ts"),
-    )
+def export_transactions(loaded: DataFrame) -> DataFrame:
+    """The valid standard transactions of loaded exports; `file_id` and `record_no` order ties in time."""
+    return loaded.select("file_id", "record_no", *TRANSACTION_COLUMNS).where(IS_VALID_TRANSACTION)
 
 
-def load_exports(exports: DataFrame) -> DataFrame:
-    """One row per file, with its valid `transactions` and what the load found out about it.
+def load_report(loaded: DataFrame) -> DataFrame:
+    """Per file of stored, loaded exports: its status, records read, removed and kept, and first amounts.
 
-    Where a whole file has no source for a field, the amount is 0, the time is the file's arrival
-    and text is 'unknown'; `defaulted_fields` names those fields.
+    The status is `loaded`, or the reason why the file gave no transaction. `defaulted_fields` names
+    the fields that it has no source for.
     """
-    converted = F.transform(F.transform("entries", _record_nodes), _standard_record)
-    valid = F.filter(converted, lambda r: r["wallet"].isNotNull() & r["action"].isNotNull() & r["ts"].isNotNull())
-    files = with_costly_columns(_with_sources(locate_records(exports)), {"transactions": valid})
-    defaulted = [F.when(F.col("sources")[target].isNull() & (F.col("record_count") > 0), target) for target in ALIASES]
+    kept = export_transactions(loaded)
+    counts = kept.groupBy("file_id").agg(*named({"rows_out": "count(*)", "wallets": "count(DISTINCT wallet)"}))
+    samples = (
+        kept.withColumn("place", F.row_number().over(Window.partitionBy("file_id").orderBy("record_no")))
+        .where(F.col("place") <= SAMPLE_AMOUNTS)
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "amount"))).alias("sample"))
+    )
     status = (
         F.when(F.col("shape").isin(*REFUSED_SHAPES), F.col("shape"))
-        .when(F.size("transactions") == 0, "empty")
+        .when(F.col("rows_out") == 0, "empty")
         .otherwise("loaded")
     )
+    defaulted = [F.when(F.col("sources")[target].isNull() & (F.col("record_count") > 0), target) for target in ALIASES]
+    files = _layouts(loaded).join(counts, "file_id", "left").join(samples, "file_id", "left").fillna(0)
     return files.select(
         "file_id",
         "file_name",
         status.alias("status"),
-        "record_count",
-        F.size("fields").cast("long").alias("field_count"),
-        F.array_compact(F.array(*defaulted)).alias("defaulted_fields"),
-        "transactions",
-    )
-
-
-def export_transactions(loaded: DataFrame) -> DataFrame:
-    """The standard transactions of loaded exports; `file_id` and `record_no` order ties in time."""
-    return loaded.select("file_id", F.inline("transactions"))
-
-
-def load_report(loaded: DataFrame) -> DataFrame:
-    """Per file: its status, the records read, removed and kept, its wallets and its first amounts."""
-    rows_out = F.size("transactions").cast("long")
-    return loaded.select(
-        "file_id",
-        "file_name",
-        "status",
         F.col("record_count").alias("rows_in"),
         "field_count",
-        (F.col("record_count") - rows_out).alias("rows_removed"),
-        rows_out.alias("rows_out"),
-        F.size(F.array_distinct("transactions.wallet")).cast("long").alias("wallets"),
-        F.slice("transactions.amount", 1, SAMPLE_AMOUNTS).alias("first_amounts"),
-        "defaulted_fields",
+        (F.col("record_count") - F.col("rows_out")).alias("rows_removed"),
+        "rows_out",
+        "wallets",
+        F.coalesce("sample.amount", F.array()).alias("first_amounts"),
+        F.array_compact(F.array(*defaulted)).alias("defaulted_fields"),
     )
 
 
 def refused_files(loaded: DataFrame) -> DataFrame:
     """The files that gave no transaction, with the reason: malformed, unsupported or empty."""
-    return loaded.where("status != 'loaded'").select("file_id", "file_name", F.col("status").alias("reason"))
+    return load_report(loaded).where("status != 'loaded'").selectExpr("file_id", "file_name", "status AS reason")

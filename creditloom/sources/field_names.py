@@ -1,5 +1,7 @@
 """The names under which senders deliver the five fields of a transaction."""
 
+from collections.abc import Sequence
+
 # Accepted alternatives for each standard field name. They match in any case.
 ALIASES = {
     "user": ("address", "wallet", "account", "from", "to", "userAddress"),
@@ -18,6 +20,16 @@ DETAIL_KEYS = {"amount": "amount", "reserve": "assetSymbol"}
 UNKNOWN = "unknown"
 
 
-def exact_names(target: str) -> tuple[str, ...]:
-    """The top-level names that feed `target` ahead of its aliases, in order of preference."""
-    return (WALLET_FIELD, target) if target == "user" else (target,)
+def choose_sources(fields: Sequence[str]) -> dict[str, str | None]:
+    """For each standard field, which of an input's `fields` feeds it, or None if its default applies.
+
+    The nested form wins, then the standard name itself, then the first field that is an alias.
+    """
+    target_of_alias = {alias.lower(): target for target, aliases in ALIASES.items() for alias in aliases}
+    by_alias = {target_of_alias.get(field.lower()): field for field in reversed(fields)}
+    sources = {target: target if target in fields else by_alias.get(target) for target in ALIASES}
+    if WALLET_FIELD in fields:
+        sources["user"] = WALLET_FIELD
+    if DETAILS_FIELD in fields:
+        sources |= {target: f"{DETAILS_FIELD}.{key}" for target, key in DETAIL_KEYS.items()}
+    return sources

@@ -8,6 +8,7 @@ from creditloom.errors import SchemaError
 # Every source is converted to these columns, plus an id of its own that orders ties in time.
 TRANSACTION_SCHEMA = "wallet string, action string, reserve string, amount double, ts timestamp"
 TRANSACTION_COLUMNS = ("wallet", "action", "reserve", "amount", "ts")
+IS_VALID_TRANSACTION = "wallet IS NOT NULL AND action IS NOT NULL AND ts IS NOT NULL"
 
 TABLE_SCHEMAS = {
     "wallet_txns": (
@@ -25,11 +26,12 @@ TABLE_SCHEMAS = {
 }
 
 
-def _leaf_types(schema: StructType, prefix: str = "") -> dict[str, DataType]:
+def leaf_types(schema: StructType, prefix: str = "") -> dict[str, DataType]:
+    """The type of every column and nested field that is not itself a struct, by its dotted name."""
     leaves = {}
     for field in schema:
         if isinstance(field.dataType, StructType):
-            leaves |= _leaf_types(field.dataType, f"{prefix}{field.name}.")
+            leaves |= leaf_types(field.dataType, f"{prefix}{field.name}.")
         else:
             leaves[prefix + field.name] = field.dataType
     return leaves
@@ -37,10 +39,10 @@ def _leaf_types(schema: StructType, prefix: str = "") -> dict[str, DataType]:
 
 def require_schema(rows: DataFrame, schema: str, description: str) -> DataFrame:
     """Return `rows` if they have at least the columns of `schema`, with those types."""
-    found = _leaf_types(rows.schema)
+    found = leaf_types(rows.schema)
     problems = [
         f"{name} is {found[name].simpleString() if name in found else 'missing'}, expected {wanted.simpleString()}"
-        for name, wanted in _leaf_types(StructType.fromDDL(schema)).items()
+        for name, wanted in leaf_types(StructType.fromDDL(schema)).items()
         if found.get(name) != wanted
     ]
     if problems:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.errors import CreditloomError
+from creditloom.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,12 +18,14 @@ MAX_BROADCAST_ROWS = 500_000
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's own folder below `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, folder = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if folder and not in_use.startswith(files.qualified(spark, folder)):
+        context.setCheckpointDir(folder)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise CreditloomError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="creditloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
     return context.getCheckpointDir()
 
 

@@ -77,7 +77,9 @@ def test_a_planted_outlier_is_the_only_one_flagged_among_equals(spark):
     assert_rows(flag_anomalies(features).where("is_anomaly").select("wallet"), [("7",)])
 
 
-@pytest.mark.parametrize(("wallets", "feature"), [(1, "reserve_concentration"), (3, "unrelated"), (0, "very_short_intervals")])
+@pytest.mark.parametrize(
+    ("wallets", "feature"), [(1, "reserve_concentration"), (3, "unrelated"), (0, "very_short_intervals")]
+)
 def test_nothing_is_flagged_without_wallets_or_features_to_compare(spark, wallets, feature):
     features = spark.range(wallets).selectExpr("string(id) AS wallet", f"double(id) AS {feature}")
     assert_rows(flag_anomalies(features).select("anomaly_score", "is_anomaly"), [(0.5, False)] * wallets)

@@ -5,6 +5,9 @@ import pytest
 from creditloom.errors import NoDataError
 from creditloom.plans.ingest import ingest_exports, transaction_table
 from creditloom.queries import ingest as queries
+from creditloom.sources.export_decoder import locate_records
+from creditloom.sources.exports import export_transactions, load_exports
+from creditloom.sources.tables import TABLE_SCHEMAS
 from creditloom.storage.tables import SnapshotTable
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -17,6 +20,30 @@ def test_shapes(spark, tables):
     assert_rows(queries.export_file_shapes(spark, tables), expected)
 
 
+@pytest.mark.parametrize(
+    ("body", "shape", "list_key", "records"),
+    [
+        (b'[{"a": 1e21}, 3]', "list", None, [{"a": "1e21"}]),
+        (b'{"data": [{}], "transactions": []}', "transactions", "transactions", []),
+        (b'{"rows": [], "data": [{}]}', "data", "data", [{}]),
+        (b'{"meta": 1, "zz": [{"a": 1.50}], "aa": []}', "first_list", "zz", [{"a": "1.50"}]),
+        (b'{"a": null}', "single", None, [{"a": None}]),
+        (b'{"data": null, "rows": [{}]}', "unsupported", None, []),
+        (b'"\xff"', "malformed", None, []),
+        pytest.param(b"[" * 1_000_000, "malformed", None, [], id="endless nesting"),
+    ],
+)
+def test_where_the_records_are(body, shape, list_key, records):
+    assert locate_records(body) == (shape, list_key, records)
+
+
+def test_a_large_export_with_unencodable_text_is_loaded_whole(spark):
+    body = "[" + ",".join([record("half \ud800 a pair")] * 25_000) + "]"
+    export = spark.createDataFrame([(1, "large.json", utc(2024, 1, 1), body)], TABLE_SCHEMAS["export_files"])
+    loaded = export_transactions(load_exports(export))
+    assert_rows(loaded.selectExpr("max(wallet)", "count(DISTINCT record_no)"), [("half ? a pair", 25_000)])
+
+
 def test_column_mapping(spark, tables):
     expected = [(x.file_id, *choice) for x in brute_force.exports(tables) if x.records for choice in x.sources.items()]
     assert_rows(queries.export_column_mapping(spark, tables), expected)
@@ -34,7 +61,13 @@ def test_a_folder_loads_despite_refused_files_and_reports_them(spark, tmp_path,
     folder = tmp_path / "in box"
     (folder / "nested").mkdir(parents=True)
     # Made-up files, one of them cut off on purpose.
-    bodies = {"nested/bare.json": '{"userWallet": "w"}', "cut.json": record()[:-5], "scalar.json": "3", "none.json": "[]"}
+    bodies = {
+        "nested/bare.json": '{"userWallet": "w"}',
+        "cut.json": record()[:-5],
+        "no bytes.json": "",
+        "scalar.json": "3",
+        "none.json": "[]",
+    }
     for name, body in bodies.items():
         (folder / name).write_text(body)
         os.utime(folder / name, (T0, T0))
@@ -45,9 +78,15 @@ def test_a_folder_loads_despite_refused_files_and_reports_them(spark, tmp_path,
     report = SnapshotTable(spark, f"{tmp_path}/output/load_report").read()
     assert_rows(
         report.selectExpr("substring_index(file_name, '/', -1)", "status"),
-        [("bare.json", "loaded"), ("cut.json", "malformed"), ("scalar.json", "unsupported"), ("none.json", "empty")],
+        [
+            ("bare.json", "loaded"),
+            ("cut.json", "malformed"),
+            ("no bytes.json", "malformed"),
+            ("scalar.json", "unsupported"),
+            ("none.json", "empty"),
+        ],
     )
-    assert "Refused 1 files as malformed" in caplog.text
+    assert "Refused 2 files as malformed" in caplog.text
     assert "1 files have no field for 'timestamp'" in caplog.text
 
 

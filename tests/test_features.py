@@ -98,7 +98,9 @@ def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, query.__name__)
 
 
-@pytest.mark.parametrize("query", [queries.wallet_features, queries.wallet_volume_features, queries.transaction_evidence])
+@pytest.mark.parametrize(
+    "query", [queries.wallet_features, queries.wallet_volume_features, queries.transaction_evidence]
+)
 def test_query_matches_its_sql_when_wallets_are_sliced(spark, tables, tiny_groups, query):
     assert_matches_sql(query(spark, tables), tables, query.__name__)
 

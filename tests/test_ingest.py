@@ -2,7 +2,6 @@ import logging
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
 
 from creditloom.errors import NoDataError, SchemaError
 from creditloom.plans import ingest
@@ -10,7 +9,8 @@ from creditloom.plans.ledger import Ledger
 from creditloom.queries import ingest as queries
 from creditloom.queries.sql import statement
 from creditloom.sources import feed
-from creditloom.sources.events import source_columns, standardise_events
+from creditloom.sources.events import standardise_events
+from creditloom.sources.field_names import choose_sources
 from creditloom.sources.tables import TRANSACTION_COLUMNS, read_table, table_path
 from creditloom.storage.scratch import checkpoint
 from creditloom.storage.tables import SnapshotTable
@@ -61,19 +61,23 @@ def test_the_quarantine_holds_complete_rows(spark, tables, tmp_path):
     assert rejected.columns == [*read_table(spark, tables, "wallet_txns").columns, "reason"]
 
 
-@pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("columns", "target", "source"),
     [
-        ("TO string, address string", "user", "TO"),
-        ("address string, user string", "user", "user"),
-        ("user string, userWallet string", "user", "userWallet"),
-        ("Action string", "action", None),
-        ("amount string, actionData struct<amount: string>", "amount", "actionData.amount"),
+        (["TO", "address"], "user", "TO"),
+        (["address", "user"], "user", "user"),
+        (["user", "userWallet"], "user", "userWallet"),
+        (["Action"], "action", None),
+        (["amount", "actionData"], "amount", "actionData.amount"),
     ],
 )
 def test_the_choice_among_columns(columns, target, source):
-    assert source_columns(StructType.fromDDL(columns))[target] == source
+    assert choose_sources(columns)[target] == source
+
+
+def test_a_nested_field_that_the_table_lacks_is_null(spark):
+    events = spark.sql("SELECT 'w' AS userWallet, 0 AS time, 'flat' AS reserve, struct('5' AS amount) AS actionData")
+    assert_rows(standardise_events(events), [("w", "unknown", None, 5e-18, utc(1970, 1, 1))])
 
 
 def test_fields_without_a_column_get_their_defaults(spark):

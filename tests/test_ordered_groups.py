@@ -43,7 +43,8 @@ def expected_window_functions(rows):
         _, places, _, values = zip(*group, strict=True)
         at, totals = dict(enumerate(values)), list(accumulate(values))
         for i, place in enumerate(places):
-            yield key, i + 1, place, at.get(i - 4), at.get(i - 1), at.get(i + 2), totals[i], max(values[:i], default=None)
+            neighbours = at.get(i - 4), at.get(i - 1), at.get(i + 2)
+            yield key, i + 1, place, *neighbours, totals[i], max(values[:i], default=None)
 
 
 def test_ordinary_groups_match_a_plain_loop(frame, rows):

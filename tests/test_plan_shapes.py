@@ -5,8 +5,9 @@ import re
 import pytest
 
 from creditloom.operators.features import wallet_features
-from creditloom.queries import features, history, ingest, scores
+from creditloom.queries import features, history, scores
 from creditloom.queries.inputs import home_transactions
+from creditloom.sources.exports import export_transactions, load_exports
 from creditloom.sources.feed import accepted_messages, parse_messages
 from creditloom.sources.tables import read_table
 
@@ -47,10 +48,9 @@ def test_order_free_features_neither_sort_nor_read_amounts(spark, tables, plan_o
     assert "action_data" not in plan
 
 
-def test_exports_are_parsed_once_in_the_jvm(spark, tables, plan_of):
-    plan = plan_of(ingest.export_load_summary(spark, tables))
-    assert operators(plan, "Join|Aggregate|Python|Arrow") == 0
-    assert plan.count("regexp_replace(body") == 1
+def test_exports_are_decoded_once_and_without_a_shuffle(spark, tables, plan_of):
+    plan = plan_of(export_transactions(load_exports(read_table(spark, tables, "export_files"))))
+    assert (operators(plan, "MapInArrow"), operators(plan, "Exchange")) == (1, 0)
 
 
 def test_filtering_on_a_verdict_does_not_parse_messages_again(spark, tables, plan_of):

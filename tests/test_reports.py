@@ -49,7 +49,8 @@ def test_a_known_report(spark):
         "| 400-500 | [TBF] | [TBF]% | Average |\n"
         "[LOW_SCORE_COUNT] [HIGH_SCORE_DEPOSIT_RATIO] [HIGH_SCORE_HEALTHY_PATTERNS] [UNKNOWN]"
     )
-    score_runs = spark.createDataFrame([(1, utc(2024, 3, 10, 2, 30), json.dumps(document))], TABLE_SCHEMAS["score_runs"])
+    run = (1, utc(2024, 3, 10, 2, 30), json.dumps(document))
+    score_runs = spark.createDataFrame([run], TABLE_SCHEMAS["score_runs"])
     runs = reports.readable_runs(score_runs, spark.range(3497).selectExpr("1L AS run_id"))
     rendered = reports.render_reports(runs, spark.createDataFrame([("t", template)], TABLE_SCHEMAS["report_templates"]))
     assert rendered.first()["report"] == (

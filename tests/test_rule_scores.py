@@ -30,7 +30,8 @@ def test_query_matches_its_sql_when_wallets_are_sliced(spark, tables, tiny_group
 def test_halves_go_to_the_even_score_despite_rounding_noise(spark):
     # With every other feature 0 the score is 480, plus 80 times the consistency.
     scores = {480.5: 480, 481.5: 482, 480.5 + 1e-10: 480, 481.5 - 1e-10: 482, 480.500001: 481, -5.0: 0}
-    features = spark.createDataFrame([(x, (x - 480) / 80) for x in scores], "target double, activity_consistency double")
+    rows = [(score, (score - 480) / 80) for score in scores]
+    features = spark.createDataFrame(rows, "target double, activity_consistency double")
     zeros = [f"0D AS {name}" for name in RULE_FEATURES if name != "activity_consistency"]
     assert_rows(with_rule_score(features.selectExpr("*", *zeros)).select("target", "rule_score"), scores.items())
 

@@ -57,6 +57,9 @@ def test_a_refresh_resumes_after_a_stop_and_rewrites_only_touched_wallets(spark,
         stopped.apply_by_month(raw)
 
     job = FeatureRefresh(spark, f"{tmp_path}/job")
+    for out_of_turn in (date(2023, 12, 1), date(2024, 3, 1)):
+        with pytest.raises(ValueError, match="batch of 2024-02-01"):
+            job.apply_batch(raw, out_of_turn)
     job.apply_by_month(raw)
     stored = job.apply_by_month(raw).select("wallet", "refreshes", "total_transactions", "healthy_patterns")
 
