@@ -7,7 +7,7 @@ and ranks only the distinct values inside it, a few thousandths of the group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import long_form
@@ -80,19 +80,17 @@ def _neighbours_in_brackets(values: DataFrame, brackets: DataFrame, keys: Sequen
     candidates = checkpoint(
         values.join(broadcast_if_small(checkpoint(brackets)), [*keys, "column"])
         .where("high IS NULL OR value <= high")
-        # Values below the bracket matter only by their number, so they are counted with its low end.
-        .groupBy(*target, F.greatest("value", "low").alias("value"))
+        # Values below the bracket matter only by their number. They are counted as null, which sorts first.
+        .groupBy(*target, F.expr("if(value < low, NULL, value)").alias("value"))
         .agg(F.count("*").alias("reached"))
     )
 
     def count_up(groups: OrderedGroups) -> DataFrame:
         return groups.accumulated(groups.rows, {"reached": "sum"})
 
-    return (
-        per_group(candidates, target, ["value"], count_up)
-        .groupBy(*target)
-        .agg(
-            F.expr("min(value) FILTER (WHERE reached > floor(position))").alias("lower"),
-            F.expr("min(value) FILTER (WHERE reached > ceil(position))").alias("upper"),
-        )
-    )
+    def value_at(rank: str) -> Column:
+        found = F.expr(f"min_by(value, reached) FILTER (WHERE reached > {rank})")
+        return F.coalesce(found, F.raise_error(F.lit("a quantile lies outside the bracket of its sketch")))
+
+    ranked = per_group(candidates, target, ["value"], count_up).groupBy(*target)
+    return ranked.agg(value_at("floor(position)").alias("lower"), value_at("ceil(position)").alias("upper"))

@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
+from creditloom.operators import quantiles
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.storage.scratch import checkpoint
 from tests.support.compare import assert_rows
@@ -49,6 +51,12 @@ def test_brackets_match_numpy_even_when_they_must_be_sliced(frame, groups, tiny_
     assert_rows(exact_quantiles(frame, frame.columns[1:], PROBABILITIES, ["key"]), expected(groups))
 
 
+def test_a_bracket_that_misses_fails_instead_of_giving_a_near_value(frame, monkeypatch):
+    monkeypatch.setattr(quantiles, "_MARGIN", -0.1)
+    with pytest.raises(PySparkException, match="outside the bracket"):
+        exact_quantiles(frame, ["heavy_tailed"], [0.5]).collect()
+
+
 @pytest.mark.parametrize("row_count", [4, None])
 def test_nulls_are_ignored_and_infinity_ranks_highest(spark, row_count):
     values = spark.createDataFrame([(1.0,), (None,), (math.inf,), (3.0,)], "x double")

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from creditloom.errors import NoDataError
-from creditloom.storage.scratch import scratch_folder
+from creditloom.storage import scratch
+from creditloom.storage.scratch import matching, scratch_folder
 from creditloom.storage.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.support.compare import assert_rows
 
@@ -66,6 +67,13 @@ def test_a_write_replaces_only_its_own_partitions(spark, tmp_path, rows):
     assert_rows(table.read(), [("a", 1), ("b", 4), ("c", 5)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_rows_are_matched_alike_with_and_without_a_broadcast(rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
+    table, batch = rows([("a", 1), ("a", 2), ("b", 3)]), rows([("a", 8), ("a", 9), ("c", 9)])
+    assert_rows(matching(table, batch, ["key"]), [("a", 1), ("a", 2)])
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
