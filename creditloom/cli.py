@@ -12,6 +12,7 @@ from creditloom.models.refiner import REFINER_KINDS
 from creditloom.models.scoring import DEFAULT_SETTINGS, ModelSettings
 from creditloom.plans import reporting
 from creditloom.plans.scoring import ScoringJob
+from creditloom.queries.catalogue import QUERIES
 from creditloom.session import build_session
 from creditloom.sources.export_folder import watch_export_folder
 from creditloom.sources.tables import read_checked, watch_table
@@ -74,6 +75,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(stream, args.interval).awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _feature(text: str) -> tuple[str, str]:
     name, _, aggregate = text.partition("=")
     if not name.isidentifier() or not aggregate:
@@ -121,6 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("input", help="the folder to watch")
     stream.add_argument("output", help="the folder for the job's checkpoint and tables")
     stream.add_argument("--interval", help="keep running, with a batch every interval, such as '1 minute'")
+
+    query = commands.add_parser(
+        "query",
+        help="run one named query over a folder of tables",
+        epilog="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("tables", help="the folder that holds each input as NAME.parquet")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     return parser
 
 

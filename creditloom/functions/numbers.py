@@ -4,6 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums of squares of larger numbers may overflow a double.
+LARGEST_SQUARABLE = 1e140
+
 
 def finite_or_zero(formula: str) -> str:
     """SQL for the value of `formula`, or 0 where that is null, NaN or infinite."""

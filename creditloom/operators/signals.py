@@ -1,12 +1,14 @@
 """What a transaction shows next to its neighbours in its wallet's timeline."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import with_formulas
+from creditloom.functions.numbers import LARGEST_SQUARABLE
 from creditloom.functions.times import MICROS_PER_SECOND, utc_date
 from creditloom.operators.ordered_groups import OrderedGroups, per_group
 
@@ -39,9 +41,14 @@ def _rolling_std() -> str:
     precision to a huge amount that has left the run.
     """
     run = ["amount", *_EARLIER_AMOUNTS]
-    squares = " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in combinations(run, 2))
-    variance = f"({squares}) / {ROLLING_ROWS * (ROLLING_ROWS - 1)}"
-    return f"if(greatest({', '.join(run)}) < double('Infinity'), sqrt({variance}), NULL)"
+    differences = [f"({a} - {b})" for a, b in combinations(run, 2)]
+    largest = f"greatest({', '.join(run)})"
+    norm = f"sqrt({' + '.join(f'{x} * {x}' for x in differences)})"
+    slow_safe_norm = reduce(lambda a, b: f"hypot({a}, {b})", differences)
+    return (
+        f"CASE WHEN {largest} < {LARGEST_SQUARABLE} THEN {norm} WHEN {largest} < double('Infinity') "
+        f"THEN {slow_safe_norm} END / sqrt({ROLLING_ROWS * (ROLLING_ROWS - 1)})"
+    )
 
 
 _GAP = "unix_micros(ts) - unix_micros(ts_before)"

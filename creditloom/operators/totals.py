@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.frames import named, with_formulas
-from creditloom.functions.numbers import sorted_median
+from creditloom.functions.numbers import LARGEST_SQUARABLE, sorted_median
 from creditloom.functions.times import utc_hour
 from creditloom.operators.ordered_groups import OrderedGroups
 from creditloom.operators.quantiles import exact_quantiles
@@ -87,8 +87,13 @@ def totals_of_parts(totals: Mapping[str, Total]) -> list[Column]:
 
 
 def amount_spread() -> list[Column]:
-    # Merging partial moments can leave a trace of rounding where the deviation must be exactly 0.
-    return named({"amount_std": "if(min(amount) = max(amount), 0, stddev_samp(amount))"})
+    """The sample deviation of amounts: exactly 0 if they are equal, and scaled down where it would overflow."""
+    scale = 2.0**500
+    deviation = (
+        f"CASE WHEN min(amount) = max(amount) THEN 0 WHEN max(amount) < {LARGEST_SQUARABLE} THEN stddev_samp(amount) "
+        f"ELSE stddev_samp(amount / {scale}) * {scale} END"
+    )
+    return named({"amount_std": deviation})
 
 
 def calendar_totals() -> list[Column]:

@@ -15,7 +15,7 @@ from creditloom.operators.rules import with_rule_score
 from creditloom.operators.score_history import monthly_scores
 from creditloom.sources.history import clean_history
 from creditloom.sources.tables import TRANSACTION_SCHEMA
-from creditloom.storage.scratch import matching, scratch_table
+from creditloom.storage.scratch import matching, scratch_scope, scratch_table
 from creditloom.storage.tables import AppendTable, PartitionedTable, UpsertTable
 
 log = logging.getLogger(__name__)
@@ -40,26 +40,13 @@ class FeatureRefresh:
     def apply_batch(self, raw: DataFrame, batch_date: date) -> None:
         """Take in a batch of raw rows. Batches come in date order; one that is done changes nothing."""
         batch = batch_date.toordinal()
-        taken = [version.number for version in self.history.versions()]
-        if taken and batch not in taken:
-            last_date = date.fromordinal(taken[-1])
-            if batch_date < last_date or not self.features.has_reached(taken[-1]):
-                raise ValueError(f"the batch of {last_date} is later than that of {batch_date}, or is unfinished")
+        self._check_turn(batch)
         if self.features.has_reached(batch):
             log.info("The batch of %s is already done", batch_date)
             return
         arrived = self.history.append(clean_history(raw), batch)
-        earlier = matching(self.history.read(before=batch), arrived, ["wallet"])
-        refreshed = with_rule_score(wallet_features(earlier.unionByName(arrived)))
-        counted = matching(self.features.read(before=batch).select("wallet", "refreshes"), arrived, ["wallet"])
-        rows = refreshed.join(counted, "wallet", "left").select(
-            "wallet",
-            F.expr("coalesce(refreshes, 0) + 1").alias("refreshes"),
-            F.lit(batch_date).alias("last_batch"),
-            *FEATURES,
-            "base_score",
-        )
-        self.features.upsert(rows, batch)
+        with scratch_scope(raw.sparkSession):
+            self.features.upsert(self._refreshed_rows(arrived, batch), batch)
 
     def apply_by_month(self, raw: DataFrame) -> DataFrame:
         """Take in a raw table as one batch per UTC month of arrival, and return the feature table."""
@@ -69,6 +56,28 @@ class FeatureRefresh:
             self.apply_batch(raw.where((F.col("stored_at") >= start) & (F.col("stored_at") < end)), month)
         return self.features.read()
 
+    def _check_turn(self, batch: int) -> None:
+        """Refuse a new batch that is older than the last one, or that would leave it unfinished."""
+        taken = [version.number for version in self.history.versions()]
+        if not taken or batch in taken:
+            return
+        if batch < taken[-1]:
+            raise ValueError(f"the later batch of {date.fromordinal(taken[-1])} has already been taken in")
+        if not self.features.has_reached(taken[-1]):
+            raise ValueError(f"the batch of {date.fromordinal(taken[-1])} must be finished first")
+
+    def _refreshed_rows(self, arrived: DataFrame, batch: int) -> DataFrame:
+        earlier = matching(self.history.read(before=batch), arrived, ["wallet"])
+        refreshed = with_rule_score(wallet_features(earlier.unionByName(arrived)))
+        counted = matching(self.features.read(before=batch).select("wallet", "refreshes"), arrived, ["wallet"])
+        return refreshed.join(counted, "wallet", "left").select(
+            "wallet",
+            F.expr("coalesce(refreshes, 0) + 1").alias("refreshes"),
+            F.lit(date.fromordinal(batch)).alias("last_batch"),
+            *FEATURES,
+            "base_score",
+        )
+
 
 def backfill_monthly_scores(transactions: DataFrame, path: str, months: Sequence[date] | None = None) -> DataFrame:
     """Write the score history by month and return it as stored.
@@ -96,10 +105,11 @@ class CurrentScores:
 
     def merge(self, run_scores: DataFrame, score_runs: DataFrame) -> None:
         """Merge one batch of score lines, setting the unusable ones aside."""
-        lines = scratch_table(filings.judge_score_lines(run_scores, score_runs))
-        self.quarantine.append(lines.where("reason IS NOT NULL").drop("run_at"), self.quarantine.next_number())
-        touched = matching(self.scores.read(), lines, ["wallet"])
-        self.scores.upsert(filings.merge_current_scores(touched, filings.filings(lines)), self.scores.next_number())
+        with scratch_scope(run_scores.sparkSession):
+            lines = scratch_table(filings.judge_score_lines(run_scores, score_runs))
+            self.quarantine.append(lines.where("reason IS NOT NULL").drop("run_at"), self.quarantine.next_number())
+            touched = matching(self.scores.read(), lines, ["wallet"])
+            self.scores.upsert(filings.merge_current_scores(touched, filings.filings(lines)), self.scores.next_number())
 
     def merge_in_batches(self, run_scores: DataFrame, score_runs: DataFrame, batches: int = 2) -> DataFrame:
         """Merge all lines as batches of neighbouring run ids, and return the table."""

@@ -1,7 +1,7 @@
 """The input tables, the columns that jobs need from them, and the standard transaction form."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType, TimestampNTZType, TimestampType
 
 from creditloom.errors import SchemaError
 
@@ -37,17 +37,9 @@ def leaf_types(schema: StructType, prefix: str = "") -> dict[str, DataType]:
     return leaves
 
 
-def require_schema(rows: DataFrame, schema: str, description: str) -> DataFrame:
-    """Return `rows` if they have at least the columns of `schema`, with those types."""
-    found = leaf_types(rows.schema)
-    problems = [
-        f"{name} is {found[name].simpleString() if name in found else 'missing'}, expected {wanted.simpleString()}"
-        for name, wanted in leaf_types(StructType.fromDDL(schema)).items()
-        if found.get(name) != wanted
-    ]
-    if problems:
-        raise SchemaError(f"{description}: {'; '.join(problems)}")
-    return rows
+def _can_stand_for(found: DataType | None, wanted: DataType) -> bool:
+    families = (IntegralType, (TimestampType, TimestampNTZType))
+    return found == wanted or any(isinstance(found, kind) and isinstance(wanted, kind) for kind in families)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -55,8 +47,26 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet table at `path` and check it against the schema of the input called `name`."""
-    return require_schema(spark.read.parquet(path), TABLE_SCHEMAS[name], path)
+    """Read the Parquet table at `path`, which must have the columns of the input called `name`.
+
+    Integers may have another width, and times without a zone are taken as UTC.
+    """
+    rows = spark.read.parquet(path)
+    found, wanted = leaf_types(rows.schema), leaf_types(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    differing = {column: data_type for column, data_type in wanted.items() if found.get(column) != data_type}
+    problems = [
+        f"{column} is {found[column].simpleString() if column in found else 'missing'}, expected {kind.simpleString()}"
+        for column, kind in differing.items()
+        if not _can_stand_for(found.get(column), kind)
+    ]
+    if problems:
+        raise SchemaError(f"{path}: {'; '.join(problems)}")
+    if TimestampType() in differing.values():
+        # A cast would use the session's time zone; the reader takes the stored value as it is.
+        times = {column: kind for column, kind in differing.items() if kind == TimestampType()}
+        schema = StructType([StructField(field.name, times.get(field.name, field.dataType)) for field in rows.schema])
+        rows = spark.read.schema(schema).parquet(path)
+    return rows.withColumns({column: rows[column].cast(kind) for column, kind in differing.items()})
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

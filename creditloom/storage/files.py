@@ -51,3 +51,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made itself."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)

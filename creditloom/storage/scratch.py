@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Tables of a few narrow columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's own folder below `spark.checkpoint.dir`."""
@@ -45,9 +49,23 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
+    _tables_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that were made inside; for work that stores all its results."""
+    made: list[str] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder in made:
+            files.remove(spark, folder)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark stored, narrow `rows` for broadcast if they are few enough; otherwise they are shuffled."""
     row_count = rows.count() if row_count is None else row_count

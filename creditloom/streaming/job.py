@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.storage.scratch import checkpoint
+from creditloom.storage.scratch import checkpoint, scratch_scope
 from creditloom.storage.tables import AppendTable, UpsertTable
 
 
@@ -59,4 +59,5 @@ class StreamJob(ABC):
             # Computing the rows commits the state. That must happen exactly once, even for a stored batch.
             rows = checkpoint(rows)
         if not self.table.has_reached(batch):
-            self.apply_batch(rows, batch)
+            with scratch_scope(self.spark):
+                self.apply_batch(rows, batch)

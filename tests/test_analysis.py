@@ -1,5 +1,6 @@
 import csv
 import json
+from itertools import product
 
 import pytest
 
@@ -57,6 +58,14 @@ def test_score_files_are_plain_csv_from_the_highest_score_down(spark, tmp_path):
     assert lines == sorted(scores, key=lambda line: (-line[1], line[0]))
 
 
+def test_any_wallet_text_survives_the_score_file(spark, tmp_path):
+    alphabet = '",\\\n\r\t\0\ufeff #a'
+    scores = [("".join(text), 1) for length in range(4) for text in product(alphabet, repeat=length)]
+    scores.append(("long " * 100_000, 2))
+    published = publishing.publish_ranked_scores(spark.createDataFrame(scores, publishing.SCORES_SCHEMA), str(tmp_path))
+    assert_rows(published, scores)
+
+
 def test_the_analysis_of_one_middling_wallet(spark, tmp_path):
     publishing.write_analysis(wallets_scoring(spark, [450]), "score", str(tmp_path))
     document = json.loads((tmp_path / publishing.ANALYSIS_FILE).read_text())

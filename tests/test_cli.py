@@ -8,7 +8,7 @@ from creditloom.plans.scoring import ScoringJob
 from creditloom.sources.tables import read_table, table_path
 from creditloom.streaming.totals import RunningFeatures
 from tests.support import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.odd_rows import record
 from tests.support.tables import ONE_TOKEN, T0, txn, write_table
 
@@ -53,3 +53,10 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path):
     inbox = write_table(tmp_path / "inbox", "wallet_txns", [txn(1, "w", "deposit", T0)])
     assert main(["stream", "running-features", inbox, f"{tmp_path}/job"]) == 0
     assert_rows(RunningFeatures(spark, f"{tmp_path}/job").result().select("wallet", "total_volume"), [("w", 1.0)])
+
+
+def test_a_named_query_is_shown_or_written(spark, tables, tmp_path, capsys):
+    assert main(["query", "dataset_overview", tables]) == 0
+    assert "total_wallets" in capsys.readouterr().out
+    assert main(["query", "dataset_overview", tables, "--output", f"{tmp_path}/overview"]) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/overview"), tables, "dataset_overview")

@@ -1,3 +1,5 @@
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,15 @@ def test_features_do_not_depend_on_row_order_or_partitioning(spark, tables):
     assert_matches_sql(wallet_features(shuffled), tables, "wallet_features")
 
 
+def test_deviations_of_amounts_whose_squares_overflow(spark, tmp_path):
+    texts = ["1", "7" * 200, "5", "3" * 300, "0"]
+    rows = [txn(n, "w", "deposit", T0 + n, text) for n, text in enumerate(texts)]
+    folder = write_table(tmp_path, "wallet_txns", rows)
+    deviation = statistics.stdev(float(text) / 1e18 for text in texts)
+    assert_rows(queries.wallet_volume_features(spark, folder).select("volume_std"), [(deviation,)])
+    assert_rows(queries.transaction_evidence(spark, folder).select("rolling_std"), [(None,)] * 4 + [(deviation,)])
+
+
 def test_added_features_may_use_signals_and_are_cleaned_like_the_others(worked_example):
     added = {"largest": F.max("amount"), "longest_gap": "max(gap_micros) / 1e6"}
     features = wallet_features(worked_example, names=[], added=added)

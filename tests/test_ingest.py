@@ -56,6 +56,14 @@ def test_a_wrong_schema_is_named(spark, tables, tmp_path):
         ingest.ingest_history(spark, path, str(tmp_path / "output"))
 
 
+def test_narrower_integers_and_times_without_a_zone_are_accepted(spark, tmp_path):
+    runs = spark.sql("SELECT 1 AS run_id, TIMESTAMP_NTZ '2024-03-10 02:30:00' AS run_at, '' AS analysis_json")
+    runs.write.parquet(table_path(str(tmp_path), "score_runs"))
+    read = read_table(spark, str(tmp_path), "score_runs")
+    assert read.dtypes[:2] == [("run_id", "bigint"), ("run_at", "timestamp")]
+    assert_rows(read, [(1, utc(2024, 3, 10, 2, 30), "")])
+
+
 def test_the_quarantine_holds_complete_rows(spark, tables, tmp_path):
     rejected = ingest.quarantine_history(spark, table_path(tables, "wallet_txns"), str(tmp_path))
     assert rejected.columns == [*read_table(spark, tables, "wallet_txns").columns, "reason"]

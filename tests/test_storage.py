@@ -3,8 +3,8 @@ import random
 import pytest
 
 from creditloom.errors import NoDataError
-from creditloom.storage import scratch
-from creditloom.storage.scratch import matching, scratch_folder
+from creditloom.storage import files, scratch
+from creditloom.storage.scratch import matching, scratch_folder, scratch_scope, scratch_table
 from creditloom.storage.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
 from tests.support.compare import assert_rows
 
@@ -79,3 +79,12 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())
     assert spark.conf.get("spark.checkpoint.dir", "") in first
+
+
+def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark, rows):
+    before = scratch_table(rows([("before", 1)]))
+    with scratch_scope(spark):
+        (inside,) = scratch_table(rows([("inside", 2)])).inputFiles()
+        assert files.glob(spark, inside)
+    assert not files.glob(spark, inside)
+    assert_rows(before, [("before", 1)])
