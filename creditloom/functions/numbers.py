@@ -23,12 +23,6 @@ def uniform_draw(*keys: Column) -> Column:
     return F.xxhash64(*keys) / 2.0**64 + 0.5
 
 
-def sorted_median(values: Column) -> Column:
-    """The median of a sorted array, null if it is empty."""
-    count = F.size(values)
-    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
-
-
 def format_exactly(value: Column, spec: Column) -> Column:
     """Print doubles by Python format specifications, such as `,.0f` or `.1%`.
 

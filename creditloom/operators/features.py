@@ -96,14 +96,18 @@ def feature_schema(names: Sequence[str] = FEATURES) -> str:
     return ", ".join(f"{name} {'bigint' if name in _COUNT_FEATURES else 'double'}" for name in names)
 
 
+def _guarded_formula(name: str) -> str:
+    if name in _COUNT_FEATURES:
+        return f"bigint({FORMULAS[name]})"
+    # Only amounts can be infinite. Testing every feature for it makes generated code too long to be compiled.
+    if name in (*VOLUME_FEATURES, *POSITION_FEATURES):
+        return finite_or_zero(FORMULAS[name])
+    return f"coalesce({FORMULAS[name]}, 0)"
+
+
 def feature_columns(names: Sequence[str]) -> list[Column]:
     """The named features as columns over per-wallet totals. Undefined and infinite values become 0."""
-    return named(
-        {
-            name: f"bigint({FORMULAS[name]})" if name in _COUNT_FEATURES else finite_or_zero(FORMULAS[name])
-            for name in names
-        }
-    )
+    return named({name: _guarded_formula(name) for name in names})
 
 
 def wallet_features(

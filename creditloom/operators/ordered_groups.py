@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditloom.frames import union_all
+from creditloom.frames import shuffle_partitions, union_all
 from creditloom.storage.scratch import broadcast_if_small, checkpoint, scratch_table
 
 GROUP_LIMIT_SETTING = "spark.creditloom.maxGroupRows"
@@ -76,6 +76,11 @@ class OrderedGroups:
         self.keys = list(keys)
         self.order = list(order)
 
+    @property
+    def place_columns(self) -> list[str]:
+        """The columns that rows must keep in order to be numbered or accumulated."""
+        return [*self.keys, *self.order]
+
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """The same groups with other rows, such as an aggregate of the present ones."""
         return OrderedGroups(rows, self.keys, order)
@@ -94,7 +99,7 @@ class OrderedGroups:
     def accumulated(self, rows: DataFrame, totals: Mapping[str, str], include_current: bool = True) -> DataFrame:
         """Replace columns by their running `sum`, `min` or `max` in the group: column -> aggregate.
 
-        `rows` are this object's rows, possibly with more columns.
+        `rows` are some or all of this object's rows, with any other columns. Slices read them twice.
         """
         frame = self._window().rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         return rows.withColumns({name: _AGGREGATES[kind](name).over(frame) for name, kind in totals.items()})
@@ -119,6 +124,10 @@ class SlicedGroups(OrderedGroups):
         super().__init__(scratch_table(sliced), keys, order)
         self.slices = slices
 
+    @property
+    def place_columns(self) -> list[str]:
+        return [*super().place_columns, _SLICE]
+
     def reordered(self, rows: DataFrame, order: Sequence[str]) -> "SlicedGroups":
         return SlicedGroups(rows, self.keys, order, self.slices)
 
@@ -191,6 +200,6 @@ def per_group(
     parts = [OrderedGroups(split.ordinary.repartition(*keys), keys, order)]
     if split.oversized is not None:
         tasks = math.ceil(split.estimated_oversized_rows / group_limit(spark))
-        slices = _SLICES_PER_TASK * min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        slices = _SLICES_PER_TASK * min(tasks, shuffle_partitions(spark))
         parts.append(SlicedGroups(split.oversized, keys, order, slices))
     return union_all(work(part).drop(_SLICE) for part in parts)

@@ -4,29 +4,33 @@ A transaction's signals look only backwards, so the totals of any beginning of a
 totals. Scoring a wallet at a thousand points in time costs one pass, not a thousand.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.times import utc_month
 from creditloom.operators.ordered_groups import OrderedGroups
 from creditloom.operators.rules import score_totals
 from creditloom.operators.signals import per_timeline, with_signals
-from creditloom.operators.totals import ORDINAL_TOTALS, PLAIN_TOTALS, SEQUENCE_TOTALS, totals_of_rows, with_ordinals
+from creditloom.operators.totals import (
+    ORDINAL_TOTALS,
+    PLAIN_TOTALS,
+    SEQUENCE_TOTALS,
+    totals_of_rows,
+    with_ordinals,
+    with_row_totals,
+)
+from creditloom.storage.scratch import scratch_table
 
 _TOTALS = PLAIN_TOTALS | SEQUENCE_TOTALS | ORDINAL_TOTALS
 _RUNNING = {name: total.aggregate for name, total in _TOTALS.items()}
 
 
-def _totals_per_period(timelines: OrderedGroups, period: Column) -> DataFrame:
-    """What each period adds to its wallet's totals."""
-    return with_ordinals(timelines, with_signals(timelines)).groupBy("wallet", period).agg(*totals_of_rows(_TOTALS))
-
-
 def monthly_scores(transactions: DataFrame) -> DataFrame:
     """Each wallet's rule score at the end of every UTC month in which it was active."""
 
     def totals_to_date(timelines: OrderedGroups) -> DataFrame:
-        months = _totals_per_period(timelines, utc_month(F.col("ts")).alias("month_start"))
+        rows = with_ordinals(timelines, with_signals(timelines))
+        months = rows.groupBy("wallet", utc_month(F.col("ts")).alias("month_start")).agg(*totals_of_rows(_TOTALS))
         # However busy a wallet is, valid times span only some thousand months.
         return OrderedGroups(months, ["wallet"], ["month_start"]).accumulated(months, _RUNNING)
 
@@ -45,13 +49,26 @@ def scores_before_borrows(transactions: DataFrame) -> DataFrame:
     """For each borrow, the rule score of its wallet's strictly earlier history; null without one."""
 
     def replay(timelines: OrderedGroups) -> DataFrame:
-        instants = timelines.reordered(_totals_per_period(timelines, F.col("ts")), ["ts"])
-        marked = instants.rows.withColumn("has_borrow", F.col("borrows") > 0)
-        earlier = instants.accumulated(marked, _RUNNING, include_current=False)
-        return earlier.where("has_borrow AND transactions IS NOT NULL")
-
-    scores = score_totals(per_timeline(transactions, replay))
-    borrows = transactions.where("action = 'borrow'").select("txn_id", "wallet", "ts").distinct()
-    return borrows.join(scores, ["wallet", "ts"], "left").selectExpr(
-        "txn_id", "wallet", "ts", "coalesce(transactions, 0) AS prior_transactions", "base_score", "rule_score"
+        rows = with_ordinals(timelines, with_signals(timelines, {"ts_after": ("ts", 1)}))
+        place = F.struct("ts", "txn_id")
+        rows = with_row_totals(rows, _TOTALS).withColumn("previous", place)
+        earlier = timelines.accumulated(rows, {**_RUNNING, "previous": "max"}, include_current=False)
+        # Only the first row of an instant has nothing but earlier instants before it. Its standing is
+        # carried on to the instant's borrows, of which repeated ones are decided once.
+        opens_instant = F.col("previous.ts") < F.col("ts")
+        standing = F.when(opens_instant, F.struct("transactions", "base_score", "rule_score"))
+        marked = earlier.withColumn("is_decision", (F.col("action") == "borrow") & ~F.col("previous").eqNullSafe(place))
+        scored = score_totals(marked.where(F.col("is_decision") | (opens_instant & (F.col("ts") == F.col("ts_after")))))
+        standings = scored.select(*timelines.place_columns, "is_decision", standing.alias("standing"))
+        if not timelines.fit_in_a_task:
+            standings = scratch_table(standings)
+        return timelines.accumulated(standings, {"standing": "max"}).where("is_decision")
+
+    return per_timeline(transactions, replay).selectExpr(
+        "txn_id",
+        "wallet",
+        "ts",
+        "coalesce(standing.transactions, 0) AS prior_transactions",
+        "standing.base_score",
+        "standing.rule_score",
     )

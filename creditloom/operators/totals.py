@@ -8,11 +8,11 @@ map-side aggregation, running scores and the streams all rely on.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.frames import named, with_formulas
-from creditloom.functions.numbers import LARGEST_SQUARABLE, sorted_median
+from creditloom.functions.numbers import LARGEST_SQUARABLE
 from creditloom.functions.times import utc_hour
 from creditloom.operators.ordered_groups import OrderedGroups
 from creditloom.operators.quantiles import exact_quantiles
@@ -76,6 +76,11 @@ SPREADS = {
 }
 
 
+def with_row_totals(rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    """Add the `totals` of each transaction by itself, which makes it the smallest part of a history."""
+    return with_formulas(rows, {name: total.per_row for name, total in totals.items()})
+
+
 def totals_of_rows(totals: Mapping[str, Total]) -> list[Column]:
     """Aggregates that compute `totals` from transactions."""
     return named({name: f"{total.aggregate}({total.per_row})" for name, total in totals.items()})
@@ -118,18 +123,25 @@ def totals_with_spread(transactions: DataFrame, dimension: str) -> DataFrame:
     return parts.groupBy("wallet").agg(*totals_of_parts(PLAIN_TOTALS), *named(SPREADS[dimension]))
 
 
-def join_spreads(totals: DataFrame, parts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Add spreads to per-wallet `totals`, from `parts` of the history that count their `transactions`."""
+def merge_parts(parts: DataFrame, totals: Mapping[str, Total], dimensions: Sequence[str]) -> DataFrame:
+    """Per wallet, the merged `totals` of `parts` of its history and its spreads over `dimensions`, in one pass."""
+    is_by = {f"is_by_{dimension}": f"grouping({dimension}) = 0" for dimension in dimensions}
+    groups = parts.groupingSets([["wallet", dimension] for dimension in dimensions], "wallet", *dimensions)
+    # The groups of any one dimension cover the whole history.
+    merged = {name: f"{x.aggregate}({name}) FILTER (WHERE is_by_{dimensions[0]})" for name, x in totals.items()}
     for dimension in dimensions:
-        counts = parts.groupBy("wallet", dimension).agg(F.sum("transactions").alias("transactions"))
-        totals = totals.join(counts.groupBy("wallet").agg(*named(SPREADS[dimension])), "wallet", "left")
-    return totals
+        merged |= {name: f"{spread} FILTER (WHERE is_by_{dimension})" for name, spread in SPREADS[dimension].items()}
+    return groups.agg(*totals_of_parts(totals), *named(is_by)).groupBy("wallet").agg(*named(merged))
 
 
 def aggregate_ordinary(rows: DataFrame, aggregates: Sequence[Column], median_of: Sequence[str]) -> DataFrame:
-    """Aggregate wallets of bounded size, adding exact medians as `median_<column>`."""
-    medians = {f"median_{name}": sorted_median(F.sort_array(F.collect_list(name))) for name in median_of}
-    return rows.groupBy("wallet").agg(*aggregates, *named(medians))
+    """Aggregate wallets of bounded size, adding exact medians as `median_<column>`.
+
+    The medians come from a window, which holds one wallet at a time. Among the aggregates they would
+    take all the others out of generated code and make Spark sort the rows once more.
+    """
+    medians = {f"median_{name}": F.median(name).over(Window.partitionBy("wallet")) for name in median_of}
+    return rows.withColumns(medians).groupBy("wallet").agg(*aggregates, *(F.max(x).alias(x) for x in medians))
 
 
 def aggregate_oversized(rows: DataFrame, aggregates: Sequence[Column], median_of: Sequence[str]) -> DataFrame:
@@ -169,7 +181,8 @@ def timeline_totals(
         *named(extra or {}),
     ]
     if timelines.fit_in_a_task:
-        aggregates += [*totals_of_rows(ORDINAL_TOTALS), *named({"distinct_actions": "size(collect_set(action))"})]
+        aggregates += [*totals_of_rows(ORDINAL_TOTALS), *named({"distinct_actions": "count(DISTINCT action)"})]
         return aggregate_ordinary(with_ordinals(timelines, signals), aggregates, median_of)
-    totals = aggregate_oversized(signals, aggregates, median_of)
-    return join_spreads(totals, with_formulas(timelines.rows, {"transactions": "1L"}), list(SPREADS))
+    counts = {"transactions": PLAIN_TOTALS["transactions"]}
+    spreads = merge_parts(with_row_totals(timelines.rows, counts), counts, list(SPREADS)).drop(*counts)
+    return aggregate_oversized(signals, aggregates, median_of).join(spreads, "wallet", "left")

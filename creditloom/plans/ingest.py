@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.errors import NoDataError
 from creditloom.frames import named
 from creditloom.sources import events, exports, feed, history
-from creditloom.sources.export_folder import read_export_folder
+from creditloom.sources.export_folder import load_export_folder
 from creditloom.sources.field_names import ALIASES, choose_sources
 from creditloom.sources.tables import read_checked
 from creditloom.storage import files
@@ -94,7 +94,7 @@ def ingest_exports(spark: SparkSession, path: str, output: str, run: int | None
     `output/load_report` lists every file with its status, which for a refused file is the reason.
     """
     # The rebalance spreads the records of a large export and gathers those of many small ones.
-    loaded = scratch_table(exports.load_exports(read_export_folder(spark, path)).hint("rebalance"))
+    loaded = scratch_table(load_export_folder(spark, path).hint("rebalance"))
     report = SnapshotTable(spark, f"{output}/load_report").replace(exports.load_report(loaded))
     reasons = (*exports.REFUSED_SHAPES, "empty")
     figures = {

@@ -1,0 +1,67 @@
+"""Finding the cuts in a large JSON export and reading the pieces between them, as it runs inside tasks.
+
+A cut is the offset of a comma between two records. It is guessed from the text around it, and proven
+by reading the pieces: if each is a list of elements, and the text outside the outer cuts is a document
+whose record list has room for them, then together they are that document.
+"""
+
+import json
+import re
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+
+from creditloom.sources.export_decoder import MALFORMED, Located, locate_records
+
+MISCUT = Located("miscut", None, [])
+
+# No JSON string can hold this, as the quote would end it. From here on, strings can be told from structure.
+_BETWEEN_OBJECTS = re.compile(rb'\}\s*,\s*\{\s*"\w')
+_STRUCTURE = re.compile(rb'"(?:[^"\\]|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])|(?<=\})\s*(?P<comma>,)(?=\s*\{)')
+
+
+def arrow_path(hadoop_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path under which Arrow knows a qualified Hadoop path."""
+    return pyarrow.fs.FileSystem.from_uri(quote(hadoop_path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def _open(hadoop_path: str) -> pa.NativeFile:
+    file_system, path = arrow_path(hadoop_path)
+    return file_system.open_input_file(path)
+
+
+def find_cut(path: str, offset: int, reach: int) -> int | None:
+    """The first comma between objects from `offset` on whose list stays open for most of the next `reach` bytes."""
+    with _open(path) as file:
+        text = file.read_at(reach, offset)
+    anchor = _BETWEEN_OBJECTS.search(text)
+    cut, depth = None, 0
+    for token in _STRUCTURE.finditer(text, anchor.start() if anchor else len(text)):
+        depth += (token.lastgroup == "open") - (token.lastgroup == "close")
+        if cut is None and token.lastgroup == "comma":
+            cut, depth = token.start("comma"), 0
+        elif depth < 0:
+            cut = None
+    return offset + cut if cut is not None and cut < reach / 2 else None
+
+
+def read_piece(path: str, start: int, end: int, first_cut: int | None, last_cut: int | None) -> Located:
+    """The records from byte `start` to `end`, or `MISCUT` if the cuts do not hold.
+
+    Unless some piece is miscut, the first one has the shape and list key of the whole document.
+    """
+    with _open(path) as file:
+        if first_cut is None:
+            return locate_records(file.read())
+        if first_cut <= start < last_cut:
+            piece = locate_records(b"[%b]" % file.read_at(end - start - 1, start + 1))
+            return MISCUT if piece == MALFORMED else piece
+        head, tail = file.read_at(first_cut + 1, 0), file.read_at(file.size() - last_cut, last_cut)
+    stand_in = {uuid.uuid4().hex: None}
+    frame = locate_records(head + json.dumps(stand_in).encode() + tail)
+    if stand_in not in frame.records:
+        return MALFORMED if frame == MALFORMED else MISCUT
+    gap = frame.records.index(stand_in)
+    return frame._replace(records=frame.records[:gap] if start == 0 else frame.records[gap + 1 :])

@@ -8,33 +8,43 @@ as many copies of it in memory, and measured over four times slower than this si
 import json
 from collections.abc import Iterator, Mapping
 from itertools import chain
-
-from creditloom.sources.field_names import choose_sources
+from typing import NamedTuple
 
 # Keys under which an object is expected to hold its records, in order of preference.
 LIST_KEYS = ("transactions", "data")
 
 
+class Located(NamedTuple):
+    """A document's shape, the key of its list if it has one, and the objects in that list."""
+
+    shape: str
+    list_key: str | None
+    records: list[dict]
+
+
+MALFORMED = Located("malformed", None, [])
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def locate_records(body: bytes | None) -> tuple[str, str | None, list[dict]]:
-    """A document's shape, the key of its list if it has one, and the objects in that list."""
+def locate_records(body: bytes | None) -> Located:
+    """Parse a document and find its records."""
     try:
         root = json.loads((body or b"").decode(), parse_int=str, parse_float=str, parse_constant=_refuse)
     except (ValueError, RecursionError):
-        return "malformed", None, []
+        return MALFORMED
     shape, key, elements = "list", None, root
     if isinstance(root, dict):
         candidates = chain(LIST_KEYS, (name for name, value in root.items() if isinstance(value, list)))
         key = next((name for name in candidates if name in root), None)
         if key is None:
-            return "single", None, [root]
+            return Located("single", None, [root])
         shape, elements = key if key in LIST_KEYS else "first_list", root[key]
     if not isinstance(elements, list):
-        return "unsupported", None, []
-    return shape, key, [element for element in elements if isinstance(element, dict)]
+        return Located("unsupported", None, [])
+    return Located(shape, key, [element for element in elements if isinstance(element, dict)])
 
 
 def _as_text(value: object) -> str | None:
@@ -51,21 +61,20 @@ def _text_at(value: object, path: list[str]) -> str | None:
     return _as_text(value)
 
 
-def decode(body: bytes | None, defaults: Mapping[str, str]) -> tuple[dict, Iterator[dict]]:
-    """What a document looks like, and each record's number and text for the standard fields."""
-    shape, list_key, records = locate_records(body)
-    fields = list(dict.fromkeys(chain.from_iterable(records)))
-    sources = choose_sources(fields)
-    paths = {target: source.split(".") for target, source in sources.items() if source}
-    layout = {
-        "shape": shape,
-        "list_key": _as_text(list_key),
-        "record_count": len(records),
-        "field_count": len(fields),
-        "sources": sources,
+def describe(document: Located) -> dict:
+    """A document's shape, list key and number of records, and its fields in order of first appearance."""
+    return {
+        "shape": document.shape,
+        "list_key": _as_text(document.list_key),
+        "record_count": len(document.records),
+        "fields": [_as_text(field) for field in dict.fromkeys(chain.from_iterable(document.records))],
     }
-    texts = (
-        {"record_no": number, **defaults, **{target: _text_at(record, path) for target, path in paths.items()}}
-        for number, record in enumerate(records, 1)
-    )
-    return layout, texts
+
+
+def record_texts(
+    records: list[dict], sources: Mapping[str, str | None], common: Mapping[str, object], records_before: int = 0
+) -> Iterator[dict]:
+    """Each record's number and its text for the standard fields that have a source, laid over `common`."""
+    paths = {target: source.split(".") for target, source in sources.items() if source}
+    for number, record in enumerate(records, records_before + 1):
+        yield {"record_no": number, **common, **{target: _text_at(record, path) for target, path in paths.items()}}

@@ -1,15 +1,18 @@
-"""Folders of JSON export files, read into the same columns as the table of archived exports."""
+"""Folders of JSON export files: loading them, watching them, and filling them from the table of archived exports."""
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.sources.export_cuts import arrow_path
+from creditloom.sources.exports import load_exports
+from creditloom.sources.large_exports import export_limit, load_large_exports
 from creditloom.storage import files
+from creditloom.storage.scratch import checkpoint
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,37 +28,46 @@ def _as_exports(documents: DataFrame) -> DataFrame:
         F.col("path").alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), F.col("modificationTime")).alias("received_at"),
         F.col("content").cast("string").alias("body"),
+        "length",
     )
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at `path`, which is a file, a folder or a pattern.
+def _blank_files(documents: DataFrame) -> DataFrame:
+    """The paths of files of no bytes. Spark lists them but reads no row, which would keep them out of reports."""
+    listed = documents.sparkSession.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
+    blank = listed.join(documents.select(F.input_file_name().alias("path")), "path", "left_anti")
+    return blank.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+
+
+def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Like `load_exports`, for the files of any size at `path`, which is a file, a folder or a pattern.
 
     Unless its name says otherwise, a file is identified by a hash of its path and arrived when it
     was last modified. Spark passes over names that start with `_` or `.`.
     """
     documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Spark lists a file of no bytes but reads no row from it, which would keep it out of the load report.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
-    blank = listed.join(documents.select(F.input_file_name().alias("path")), "path", "left_anti")
-    blank = blank.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-    return _as_exports(documents.unionByName(blank, allowMissingColumns=True))
+    is_large = F.col("length") > export_limit(spark)
+    small = documents.where(~is_large).unionByName(_blank_files(documents), allowMissingColumns=True)
+    large = _as_exports(documents.where(is_large)).drop("body")
+    loaded = load_exports(_as_exports(small))
+    return loaded.unionByName(load_large_exports(checkpoint(large.hint("rebalance")))) if large.count() else loaded
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files with content that arrive in a folder, as a stream with the columns of `read_export_folder`."""
+    """The files with content that arrive in a folder, as a stream of whole exports."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _as_exports(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path))
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write archived exports out as JSON files, in parallel, keeping their ids and arrival times."""
+    """Write a stored table of exports out as JSON files, in parallel, keeping their ids and arrival times."""
     spark = exports.sparkSession
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+    root = files.qualified(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        file_system, path = arrow_path(root)
+        # A folder for each task lets Spark list them in parallel.
+        path = f"{path}/part-{TaskContext.get().partitionId()}"
         file_system.create_dir(path)
         # Files get their name only when whole, so a lost or duplicate task leaves no cut-off export.
         draft = f"{path}/_draft-{uuid.uuid4().hex}"

@@ -1,24 +1,22 @@
 """JSON exports: whole documents of any supported shape and field naming.
 
 A document is decoded once, into a row for the file and a row for each of its records. From there on
-records are ordinary rows, so the work on even a very large export is spread over many tasks.
+records are ordinary rows. Files that are too large for one task take `large_exports` instead.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditloom.frames import named, with_costly_columns
+from creditloom.frames import flat_map_rows, named, with_costly_columns
 from creditloom.functions.amounts import parse_amount
 from creditloom.functions.times import MICROS_PER_SECOND, parse_time
 from creditloom.sources import export_decoder, field_names
-from creditloom.sources.export_decoder import decode
-from creditloom.sources.field_names import ALIASES, UNKNOWN
+from creditloom.sources.export_decoder import describe, locate_records, record_texts
+from creditloom.sources.field_names import ALIASES, UNKNOWN, choose_sources
 from creditloom.sources.tables import IS_VALID_TRANSACTION, TRANSACTION_COLUMNS
 
 # The decoder travels with the tasks, so executors need not have this package installed.
@@ -28,7 +26,6 @@ cloudpickle.register_pickle_by_value(field_names)
 REFUSED_SHAPES = ("malformed", "unsupported")
 SAMPLE_AMOUNTS = 5
 
-_ROWS_PER_BATCH = 10_000
 _TEXTS = dict.fromkeys(ALIASES, pa.string())
 _LAYOUT = {
     "shape": pa.string(),
@@ -37,31 +34,37 @@ _LAYOUT = {
     "field_count": pa.int64(),
     "sources": pa.struct(_TEXTS),
 }
-_DECODED = pa.schema(
+DECODED_SCHEMA = pa.schema(
     {"file_id": pa.int64(), "file_name": pa.string(), "layout": pa.struct(_LAYOUT), "record_no": pa.int64(), **_TEXTS}
 )
 
 
-def _decode(exports: DataFrame, with_records: bool) -> DataFrame:
-    """A row with the `layout` of each file and, if wanted, rows with the texts of its records."""
+def default_texts() -> Column:
+    """As `defaults`, the text of each standard field for a file that has no source for it."""
     arrival = (F.unix_micros("received_at").cast("decimal(19, 0)") / MICROS_PER_SECOND).cast("decimal(19, 6)")
     defaults = {**dict.fromkeys(ALIASES, F.lit(UNKNOWN)), "amount": F.lit("0"), "timestamp": arrival.cast("string")}
+    return F.struct(*named(defaults)).alias("defaults")
+
+
+def _decode(exports: DataFrame, with_records: bool) -> DataFrame:
+    """A row with the `layout` of each file and, if wanted, rows with the texts of its records."""
+
+    def decode(export: dict) -> Iterator[dict]:
+        document = locate_records(export["body"])
+        layout = describe(document)
+        sources = choose_sources(layout["fields"])
+        yield {**export, "layout": {**layout, "field_count": len(layout["fields"]), "sources": sources}}
+        if with_records:
+            yield from record_texts(document.records, sources, {"file_id": export["file_id"], **export["defaults"]})
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for export in (export for batch in batches for export in batch.to_pylist()):
-            layout, records = decode(export["body"], export["defaults"])
-            yield {"file_id": export["file_id"], "file_name": export["file_name"], "layout": layout}
-            if with_records:
-                yield from ({"file_id": export["file_id"], **record} for record in records)
+    documents = exports.select("file_id", "file_name", F.col("body").cast("binary"), default_texts())
+    return flat_map_rows(documents, decode, DECODED_SCHEMA)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = rows(batches)
-        while some := list(islice(decoded, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _DECODED)
 
-    inputs = {"body": F.col("body").cast("binary"), "defaults": F.struct(*named(defaults))}
-    documents = exports.select("file_id", "file_name", *named(inputs))
-    return documents.mapInArrow(decode_batches, from_arrow_schema(_DECODED))
+def convert_texts(decoded: DataFrame) -> DataFrame:
+    """Turn the texts of decoded records into the standard transaction columns."""
+    timed = with_costly_columns(decoded, {"ts": parse_time(F.col("timestamp"))}).drop("timestamp")
+    return timed.withColumnRenamed("user", "wallet").withColumn("amount", parse_amount(F.col("amount")))
 
 
 def _layouts(decoded: DataFrame) -> DataFrame:
@@ -85,9 +88,7 @@ def load_exports(exports: DataFrame) -> DataFrame:
     Where a whole file has no source for a field, the amount is 0, the time is the file's arrival
     and text is 'unknown'.
     """
-    decoded = with_costly_columns(_decode(exports, with_records=True), {"ts": parse_time(F.col("timestamp"))})
-    converted = decoded.withColumnRenamed("user", "wallet").withColumn("amount", parse_amount(F.col("amount")))
-    return converted.drop("timestamp")
+    return convert_texts(_decode(exports, with_records=True))
 
 
 def export_transactions(loaded: DataFrame) -> DataFrame:

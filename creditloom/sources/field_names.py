@@ -1,6 +1,7 @@
 """The names under which senders deliver the five fields of a transaction."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 # Accepted alternatives for each standard field name. They match in any case.
 ALIASES = {
@@ -16,6 +17,9 @@ WALLET_FIELD = "userWallet"
 DETAILS_FIELD = "actionData"
 DETAIL_KEYS = {"amount": "amount", "reserve": "assetSymbol"}
 
+# In lower case, every name that can feed a standard field.
+RECOGNISED_NAMES = tuple(name.lower() for name in chain(ALIASES, *ALIASES.values(), [WALLET_FIELD, DETAILS_FIELD]))
+
 # Stands in for a wallet, action or reserve that an input has no field for.
 UNKNOWN = "unknown"
 

@@ -1,5 +1,6 @@
 """Marker files and small documents, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,20 @@ def set_modified_at(spark: SparkSession, path: str, time: datetime) -> None:
     file_system.setTimes(hadoop_path, int(time.timestamp() * 1000), -1)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match `pattern` from the last name to the first, each fetched only when asked for."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(hadoop_path) or []))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, in name order."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
+    return sorted(glob_backwards(spark, pattern))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

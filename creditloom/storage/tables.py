@@ -46,7 +46,7 @@ class PartitionedTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         parts, replaced = [empty_frame(self.spark, self.schema)], set()
-        for version in reversed(self.versions()):
+        for version in self.newest_first():
             paths = files.glob(self.spark, f"{version.path}/{self.partition_column}=*")
             partitions = {path.rpartition("/")[2]: path for path in paths}
             current = [path for name, path in partitions.items() if name not in replaced]
@@ -138,7 +138,9 @@ class UpsertTable(VersionedFolder):
     def _live_versions(self, before: int | None = None) -> list[Version]:
         """The last full version and the changes after it."""
         live = []
-        for version in self.versions():
+        for version in self.newest_first():
             if before is None or version.number < before:
-                live = [version] if version.label == "full" else [*live, version]
+                live.insert(0, version)
+                if version.label == "full":
+                    break
         return live

@@ -11,6 +11,8 @@ from creditloom.errors import NoDataError
 from creditloom.storage import files
 
 _MARKER = "_FINISHED"
+# Padded, so that the order of names is the order of numbers.
+_NUMBER_FORMAT = "010d"
 
 
 class Version(NamedTuple):
@@ -31,30 +33,30 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
+    def newest_first(self, number: int | None = None) -> Iterator[Version]:
+        """The finished versions, or those of one `number`. A long-running stream looks at only the last few."""
+        prefix = "[0-9]*" if number is None else format(number, _NUMBER_FORMAT)
+        for folder in files.glob_backwards(self.spark, f"{self.path}/{prefix}-*-*"):
+            if files.exists(self.spark, f"{folder}/{_MARKER}"):
+                digits, label, _attempt = folder.rpartition("/")[2].split("-")
+                yield Version(int(digits), label, folder)
+
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*-*-*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, label, _attempt = folder.rpartition("/")[2].split("-")
-            found.append(Version(int(number), label, folder))
-        return sorted(found)
+        return sorted(self.newest_first())
 
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
-            raise NoDataError(f"nothing has been published in {self.path}")
-        return versions[-1]
+        if version := next(self.newest_first(), None):
+            return version
+        raise NoDataError(f"nothing has been published in {self.path}")
 
     def version(self, number: int) -> Version:
-        for version in self.versions():
-            if version.number == number:
-                return version
+        if version := next(self.newest_first(number), None):
+            return version
         raise NoDataError(f"{self.path} has no finished version {number}")
 
     def next_number(self) -> int:
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
+        return next((version.number + 1 for version in self.newest_first()), 0)
 
     def has_reached(self, number: int) -> bool:
         """Whether the version of that number, or a later one, is finished."""
@@ -64,6 +66,6 @@ class VersionedFolder:
     def new_version(self, number: int | None = None, label: str = "full") -> Iterator[str]:
         """Yield a folder to write into, and finish it as a version unless the block raises."""
         number = self.next_number() if number is None else number
-        folder = f"{self.path}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{number:{_NUMBER_FORMAT}}-{label}-{uuid.uuid4().hex[:12]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")

@@ -32,7 +32,7 @@ class BurstSessions(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = checkpoint(as_stretches(rows))
         nearby = checkpoint(self._sessions_near(arrived))
-        reopened = self.actions.read(before=batch).join(broadcast_if_small(nearby), ["wallet", "first_ts"])
+        reopened = self._stretches_of(nearby, batch)
         merged = checkpoint(merge_stretches(reopened.unionByName(arrived)))
         self.actions.upsert(merged.drop("last_ts"), batch, replacing=reopened)
         self.table.upsert(sessions(merged), batch, replacing=nearby)
@@ -42,13 +42,18 @@ class BurstSessions(StreamJob):
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
         """The stored sessions within one rapid pause of the span of their wallet's new rows."""
-        spans = arrived.groupBy("wallet").agg(
+        spans = arrived.groupBy(F.col("wallet").alias("span_wallet")).agg(
             (F.unix_seconds(F.min("first_ts")) - RAPID_GAP_SECONDS).alias("span_start"),
             (F.unix_seconds(F.max("last_ts")) + RAPID_GAP_SECONDS).alias("span_end"),
         )
-        return (
-            self.table.read()
-            .join(broadcast_if_small(checkpoint(spans)), "wallet")
-            .where("unix_seconds(last_ts) >= span_start AND unix_seconds(first_ts) <= span_end")
-            .select("wallet", "first_ts", "last_ts")
+        is_near = F.expr(
+            "wallet = span_wallet AND unix_seconds(last_ts) >= span_start AND unix_seconds(first_ts) <= span_end"
         )
+        nearby = self.table.read().join(broadcast_if_small(checkpoint(spans)), is_near, "left_semi")
+        return nearby.select("wallet", "first_ts", "last_ts")
+
+    def _stretches_of(self, stored_sessions: DataFrame, batch: int) -> DataFrame:
+        """The actions of some sessions, each with its session's span."""
+        wanted, keys = broadcast_if_small(stored_sessions), self.table.keys
+        # Unlike the inner join, the semi-join filters the table before its changes are laid over it.
+        return self.actions.read(before=batch).join(wanted, keys, "left_semi").join(wanted, keys)

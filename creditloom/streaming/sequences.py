@@ -10,7 +10,7 @@ from creditloom.functions.times import utc_date
 from creditloom.operators.ordered_groups import OrderedGroups
 from creditloom.operators.rules import score_totals
 from creditloom.operators.signals import HEALTHY_CYCLE, healthy_cycles, per_timeline, with_day, with_signals
-from creditloom.operators.totals import PLAIN_TOTALS, SEQUENCE_TOTALS, join_spreads, totals_of_parts, totals_of_rows
+from creditloom.operators.totals import PLAIN_TOTALS, SEQUENCE_TOTALS, merge_parts, totals_of_rows
 from creditloom.sources.history import clean_history
 from creditloom.sources.tables import TRANSACTION_SCHEMA
 from creditloom.storage.scratch import broadcast_if_small, checkpoint, matching
@@ -88,8 +88,7 @@ class LiveRuleScores(StreamJob):
         revision = self.history.take_in(rows, batch)
         self.daily_totals.upsert(per_timeline(revision.transactions, self._revised_totals), batch)
         parts = matching(self.daily_totals.read(), revision.days, ["wallet"])
-        wallets = join_spreads(parts.groupBy("wallet").agg(*totals_of_parts(self._TOTALS)), parts, ["day", "reserve"])
-        scores = score_totals(wallets).select(
+        scores = score_totals(merge_parts(parts, self._TOTALS, ["day", "reserve"])).select(
             "wallet",
             F.col("transactions").alias("total_transactions"),
             "last_ts",
