@@ -1,30 +1,38 @@
-"""Score wallets, write reports and run the streaming jobs from the command line."""
+"""Score wallets, keep scores current and write reports from the command line."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import CreditloomError
 from creditloom.models.refiner import REFINER_KINDS
 from creditloom.models.scoring import DEFAULT_SETTINGS, ModelSettings
 from creditloom.plans import reporting
+from creditloom.plans.refresh import FeatureRefresh, backfill_monthly_scores
 from creditloom.plans.scoring import ScoringJob
 from creditloom.queries.catalogue import QUERIES
 from creditloom.session import build_session
 from creditloom.sources.export_folder import watch_export_folder
-from creditloom.sources.tables import read_checked, watch_table
+from creditloom.sources.history import clean_history
+from creditloom.sources.tables import read_checked, read_table, watch_table
 from creditloom.storage import files
 from creditloom.streaming.bursts import BurstSessions
 from creditloom.streaming.ingest import ExportIngest, FeedIngest, ReplayFilter
+from creditloom.streaming.job import StreamJob
+from creditloom.streaming.risk_engine import BorrowTerms, LiveModelScores, RefittingModelScores
 from creditloom.streaming.sequences import LiveCycles, LiveRuleScores
 from creditloom.streaming.totals import DailyActivity, RunningFeatures
 
 log = logging.getLogger("creditloom")
 
-STREAM_JOBS = {
+AddCommand = Callable[..., argparse.ArgumentParser]
+
+# The streaming jobs that need nothing but their stream.
+PLAIN_STREAMS = {
     "exports": ExportIngest,
     "feed": FeedIngest,
     "drop-replays": ReplayFilter,
@@ -36,6 +44,42 @@ STREAM_JOBS = {
 }
 
 
+def _history(spark: SparkSession, table: str) -> DataFrame:
+    return clean_history(read_checked(spark, table, "wallet_txns"))
+
+
+def _feature(text: str) -> tuple[str, str]:
+    name, _, aggregate = text.partition("=")
+    if not name.isidentifier() or not aggregate:
+        raise argparse.ArgumentTypeError(f"expected NAME=AGGREGATE, not {text!r}")
+    return name, aggregate
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _add_score(add: AddCommand) -> None:
+    score = add("score", help="score every wallet; a stopped run resumes when started again")
+    score.set_defaults(run=_score)
+    score.add_argument("input", help="a file, folder or pattern of transactions")
+    score.add_argument("output", help="the folder for stages, models and published runs")
+    score.add_argument(
+        "--format",
+        choices=("exports", "history", "json-lines", "csv", "parquet", "orc"),
+        default="exports",
+        help="whole JSON documents (default), the raw history table, or a table with recognisable column names",
+    )
+    score.add_argument("--models", help="the `models` folder of an earlier run, to score with instead of fitting")
+    score.add_argument("--refiner", choices=(*REFINER_KINDS, "none"), default=DEFAULT_SETTINGS.refiner)
+    score.add_argument("--contamination", type=float, default=DEFAULT_SETTINGS.contamination, help="the share to flag")
+    score.add_argument("--approximate-scaling", action="store_true", help="take quartiles from a one-pass sketch")
+    score.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+    score.add_argument(
+        "--feature", type=_feature, action="append", default=[], metavar="NAME=AGGREGATE", help="add a feature in SQL"
+    )
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = ModelSettings(
         refiner=None if args.refiner == "none" else args.refiner,
@@ -43,7 +87,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         exact_scaling=not args.approximate_scaling,
         seed=args.seed,
     )
-    job = ScoringJob(spark, args.output, settings, dict(args.feature))
+    job = ScoringJob(spark, args.output, settings, dict(args.feature), args.models)
     if args.format == "exports":
         folder = job.score_exports(args.input)
     elif args.format == "history":
@@ -57,81 +101,104 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(folder)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(reporting.report_latest_run(spark, args.output, args.template and files.read_text(spark, args.template)))
-
-
-def _report_archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    templates = read_checked(spark, args.templates, "report_templates")
-    print(f"Wrote {reporting.report_archive(spark, args.archive, templates, args.output).count()} reports")
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAM_JOBS[args.job](spark, args.output)
-    if isinstance(job, ExportIngest):
-        stream = watch_export_folder(spark, args.input)
-    else:
-        stream = watch_table(spark, args.input, job.input_name)
-    job.start(stream, args.interval).awaitTermination()
+def _add_refresh(add: AddCommand) -> None:
+    refresh = add("refresh", help="update the stored features and rule scores of the wallets that new rows touch")
+    refresh.set_defaults(run=_refresh)
+    refresh.add_argument("input", help="new rows of the raw history table")
+    refresh.add_argument("output", help="the folder for the stored history and features")
+    refresh.add_argument(
+        "--batch-date",
+        type=date.fromisoformat,
+        help="take the input as the one batch of this day; without it, each whole month of arrival is a batch",
+    )
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, raw = FeatureRefresh(spark, args.output), read_checked(spark, args.input, "wallet_txns")
+    if args.batch_date:
+        job.apply_batch(raw, args.batch_date)
     else:
-        result.show(truncate=False)
+        job.apply_by_month(raw)
+    print(f"{job.features.read().count()} wallets are current")
 
 
-def _feature(text: str) -> tuple[str, str]:
-    name, _, aggregate = text.partition("=")
-    if not name.isidentifier() or not aggregate:
-        raise argparse.ArgumentTypeError(f"expected NAME=AGGREGATE, not {text!r}")
-    return name, aggregate
+def _add_backfill(add: AddCommand) -> None:
+    backfill = add("backfill", help="store each wallet's rule score at the end of every month in which it was active")
+    backfill.set_defaults(run=_backfill)
+    backfill.add_argument("input", help="the raw history table")
+    backfill.add_argument("output", help="the folder for the score history")
+    backfill.add_argument("--month", type=_month, action="append", metavar="YYYY-MM", help="replace only this month")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
-    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"{backfill_monthly_scores(_history(spark, args.input), args.output, args.month).count()} scores on file")
 
-    score = commands.add_parser("score", help="score every wallet; a stopped run resumes when started again")
-    score.set_defaults(run=_score)
-    score.add_argument("input", help="a file, folder or pattern of transactions")
-    score.add_argument("output", help="the folder for stages, models and published runs")
-    score.add_argument(
-        "--format",
-        choices=("exports", "history", "json-lines", "csv", "parquet", "orc"),
-        default="exports",
-        help="whole JSON documents (default), the raw history table, or a table with recognisable column names",
-    )
-    score.add_argument("--refiner", choices=(*REFINER_KINDS, "none"), default=DEFAULT_SETTINGS.refiner)
-    score.add_argument("--contamination", type=float, default=DEFAULT_SETTINGS.contamination, help="the share to flag")
-    score.add_argument("--approximate-scaling", action="store_true", help="take quartiles from a one-pass sketch")
-    score.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
-    score.add_argument(
-        "--feature", type=_feature, action="append", default=[], metavar="NAME=AGGREGATE", help="add a feature in SQL"
-    )
 
-    report = commands.add_parser("report", help="write the Markdown report of the latest scoring run")
+def _add_report(add: AddCommand) -> None:
+    report = add("report", help="write the Markdown report of the latest scoring run")
     report.set_defaults(run=_report)
     report.add_argument("output", help="the output folder of the scoring run")
     report.add_argument("--template", help="a Markdown template to use instead of the built-in one")
 
-    archive = commands.add_parser("report-archive", help="render every template for every run of an archive")
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(reporting.report_latest_run(spark, args.output, args.template and files.read_text(spark, args.template)))
+
+
+def _add_report_archive(add: AddCommand) -> None:
+    archive = add("report-archive", help="render every template for every run of an archive")
     archive.set_defaults(run=_report_archive)
     archive.add_argument("archive", help="a folder with `scores` as CSV and `analyses` as JSON Lines")
     archive.add_argument("templates", help="a Parquet table of `template_name` and `body`")
     archive.add_argument("output", help="the folder for the reports")
 
-    stream = commands.add_parser("stream", help="keep a table current from the files that arrive in a folder")
+
+def _report_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    templates = read_checked(spark, args.templates, "report_templates")
+    print(f"Wrote {reporting.report_archive(spark, args.archive, templates, args.output).count()} reports")
+
+
+def _add_stream(add: AddCommand) -> None:
+    stream = add("stream", help="keep a table current from the files that arrive in a folder")
     stream.set_defaults(run=_stream)
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("input", help="the folder to watch")
-    stream.add_argument("output", help="the folder for the job's checkpoint and tables")
-    stream.add_argument("--interval", help="keep running, with a batch every interval, such as '1 minute'")
+    choices, jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB"), {}
+    for name, kind in {**PLAIN_STREAMS, "model-scores": LiveModelScores, "borrow-terms": BorrowTerms}.items():
+        job = jobs[name] = choices.add_parser(name, help=kind.__doc__.splitlines()[0])
+        job.add_argument("input", help="the folder to watch")
+        job.add_argument("output", help="the folder for the job's checkpoint and tables")
+        job.add_argument("--interval", help="keep running, with a batch every interval, such as '1 minute'")
+    jobs["model-scores"].add_argument("--history", required=True, help="the raw history table to start from")
+    jobs["model-scores"].add_argument("--refit-every", type=int, metavar="BATCHES", help="refit the models this often")
+    jobs["borrow-terms"].add_argument(
+        "--tables", required=True, help="the folder with the Parquet tables score_runs, run_scores and loan_terms"
+    )
+
+
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    if args.job in PLAIN_STREAMS:
+        return PLAIN_STREAMS[args.job](spark, args.output)
+    if args.job == "borrow-terms":
+        standing = (read_table(spark, args.tables, name) for name in ("score_runs", "run_scores", "loan_terms"))
+        return BorrowTerms(spark, args.output, *standing)
+    if args.refit_every is None:
+        job = LiveModelScores(spark, args.output)
+    else:
+        job = RefittingModelScores(spark, args.output, args.refit_every)
+    job.prepare(_history(spark, args.history))
+    return job
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _stream_job(spark, args)
+    if isinstance(job, ExportIngest):
+        stream = watch_export_folder(spark, args.input)
+    else:
+        stream = watch_table(spark, args.input, job.input_name)
+    job.start(stream, args.interval).awaitTermination()
+
 
-    query = commands.add_parser(
+def _add_query(add: AddCommand) -> None:
+    query = add(
         "query",
         help="run one named query over a folder of tables",
         epilog="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
@@ -141,6 +208,22 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("tables", help="the folder that holds each input as NAME.parquet")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for add_to in (_add_score, _add_refresh, _add_backfill, _add_report, _add_report_archive, _add_stream, _add_query):
+        add_to(commands.add_parser)
     return parser
 
 

@@ -109,6 +109,11 @@ def anomaly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.anomaly_profile(anomalies.flag_anomalies(_anomaly_features(spark, tables_dir)))
 
 
+def anomaly_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each flagged wallet lost its 200 points: the feature that makes it most unusual."""
+    return anomalies.anomaly_reasons(_anomaly_features(spark, tables_dir))
+
+
 def refiner_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten features that matter most to the refining forest."""
     top_features = fit_and_score(stored_features(spark, tables_dir)).models.top_features()

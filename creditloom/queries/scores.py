@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators import rescoring, rules
+from creditloom.operators import exposure, rescoring, rules, token_units
 from creditloom.queries.inputs import home_transactions, other_transactions, scored_wallets
 from creditloom.sources.tables import read_table
 
@@ -33,6 +33,13 @@ def top_bot_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.top_bot_wallets(scored_wallets(spark, tables_dir))
 
 
+def debt_by_loan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open debt in each asset, by the loan terms that its borrowers' scores would earn today."""
+    assets, loan_terms = (read_table(spark, tables_dir, name) for name in ("reserve_assets", "loan_terms"))
+    positions = token_units.reserve_positions(home_transactions(spark, tables_dir), assets)
+    return exposure.debt_by_terms(positions, scored_wallets(spark, tables_dir), loan_terms)
+
+
 def token_unit_rule_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each score moves when every asset is counted with its true decimals."""
     assets = read_table(spark, tables_dir, "reserve_assets")

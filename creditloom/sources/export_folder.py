@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.sources.export_cuts import arrow_path
@@ -21,22 +21,24 @@ _STAMPED_NAME = "id%d_received%d.json"
 _STAMPED_NAME_PATTERN = r"/id(-?[0-9]+)_received(-?[0-9]+)\.json\z"
 
 
-def _as_exports(documents: DataFrame) -> DataFrame:
+def _identity() -> list[Column]:
     file_id, micros = (F.regexp_extract("path", _STAMPED_NAME_PATTERN, group).try_cast("long") for group in (1, 2))
-    return documents.select(
+    return [
         F.coalesce(file_id, F.xxhash64("path")).alias("file_id"),
         F.col("path").alias("file_name"),
         F.coalesce(F.timestamp_micros(micros), F.col("modificationTime")).alias("received_at"),
-        F.col("content").cast("string").alias("body"),
-        "length",
-    )
+    ]
+
+
+def _as_exports(documents: DataFrame) -> DataFrame:
+    return documents.select(*_identity(), F.col("content").cast("string").alias("body"))
 
 
-def _blank_files(documents: DataFrame) -> DataFrame:
+def _blank_files(documents: DataFrame, found: DataFrame) -> DataFrame:
     """The paths of files of no bytes. Spark lists them but reads no row, which would keep them out of reports."""
-    listed = documents.sparkSession.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
-    blank = listed.join(documents.select(F.input_file_name().alias("path")), "path", "left_anti")
-    return blank.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    listed = documents.sparkSession.createDataFrame(pa.table({"uri": pa.array(documents.inputFiles(), pa.string())}))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return listed.join(found, "uri", "left_anti").select(path.alias("path"))
 
 
 def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -46,11 +48,11 @@ def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
     was last modified. Spark passes over names that start with `_` or `.`.
     """
     documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = checkpoint(documents.drop("content").withColumn("uri", F.input_file_name()).hint("rebalance"))
     is_large = F.col("length") > export_limit(spark)
-    small = documents.where(~is_large).unionByName(_blank_files(documents), allowMissingColumns=True)
-    large = _as_exports(documents.where(is_large)).drop("body")
-    loaded = load_exports(_as_exports(small))
-    return loaded.unionByName(load_large_exports(checkpoint(large.hint("rebalance")))) if large.count() else loaded
+    small = documents.where(~is_large).unionByName(_blank_files(documents, found), allowMissingColumns=True)
+    loaded, large = load_exports(_as_exports(small)), found.where(is_large)
+    return loaded if large.isEmpty() else loaded.unionByName(load_large_exports(large.select(*_identity(), "length")))
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:

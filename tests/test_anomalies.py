@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.models.anomalies import ANOMALY_FEATURES, flag_anomalies
+from creditloom.models.anomalies import ANOMALY_FEATURES, anomaly_reasons, detect_anomalies, flag_anomalies
+from creditloom.models.isolation_forest import IsolationForest
 from creditloom.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
+from creditloom.models.scaling import RobustScaling
 from creditloom.operators.features import wallet_features
 from creditloom.queries import models as queries
-from creditloom.queries.inputs import home_transactions
+from creditloom.queries.inputs import home_transactions, stored_features
 from creditloom.queries.sql import statement
 from tests.support.compare import assert_matches_sql, assert_rows, by_key, sql_records
 
@@ -72,6 +74,30 @@ def test_the_profile_averages_unscaled_features_by_flag(spark, flags, larger_tab
     assert_rows(queries.anomaly_profile(spark, larger_tables), expected)
 
 
+def test_reasons_match_rescoring_each_flagged_wallet_feature_by_feature(spark, flags, larger_tables):
+    features = stored_features(spark, larger_tables)
+    scaling = RobustScaling.fit(features, ANOMALY_FEATURES)
+    detector = detect_anomalies(features, scaling, contamination=0.1, seed=42).detector
+    expected = []
+    for wallet, row in by_key(features).items():
+        if flags[wallet]["is_anomaly"]:
+            point = np.float32([(row[x] - scaling.centres[x]) / scaling.divisors[x] for x in ANOMALY_FEATURES])
+            lengths = mean_path_lengths(detector.forest.trees, point * (1 - np.eye(len(point))))
+            score, name = min(zip((2 ** (-lengths / expected_path_length(256))).tolist(), ANOMALY_FEATURES, strict=True))
+            reason = name, row[name], scaling.centres[name], score, score <= detector.threshold
+            expected.append((wallet, flags[wallet]["anomaly_score"], *reason))
+    reasons = queries.anomaly_reasons(spark, larger_tables)
+    assert_rows(reasons, expected)
+    assert anomaly_reasons(features.select("wallet")).dtypes == reasons.dtypes
+
+
+def test_every_tree_gets_a_full_sample_from_a_large_population(spark):
+    wallets = spark.range(300_000).selectExpr("string(id) AS wallet")
+    forest = IsolationForest.fit(wallets, F.array(F.lit(0.0)), wallets=300_000, seed=42)
+    # Equal points cannot be split, so a tree's only path tells the size of its sample.
+    assert [max(tree.path_lengths) for tree in forest.trees] == [expected_path_length(256)] * 100
+
+
 def test_a_planted_outlier_is_the_only_one_flagged_among_equals(spark):
     features = spark.range(50).selectExpr("string(id) AS wallet", "if(id = 7, 40D, 0D) AS liquidation_frequency")
     assert_rows(flag_anomalies(features).where("is_anomaly").select("wallet"), [("7",)])

@@ -4,13 +4,15 @@ import pytest
 
 from creditloom.cli import main
 from creditloom.plans import publishing, reporting
+from creditloom.plans.refresh import FeatureRefresh
 from creditloom.plans.scoring import ScoringJob
 from creditloom.sources.tables import read_table, table_path
+from creditloom.streaming.risk_engine import LiveModelScores
 from creditloom.streaming.totals import RunningFeatures
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.odd_rows import record
-from tests.support.tables import ONE_TOKEN, T0, txn, write_table
+from tests.support.tables import DAY, ONE_TOKEN, T0, txn, utc, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,6 +37,40 @@ def test_a_second_run_replaces_the_first_and_is_reported_on(spark, tmp_path, cap
     assert Path(capsys.readouterr().out.strip()).read_text() == "1 at 492 - 492, 2024-03-01 to 2024-03-01"
 
 
+def test_saved_models_score_the_feed_and_another_input(spark, tmp_path):
+    history = table_path(write_table(tmp_path, "wallet_txns", [txn(1, "home", "deposit", T0)]), "wallet_txns")
+    message = {"msg_id": 1, "txn_id": 2, "received_at": utc(2024, 3, 1), "payload": DEPOSIT}
+    inbox = write_table(tmp_path / "inbox", "feed_messages", [message])
+    assert main(["stream", "model-scores", inbox, f"{tmp_path}/live", "--history", history]) == 0
+    assert_rows(LiveModelScores(spark, f"{tmp_path}/live").result().select("wallet", "final_score"), [("w", 492)])
+
+    # The models know only the home wallet, so they predict its score whatever the wallet's own is.
+    other = write_table(tmp_path / "other", "wallet_txns", [txn(1, "other", "liquidationcall", T0)])
+    assert main(["score", other, f"{tmp_path}/output", "--format=history", f"--models={tmp_path}/live/models"]) == 0
+    scores = ScoringJob(spark, f"{tmp_path}/output").ranked_scores()
+    assert_rows(scores.select("base_score", "model_score"), [(321 + 2 / 3, 491 + 2 / 3)])
+
+
+def test_batches_refresh_the_features(spark, tmp_path):
+    for day in (1, 2):
+        batch = write_table(tmp_path / str(day), "wallet_txns", [txn(day, "w", "deposit", T0 + day * DAY)])
+        assert main(["refresh", batch, f"{tmp_path}/job", f"--batch-date=2024-03-0{day}"]) == 0
+    assert_rows(FeatureRefresh(spark, f"{tmp_path}/job").features.read().select("refreshes", "days_active"), [(2, 2)])
+
+
+def test_a_backfill_can_be_limited_to_a_month(tmp_path, capsys):
+    rows = [txn(n, "w", "deposit", T0 + 31 * n * DAY) for n in range(3)]
+    history = write_table(tmp_path / "history", "wallet_txns", rows)
+    assert main(["backfill", history, f"{tmp_path}/scores", "--month=2021-02", "--month=2021-03"]) == 0
+    assert "2 scores on file" in capsys.readouterr().out
+
+
+def test_a_borrow_without_a_filed_score_gets_no_terms(spark, tables, tmp_path):
+    inbox = write_table(tmp_path / "inbox", "wallet_txns", [txn(1, "never scored", "borrow", T0)])
+    assert main(["stream", "borrow-terms", inbox, f"{tmp_path}/job", "--tables", tables]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/decisions/*").select("txn_id", "may_borrow"), [(1, None)])
+
+
 @pytest.mark.parametrize("command", [["score", "missing.json", "output"], ["report", "output"]])
 def test_a_missing_input_gives_a_failing_status(tmp_path, caplog, command):
     assert main([command[0], *(f"{tmp_path}/{name}" for name in command[1:])]) == 1

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from creditloom.operators.features import wallet_features
+from creditloom.operators.rules import rule_scores
+from creditloom.operators.score_history import scores_before_borrows
 from creditloom.queries import features, history, scores
 from creditloom.queries.inputs import home_transactions
 from creditloom.sources.exports import export_transactions, load_exports
@@ -28,7 +30,7 @@ def operators(plan: str, name: str) -> int:
 def test_all_features_take_one_scan_and_one_shuffle(spark, tables, plan_of):
     plan = plan_of(wallet_features(home_transactions(spark, tables)))
     assert (operators(plan, "Scan"), operators(plan, "Exchange")) == (1, 1)
-    assert operators(plan, "Expand|Join|Python") == 0
+    assert operators(plan, "Expand|Join|Python|ObjectHashAggregate") == 0
     assert "LessThanOrEqual(epoch_seconds,9223372036)" in plan
     assert "memo" not in plan
 
@@ -36,7 +38,7 @@ def test_all_features_take_one_scan_and_one_shuffle(spark, tables, plan_of):
 def test_rule_scores_compute_no_medians_or_rolling_deviations(spark, tables, plan_of):
     plan = plan_of(scores.rule_scores(spark, tables))
     assert operators(plan, "Exchange") == 1
-    assert not re.search("collect_|amount_before", plan)
+    assert not re.search("collect_|percentile|amount_before", plan)
 
 
 @pytest.mark.parametrize(
@@ -58,6 +60,19 @@ def test_filtering_on_a_verdict_does_not_parse_messages_again(spark, tables, pla
     assert plan.count("regexp_replace(payload") == 1
 
 
+def test_replaying_borrows_takes_one_scan_and_one_shuffle(spark, tables, plan_of):
+    plan = plan_of(history.score_before_each_borrow(spark, tables))
+    assert (operators(plan, "Scan"), operators(plan, "Exchange"), operators(plan, "Join")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("operator", [wallet_features, rule_scores, scores_before_borrows])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, tables, capsys, operator):
+    result = operator(home_transactions(spark, tables))
+    result.collect()
+    result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_replaying_sliced_wallets_pairs_no_rows(spark, tables, tiny_groups, plan_of):
     plan = plan_of(history.score_before_each_borrow(spark, tables))
     assert operators(plan, "Cartesian|NestedLoop") == 0

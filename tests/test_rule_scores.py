@@ -15,6 +15,7 @@ RESCORINGS = [queries.token_unit_rule_scores, queries.deduplicated_rule_scores,
         queries.rule_score_penalties,
         queries.score_reasons,
         queries.top_bot_wallets,
+        queries.debt_by_loan_terms,
         *RESCORINGS,
     ],
 )
