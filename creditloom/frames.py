@@ -34,6 +34,11 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used, even inside a lambda function."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def flat_map_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
     """Turn each row into any number of rows in Python, which travel in Arrow batches of bounded size.
 

@@ -14,6 +14,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# The usual form of epoch text, which needs no decimal arithmetic.
+_WHOLE_SECONDS_TEXT = r"\A[0-9]{1,10}+\z"
 # The group holds the number with its fraction cut off after six digits.
 _EPOCH_TEXT = r"\A(-?[0-9]++(?:\.[0-9]{1,6})?)[0-9]*\z"
 _ISO_TEXT = (
@@ -48,8 +50,10 @@ def parse_time(text: Column) -> Column:
     """
     text = F.trim(text)
     epoch_seconds = F.regexp_extract(text, _EPOCH_TEXT, 1).try_cast("decimal(16,6)")
-    micros = F.when(text.rlike(_EPOCH_TEXT), (epoch_seconds * MICROS_PER_SECOND).cast("long")).when(
-        text.rlike(_ISO_TEXT), F.unix_micros(_with_zone(text).try_cast("timestamp"))
+    micros = (
+        F.when(text.rlike(_WHOLE_SECONDS_TEXT), text.try_cast("long") * MICROS_PER_SECOND)
+        .when(text.rlike(_EPOCH_TEXT), (epoch_seconds * MICROS_PER_SECOND).cast("long"))
+        .when(text.rlike(_ISO_TEXT), F.unix_micros(_with_zone(text).try_cast("timestamp")))
     )
     return F.when(F.abs(micros) <= MAX_EPOCH_SECONDS * MICROS_PER_SECOND, F.timestamp_micros(micros))
 

@@ -61,6 +61,13 @@ SEGMENT_SECTIONS = {"low_score_behavior": LOW_SEGMENT, "high_score_behavior": HI
 
 STATISTICS = {"mean": "avg", "median": "median", "std": "stddev_samp", "min": "min", "max": "max"}
 
+# The sections of the analysis document, and the keys of their numbers.
+DOCUMENT_KEYS = {
+    "score_stats": list(STATISTICS),
+    "score_distribution": list(RANGE_NAMES),
+    **{name: ["count", *segment.means] for name, segment in SEGMENT_SECTIONS.items()},
+}
+
 
 def _wallets_by(scores: DataFrame, *columns: str | Column) -> DataFrame:
     return scores.groupBy(*columns).agg(F.count("*").alias("wallets"))

@@ -22,6 +22,8 @@ from creditloom.storage.scratch import broadcast_if_small, checkpoint, scratch_t
 
 GROUP_LIMIT_SETTING = "spark.creditloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 250_000
+# Unless a limit is set, groups up to this size stay whole if they are no larger than an average partition.
+_TOLERATED_ROWS = 1_000_000
 
 # A group at the limit has about this many rows in the sample, so one of twice the size is missed
 # with a probability below 1e-14.
@@ -47,6 +49,14 @@ class SizeSplit(NamedTuple):
     estimated_oversized_rows: float
 
 
+def _is_tolerable(rows: DataFrame, largest_group: float) -> bool:
+    """Whether a group adds so little to its task that the further passes of slicing would cost more."""
+    spark = rows.sparkSession
+    if spark.conf.get(GROUP_LIMIT_SETTING, None) or largest_group > _TOLERATED_ROWS:
+        return False
+    return largest_group <= rows.count() / shuffle_partitions(spark)
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
     """Separate the rows of oversized groups, if there are any, from the rest. Keys must not be null."""
     limit = group_limit(rows.sparkSession)
@@ -55,7 +65,9 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
     oversized = checkpoint(sizes.where(F.col("_rows") > limit))
     if oversized.isEmpty():
         return SizeSplit(rows, None, 0)
-    groups, estimated_rows = oversized.agg(F.count("*"), F.sum("_rows")).first()
+    groups, estimated_rows, largest = oversized.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).first()
+    if _is_tolerable(rows, largest):
+        return SizeSplit(rows, None, 0)
     oversized = broadcast_if_small(oversized, groups)
     return SizeSplit(
         rows.join(oversized, list(keys), "left_anti"), rows.join(oversized, list(keys), "left_semi"), estimated_rows

@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.frames import long_form, named, with_costly_columns
+from creditloom.frames import computed_once, long_form, named, with_costly_columns
 from creditloom.functions import json_text
 from creditloom.functions.numbers import format_exactly
 from creditloom.functions.score_ranges import CLASSIFICATIONS, RANGE_NAMES
 from creditloom.functions.times import format_utc
+from creditloom.operators.analysis import DOCUMENT_KEYS
 
 
 class Figure(NamedTuple):
@@ -22,7 +23,7 @@ class Figure(NamedTuple):
     missing: str | None = None
 
     def text(self) -> Column:
-        value = json_text.number(json_text.member(F.col(self.section), F.lit(self.key)))
+        value = json_text.number(F.col(self.section)[self.key])
         return F.coalesce(format_exactly(value, F.lit(self.spec)), F.lit(self.missing or format(0.0, self.spec)))
 
 
@@ -59,6 +60,9 @@ ARCHIVE_TEXTS = {
 TO_BE_FILLED = "[TBF]"
 _CELL_WIDTHS = (11, 5, 10, 14)
 
+_BAR = r"(?U)\s*+\|\s*+"
+_AROUND_MARKS = r"(?=\[)|(?<=\])"
+
 
 def _with_analysis(score_runs: DataFrame) -> DataFrame:
     """Add `analysis`, the top node of a run's document if that is a JSON object."""
@@ -75,10 +79,10 @@ def unreadable_runs(score_runs: DataFrame) -> DataFrame:
 
 def readable_runs(score_runs: DataFrame, run_scores: DataFrame) -> DataFrame:
     """The runs to report on, with the sections of their analysis and the `lines` of their score file."""
-    sections = (_STATS, _DISTRIBUTION, _LOW, _HIGH)
+    sections = {name: json_text.fields(F.col("sections")[name], keys) for name, keys in DOCUMENT_KEYS.items()}
     runs = _with_analysis(score_runs).where("analysis IS NOT NULL")
-    runs = with_costly_columns(runs, {"sections": json_text.fields(F.col("analysis"), sections)})
-    runs = with_costly_columns(runs, {name: json_text.members(F.col("sections")[name]) for name in sections})
+    runs = with_costly_columns(runs, {"sections": json_text.fields(F.col("analysis"), list(sections))})
+    runs = with_costly_columns(runs, sections)
     lines = run_scores.groupBy("run_id").agg(F.count("*").alias("lines"))
     return runs.select("run_id", "run_at", *sections).join(lines, "run_id", "left").fillna({"lines": 0})
 
@@ -103,7 +107,7 @@ def _classes() -> Column:
     """A map from each score range to its line of the class table; `wallets` is null if none is on file."""
     entries = []
     for name, classification in zip(RANGE_NAMES, CLASSIFICATIONS, strict=True):
-        wallets = json_text.literal(json_text.member(F.col(_DISTRIBUTION), F.lit(name))).try_cast("long")
+        wallets = json_text.literal(F.col(_DISTRIBUTION)[name]).try_cast("long")
         share = F.coalesce(F.try_divide(wallets, F.col("lines")), F.lit(0.0))
         line = {"wallets": wallets, "percentage": format_exactly(share, F.lit(".1%"))}
         entries += [F.lit(name), F.struct(*named(line), F.lit(classification).alias("classification"))]
@@ -121,12 +125,19 @@ def _pad(text: Column, width: int) -> Column:
 
 
 def _fill_table_line(line: Column) -> Column:
-    cells = F.split(line, r"\|")
-    range_name, label = (F.regexp_replace(F.get(cells, index), r"(?U)\A\s+|\s+\z", "") for index in (1, 4))
-    entry = F.try_element_at("classes", range_name)
-    padded = map(_pad, (range_name, entry["wallets"].cast("string"), entry["percentage"], label), _CELL_WIDTHS)
-    is_fillable = line.contains(TO_BE_FILLED) & label.isNotNull() & entry["wallets"].isNotNull()
-    return F.when(is_fillable, F.format_string("| %s |", F.concat_ws(" | ", *padded))).otherwise(line)
+    """A table line that is to be filled, with the figures of its range; any other line as it is."""
+
+    def fill(cells: Column) -> Column:
+        range_name, label = F.get(cells, 1), F.regexp_replace(F.get(cells, 4), r"(?U)\s+\z", "")
+
+        def print_line(entry: Column) -> Column:
+            padded = map(_pad, (range_name, entry["wallets"].cast("string"), entry["percentage"], label), _CELL_WIDTHS)
+            is_complete = (F.size(cells) > len(_CELL_WIDTHS)) & entry["wallets"].isNotNull()
+            return F.when(is_complete, F.concat(F.lit("| "), F.concat_ws(" | ", *padded), F.lit(" |")))
+
+        return computed_once(F.try_element_at("classes", range_name), print_line)
+
+    return F.coalesce(F.when(line.contains(TO_BE_FILLED), computed_once(F.split(line, _BAR), fill)), line)
 
 
 def render_reports(runs: DataFrame, templates: DataFrame, fixed_texts: Mapping[str, str] = ARCHIVE_TEXTS) -> DataFrame:
@@ -136,13 +147,18 @@ def render_reports(runs: DataFrame, templates: DataFrame, fixed_texts: Mapping[s
     """
     texts = {**_placeholders(fixed_texts), "GENERATED_ON": format_utc(F.col("run_at"))}
     template_names = templates.agg(F.collect_list("template_name")).scalar()
+    # A template is cut at its marks once; `mark` tells which of a run's texts, if any, replaces a piece.
+    marks = F.lit([f"[{name}]" for name in texts])
+    pieces = F.transform(
+        F.split("body", _AROUND_MARKS),
+        lambda text: F.struct(*named({"text": text, "mark": (F.array_position(marks, text) - 1).cast("int")})),
+    )
+    per_run = {"texts": F.array(*texts.values()), "classes": _classes(), "template_names": template_names}
     wanted = (
-        runs.select("run_id", *named(texts), _classes().alias("classes"), template_names.alias("template_names"))
+        runs.select("run_id", *named(per_run))
         .withColumn("template_name", F.explode("template_names"))
-        .join(templates, "template_name")
+        .join(templates.select("template_name", pieces.alias("pieces")), "template_name")
     )
-    body = F.col("body")
-    for name in texts:
-        body = F.replace(body, F.lit(f"[{name}]"), F.col(name))
+    body = F.array_join(F.transform("pieces", lambda x: F.coalesce(F.get("texts", x["mark"]), x["text"])), "")
     report = F.array_join(F.transform(F.split(body, "\n"), _fill_table_line), "\n")
     return wanted.select("run_id", "template_name", report.alias("report"))

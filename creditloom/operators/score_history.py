@@ -53,22 +53,19 @@ def scores_before_borrows(transactions: DataFrame) -> DataFrame:
         place = F.struct("ts", "txn_id")
         rows = with_row_totals(rows, _TOTALS).withColumn("previous", place)
         earlier = timelines.accumulated(rows, {**_RUNNING, "previous": "max"}, include_current=False)
-        # Only the first row of an instant has nothing but earlier instants before it. Its standing is
+        # Only the first row of an instant has nothing but earlier instants before it. Its totals are
         # carried on to the instant's borrows, of which repeated ones are decided once.
         opens_instant = F.col("previous.ts") < F.col("ts")
-        standing = F.when(opens_instant, F.struct("transactions", "base_score", "rule_score"))
-        marked = earlier.withColumn("is_decision", (F.col("action") == "borrow") & ~F.col("previous").eqNullSafe(place))
-        scored = score_totals(marked.where(F.col("is_decision") | (opens_instant & (F.col("ts") == F.col("ts_after")))))
-        standings = scored.select(*timelines.place_columns, "is_decision", standing.alias("standing"))
+        is_decision = (F.col("action") == "borrow") & ~F.col("previous").eqNullSafe(place)
+        standings = earlier.where(is_decision | (opens_instant & (F.col("ts") == F.col("ts_after")))).select(
+            *timelines.place_columns,
+            is_decision.alias("is_decision"),
+            F.when(opens_instant, F.struct("ts", F.struct(*_TOTALS).alias("totals"))).alias("standing"),
+        )
         if not timelines.fit_in_a_task:
             standings = scratch_table(standings)
         return timelines.accumulated(standings, {"standing": "max"}).where("is_decision")
 
-    return per_timeline(transactions, replay).selectExpr(
-        "txn_id",
-        "wallet",
-        "ts",
-        "coalesce(standing.transactions, 0) AS prior_transactions",
-        "standing.base_score",
-        "standing.rule_score",
-    )
+    decisions = score_totals(per_timeline(transactions, replay).select("txn_id", "wallet", "ts", "standing.totals.*"))
+    scores = [f"if(transactions > 0, {name}, NULL) AS {name}" for name in ("base_score", "rule_score")]
+    return decisions.selectExpr("txn_id", "wallet", "ts", "coalesce(transactions, 0) AS prior_transactions", *scores)

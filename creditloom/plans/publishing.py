@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from creditloom.concurrency import side_by_side
 from creditloom.errors import NoDataError
-from creditloom.functions.score_ranges import RANGE_NAMES
 from creditloom.operators import analysis
 from creditloom.storage import files
 from creditloom.storage.versions import VersionedFolder
@@ -27,14 +26,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_ANALYSIS_METRICS = {
-    "score_stats": list(analysis.STATISTICS),
-    "score_distribution": list(RANGE_NAMES),
-    **{name: ["count", *segment.means] for name, segment in analysis.SEGMENT_SECTIONS.items()},
-}
 ANALYSIS_SCHEMA = ", ".join(
     f"{section} struct<{', '.join(f'`{metric}`: double' for metric in metrics)}>"
-    for section, metrics in _ANALYSIS_METRICS.items()
+    for section, metrics in analysis.DOCUMENT_KEYS.items()
 )
 
 
@@ -70,7 +64,7 @@ def read_analysis(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(metric).alias("metric"),
             F.col(section)[metric].alias("metric_value"),
         )
-        for section, metrics in _ANALYSIS_METRICS.items()
+        for section, metrics in analysis.DOCUMENT_KEYS.items()
         for metric in metrics
     ]
     document = reader.json(f"{folder}/{ANALYSIS_FILE}")

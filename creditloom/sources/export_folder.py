@@ -1,5 +1,6 @@
 """Folders of JSON export files: loading them, watching them, and filling them from the table of archived exports."""
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -20,6 +21,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _STAMPED_NAME = "id%d_received%d.json"
 _STAMPED_NAME_PATTERN = r"/id(-?[0-9]+)_received(-?[0-9]+)\.json\z"
 
+# What one task takes on. Left to itself Spark gives it a few dozen files, and starting tasks then outweighs their work.
+_FILES_PER_TASK = 1_000
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def _identity() -> list[Column]:
     file_id, micros = (F.regexp_extract("path", _STAMPED_NAME_PATTERN, group).try_cast("long") for group in (1, 2))
@@ -34,9 +39,9 @@ def _as_exports(documents: DataFrame) -> DataFrame:
     return documents.select(*_identity(), F.col("content").cast("string").alias("body"))
 
 
-def _blank_files(documents: DataFrame, found: DataFrame) -> DataFrame:
+def _blank_files(uris: list[str], found: DataFrame) -> DataFrame:
     """The paths of files of no bytes. Spark lists them but reads no row, which would keep them out of reports."""
-    listed = documents.sparkSession.createDataFrame(pa.table({"uri": pa.array(documents.inputFiles(), pa.string())}))
+    listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     return listed.join(found, "uri", "left_anti").select(path.alias("path"))
 
@@ -48,11 +53,17 @@ def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
     was last modified. Spark passes over names that start with `_` or `.`.
     """
     documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    found = checkpoint(documents.drop("content").withColumn("uri", F.input_file_name()).hint("rebalance"))
+    uris = files.input_uris(documents)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(uris) / _FILES_PER_TASK))
+    found = checkpoint(documents.drop("content").withColumn("uri", F.input_file_name()).coalesce(tasks))
     is_large = F.col("length") > export_limit(spark)
-    small = documents.where(~is_large).unionByName(_blank_files(documents, found), allowMissingColumns=True)
-    loaded, large = load_exports(_as_exports(small)), found.where(is_large)
-    return loaded if large.isEmpty() else loaded.unionByName(load_large_exports(large.select(*_identity(), "length")))
+    large_files, small_bytes = found.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("length")))).first()
+
+    small = documents.where(~is_large).coalesce(max(tasks, math.ceil((small_bytes or 0) / _BYTES_PER_TASK)))
+    loaded = load_exports(_as_exports(small.unionByName(_blank_files(uris, found), allowMissingColumns=True)))
+    if large_files:
+        return loaded.unionByName(load_large_exports(found.where(is_large).select(*_identity(), "length")))
+    return loaded
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -44,6 +44,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(glob_backwards(spark, pattern))
 
 
+def input_uris(rows: DataFrame) -> list[str]:
+    """Like `DataFrame.inputFiles`, which makes one call to the JVM for each file."""
+    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it exists."""
     file_system, hadoop_path = _resolve(spark, path)

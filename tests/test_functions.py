@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.frames import with_costly_columns
 from creditloom.functions import json_text, times
@@ -85,6 +86,24 @@ def test_json_validity_agrees_with_a_strict_parser_on_mutated_documents(spark):
     assert_rows(verdicts, [(text, brute_force.parse_verbatim(text) is not brute_force.MALFORMED) for text in documents])
 
 
+def test_records_agree_with_a_strict_parser_whether_they_are_plain_or_not(spark):
+    # The documents are made up, and most are damaged on purpose.
+    draw = random.Random(8)
+    originals = ['{"a":"x","b":{"c":120,"d":null},"e":7}', '{"b": {"c": "{}"}, "a": 15, "a": "[1]"}', '{"b":"x","a":1}']
+    expected = []
+    for _ in range(4000):
+        text = draw.choice(originals)
+        at = draw.randrange(len(text) + 1)
+        text = text[:at] + draw.choice(["", ".50", "e2", *'"\\{}[],:-0 \n=é']) + text[at + draw.randint(0, 1) :]
+        root = brute_force.parse_verbatim(text)
+        outer = root if isinstance(root, dict) else {}
+        values = outer.get("a"), outer["b"].get("c") if isinstance(outer.get("b"), dict) else None
+        expected.append((text, outer is root, *(str(x) if isinstance(x, str) else None for x in values)))
+    record = json_text.record(F.col(TEXT), StructType.fromDDL("a string, b struct<c: string>"))
+    parsed = with_costly_columns(texts(spark, [row[0] for row in expected]), {"record": record})
+    assert_rows(parsed.selectExpr(TEXT, "record IS NOT NULL", "record.a", "record.b.c"), expected)
+
+
 def test_json_of_any_length_is_read_whole(spark):
     long_text = 'a "quoted" \\ word ' * 50_000
     document = json.dumps({"nulls": [None, {}] * 100_000, "text": long_text})

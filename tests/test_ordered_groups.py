@@ -81,6 +81,12 @@ def test_the_sample_finds_a_group_with_a_third_of_the_rows(spark):
     assert (split.oversized.count(), split.ordinary.count()) == (500_000, 1_000_000)
 
 
+@pytest.mark.parametrize(("group_rows", "is_sliced"), [(500_000, False), (2_000_000, True)])
+def test_a_group_smaller_than_a_partition_is_sliced_only_if_it_is_huge(spark, group_rows, is_sliced):
+    skewed = spark.range(20 * group_rows).selectExpr(f"if(id < {group_rows}, -1, id div 50) AS key")
+    assert (split_by_size(skewed, ["key"]).oversized is not None) == is_sliced
+
+
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(frame, rows, tiny_groups, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
     assert_rows(per_group(frame, ["key"], ["place"], window_functions), expected_window_functions(rows))
