@@ -20,6 +20,8 @@ SCORES_SCHEMA = "wallet string, final_score int"
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which the reader then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
