@@ -67,9 +67,24 @@ def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files with content that arrive in a folder, as a stream of whole exports."""
+    """The files with content that arrive in a folder, as a stream of exports for `load_arrivals`.
+
+    A file that is too large for one task comes without its body, and with its size as `unread_bytes`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_exports(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path))
+    documents = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path)
+    is_large = F.col("length") > export_limit(spark)
+    unread = documents.where(is_large).select(*_identity(), F.col("length").alias("unread_bytes"))
+    return _as_exports(documents.where(~is_large)).unionByName(unread, allowMissingColumns=True)
+
+
+def load_arrivals(exports: DataFrame) -> DataFrame:
+    """Like `load_exports`, for one batch of a stream of exports, which may hold unread files."""
+    if "unread_bytes" not in exports.columns:
+        return load_exports(exports)
+    loaded = load_exports(exports.where("unread_bytes IS NULL"))
+    unread = checkpoint(exports.where("unread_bytes > 0").withColumnRenamed("unread_bytes", "length").hint("rebalance"))
+    return loaded if unread.isEmpty() else loaded.unionByName(load_large_exports(unread))
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:

@@ -17,8 +17,8 @@ WALLET_FIELD = "userWallet"
 DETAILS_FIELD = "actionData"
 DETAIL_KEYS = {"amount": "amount", "reserve": "assetSymbol"}
 
-# In lower case, every name that can feed a standard field.
-RECOGNISED_NAMES = tuple(name.lower() for name in chain(ALIASES, *ALIASES.values(), [WALLET_FIELD, DETAILS_FIELD]))
+# Every name that can feed a standard field.
+RECOGNISED_NAMES = (WALLET_FIELD, DETAILS_FIELD, *chain(ALIASES, *ALIASES.values()))
 
 # Stands in for a wallet, action or reserve that an input has no field for.
 UNKNOWN = "unknown"

@@ -25,11 +25,14 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(export_cuts)
 
 EXPORT_LIMIT_SETTING = "spark.creditloom.maxExportBytes"
-DEFAULT_EXPORT_LIMIT = 128 * 2**20
+# A whole export passes through the JVM's heap in several copies; its pieces never enter it.
+DEFAULT_EXPORT_LIMIT = 32 * 2**20
 
 _PIECES_AT_LIMIT = 8
-# How far to look for a cut. It takes a record of about this size to mislead the search.
-_LONGEST_REACH = 2**20
+# How far to look for a cut. It takes a record of half this size to mislead the search.
+_LONGEST_REACH = 2**19
+
+_RECOGNISED_FIELD = rf"(?iu)\A(?:{'|'.join(RECOGNISED_NAMES)})\z"
 
 _SPAN = {
     "file_name": pa.string(),
@@ -102,7 +105,7 @@ def _fields_of_files(pieces: DataFrame) -> DataFrame:
         pieces.select("file_name", "start", F.posexplode("fields").alias("place", "field"))
         .groupBy("file_name", "field")
         .agg(F.min(F.struct("start", "place", "field")).alias("first_seen"))
-        .withColumn("first_seen", F.when(F.lower("field").isin(*RECOGNISED_NAMES), F.col("first_seen")))
+        .withColumn("first_seen", F.when(F.col("field").rlike(_RECOGNISED_FIELD), F.col("first_seen")))
         .groupBy("file_name")
         .agg(F.count("*").alias("field_count"), F.sort_array(F.collect_list("first_seen"))["field"].alias("fields"))
     )

@@ -83,7 +83,8 @@ def test_reasons_match_rescoring_each_flagged_wallet_feature_by_feature(spark, f
         if flags[wallet]["is_anomaly"]:
             point = np.float32([(row[x] - scaling.centres[x]) / scaling.divisors[x] for x in ANOMALY_FEATURES])
             lengths = mean_path_lengths(detector.forest.trees, point * (1 - np.eye(len(point))))
-            score, name = min(zip((2 ** (-lengths / expected_path_length(256))).tolist(), ANOMALY_FEATURES, strict=True))
+            scores = 2 ** (-lengths / expected_path_length(256))
+            score, name = min(zip(scores.tolist(), ANOMALY_FEATURES, strict=True))
             reason = name, row[name], scaling.centres[name], score, score <= detector.threshold
             expected.append((wallet, flags[wallet]["anomaly_score"], *reason))
     reasons = queries.anomaly_reasons(spark, larger_tables)

@@ -6,10 +6,11 @@ import pytest
 
 from creditloom.sources.export_cuts import MISCUT, find_cut, read_piece
 from creditloom.sources.export_decoder import locate_records
-from creditloom.sources.export_folder import load_export_folder
+from creditloom.sources.export_folder import load_export_folder, watch_export_folder
 from creditloom.sources.exports import export_transactions, load_report
 from creditloom.sources.large_exports import EXPORT_LIMIT_SETTING
 from creditloom.storage.scratch import checkpoint
+from creditloom.streaming.ingest import ExportIngest
 from tests.support.compare import assert_rows
 from tests.support.tables import T0
 
@@ -19,7 +20,7 @@ LIMIT = 4_000
 RECORDS = [
     {
         "wallet": f"wället {n % 7}",
-        "type": "deposit" if n % 3 else None,
+        "Type": "deposit" if n % 3 else None,
         "value": n * 10**17,
         "time": T0 + n,
         "note": ['},{"wallet": "x"}', "]]}},{", "\\", '\\"},{'][n % 4],
@@ -32,7 +33,7 @@ CUTTABLE = {
     "indented": json.dumps({"page": 1, "transactions": RECORDS, "next": {"page": 2}}, indent=1),
     "first list": json.dumps({"rows": RECORDS, "errors": []}),
     "scalars between records": json.dumps([*RECORDS[:50], 1, "a", None, [], *RECORDS[50:]]),
-    "late field wins": json.dumps([*RECORDS, {"userWallet": "last", "type": "repay", "time": T0}]),
+    "late field wins": json.dumps([*RECORDS, {"userWallet": "last", "Type": "repay", "time": T0}]),
 }
 UNCUTTABLE = {
     "broken in the middle": json.dumps(RECORDS).replace(f"{T0 + 60},", f"{T0 + 60},,"),
@@ -72,16 +73,39 @@ def test_a_wrong_cut_is_always_noticed(tmp_path, name):
         assert MISCUT in pieces_of(UNCUTTABLE[name], tmp_path, step)
 
 
-def test_a_folder_loads_alike_whole_and_in_pieces(spark, tmp_path, caplog):
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("exports")
     for name, body in {**CUTTABLE, **UNCUTTABLE, **OTHERS}.items():
-        (tmp_path / f"{name}.json").write_bytes(body.encode())
-    whole = checkpoint(load_export_folder(spark, str(tmp_path)))
-    spark.conf.set(EXPORT_LIMIT_SETTING, LIMIT)
-    try:
-        in_pieces = checkpoint(load_export_folder(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset(EXPORT_LIMIT_SETTING)
+        (path / f"{name}.json").write_bytes(body.encode())
+    return str(path)
 
+
+@pytest.fixture(scope="module")
+def whole(spark, folder):
+    return checkpoint(load_export_folder(spark, folder))
+
+
+@pytest.fixture
+def tiny_pieces(spark, whole):
+    """Count files of a few kilobytes as large, and make Spark fail if it reads one of them whole."""
+    settings = (EXPORT_LIMIT_SETTING, "spark.sql.sources.binaryFile.maxLength")
+    for setting in settings:
+        spark.conf.set(setting, LIMIT)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_a_folder_loads_alike_whole_and_in_pieces(spark, folder, whole, tiny_pieces, caplog):
+    in_pieces = checkpoint(load_export_folder(spark, folder))
     assert_rows(export_transactions(in_pieces), export_transactions(whole))
     assert_rows(load_report(in_pieces), load_report(whole))
     assert f"{len(UNCUTTABLE)} large files cannot be cut" in caplog.text
+
+
+def test_a_stream_loads_large_files_in_pieces_too(spark, folder, whole, tiny_pieces, tmp_path, caplog):
+    job = ExportIngest(spark, str(tmp_path))
+    job.catch_up(watch_export_folder(spark, folder))
+    assert_rows(job.transactions.read(), export_transactions(whole))
+    assert f"{len(UNCUTTABLE)} large files cannot be cut" in caplog.text
