@@ -49,16 +49,20 @@ def input_uris(rows: DataFrame) -> list[str]:
     return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it exists."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -69,6 +73,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file that this run has made its final name."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this run has made itself."""
     file_system, hadoop_path = _resolve(spark, folder)
