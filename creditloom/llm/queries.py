@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import with_benchmark_matches
+from creditloom.llm.language import fit_language_model, with_language
+from creditloom.llm.licenses import BASE_PHRASES, with_licenses
 from creditloom.llm.packing import pack, token_pieces
 from creditloom.llm.pretokens import tokenizer_file
+from creditloom.llm.quality import quality_scores
 from creditloom.llm.simhash import near_duplicate_groups
+from creditloom.llm.text_classifier import fit_text_classifier
 from creditloom.llm.token_counts import with_token_counts
+from creditloom.llm.warc import read_archive, write_archive
 from creditloom.sources.tables import table_path
+from creditloom.storage.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -18,6 +24,8 @@ TOKEN_LIMIT = 512
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW = 10
+LANGUAGE_FOLDS = 5
+ARCHIVE_SHARD_BYTES = 1 << 25
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -59,3 +67,52 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it has over 512 tokens."""
     counted = with_token_counts(corpus_table(spark, tables_dir), tokenizer_file(BYTE_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the fifth marked `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
+    docs = corpus_table(spark, tables_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as a deduplicated WARC archive, and each one's record as it is read back."""
+    path = scratch_folder(spark, "archive")
+    write_archive(corpus_table(spark, tables_dir, "pages"), path, shard_bytes=ARCHIVE_SHARD_BYTES)
+    records = read_archive(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document names one of the four common licences, all its licence labels, and their terms."""
+    labels = F.create_map(*(F.lit(text) for pair in BASE_PHRASES.items() for text in pair))
+    base = F.filter("notices", lambda notice: notice.phrase.isin(*BASE_PHRASES))
+    base_labels = F.sort_array(F.array_distinct(F.transform("base.phrase", lambda phrase: labels[phrase])))
+    return (
+        with_licenses(corpus_table(spark, tables_dir))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.word").alias("first_word"),
+            F.array_max("base.word").alias("last_word"),
+            F.array_join(base_labels, ",").alias("base_labels"),
+            F.array_join("labels", ",").alias("labels"),
+            "score",
+            "terms",
+        )
+    )
+
+
+def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Judge quality and toxicity. Documents have no URL, so the source is the host and its language section the path."""
+    classifier = fit_text_classifier(docs, labels, ("quality", "toxic"))
+    return quality_scores(docs, classifier, host=F.col("source"), path=F.col("lang"), unwanted=("toxic",))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to be well made and to be toxic, given its text and its site."""
+    return quality_verdicts(corpus_table(spark, tables_dir), corpus_table(spark, tables_dir, "labels"))

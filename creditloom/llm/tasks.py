@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
@@ -19,6 +19,7 @@ from creditloom.storage.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
 
+_ROWS_AT_ONCE = 512
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -82,3 +83,23 @@ def map_batches(
     """`mapInArrow` for functions of this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, for work that is sequential by nature, such as composing a file."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def batches_of(rows: Iterable[dict], schema: pa.Schema, large_column: str) -> Iterator[pa.RecordBatch]:
+    """The inverse of `rows_of`, in batches that are bounded by the size of `large_column`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get(large_column) or "")
+        if size >= SLICE_BYTES or len(held) >= _ROWS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
