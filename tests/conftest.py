@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -30,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,3 +54,11 @@ def tiny_groups(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(GROUP_LIMIT_SETTING, 30)
     yield
     spark.conf.unset(GROUP_LIMIT_SETTING)
+
+
+@pytest.fixture
+def hadoop_only(spark: SparkSession, tmp_path: Path) -> str:
+    """The test's `tmp_path`, mounted on a file system that nothing but Hadoop can open."""
+    mount = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.m{mount}.link./data", tmp_path.as_uri())
+    return f"viewfs://m{mount}/data"

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from creditloom.queries.sql import statement
-from creditloom.sources.tables import TABLE_SCHEMAS, TRANSACTION_COLUMNS
+from creditloom.sources.tables import TRANSACTION_COLUMNS
 
 
 def plain(value):
@@ -65,10 +65,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence] | DataFrame) -> N
 def run_sql(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(tables_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(tables_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
