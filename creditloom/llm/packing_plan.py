@@ -102,7 +102,7 @@ def best_fit_decreasing(histogram: np.ndarray) -> list[Pattern]:
             pieces = min(room // length, left)
             filled = min(repeats, left // pieces)
             insort(by_room, (room - pieces * length, Pattern((*contents, (length, pieces)), filled)))
-            if filled < repeats:
+            if contents and filled < repeats:
                 insort(by_room, (room, Pattern(contents, repeats - filled)))
             left -= filled * pieces
     return [pattern for _, pattern in by_room]
