@@ -7,7 +7,7 @@ A conversation is rendered as `<s>` followed by its turns:
     assistant   [REPLY]text</s>
     any other   [ROLE]name[/ROLE]text</s>
 
-Every marker is one special token. Where a text or role contains a marker, a backslash is put after its
+Every marker is one token of its own. Where a text or role contains a marker, a backslash is put after its
 first character, and one more where backslashes stand there already. So no text can forge a turn, and
 all other texts stay as they are.
 """
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from creditloom.frames import shuffle_partitions
 from creditloom.llm.pretokens import load_tokenizer
@@ -91,11 +91,16 @@ def parse(text: str) -> Iterator[tuple[str, str]]:
 
 
 def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with the markers as its only special tokens; they get the ids after its own."""
-    own = json.loads(definition)
-    # The tokenizer's own special strings are ordinary text here, or a turn could end the document.
-    tokenizer = load_tokenizer(json.dumps(own | {"added_tokens": [t for t in own["added_tokens"] if not t["special"]]}))
-    tokenizer.add_special_tokens(list(MARKERS))
+    """The tokenizer with a token per marker; those that it lacks get the ids after its own.
+
+    Its own special strings become ordinary text, or a turn could end the document.
+    """
+    settings = json.loads(definition)
+    for added in settings["added_tokens"]:
+        added["special"] &= added["content"] not in MARKERS
+    tokenizer = load_tokenizer(json.dumps(settings))
+    tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
+    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
