@@ -27,6 +27,42 @@ BENCHMARK_WINDOW = 10
 LANGUAGE_FOLDS = 5
 ARCHIVE_SHARD_BYTES = 1 << 25
 
+# The result of `benchmark_contamination` in DuckDB SQL, by comparing windows of words, for the tests.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), worded AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(list_transform(
+        range(1, len(words) - width + 2),
+        lambda i: {'start': i, 'passage': array_to_string(words[i:i + width - 1], ' ')}), recursive := true)
+    FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id, doc.start, doc.width, doc.start - item.start AS shift
+    FROM windows doc JOIN windows item USING (passage)
+    WHERE item.is_item AND NOT doc.is_item
+), covered AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
+    FROM (SELECT id, item_id, unnest(range(start, start + width)) AS word FROM hits)
+    GROUP BY id
+), runs AS (
+    SELECT id, count(*) + max(width) - 1 AS length
+    FROM (SELECT *, start - row_number() OVER (PARTITION BY id, item_id, shift ORDER BY start) AS run FROM hits)
+    GROUP BY id, item_id, shift, run
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated,
+    coalesce((SELECT max(length) FROM runs WHERE runs.id = worded.id), 0) AS longest_match
+FROM worded LEFT JOIN covered USING (id)
+WHERE NOT is_item
+"""
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))

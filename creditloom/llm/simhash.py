@@ -47,9 +47,10 @@ def with_simhash(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def fingerprint_components(fingerprinted: DataFrame, max_distance: int = 4) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id`: the smallest id that a chain of close fingerprints leads to.
+    """Per `doc_id` and `fingerprint`, the smallest id and the smallest fingerprint that close fingerprints lead to.
 
-    Equal fingerprints are merged first, so any number of exact copies is one node of the search.
+    These are `component_id` and `root`. Equal fingerprints are merged first, so any number of exact
+    copies is one node of the search.
     """
     docs = scratch_table(fingerprinted.select("doc_id", "fingerprint"))
     distinct = scratch_table(
@@ -67,10 +68,13 @@ def fingerprint_components(fingerprinted: DataFrame, max_distance: int = 4) -> D
     shared = (
         join_group_facts(rooted, components, "root", F.col("fingerprint"))
         .where("docs IS NOT NULL")
-        .select("fingerprint", "component_id", F.col("copies").alias("group_size"))
+        .select("fingerprint", "root", "component_id", F.col("copies").alias("group_size"))
     )
     return join_group_facts(docs, shared, "fingerprint", F.col("doc_id")).select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "fingerprint",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
     )
 
 
@@ -82,7 +86,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Texts without words form one group. A repeated row is returned each time. A null `doc_id` joins its
     group but never names it; a group of only such rows has a null id. Other columns are ignored.
     """
-    return fingerprint_components(with_simhash(docs.select("doc_id", "text"), shingle_words), max_distance)
+    return fingerprint_components(with_simhash(docs, shingle_words), max_distance).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -90,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Among rows of a group that share this id, or that all lack one, the smallest text stays.
     """
-    groups = scratch_table(near_duplicate_groups(docs, shingle_words, max_distance))
+    groups = scratch_table(fingerprint_components(with_simhash(docs, shingle_words), max_distance))
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     by_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(leads).alias("leads"))
     not_plain = scratch_table(by_id.where("rows > 1 OR NOT leads"))
@@ -102,6 +106,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     # An id that several rows share does not tell them apart, so those rows are matched by fingerprint too.
     sharing = docs.join(shared_ids, docs["doc_id"].eqNullSafe(shared_ids["doc_id"]), "left_semi")
     candidates = with_simhash(sharing.select("doc_id", "text", F.struct("*").alias("row")), shingle_words)
-    leaders = candidates.join(groups.where(leads).select("fingerprint", "component_id").distinct(), "fingerprint")
-    chosen = leaders.where(leads).groupBy("component_id").agg(F.min_by("row", F.struct("text")).alias("row"))
+    leaders = candidates.join(groups.where(leads).drop("doc_id").distinct(), "fingerprint")
+    chosen = leaders.where(leads).groupBy("root").agg(F.min_by("row", F.struct("text")).alias("row"))
     return kept.union(chosen.select("row.*"))
