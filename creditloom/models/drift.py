@@ -20,6 +20,7 @@ _SMALLEST_SHARE = 1e-4
 def feature_drift(baseline: DataFrame, current: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's population stability index over the deciles of the stored `baseline`.
 
+    A decile that several wallets share is a bin of its own, so a move away from it shows in either direction.
     `drift` reads the index as `stable`, `moderate` or `major`. If a side has no wallets there are no rows.
     """
     # One short row per feature, whatever the number of wallets.
@@ -29,12 +30,16 @@ def feature_drift(baseline: DataFrame, current: DataFrame, names: Sequence[str])
         .agg(F.collect_list("quantile").alias("edges"))
     )
     wallets = baseline.select(F.lit(True).alias("is_baseline"), *names).union(current.select(F.lit(False), *names))
-    bin_no = " + ".join(f"int(value > edges[{index}])" for index in range(len(_DECILES)))
+    indexes = range(len(_DECILES))
+    above = F.expr(" + ".join(f"int(value > edges[{index}])" for index in indexes))
+    on_edge = F.expr(" OR ".join(f"value = edges[{index}]" for index in indexes))
     bins = (
         long_form(wallets, ["is_baseline"], names, "feature")
         .join(F.broadcast(edges), "feature")
-        .groupBy("feature", F.expr(bin_no))
+        .groupBy("feature", above.alias("above"), on_edge.alias("on_edge"))
         .agg(F.count_if("is_baseline").alias("baseline"), F.count_if(~F.col("is_baseline")).alias("current"))
+        .groupBy("feature", "above", F.expr("on_edge AND baseline > 1"))
+        .agg(F.sum("baseline").alias("baseline"), F.sum("current").alias("current"))
     )
     expected, found = (
         F.greatest(F.try_divide(side, F.sum(side).over(Window.partitionBy("feature"))), F.lit(_SMALLEST_SHARE))
