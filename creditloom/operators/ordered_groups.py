@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.frames import shuffle_partitions, union_all
@@ -49,29 +49,31 @@ class SizeSplit(NamedTuple):
     estimated_oversized_rows: float
 
 
-def _is_tolerable(rows: DataFrame, largest_group: float) -> bool:
+def _is_tolerable(spark: SparkSession, largest_group: float, all_rows: float) -> bool:
     """Whether a group adds so little to its task that the further passes of slicing would cost more."""
-    spark = rows.sparkSession
     if spark.conf.get(GROUP_LIMIT_SETTING, None) or largest_group > _TOLERATED_ROWS:
         return False
-    return largest_group <= rows.count() / shuffle_partitions(spark)
+    return largest_group <= all_rows / shuffle_partitions(spark)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> SizeSplit:
-    """Separate the rows of oversized groups, if there are any, from the rest. Keys must not be null."""
-    limit = group_limit(rows.sparkSession)
+    """Separate the rows of oversized groups, if there are any, from the rest. Keys must not be null.
+
+    The oversized rows are stored, so `rows` are scanned three times at most: for the sample and for each kind.
+    """
+    limit, sampled = group_limit(rows.sparkSession), Observation()
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+    estimate = (F.count("*") / fraction).alias("_rows")
+    sizes = rows.select(*keys).sample(fraction, seed=0).observe(sampled, estimate).groupBy(*keys).agg(estimate)
     oversized = checkpoint(sizes.where(F.col("_rows") > limit))
     if oversized.isEmpty():
         return SizeSplit(rows, None, 0)
     groups, estimated_rows, largest = oversized.agg(F.count("*"), F.sum("_rows"), F.max("_rows")).first()
-    if _is_tolerable(rows, largest):
+    if _is_tolerable(rows.sparkSession, largest, sampled.get["_rows"]):
         return SizeSplit(rows, None, 0)
     oversized = broadcast_if_small(oversized, groups)
-    return SizeSplit(
-        rows.join(oversized, list(keys), "left_anti"), rows.join(oversized, list(keys), "left_semi"), estimated_rows
-    )
+    stored = scratch_table(rows.join(oversized, list(keys), "left_semi"))
+    return SizeSplit(rows.join(oversized, list(keys), "left_anti"), stored, estimated_rows)
 
 
 def _shifted(rows: DataFrame, neighbours: Mapping[str, tuple[str, int]], window: WindowSpec) -> DataFrame:

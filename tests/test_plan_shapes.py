@@ -77,3 +77,17 @@ def test_replaying_sliced_wallets_pairs_no_rows(spark, tables, tiny_groups, plan
     plan = plan_of(history.score_before_each_borrow(spark, tables))
     assert operators(plan, "Cartesian|NestedLoop") == 0
     assert re.search(r"hashpartitioning\(wallet#\d+, _slice#", plan)
+
+
+@pytest.mark.parametrize("operator", [wallet_features, scores_before_borrows])
+def test_slicing_scans_the_source_three_times(spark, tables, tiny_groups, operator):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    transactions = home_transactions(spark, tables)
+    operator(transactions.mapInArrow(counted, transactions.schema)).collect()
+    assert seen.value == 3 * transactions.count()
