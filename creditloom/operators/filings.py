@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.score_ranges import MAX_SCORE, MIN_SCORE, score_range
 from creditloom.operators.ordered_groups import OrderedGroups, per_group
+from creditloom.storage.scratch import broadcast_if_small
 
 CURRENT_SCORE_SCHEMA = (
     "wallet string, current_score int, run_id bigint, run_at timestamp, "
@@ -24,7 +25,8 @@ def judge_score_lines(run_scores: DataFrame, score_runs: DataFrame) -> DataFrame
         .when(F.col("filed_score").isNull(), "no_score")
         .when(~F.col("filed_score").between(MIN_SCORE, MAX_SCORE), "score_out_of_range")
     )
-    return run_scores.join(score_runs.select("run_id", "run_at"), "run_id", "left").withColumn("reason", reason)
+    runs = broadcast_if_small(score_runs.select("run_id", "run_at"))
+    return run_scores.join(runs, "run_id", "left").withColumn("reason", reason)
 
 
 def _lowest_per_run(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from creditloom.functions.numbers import format_exactly
 from creditloom.functions.score_ranges import CLASSIFICATIONS, RANGE_NAMES
 from creditloom.functions.times import format_utc
 from creditloom.operators.analysis import DOCUMENT_KEYS
+from creditloom.storage.scratch import broadcast_if_small
 
 
 class Figure(NamedTuple):
@@ -154,10 +155,12 @@ def render_reports(runs: DataFrame, templates: DataFrame, fixed_texts: Mapping[s
         lambda text: F.struct(*named({"text": text, "mark": (F.array_position(marks, text) - 1).cast("int")})),
     )
     per_run = {"texts": F.array(*texts.values()), "classes": _classes(), "template_names": template_names}
+    # Templates are wide rows, so their size is counted in lines of text.
+    lines = templates.agg(F.sum(F.ceil(F.length("body") / 80))).first()[0] or 0
     wanted = (
         runs.select("run_id", *named(per_run))
         .withColumn("template_name", F.explode("template_names"))
-        .join(templates.select("template_name", pieces.alias("pieces")), "template_name")
+        .join(broadcast_if_small(templates.select("template_name", pieces.alias("pieces")), lines), "template_name")
     )
     body = F.array_join(F.transform("pieces", lambda x: F.coalesce(F.get("texts", x["mark"]), x["text"])), "")
     report = F.array_join(F.transform(F.split(body, "\n"), _fill_table_line), "\n")

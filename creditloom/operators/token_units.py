@@ -7,6 +7,7 @@ from creditloom.frames import named
 from creditloom.functions.amounts import DEFAULT_DECIMALS
 from creditloom.functions.numbers import finite_or_zero
 from creditloom.operators.totals import ACTIONS, FLOWS
+from creditloom.storage.scratch import broadcast_if_small
 
 MAX_DECIMALS = 36
 
@@ -20,7 +21,7 @@ def with_token_units(transactions: DataFrame, reserve_assets: DataFrame) -> Data
     )
     factors = F.lit([float(f"1e{DEFAULT_DECIMALS - decimals}") for decimals in range(MAX_DECIMALS + 1)])
     return (
-        transactions.join(known, "reserve", "left")
+        transactions.join(broadcast_if_small(known), "reserve", "left")
         .fillna({"decimals_used": DEFAULT_DECIMALS})
         .withColumn("tokens", F.col("amount") * F.get(factors, "decimals_used"))
     )
