@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -168,7 +168,9 @@ def _add_stream(add: AddCommand) -> None:
         job.add_argument("output", help="the folder for the job's checkpoint and tables")
         job.add_argument("--interval", help="keep running, with a batch every interval, such as '1 minute'")
     jobs["model-scores"].add_argument("--history", required=True, help="the raw history table to start from")
-    jobs["model-scores"].add_argument("--refit-every", type=int, metavar="BATCHES", help="refit the models this often")
+    jobs["model-scores"].add_argument(
+        "--refit-every", type=float, metavar="HOURS", help="refit the models this often, by the messages' arrival times"
+    )
     jobs["borrow-terms"].add_argument(
         "--tables", required=True, help="the folder with the Parquet tables score_runs, run_scores and loan_terms"
     )
@@ -183,7 +185,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.refit_every is None:
         job = LiveModelScores(spark, args.output)
     else:
-        job = RefittingModelScores(spark, args.output, args.refit_every)
+        job = RefittingModelScores(spark, args.output, timedelta(hours=args.refit_every))
     job.prepare(_history(spark, args.history))
     return job
 

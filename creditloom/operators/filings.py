@@ -10,6 +10,7 @@ from creditloom.functions.score_ranges import MAX_SCORE, MIN_SCORE, score_range
 from creditloom.operators.ordered_groups import OrderedGroups, per_group
 from creditloom.storage.scratch import broadcast_if_small
 
+FILING_SCHEMA = "wallet string, run_id bigint, run_at timestamp, filed_score int"
 CURRENT_SCORE_SCHEMA = (
     "wallet string, current_score int, run_id bigint, run_at timestamp, "
     "previous_score int, previous_run_id bigint, previous_run_at timestamp"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.times import month_bounds, utc_month
@@ -15,8 +15,9 @@ from creditloom.operators.rules import with_rule_score
 from creditloom.operators.score_history import monthly_scores
 from creditloom.sources.history import clean_history
 from creditloom.sources.tables import TRANSACTION_SCHEMA
-from creditloom.storage.scratch import matching, scratch_scope, scratch_table
-from creditloom.storage.tables import AppendTable, PartitionedTable, UpsertTable
+from creditloom.storage.keyed import HistoryTable, Lookup, UpsertTable
+from creditloom.storage.scratch import scratch_scope, scratch_table
+from creditloom.storage.tables import AppendTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,11 @@ _MONTHLY_SCHEMA = (
 )
 
 
+def _content(rows: DataFrame) -> Row:
+    """A count and a checksum that are equal for the same rows in any order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
+
+
 class FeatureRefresh:
     """The features and rule score of every wallet, refreshed for the wallets that each batch touches.
 
@@ -34,17 +40,20 @@ class FeatureRefresh:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"wallet string, refreshes bigint, last_batch date, {feature_schema()}, base_score double"
-        self.history = AppendTable(spark, f"{folder}/transactions", f"txn_id bigint, {TRANSACTION_SCHEMA}")
+        self.history = HistoryTable(spark, f"{folder}/transactions", f"txn_id bigint, {TRANSACTION_SCHEMA}", ["wallet"])
         self.features = UpsertTable(spark, f"{folder}/features", schema, ["wallet"])
 
     def apply_batch(self, raw: DataFrame, batch_date: date) -> None:
-        """Take in a batch of raw rows. Batches come in date order; one that is done changes nothing."""
-        batch = batch_date.toordinal()
-        self._check_turn(batch)
+        """Take in a batch of raw rows. Batches come in date order, and one that is done changes nothing.
+
+        Other rows under a date that has been taken in are a ValueError: give them a later date.
+        """
+        batch, rows = batch_date.toordinal(), clean_history(raw)
+        self._check_turn(rows, batch)
         if self.features.has_reached(batch):
             log.info("The batch of %s is already done", batch_date)
             return
-        arrived = self.history.append(clean_history(raw), batch)
+        arrived = self.history.append(rows, batch)
         with scratch_scope(raw.sparkSession):
             self.features.upsert(self._refreshed_rows(arrived, batch), batch)
 
@@ -56,20 +65,21 @@ class FeatureRefresh:
             self.apply_batch(raw.where((F.col("stored_at") >= start) & (F.col("stored_at") < end)), month)
         return self.features.read()
 
-    def _check_turn(self, batch: int) -> None:
-        """Refuse a new batch that is older than the last one, or that would leave it unfinished."""
-        taken = [version.number for version in self.history.versions()]
-        if not taken or batch in taken:
-            return
-        if batch < taken[-1]:
-            raise ValueError(f"the later batch of {date.fromordinal(taken[-1])} has already been taken in")
-        if not self.features.has_reached(taken[-1]):
-            raise ValueError(f"the batch of {date.fromordinal(taken[-1])} must be finished first")
+    def _check_turn(self, rows: DataFrame, batch: int) -> None:
+        """Refuse a known batch with other rows, and a new one that precedes the last or would leave it unfinished."""
+        last = self.history.next_number() - 1
+        if any(self.history.newest_first(batch)):
+            if _content(rows) != _content(self.history.batch(batch)):
+                raise ValueError(f"the batch of {date.fromordinal(batch)} has already been taken in with other rows")
+        elif batch < last:
+            raise ValueError(f"the later batch of {date.fromordinal(last)} has already been taken in")
+        elif last > 0 and not self.features.has_reached(last):
+            raise ValueError(f"the batch of {date.fromordinal(last)} must be finished first")
 
     def _refreshed_rows(self, arrived: DataFrame, batch: int) -> DataFrame:
-        earlier = matching(self.history.read(before=batch), arrived, ["wallet"])
-        refreshed = with_rule_score(wallet_features(earlier.unionByName(arrived)))
-        counted = matching(self.features.read(before=batch).select("wallet", "refreshes"), arrived, ["wallet"])
+        wallets = Lookup(arrived, "wallet")
+        refreshed = with_rule_score(wallet_features(self.history.look_up(wallets)))
+        counted = self.features.look_up(wallets).select("wallet", "refreshes")
         return refreshed.join(counted, "wallet", "left").select(
             "wallet",
             F.expr("coalesce(refreshes, 0) + 1").alias("refreshes"),
@@ -82,15 +92,15 @@ class FeatureRefresh:
 def backfill_monthly_scores(transactions: DataFrame, path: str, months: Sequence[date] | None = None) -> DataFrame:
     """Write the score history by month and return it as stored.
 
-    Given the first days of some `months`, only those are computed and replaced.
+    Given the first days of some `months`, only those are computed and replaced, even by no rows.
     """
     table = PartitionedTable(transactions.sparkSession, path, _MONTHLY_SCHEMA, "month_start")
     if months is None:
-        table.replace_partitions(monthly_scores(transactions))
+        table.replace(monthly_scores(transactions))
     elif months:
         _, end = month_bounds(max(months))
         scores = monthly_scores(transactions.where(F.col("ts") < end))
-        table.replace_partitions(scores.where(F.col("month_start").isin(list(months))))
+        table.replace_partitions(scores.where(F.col("month_start").isin(list(months))), months)
     return table.read()
 
 
@@ -108,7 +118,7 @@ class CurrentScores:
         with scratch_scope(run_scores.sparkSession):
             lines = scratch_table(filings.judge_score_lines(run_scores, score_runs))
             self.quarantine.append(lines.where("reason IS NOT NULL").drop("run_at"), self.quarantine.next_number())
-            touched = matching(self.scores.read(), lines, ["wallet"])
+            touched = self.scores.look_up(Lookup(lines, "wallet"))
             self.scores.upsert(filings.merge_current_scores(touched, filings.filings(lines)), self.scores.next_number())
 
     def merge_in_batches(self, run_scores: DataFrame, score_runs: DataFrame, batches: int = 2) -> DataFrame:

@@ -3,7 +3,8 @@
 The library gives the same results in any session. These settings only make it faster or tidier.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +20,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams read many small files; the default cost of opening one would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
-    # Streams keep state for every key they have seen, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache holds, and would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,3 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         # Spark's default of 200 would give a stream on one machine 200 state stores to commit per batch.
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of a session's settings, and restore them on leaving."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,6 +1,5 @@
 """Marker files and small documents, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,10 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(file_system.getFileStatus(hadoop_path).getModificationTime() / 1000, timezone.utc)
 
 
-def set_modified_at(spark: SparkSession, path: str, time: datetime) -> None:
-    """Set a file's modification time. Object stores ignore this."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     file_system, hadoop_path = _resolve(spark, path)
-    file_system.setTimes(hadoop_path, int(time.timestamp() * 1000), -1)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,15 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match `pattern` from the last name to the first, each fetched only when asked for."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return (status.getPath().toString() for status in reversed(file_system.globStatus(hadoop_path) or []))
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match `pattern`, in name order."""
-    return sorted(glob_backwards(spark, pattern))
+    """The paths that match `pattern`, in name order. They are fetched from the JVM in one call."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(hadoop_path))
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")) if paths else []
 
 
 def input_uris(rows: DataFrame) -> list[str]:

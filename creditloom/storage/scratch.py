@@ -1,8 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Tables of a few narrow columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
-_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+_folders_in_scope: ContextVar[list[str]] = ContextVar("folders_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +31,9 @@ def _shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise CreditloomError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
+        own_folder = tempfile.mkdtemp(prefix="creditloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -41,7 +45,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping partitions and row order."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _folders_in_scope.get(None)) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -49,19 +56,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    _tables_in_scope.get([]).append(folder)
+    _folders_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch tables that were made inside; for work that stores all its results."""
+    """On leaving, remove the scratch tables and checkpoints made inside; for work that stores all its results."""
     made: list[str] = []
-    token = _tables_in_scope.set(made)
+    token = _folders_in_scope.set(made)
     try:
         yield
     finally:
-        _tables_in_scope.reset(token)
+        _folders_in_scope.reset(token)
         for folder in made:
             files.remove(spark, folder)
 
@@ -70,16 +77,3 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     """Mark stored, narrow `rows` for broadcast if they are few enough; otherwise they are shuffled."""
     row_count = rows.count() if row_count is None else row_count
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys occur in `others`, in a form that may be read more than once.
-
-    The keys are counted first, so that a small batch filters a large table where it lies. Left to
-    itself, Spark would start shuffling the table before it learns how few the keys are. With many
-    keys the table is shuffled, once.
-    """
-    wanted = checkpoint(others.select(*keys).distinct())
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows.columns)
-    return scratch_table(rows.join(wanted, list(keys), "left_semi").select(rows.columns))

@@ -1,20 +1,19 @@
-"""Parquet tables that are replaced, appended to or upserted into, one finished version at a time.
+"""Parquet tables that are replaced or appended to, one finished version at a time.
 
 Tables that are fed in batches use the batch number as the version number. A batch that is already
-there is skipped, and `read(before=batch)` shows the table as that batch first found it. Together
-these make it safe to repeat a batch that stopped between two of its writes.
+there is skipped, which makes it safe to repeat a batch that stopped between two of its writes.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.frames import empty_frame, union_all
 from creditloom.storage import files
 from creditloom.storage.versions import Version, VersionedFolder
 
+_REPLACED_FILE = "_replaced"
+
 
 class SnapshotTable(VersionedFolder):
     """A table that is replaced as a whole."""
@@ -31,18 +30,27 @@ class SnapshotTable(VersionedFolder):
 
 
 class PartitionedTable(VersionedFolder):
-    """A table in which a write replaces just the partitions that it has rows for."""
+    """A table in which a write may replace just some partitions."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_column = partition_column
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, "full", ())
+
+    def replace_partitions(self, rows: DataFrame, values: Sequence = ()) -> None:
+        """Replace the partitions that `rows` fall into, and those of `values` even if no row does."""
+        self._write(rows, "partitions", values)
+
+    def _write(self, rows: DataFrame, label: str, values: Sequence) -> None:
         # Unlike a repartition, a rebalance spreads a very large partition over many tasks.
         balanced = rows.hint("rebalance", self.partition_column)
-        with self.new_version(label="partitions") as folder:
+        with self.new_version(label=label) as folder:
             balanced.write.partitionBy(self.partition_column).parquet(folder)
+            names = "\n".join(f"{self.partition_column}={value}" for value in values)
+            files.write_text(self.spark, f"{folder}/{_REPLACED_FILE}", names)
 
     def read(self) -> DataFrame:
         parts, replaced = [empty_frame(self.spark, self.schema)], set()
@@ -52,12 +60,14 @@ class PartitionedTable(VersionedFolder):
             current = [path for name, path in partitions.items() if name not in replaced]
             if current:
                 parts.append(self.spark.read.schema(self.schema).option("basePath", version.path).parquet(*current))
-            replaced.update(partitions)
+            if version.label == "full":
+                break
+            replaced.update(partitions, files.read_text(self.spark, f"{version.path}/{_REPLACED_FILE}").splitlines())
         return union_all(parts)
 
 
 class AppendTable(VersionedFolder):
-    """A table that grows by numbered batches."""
+    """A table that grows by numbered batches, for output that later batches do not read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path)
@@ -77,70 +87,3 @@ class AppendTable(VersionedFolder):
         if not versions:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
-
-
-class UpsertTable(VersionedFolder):
-    """A table with one row per key, to which a batch writes only the rows that it changes.
-
-    Readers lay those changes over the last full version. After `max_changes` batches the next one
-    writes a full version again, so a read never opens more than that many.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
-        """Insert or update `rows`, and delete those keys of `replacing` that are not among them."""
-        if self.has_reached(batch):
-            return
-        live = self._live_versions()
-        label = "changes" if 0 < len(live) <= self.max_changes else "full"
-        if live:
-            changes = rows.withColumn("_deleted", F.lit(False))
-            if replacing is not None:
-                gone = self._without_keys(replacing.select(*self.keys), rows)
-                changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-            changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
-            rows = changes if label == "changes" else self._overlay(self.read(), changes)
-        with self.new_version(batch, label) as folder:
-            rows.write.parquet(folder)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_versions(before)
-        if not live:
-            return empty_frame(self.spark, self.schema)
-        full = self.spark.read.schema(self.schema).parquet(live[0].path)
-        if len(live) == 1:
-            return full
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        changes = (
-            self.spark.read.schema(f"{self.schema}, _deleted boolean, _batch bigint")
-            .parquet(*(version.path for version in live[1:]))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-        )
-        return self._overlay(full, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._without_keys(rows, changes).unionByName(changes.where("NOT _deleted").select(rows.columns))
-
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], "left_anti")
-
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        """The last full version and the changes after it."""
-        live = []
-        for version in self.newest_first():
-            if before is None or version.number < before:
-                live.insert(0, version)
-                if version.label == "full":
-                    break
-        return live

@@ -33,13 +33,19 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
+    def attempts(self, number: int | None = None) -> Iterator[Version]:
+        """The versions that were begun, or those of one `number`, newest first. This takes one listing."""
+        prefix = "[0-9]*" if number is None else format(number, _NUMBER_FORMAT)
+        for folder in reversed(files.glob(self.spark, f"{self.path}/{prefix}-*-*")):
+            digits, label, _attempt = folder.rpartition("/")[2].split("-")
+            yield Version(int(digits), label, folder)
+
+    def is_finished(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/{_MARKER}")
+
     def newest_first(self, number: int | None = None) -> Iterator[Version]:
         """The finished versions, or those of one `number`. A long-running stream looks at only the last few."""
-        prefix = "[0-9]*" if number is None else format(number, _NUMBER_FORMAT)
-        for folder in files.glob_backwards(self.spark, f"{self.path}/{prefix}-*-*"):
-            if files.exists(self.spark, f"{folder}/{_MARKER}"):
-                digits, label, _attempt = folder.rpartition("/")[2].split("-")
-                yield Version(int(digits), label, folder)
+        return filter(self.is_finished, self.attempts(number))
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""

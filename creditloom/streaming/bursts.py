@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from creditloom.operators.sessions import as_stretches, merge_stretches, sessions
 from creditloom.operators.signals import RAPID_GAP_SECONDS
 from creditloom.sources.history import clean_history
+from creditloom.storage.keyed import Lookup, UpsertTable
 from creditloom.storage.scratch import broadcast_if_small, checkpoint
-from creditloom.storage.tables import UpsertTable
 from creditloom.streaming.job import StreamJob
 
 
@@ -31,8 +31,9 @@ class BurstSessions(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = checkpoint(as_stretches(rows))
-        nearby = checkpoint(self._sessions_near(arrived))
-        reopened = self._stretches_of(nearby, batch)
+        wallets = Lookup(arrived, "wallet")
+        nearby = checkpoint(_sessions_near(self.table.read(near=wallets), arrived))
+        reopened = _stretches_of(nearby, self.actions.read(batch, wallets))
         merged = checkpoint(merge_stretches(reopened.unionByName(arrived)))
         self.actions.upsert(merged.drop("last_ts"), batch, replacing=reopened)
         self.table.upsert(sessions(merged), batch, replacing=nearby)
@@ -40,20 +41,22 @@ class BurstSessions(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().where("transactions >= 2")
 
-    def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored sessions within one rapid pause of the span of their wallet's new rows."""
-        spans = arrived.groupBy(F.col("wallet").alias("span_wallet")).agg(
-            (F.unix_seconds(F.min("first_ts")) - RAPID_GAP_SECONDS).alias("span_start"),
-            (F.unix_seconds(F.max("last_ts")) + RAPID_GAP_SECONDS).alias("span_end"),
-        )
-        is_near = F.expr(
-            "wallet = span_wallet AND unix_seconds(last_ts) >= span_start AND unix_seconds(first_ts) <= span_end"
-        )
-        nearby = self.table.read().join(broadcast_if_small(checkpoint(spans)), is_near, "left_semi")
-        return nearby.select("wallet", "first_ts", "last_ts")
-
-    def _stretches_of(self, stored_sessions: DataFrame, batch: int) -> DataFrame:
-        """The actions of some sessions, each with its session's span."""
-        wanted, keys = broadcast_if_small(stored_sessions), self.table.keys
-        # Unlike the inner join, the semi-join filters the table before its changes are laid over it.
-        return self.actions.read(before=batch).join(wanted, keys, "left_semi").join(wanted, keys)
+
+def _sessions_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sessions within one rapid pause of the span of their wallet's new rows."""
+    spans = arrived.groupBy(F.col("wallet").alias("span_wallet")).agg(
+        (F.unix_seconds(F.min("first_ts")) - RAPID_GAP_SECONDS).alias("span_start"),
+        (F.unix_seconds(F.max("last_ts")) + RAPID_GAP_SECONDS).alias("span_end"),
+    )
+    is_near = F.expr(
+        "wallet = span_wallet AND unix_seconds(last_ts) >= span_start AND unix_seconds(first_ts) <= span_end"
+    )
+    nearby = stored.join(broadcast_if_small(checkpoint(spans)), is_near, "left_semi")
+    return nearby.select("wallet", "first_ts", "last_ts")
+
+
+def _stretches_of(some_sessions: DataFrame, actions: DataFrame) -> DataFrame:
+    """The stored actions of some sessions, each with its session's span."""
+    wanted, keys = broadcast_if_small(some_sessions), ["wallet", "first_ts"]
+    # Unlike the inner join, the semi-join filters the table before its changes are laid over it.
+    return actions.join(wanted, keys, "left_semi").join(wanted, keys)

@@ -10,8 +10,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.session import settings_in_force
+from creditloom.storage.keyed import UpsertTable
 from creditloom.storage.scratch import checkpoint, scratch_scope
-from creditloom.storage.tables import AppendTable, UpsertTable
+from creditloom.storage.tables import AppendTable
+
+# State is kept for every key ever seen, so it must not live on the heap. A session's own choice wins.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -47,7 +57,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        state = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        with settings_in_force(stream.sparkSession, state):
+            return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that is there by now, and return the result."""
@@ -55,9 +67,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.keeps_state:
-            # Computing the rows commits the state. That must happen exactly once, even for a stored batch.
-            rows = checkpoint(rows)
-        if not self.table.has_reached(batch):
-            with scratch_scope(self.spark):
+        with scratch_scope(self.spark):
+            if self.keeps_state:
+                # Computing the rows commits the state. That must happen exactly once, even for a stored batch.
+                rows = checkpoint(rows)
+            if not self.table.has_reached(batch):
                 self.apply_batch(rows, batch)

@@ -13,8 +13,8 @@ from creditloom.operators.signals import HEALTHY_CYCLE, healthy_cycles, per_time
 from creditloom.operators.totals import PLAIN_TOTALS, SEQUENCE_TOTALS, merge_parts, totals_of_rows
 from creditloom.sources.history import clean_history
 from creditloom.sources.tables import TRANSACTION_SCHEMA
-from creditloom.storage.scratch import broadcast_if_small, checkpoint, matching
-from creditloom.storage.tables import AppendTable, UpsertTable
+from creditloom.storage.keyed import HistoryTable, Lookup, UpsertTable
+from creditloom.storage.scratch import broadcast_if_small, checkpoint
 from creditloom.streaming.job import StreamJob
 
 # Gaps, repeats and cycles look back at most this many rows, and so at most this many active days.
@@ -22,11 +22,12 @@ _REACH = len(HEALTHY_CYCLE) - 1
 
 
 class Revision(NamedTuple):
-    """The wallet days whose signals a batch may have changed, and the rows to compute them again.
+    """The wallets and days whose signals a batch may have changed, and the rows to compute them again.
 
     `transactions` also hold the rows leading up to those days; `is_revised` tells them apart.
     """
 
+    wallets: Lookup
     days: DataFrame
     transactions: DataFrame
 
@@ -40,13 +41,13 @@ class DailyHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"txn_id bigint, {TRANSACTION_SCHEMA}, day date"
-        self.transactions = AppendTable(spark, f"{folder}/transactions", schema)
-        self.active_days = AppendTable(spark, f"{folder}/active_days", "wallet string, day date")
+        self.transactions = HistoryTable(spark, f"{folder}/transactions", schema, ["wallet", "day"])
+        self.active_days = HistoryTable(spark, f"{folder}/active_days", "wallet string, day date", ["wallet", "day"])
 
     def take_in(self, rows: DataFrame, batch: int) -> Revision:
         arrived = self.transactions.append(with_day(rows), batch)
-        new_days = self.active_days.append(arrived.select("wallet", "day").distinct(), batch)
-        known_days = matching(self.active_days.read(before=batch), new_days, ["wallet"])
+        wallets = Lookup(arrived, "wallet")
+        known_days, new_days = self.active_days.look_up(wallets, batch), arrived.select("wallet", "day").distinct()
         # This window has one row per day, however many transactions the wallet makes.
         by_day = Window.partitionBy("wallet").orderBy("day")
         days = checkpoint(
@@ -54,14 +55,16 @@ class DailyHistory:
             .unionByName(new_days.withColumn("is_new", F.lit(True)))
             .repartition("wallet")
             .groupBy("wallet", "day")
-            .agg(F.max("is_new").alias("is_new"))
+            .agg(F.max("is_new").alias("is_new"), F.min("is_new").alias("is_first"))
             .withColumn("is_revised", F.max("is_new").over(by_day.rowsBetween(-_REACH, 0)))
             .withColumn("is_needed", F.max("is_new").over(by_day.rowsBetween(-_REACH, _REACH)))
             .where("is_needed")
-            .select("wallet", "day", "is_revised")
         )
-        transactions = self.transactions.read(before=batch + 1).join(broadcast_if_small(days), ["wallet", "day"])
-        return Revision(days.where("is_revised"), checkpoint(transactions))
+        self.active_days.append(days.where("is_first").select("wallet", "day"), batch)
+        count, first, last = days.agg(F.count("*"), F.min("day"), F.max("day")).first()
+        needed = broadcast_if_small(days.select("wallet", "day", "is_revised"), count)
+        stored = self.transactions.read(batch + 1, wallets).where(F.col("day").between(first, last))
+        return Revision(wallets, needed.where("is_revised"), checkpoint(stored.join(needed, ["wallet", "day"])))
 
 
 class LiveRuleScores(StreamJob):
@@ -87,7 +90,7 @@ class LiveRuleScores(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         revision = self.history.take_in(rows, batch)
         self.daily_totals.upsert(per_timeline(revision.transactions, self._revised_totals), batch)
-        parts = matching(self.daily_totals.read(), revision.days, ["wallet"])
+        parts = self.daily_totals.look_up(revision.wallets)
         scores = score_totals(merge_parts(parts, self._TOTALS, ["day", "reserve"])).select(
             "wallet",
             F.col("transactions").alias("total_transactions"),
@@ -120,11 +123,10 @@ class LiveCycles(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         revision = self.history.take_in(rows, batch)
-        revised_days = broadcast_if_small(revision.days)
 
         def finished_on_revised_days(cycles: DataFrame) -> DataFrame:
             dated = cycles.withColumn("day", utc_date(F.col("finished_at")))
-            return dated.join(revised_days, ["wallet", "day"], "left_semi").drop("day")
+            return dated.join(revision.days, ["wallet", "day"], "left_semi").drop("day")
 
         found = checkpoint(finished_on_revised_days(healthy_cycles(revision.transactions)))
-        self.table.upsert(found, batch, replacing=finished_on_revised_days(self.table.read()))
+        self.table.upsert(found, batch, replacing=finished_on_revised_days(self.table.read(near=revision.wallets)))

@@ -8,7 +8,7 @@ from creditloom.functions.times import utc_date
 from creditloom.operators.features import feature_columns, feature_schema
 from creditloom.operators.totals import ACTIONS, PLAIN_TOTALS, plain_totals, totals_of_rows
 from creditloom.sources.history import clean_history
-from creditloom.storage.tables import UpsertTable
+from creditloom.storage.keyed import UpsertTable
 from creditloom.streaming.job import StreamJob
 
 _DAILY_COUNTS = ("transactions", *ACTIONS)

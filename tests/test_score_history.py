@@ -76,6 +76,27 @@ def test_rerunning_a_month_replaces_that_month_only(spark, tmp_path):
     assert_rows(stored.select("month_start", "transactions_to_date"), expected)
 
 
+def test_a_rerun_month_without_rows_becomes_empty(spark, tmp_path):
+    rows = [txn(n, "w", "deposit", T0 + 31 * n * DAY) for n in range(3)]
+    transactions, path = home_transactions(spark, write_table(tmp_path, "wallet_txns", rows)), f"{tmp_path}/history"
+    backfill_monthly_scores(transactions, path)
+    stored = backfill_monthly_scores(transactions.where("txn_id != 1"), path, [date(2021, 2, 1)])
+    assert_rows(stored.select("month_start"), [(date(2021, 1, 1),), (date(2021, 3, 1),)])
+    stored = backfill_monthly_scores(transactions.where("txn_id = 0"), path)
+    assert_rows(stored.select("month_start"), [(date(2021, 1, 1),)])
+
+
+def test_other_rows_for_a_known_month_are_refused_until_they_get_a_date_of_their_own(spark, tmp_path):
+    rows = [txn(n, "w", "deposit", T0 + n, stored_at=utc(2024, 1, 5 + n)) for n in range(5)]
+    raw = read_table(spark, write_table(tmp_path, "wallet_txns", rows), "wallet_txns")
+    job = FeatureRefresh(spark, f"{tmp_path}/job")
+    job.apply_by_month(raw.where("txn_id < 2"))
+    with pytest.raises(ValueError, match="with other rows"):
+        job.apply_by_month(raw.where("txn_id > 2"))
+    job.apply_batch(raw.where("txn_id >= 2"), date(2024, 1, 9))
+    assert_rows(job.features.read().select("total_transactions"), [(5,)])
+
+
 def test_score_lines_may_be_merged_in_any_batches_and_twice(spark, tables, tmp_path):
     lines, runs = read_table(spark, tables, "run_scores"), read_table(spark, tables, "score_runs")
     is_high = F.coalesce(lines.filed_score >= 400, F.lit(False))

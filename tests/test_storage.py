@@ -3,10 +3,12 @@ import random
 import pytest
 
 from creditloom.errors import NoDataError
-from creditloom.storage import files, scratch
-from creditloom.storage.scratch import matching, scratch_folder, scratch_scope, scratch_table
-from creditloom.storage.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
+from creditloom.storage import files, keyed
+from creditloom.storage.keyed import HistoryTable, Lookup, UpsertTable
+from creditloom.storage.scratch import checkpoint, scratch_folder, scratch_scope, scratch_table
+from creditloom.storage.tables import AppendTable, PartitionedTable, SnapshotTable
 from tests.support.compare import assert_rows
+from tests.support.reads import counted_reads
 
 SCHEMA = "key string, value bigint"
 
@@ -67,11 +69,42 @@ def test_a_write_replaces_only_its_own_partitions(spark, tmp_path, rows):
     assert_rows(table.read(), [("a", 1), ("b", 4), ("c", 5)])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_rows_are_matched_alike_with_and_without_a_broadcast(rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", broadcast_limit)
-    table, batch = rows([("a", 1), ("a", 2), ("b", 3)]), rows([("a", 8), ("a", 9), ("c", 9)])
-    assert_rows(matching(table, batch, ["key"]), [("a", 1), ("a", 2)])
+@pytest.mark.parametrize("key_limit", [0, 10])
+def test_rows_are_looked_up_alike_with_and_without_a_broadcast(spark, tmp_path, rows, monkeypatch, key_limit):
+    monkeypatch.setattr(keyed, "MAX_LOOKUP_KEYS", key_limit)
+    table = HistoryTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.append(rows([("a", 1), ("a", 2), ("b", 3)]), batch=0)
+    assert_rows(table.look_up(Lookup(rows([("a", 8), ("a", 9), ("c", 9)]), "key")), [("a", 1), ("a", 2)])
+    assert_rows(table.look_up(Lookup(rows([]), "key")), [])
+
+
+def test_a_lookup_opens_only_its_folders_and_pages(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLDER_BYTES", 200_000)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS key", "id AS value"), batch=0)
+    found = table.look_up(Lookup(rows([("7", 0), ("70000", 0)]), "key"))
+    with counted_reads(spark) as reads:
+        assert_rows(found, [("7", 7), ("70000", 70_000)])
+    assert reads.records < 1500
+    assert len(found.inputFiles()) <= 2 < len(table.read().inputFiles())
+    assert table.read().count() == 100_000
+
+
+def test_small_batches_are_merged_without_rewriting_the_bulk(spark, tmp_path, rows):
+    bulk = spark.range(20_000).selectExpr("string(id) AS key", "0L AS value")
+    history = HistoryTable(spark, f"{tmp_path}/history", SCHEMA, ["key"], max_changes=2)
+    latest = UpsertTable(spark, f"{tmp_path}/latest", SCHEMA, ["key"], max_changes=2)
+    history.append(bulk, batch=0)
+    latest.upsert(bulk, batch=0)
+    for batch in range(1, 7):
+        assert_rows(history.append(rows([("0", batch)]), batch), [("0", batch)])
+        latest.upsert(rows([("0", batch)]), batch, replacing=rows([(str(batch), None)]))
+    wanted = Lookup(rows((str(key), None) for key in range(8)), "key")
+    assert_rows(latest.look_up(wanted), [("0", 6), ("7", 0)])
+    assert_rows(history.look_up(wanted, before=5).where("key = '0'"), [("0", batch) for batch in range(5)])
+    for table in (history, latest):
+        assert [version.label for version in table.versions()].count("full") == 1
+        assert len(table.read().inputFiles()) <= 3
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
@@ -81,10 +114,12 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
-def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark, rows):
+def test_a_scope_removes_the_tables_and_checkpoints_made_inside_it_and_no_others(spark, rows):
     before = scratch_table(rows([("before", 1)]))
+    everything = f"{spark.sparkContext.getCheckpointDir()}/*"
+    earlier = set(files.glob(spark, everything))
     with scratch_scope(spark):
-        (inside,) = scratch_table(rows([("inside", 2)])).inputFiles()
-        assert files.glob(spark, inside)
-    assert not files.glob(spark, inside)
+        checkpoint(scratch_table(rows([("inside", 2)])))
+        assert len(set(files.glob(spark, everything)) - earlier) == 2
+    assert set(files.glob(spark, everything)) <= earlier
     assert_rows(before, [("before", 1)])

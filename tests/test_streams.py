@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from creditloom.models.scoring import ModelSettings
+from creditloom.operators.features import wallet_features
+from creditloom.operators.signals import HEALTHY_CYCLE
 from creditloom.queries import streams as queries
 from creditloom.queries.inputs import home_transactions
 from creditloom.queries.sql import statement
@@ -14,15 +17,16 @@ from creditloom.sources.replay import replay_table
 from creditloom.sources.tables import read_table, watch_table
 from creditloom.streaming.bursts import BurstSessions
 from creditloom.streaming.ingest import ExportIngest, FeedIngest, ReplayFilter
-from creditloom.streaming.risk_engine import BorrowTerms, LiveModelScores
+from creditloom.streaming.risk_engine import BorrowTerms, LiveModelScores, RefittingModelScores
 from creditloom.streaming.sequences import LiveCycles, LiveRuleScores
 from creditloom.streaming.totals import DailyActivity, RunningFeatures
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, by_key, run_sql, score_in_sql
 from tests.support.odd_rows import record
+from tests.support.reads import counted_reads
 from tests.support.score_laws import assert_blended, r_squared
 from tests.support.stops import Stopped, stop
-from tests.support.tables import DAY, T0, txn, write_table
+from tests.support.tables import DAY, T0, txn, utc, write_table
 
 
 def run_roughly(make_job, tables: str, folder: Path):
@@ -149,12 +153,55 @@ def test_late_rows_complete_and_then_undo_a_cycle_that_spans_months(spark, tmp_p
     assert deliver(job, tmp_path, txn(4, "w", "transfer", T0 + 30 * DAY)).count() == 0
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tables, tmp_path):
+def test_a_replay_has_the_same_batches_from_one_file_and_from_four(spark, tables, tmp_path):
     read_table(spark, tables, "wallet_txns").repartition(4).write.parquet(f"{tmp_path}/wallet_txns.parquet")
-    job = ReplayFilter(spark, f"{tmp_path}/job")
-    result = job.catch_up(replay_table(spark, str(tmp_path), "wallet_txns", batches=2))
-    assert_matches_sql(result, tables, "distinct_transactions")
-    assert len(job.table.versions()) == 2
+    one, four = ReplayFilter(spark, f"{tmp_path}/one"), ReplayFilter(spark, f"{tmp_path}/four")
+    for job, folder in ((one, tables), (four, str(tmp_path))):
+        for stream in replay_table(spark, folder, "wallet_txns", batches=2):
+            job.catch_up(stream)
+    assert_matches_sql(four.result(), tables, "distinct_transactions")
+    assert len(four.table.versions()) == 2
+    assert_rows(four.table.read(before=1), one.table.read(before=1))
+
+
+def test_state_is_small_and_off_the_heap_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    # Made-up messages, the second cut off on purpose.
+    messages = [
+        {"msg_id": n, "txn_id": n, "received_at": utc(2024, 3, 1), "payload": payload}
+        for n, payload in enumerate([record(), record()[:-5]])
+    ]
+    for kind, rows in ((ReplayFilter, [txn(1, "w", "deposit", T0)]), (FeedIngest, messages)):
+        job, inbox = kind(session, f"{tmp_path}/{kind.__name__}"), tmp_path / kind.input_name
+        query = job.start(watch_table(session, write_table(inbox, kind.input_name, rows), kind.input_name))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsTotal == 1
+        assert "rocksdbGetCount" in state.customMetrics
+    stored = session.read.format("statestore").load(f"{tmp_path}/ReplayFilter/checkpoint")
+    assert stored.select("key.*").columns == ["txn_id"]
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("kind", [LiveRuleScores, LiveCycles, BurstSessions])
+def test_a_batch_of_one_row_reads_a_sliver_of_a_large_store(spark, tmp_path, kind):
+    wallets, rows = 20_000, 100_000
+    job = kind(spark, f"{tmp_path}/job")
+    deliver(job, tmp_path, *(txn(n, f"w{n % wallets}", HEALTHY_CYCLE[n // wallets % 3], T0 + n) for n in range(rows)))
+    with counted_reads(spark) as reads:
+        deliver(job, tmp_path, txn(rows, "w7", "repay", T0 + 8))
+    assert reads.records < 0.05 * rows
+
+
+def test_one_message_reads_a_sliver_of_a_large_ledger(spark, data_dir, tmp_path):
+    job = LiveModelScores(spark, f"{tmp_path}/job", ModelSettings(refiner=None))
+    history = home_transactions(spark, f"{data_dir}/sf0.1")
+    job.prepare(history)
+    message = {"msg_id": 1, "txn_id": -1, "received_at": utc(2024, 3, 1), "payload": record()}
+    with counted_reads(spark) as reads:
+        job.catch_up(watch_table(spark, write_table(tmp_path / "inbox", "feed_messages", [message]), "feed_messages"))
+    assert reads.records < 0.05 * history.count()
+    assert_rows(job.result().select("wallet", "total_transactions"), [("w", 1)])
 
 
 def test_feed_wallets_are_scored_with_the_models_of_the_history(spark, larger_tables):
@@ -175,8 +222,17 @@ def test_live_scores_keep_their_models_across_stops(spark, tables, tmp_path):
     assert len(job.models.versions()) == 1
 
 
-def test_refitted_models_are_swapped_in(spark, tables):
+def test_refitted_models_are_swapped_in_by_arrival_time_whatever_the_batches(spark, tables, tmp_path):
     scores = by_key(queries.stream_scores_with_refits(spark, tables))
     assert_blended(scores, feed_wallet_scores(tables))
     assert "passing owner" not in scores
-    assert {row["model_version"] for row in scores.values()} == {0, 2}
+
+    read_table(spark, tables, "feed_messages").repartition(4).write.parquet(f"{tmp_path}/inbox")
+    at_once = RefittingModelScores(spark, f"{tmp_path}/job", refit_every=timedelta(days=120))
+    at_once.prepare(home_transactions(spark, tables))
+    assert_rows(at_once.catch_up(watch_table(spark, f"{tmp_path}/inbox", "feed_messages")), map(dict.values, scores.values()))
+
+    first = by_key(at_once.models.load(0).score(wallet_features(at_once.ledger.read())))
+    differing = {wallet for wallet, row in scores.items() if row["model_score"] != first[wallet]["model_score"]}
+    assert differing == {wallet for wallet, row in scores.items() if row["model_version"]}
+    assert 0.25 * len(scores) < len(differing) < len(scores)
