@@ -1,17 +1,12 @@
 """Helpers for building DataFrame plans."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 10_000
-
 
 def named(expressions: Mapping[str, str | Column]) -> list[Column]:
     """Turn a table of names and expressions (SQL text or columns) into aliased columns."""
@@ -39,20 +34,6 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def flat_map_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """Turn each row into any number of rows in Python, which travel in Arrow batches of bounded size.
-
-    Keys that are not in `schema` are ignored, and missing ones are null.
-    """
-
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expanded = (result for batch in batches for row in batch.to_pylist() for result in expand(row))
-        while some := list(islice(expanded, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return rows.mapInArrow(expand_batches, from_arrow_schema(schema))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,13 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditloom.errors import NoDataError
 from creditloom.frames import named
 from creditloom.sources import events, exports, feed, history
 from creditloom.sources.export_folder import load_export_folder
 from creditloom.sources.field_names import ALIASES, choose_sources
-from creditloom.sources.tables import read_checked
+from creditloom.sources.tables import IS_VALID_TRANSACTION, read_checked
 from creditloom.storage import files
 from creditloom.storage.scratch import scratch_table
 from creditloom.storage.tables import SnapshotTable
@@ -39,6 +40,24 @@ class Loaded(NamedTuple):
     counts: LoadCounts
 
 
+def _summarise(report: DataFrame, report_path: str) -> LoadCounts:
+    """Warn of refused files and defaults, and add up the rows."""
+    reasons = (*exports.REFUSED_SHAPES, "empty")
+    figures = {
+        **{name: f"coalesce(sum({name}), 0)" for name in ("rows_in", "rows_out")},
+        **{reason: F.count_if(F.col("status") == reason) for reason in reasons},
+        **{target: F.count_if(F.array_contains("defaulted_fields", target)) for target in ALIASES},
+    }
+    summary = report.agg(*named(figures)).first()
+    for reason in reasons:
+        if summary[reason]:
+            log.warning("Refused %d files as %s; see %s", summary[reason], reason, report_path)
+    for target in ALIASES:
+        if summary[target]:
+            log.warning("%d files have no field for '%s'; it is filled with its default", summary[target], target)
+    return LoadCounts(summary["rows_in"], summary["rows_out"])
+
+
 class TransactionTable(SnapshotTable):
     """A table of standard transactions, stored together with the counts of its load."""
 
@@ -47,16 +66,39 @@ class TransactionTable(SnapshotTable):
         written = Observation()
         with self.new_version(number) as folder:
             transactions.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-            counts = LoadCounts(rows_in, written.get["rows"])
-            log.info("Read %d rows: removed %d, kept %d", counts.rows_in, counts.rows_removed, counts.rows_out)
-            if counts.rows_out == 0 and not allow_empty:
-                raise NoDataError(f"no valid transaction among {counts.rows_in} rows")
-            files.write_text(self.spark, f"{folder}/{_COUNTS_FILE}", json.dumps(asdict(counts)))
-        return Loaded(self.spark.read.schema(transactions.schema).parquet(folder), counts)
-
-    def loaded(self) -> Loaded:
+            self._count(folder, LoadCounts(rows_in, written.get["rows"]), allow_empty)
+        return self.loaded(transactions.schema)
+
+    def store_exports(self, loaded: DataFrame, reports: SnapshotTable, number: int | None) -> Loaded:
+        """Replace the table by the transactions of loaded exports, and `reports` by the report on their files.
+
+        The exports are decoded and written once: the files' own rows are set down beside the transactions.
+        """
+        is_file = F.col("record_no").isNull()
+        kept = loaded.where(is_file | F.expr(IS_VALID_TRANSACTION))
+        with self.new_version(number) as folder:
+            kind = F.when(is_file, "file").otherwise("transaction")
+            kept.withColumn("kind", kind).write.partitionBy("kind").parquet(folder)
+            report = reports.replace(exports.load_report(self.spark.read.schema(kept.schema).parquet(folder)))
+            self._count(folder, _summarise(report, reports.path), allow_empty=False)
+        return self.loaded(kept.schema)
+
+    def _count(self, folder: str, counts: LoadCounts, allow_empty: bool) -> None:
+        log.info("Read %d rows: removed %d, kept %d", counts.rows_in, counts.rows_removed, counts.rows_out)
+        if counts.rows_out == 0 and not allow_empty:
+            raise NoDataError(f"no valid transaction among {counts.rows_in} rows")
+        files.write_text(self.spark, f"{folder}/{_COUNTS_FILE}", json.dumps(asdict(counts)))
+
+    def read(self, number: int | None = None, schema: StructType | None = None) -> DataFrame:
+        folder = (self.latest() if number is None else self.version(number)).path
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        if files.exists(self.spark, from_exports := f"{folder}/kind=transaction"):
+            return exports.export_transactions(reader.parquet(from_exports))
+        return reader.parquet(folder)
+
+    def loaded(self, schema: StructType | None = None) -> Loaded:
         counts = json.loads(files.read_text(self.spark, f"{self.latest().path}/{_COUNTS_FILE}"))
-        return Loaded(self.read(), LoadCounts(**counts))
+        return Loaded(self.read(schema=schema), LoadCounts(**counts))
 
 
 def transaction_table(spark: SparkSession, output: str) -> TransactionTable:
@@ -93,23 +135,8 @@ def ingest_exports(spark: SparkSession, path: str, output: str, run: int | None
 
     `output/load_report` lists every file with its status, which for a refused file is the reason.
     """
-    # The rebalance spreads the records of a large export and gathers those of many small ones.
-    loaded = scratch_table(load_export_folder(spark, path).hint("rebalance"))
-    report = SnapshotTable(spark, f"{output}/load_report").replace(exports.load_report(loaded))
-    reasons = (*exports.REFUSED_SHAPES, "empty")
-    figures = {
-        "rows_in": "coalesce(sum(rows_in), 0)",
-        **{reason: F.count_if(F.col("status") == reason) for reason in reasons},
-        **{target: F.count_if(F.array_contains("defaulted_fields", target)) for target in ALIASES},
-    }
-    summary = report.agg(*named(figures)).first()
-    for reason in reasons:
-        if summary[reason]:
-            log.warning("Refused %d files as %s; see %s/load_report", summary[reason], reason, output)
-    for target in ALIASES:
-        if summary[target]:
-            log.warning("%d files have no field for '%s'; it is filled with its default", summary[target], target)
-    return transaction_table(spark, output).store(exports.export_transactions(loaded), summary["rows_in"], run)
+    reports = SnapshotTable(spark, f"{output}/load_report")
+    return transaction_table(spark, output).store_exports(load_export_folder(spark, path), reports, run)
 
 
 def screen_messages(messages: DataFrame, output: str) -> DataFrame:

@@ -6,10 +6,12 @@ as many copies of it in memory, and measured over four times slower than this si
 """
 
 import json
-from collections.abc import Iterator, Mapping
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, repeat
 from typing import NamedTuple
 
+import pyarrow as pa
+
 # Keys under which an object is expected to hold its records, in order of preference.
 LIST_KEYS = ("transactions", "data")
 
@@ -29,12 +31,20 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def strict_decoder() -> json.JSONDecoder:
+    """Keeps numbers as written, and refuses NaN and Infinity."""
+    return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+
+
 def locate_records(body: bytes | None) -> Located:
     """Parse a document and find its records."""
     try:
-        root = json.loads((body or b"").decode(), parse_int=str, parse_float=str, parse_constant=_refuse)
+        return locate_in(strict_decoder().decode((body or b"").decode()))
     except (ValueError, RecursionError):
         return MALFORMED
+
+
+def locate_in(root: object) -> Located:
     shape, key, elements = "list", None, root
     if isinstance(root, dict):
         candidates = chain(LIST_KEYS, (name for name, value in root.items() if isinstance(value, list)))
@@ -47,7 +57,7 @@ def locate_records(body: bytes | None) -> Located:
     return Located(shape, key, [element for element in elements if isinstance(element, dict)])
 
 
-def _as_text(value: object) -> str | None:
+def as_text(value: object) -> str | None:
     """A string unchanged, a number or boolean as written, and None for anything else."""
     if isinstance(value, str):
         # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
@@ -55,26 +65,29 @@ def _as_text(value: object) -> str | None:
     return json.dumps(value) if isinstance(value, bool) else None
 
 
-def _text_at(value: object, path: list[str]) -> str | None:
-    for key in path:
-        value = value.get(key) if isinstance(value, dict) else None
-    return _as_text(value)
+def text_array(values: list) -> pa.Array:
+    """The values as text. Arrow converts the whole column at once unless it holds something other than strings."""
+    try:
+        return pa.array(values, pa.string())
+    except (pa.ArrowException, UnicodeError):
+        return pa.array(map(as_text, values), pa.string())
+
+
+def fields_of(records: list[dict]) -> dict[str, None]:
+    """The records' fields, in order of first appearance."""
+    return dict.fromkeys(chain.from_iterable(records))
 
 
-def describe(document: Located) -> dict:
-    """A document's shape, list key and number of records, and its fields in order of first appearance."""
-    return {
-        "shape": document.shape,
-        "list_key": _as_text(document.list_key),
-        "record_count": len(document.records),
-        "fields": [_as_text(field) for field in dict.fromkeys(chain.from_iterable(document.records))],
-    }
+def column_of(records: list[dict], source: str | None, default: str | None = None) -> Iterable:
+    """Each record's value of a field, or of a key within one; without a source, the default."""
+    if source is None:
+        return repeat(default, len(records))
+    field, _, key = source.partition(".")
+    values = map(dict.get, records, repeat(field))
+    return (value.get(key) if type(value) is dict else None for value in values) if key else values
 
 
-def record_texts(
-    records: list[dict], sources: Mapping[str, str | None], common: Mapping[str, object], records_before: int = 0
-) -> Iterator[dict]:
-    """Each record's number and its text for the standard fields that have a source, laid over `common`."""
-    paths = {target: source.split(".") for target, source in sources.items() if source}
-    for number, record in enumerate(records, records_before + 1):
-        yield {"record_no": number, **common, **{target: _text_at(record, path) for target, path in paths.items()}}
+def batch_of(columns: dict[str, pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch in which the other columns of `schema` are null."""
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in schema], schema)

@@ -2,24 +2,24 @@
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.sources.export_cuts import arrow_path
-from creditloom.sources.exports import load_exports
+from creditloom.sources.exports import load_exports, unopened_files
 from creditloom.sources.large_exports import export_limit, load_large_exports
-from creditloom.storage import files
+from creditloom.storage import files, listing
 from creditloom.storage.scratch import checkpoint
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file may state its id and its arrival, in epoch microseconds, in its name.
+# A file may state its id and its arrival, in epoch microseconds, in its name, or as a part file in its folder's.
 _STAMPED_NAME = "id%d_received%d.json"
-_STAMPED_NAME_PATTERN = r"/id(-?[0-9]+)_received(-?[0-9]+)\.json\z"
+_STAMPED_NAME_PATTERN = r"[/=]id(-?[0-9]+)_received(-?[0-9]+)\.json(/part-[^/]+)?\z"
 
 # What one task takes on. Left to itself Spark gives it a few dozen files, and starting tasks then outweighs their work.
 _FILES_PER_TASK = 1_000
@@ -39,76 +39,92 @@ def _as_exports(documents: DataFrame) -> DataFrame:
     return documents.select(*_identity(), F.col("content").cast("string").alias("body"))
 
 
-def _blank_files(uris: list[str], found: DataFrame) -> DataFrame:
-    """The paths of files of no bytes. Spark lists them but reads no row, which would keep them out of reports."""
-    listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return listed.join(found, "uri", "left_anti").select(path.alias("path"))
+def _unread(documents: DataFrame) -> DataFrame:
+    return documents.select(*_identity(), F.col("_metadata.file_path").alias("uri"))
+
+
+def _passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """The loaded form of the files that Spark gives no row for: hidden JSON files, and files of no bytes."""
+    hidden = set(listing.hidden_files(spark, path))
+    shapes = {file: "hidden" for file in hidden if file.path.lower().endswith(".json")}
+    shapes |= {file: "malformed" for file in listing.empty_files(spark, path) if file not in hidden}
+    rows = [{"path": file.path, "modificationTime": file.modified_millis, "shape": shapes[file]} for file in shapes]
+    schema = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("ms", "UTC"), "shape": pa.string()})
+    return unopened_files(spark.createDataFrame(pa.Table.from_pylist(rows, schema)).select(*_identity(), "shape"))
 
 
 def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """Like `load_exports`, for the files of any size at `path`, which is a file, a folder or a pattern.
 
     Unless its name says otherwise, a file is identified by a hash of its path and arrived when it
-    was last modified. Spark passes over names that start with `_` or `.`.
+    was last modified. A JSON file that Spark will not open because of its name is refused as `hidden`.
     """
     documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    uris = files.input_uris(documents)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(uris) / _FILES_PER_TASK))
-    found = checkpoint(documents.drop("content").withColumn("uri", F.input_file_name()).coalesce(tasks))
-    is_large = F.col("length") > export_limit(spark)
-    large_files, small_bytes = found.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("length")))).first()
-
-    small = documents.where(~is_large).coalesce(max(tasks, math.ceil((small_bytes or 0) / _BYTES_PER_TASK)))
-    loaded = load_exports(_as_exports(small.unionByName(_blank_files(uris, found), allowMissingColumns=True)))
-    if large_files:
-        return loaded.unionByName(load_large_exports(found.where(is_large).select(*_identity(), "length")))
-    return loaded
+    index = documents._jdf.queryExecution().analyzed().relation()
+    tasks = max(len(index.inputFiles()) / _FILES_PER_TASK, index.sizeInBytes() / _BYTES_PER_TASK)
+    is_large = F.col("_metadata.file_size") > export_limit(spark)
+    small = documents.where(~is_large).coalesce(max(spark.sparkContext.defaultParallelism, math.ceil(tasks)))
+    loaded = load_exports(_as_exports(small)).unionByName(_passed_over(spark, path), allowMissingColumns=True)
+    large = _unread(documents.where(is_large))
+    return loaded if large.isEmpty() else loaded.unionByName(load_large_exports(large, [path]))
 
 
 def watch_export_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files with content that arrive in a folder, as a stream of exports for `load_arrivals`.
+    """The files that arrive in a folder, as a stream of exports for `load_arrivals`.
 
-    A file that is too large for one task comes without its body, and with its size as `unread_bytes`.
+    A file that is too large to be held comes without its body, and with its `uri`. That column's
+    metadata names the folder, because some files give no row at all.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     documents = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path)
     is_large = F.col("length") > export_limit(spark)
-    unread = documents.where(is_large).select(*_identity(), F.col("length").alias("unread_bytes"))
-    return _as_exports(documents.where(~is_large)).unionByName(unread, allowMissingColumns=True)
+    small, large = _as_exports(documents.where(~is_large)), _unread(documents.where(is_large))
+    return small.unionByName(large, allowMissingColumns=True).withMetadata("uri", {"folder": path})
 
 
-def load_arrivals(exports: DataFrame) -> DataFrame:
-    """Like `load_exports`, for one batch of a stream of exports, which may hold unread files."""
-    if "unread_bytes" not in exports.columns:
+def load_arrivals(exports: DataFrame, refused_before: Callable[[], DataFrame]) -> DataFrame:
+    """Like `load_exports`, for one batch of a stream of exports.
+
+    If they come from a folder, its hidden and empty files are included unless they were `refused_before`.
+    """
+    if "uri" not in exports.columns:
         return load_exports(exports)
-    loaded = load_exports(exports.where("unread_bytes IS NULL"))
-    unread = checkpoint(exports.where("unread_bytes > 0").withColumnRenamed("unread_bytes", "length").hint("rebalance"))
-    return loaded if unread.isEmpty() else loaded.unionByName(load_large_exports(unread))
+    loaded = load_exports(exports.where("uri IS NULL"))
+    passed_over = _passed_over(exports.sparkSession, exports.schema["uri"].metadata["folder"])
+    if not passed_over.isEmpty():
+        loaded = loaded.unionByName(passed_over.join(refused_before(), "file_id", "left_anti"), allowMissingColumns=True)
+    unread = checkpoint(exports.where("uri IS NOT NULL").hint("rebalance"))
+    # No more than the files of one batch.
+    paths = [files.literal(name) for (name,) in unread.select("file_name").collect()]
+    return loaded.unionByName(load_large_exports(unread, paths)) if paths else loaded
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write a stored table of exports out as JSON files, in parallel, keeping their ids and arrival times."""
+    """Write a stored table of exports out as JSON files, in parallel, keeping their ids and arrival times.
+
+    Spark's writer makes a folder for each. On a mounted path, where that is slow, tasks write plain files.
+    """
     spark = exports.sparkSession
-    root = files.qualified(spark, folder)
+    scheme, _, mounted = files.qualified(spark, folder).partition(":")
+    documents = exports.select(
+        F.format_string(_STAMPED_NAME, "file_id", F.unix_micros("received_at")).alias("name"),
+        F.coalesce("body", F.lit("")).alias("content"),
+    )
+    if scheme != "file":
+        documents.write.partitionBy("name").text(folder)
+        return
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = arrow_path(root)
         # A folder for each task lets Spark list them in parallel.
-        path = f"{path}/part-{TaskContext.get().partitionId()}"
-        file_system.create_dir(path)
+        own = Path(mounted, f"part-{TaskContext.get().partitionId()}")
+        own.mkdir(parents=True, exist_ok=True)
         # Files get their name only when whole, so a lost or duplicate task leaves no cut-off export.
-        draft = f"{path}/_draft-{uuid.uuid4().hex}"
+        draft = own / f"_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{path}/{name.as_py()}")
+                draft.write_bytes(content.as_buffer())
+                draft.replace(own / name.as_py())
             yield batch.select(["name"])
 
-    documents = exports.select(
-        F.format_string(_STAMPED_NAME, "file_id", F.unix_micros("received_at")).alias("name"),
-        F.coalesce("body", F.lit("")).cast("binary").alias("content"),
-    )
     written = documents.mapInArrow(write_files, "name string").count()
     files.write_text(spark, f"{folder}/_UNPACKED", f"{written}\n")

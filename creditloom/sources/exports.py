@@ -6,16 +6,18 @@ records are ordinary rows. Files that are too large for one task take `large_exp
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditloom.frames import flat_map_rows, named, with_costly_columns
+from creditloom.frames import named, with_costly_columns
 from creditloom.functions.amounts import parse_amount
 from creditloom.functions.times import MICROS_PER_SECOND, parse_time
 from creditloom.sources import export_decoder, field_names
-from creditloom.sources.export_decoder import describe, locate_records, record_texts
+from creditloom.sources.export_decoder import as_text, batch_of, column_of, fields_of, locate_records, text_array
 from creditloom.sources.field_names import ALIASES, UNKNOWN, choose_sources
 from creditloom.sources.tables import IS_VALID_TRANSACTION, TRANSACTION_COLUMNS
 
@@ -23,9 +25,11 @@ from creditloom.sources.tables import IS_VALID_TRANSACTION, TRANSACTION_COLUMNS
 cloudpickle.register_pickle_by_value(export_decoder)
 cloudpickle.register_pickle_by_value(field_names)
 
-REFUSED_SHAPES = ("malformed", "unsupported")
+# A hidden file is one that Spark will not open, because its name or that of its folder starts with `_` or `.`.
+REFUSED_SHAPES = ("malformed", "unsupported", "hidden")
 SAMPLE_AMOUNTS = 5
 
+_FILES_AT_ONCE = 1000
 _TEXTS = dict.fromkeys(ALIASES, pa.string())
 _LAYOUT = {
     "shape": pa.string(),
@@ -49,16 +53,30 @@ def default_texts() -> Column:
 def _decode(exports: DataFrame, with_records: bool) -> DataFrame:
     """A row with the `layout` of each file and, if wanted, rows with the texts of its records."""
 
-    def decode(export: dict) -> Iterator[dict]:
-        document = locate_records(export["body"])
-        layout = describe(document)
-        sources = choose_sources(layout["fields"])
-        yield {**export, "layout": {**layout, "field_count": len(layout["fields"]), "sources": sources}}
+    def decode(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        described, counts, texts = files.drop_columns("body").to_pylist(), [], {target: [] for target in ALIASES}
+        for file, body in zip(described, files["body"], strict=True):
+            shape, list_key, records = locate_records(body.as_py())
+            fields = fields_of(records)
+            sources = choose_sources(list(fields))
+            file["layout"] = (shape, as_text(list_key), len(records), len(fields), sources)
+            counts.append(len(records))
+            for target, values in texts.items():
+                values.extend(column_of(records, sources[target], file["defaults"][target]) if with_records else ())
+        yield pa.RecordBatch.from_pylist(described, DECODED_SCHEMA)
         if with_records:
-            yield from record_texts(document.records, sources, {"file_id": export["file_id"], **export["defaults"]})
+            owners = np.repeat(np.arange(len(files)), counts)
+            numbers = np.arange(1, len(owners) + 1) - (np.cumsum(counts) - counts)[owners]
+            places = {"file_id": files["file_id"].take(owners), "record_no": pa.array(numbers)}
+            yield batch_of(places | {target: text_array(values) for target, values in texts.items()}, DECODED_SCHEMA)
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                yield from decode(batch.slice(start, _FILES_AT_ONCE))
 
     documents = exports.select("file_id", "file_name", F.col("body").cast("binary"), default_texts())
-    return flat_map_rows(documents, decode, DECODED_SCHEMA)
+    return documents.mapInArrow(decode_all, from_arrow_schema(DECODED_SCHEMA))
 
 
 def convert_texts(decoded: DataFrame) -> DataFrame:
@@ -67,6 +85,13 @@ def convert_texts(decoded: DataFrame) -> DataFrame:
     return timed.withColumnRenamed("user", "wallet").withColumn("amount", parse_amount(F.col("amount")))
 
 
+def unopened_files(files: DataFrame) -> DataFrame:
+    """The loaded form of files that give no record, from their `file_id`, `file_name` and `shape`."""
+    no_sources = F.lit(None).cast(from_arrow_schema(pa.schema(_TEXTS)))
+    layout = F.struct("shape", F.lit(None), F.lit(0), F.lit(0), no_sources).cast(from_arrow_schema(pa.schema(_LAYOUT)))
+    return files.select("file_id", "file_name", layout.alias("layout"))
+
+
 def _layouts(decoded: DataFrame) -> DataFrame:
     return decoded.where("record_no IS NULL").select("file_id", "file_name", "layout.*")
 
@@ -132,5 +157,5 @@ def load_report(loaded: DataFrame) -> DataFrame:
 
 
 def refused_files(loaded: DataFrame) -> DataFrame:
-    """The files that gave no transaction, with the reason: malformed, unsupported or empty."""
+    """The files that gave no transaction, with the reason: malformed, unsupported, hidden or empty."""
     return load_report(loaded).where("status != 'loaded'").selectExpr("file_id", "file_name", "status AS reason")

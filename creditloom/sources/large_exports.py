@@ -1,134 +1,102 @@
-"""JSON exports that are too large for one task, decoded in pieces with the same result.
+"""JSON exports that are too large to be held, decoded in bounded memory with the same result.
 
-The pieces are read twice: a record's number depends on all earlier pieces, and which fields feed the
-standard ones depends on the whole file. Only a file whose cuts do not hold is decoded in one task.
+Spark's text reader streams each file, in pieces that end at commas, through one task. The records are
+stored as they come, and are spread over many tasks from there on.
 """
 
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditloom.frames import flat_map_rows, shuffle_partitions
-from creditloom.sources import export_cuts, exports
-from creditloom.sources.export_cuts import MISCUT, find_cut, read_piece
-from creditloom.sources.export_decoder import MALFORMED, describe, record_texts
-from creditloom.sources.field_names import RECOGNISED_NAMES, choose_sources
-from creditloom.storage.scratch import checkpoint
+from creditloom.session import settings_in_force
+from creditloom.sources import export_stream, exports
+from creditloom.sources.export_decoder import as_text, batch_of, text_array
+from creditloom.sources.export_stream import StreamedExport
+from creditloom.sources.field_names import ALIASES
+from creditloom.storage.scratch import broadcast_if_small, checkpoint, scratch_table
 
-log = logging.getLogger(__name__)
-
-cloudpickle.register_pickle_by_value(export_cuts)
+cloudpickle.register_pickle_by_value(export_stream)
 
 EXPORT_LIMIT_SETTING = "spark.creditloom.maxExportBytes"
-# A whole export passes through the JVM's heap in several copies; its pieces never enter it.
+# A whole export passes through the JVM's heap in several copies.
 DEFAULT_EXPORT_LIMIT = 32 * 2**20
 
-_PIECES_AT_LIMIT = 8
-# How far to look for a cut. It takes a record of half this size to mislead the search.
-_LONGEST_REACH = 2**19
-
-_RECOGNISED_FIELD = rf"(?iu)\A(?:{'|'.join(RECOGNISED_NAMES)})\z"
-
-_SPAN = {
-    "file_name": pa.string(),
-    "start": pa.int64(),
-    "end": pa.int64(),
-    "first_cut": pa.int64(),
-    "last_cut": pa.int64(),
-}
-_CONTENT = {"shape": pa.string(), "list_key": pa.string(), "record_count": pa.int64(), "fields": pa.list_(pa.string())}
-_span_of = itemgetter(*_SPAN)
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 2**42, "spark.sql.files.openCostInBytes": 2**42}
+_STREAMED_SCHEMA = pa.schema(
+    [*exports.DECODED_SCHEMA, ("list_no", pa.int64()), ("since", pa.struct(dict.fromkeys(ALIASES, pa.int64())))]
+)
 
 
 def export_limit(spark: SparkSession) -> int:
-    """How many bytes of one export a single task is trusted with."""
+    """How many bytes of one export a task may hold at once."""
     return int(spark.conf.get(EXPORT_LIMIT_SETTING, str(DEFAULT_EXPORT_LIMIT)))
 
 
-def _spread(pieces: DataFrame, work: Callable[[dict], Iterator[dict]], schema: pa.Schema) -> DataFrame:
-    """Each of these tiny rows stands for much work, so adaptive execution must not gather them in one task."""
-    return flat_map_rows(pieces.repartition(shuffle_partitions(pieces.sparkSession)), work, schema)
-
-
-def _piece_starts(files: DataFrame) -> DataFrame:
-    """The `start` of every piece: 0, and then each cut."""
-    step = max(1, export_limit(files.sparkSession) // _PIECES_AT_LIMIT)
-    reach = min(step, _LONGEST_REACH)
-
-    def search(near: dict) -> Iterator[dict]:
-        start = find_cut(near["file_name"], near["start"], reach) if near["start"] else 0
-        if start is not None:
-            yield {**near, "start": start}
-
-    offsets = files.selectExpr("file_name", "length", f"explode(sequence(0L, length - 1, {step})) AS start")
-    schema = pa.schema({"file_name": pa.string(), "length": pa.int64(), "start": pa.int64()})
-    return _spread(offsets, search, schema)
-
-
-def _describe_pieces(starts: DataFrame) -> DataFrame:
-    """The span of each piece, and its shape, number of records and fields."""
-    in_file = Window.partitionBy("file_name")
-    spans = starts.withColumns(
-        {
-            "end": F.coalesce(F.lead("start").over(in_file.orderBy("start")), "length"),
-            "first_cut": F.min(F.nullifzero("start")).over(in_file),
-            "last_cut": F.max(F.nullifzero("start")).over(in_file),
-        }
+def _streamed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The stored records and layouts of the large files at `paths`, with a hash of their URI as `file_id`."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["file_id"].to_numpy())) + 1
+            runs = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["piece"].cast(pa.binary()))
+            for start, joined in zip([0, *starts], pc.binary_join(runs, b","), strict=True):
+                yield batch["file_id"][start].as_py(), batch["size"][start].as_py(), joined.as_py()
+
+    def content(own: Iterator[tuple], size: int) -> Iterator[bytes]:
+        separator = b""
+        for _, _, chunk in own:
+            yield separator + chunk
+            size, separator = size - len(separator) - len(chunk), b","
+        if size:
+            raise ValueError("the reader dropped a byte order mark or a last comma, and neither is JSON")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_id, size), own in groupby(chunks(batches), itemgetter(0, 1)):
+            export = StreamedExport(content(own, size))
+            for columns in export:
+                texts = {target: text_array(columns.pop(target)) for target in ALIASES}
+                numbers = columns | {"file_id": [file_id] * len(columns["record_no"])}
+                yield batch_of(texts | {name: pa.array(x, pa.int64()) for name, x in numbers.items()}, _STREAMED_SCHEMA)
+            (shape, list_key, _), chosen = export.located, export.chosen
+            layout = (shape, as_text(list_key), chosen.count, len(chosen.fields), chosen.sources)
+            verdict = {"file_id": file_id, "layout": layout, "list_no": chosen.number, "since": chosen.since}
+            yield pa.RecordBatch.from_pylist([verdict], _STREAMED_SCHEMA)
+
+    with settings_in_force(spark, _ONE_TASK_PER_FILE):
+        pieces = (
+            spark.read.text(list(paths), lineSep=",", recursiveFileLookup=True)
+            .where(F.col("_metadata.file_size") > export_limit(spark))
+            .selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_size AS size", "binary(value) AS piece")
+        )
+        return scratch_table(pieces.mapInArrow(decode, from_arrow_schema(_STREAMED_SCHEMA)))
+
+
+def load_large_exports(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Like `load_exports`, for the `files` (`uri`, `file_id`, `file_name`, `received_at`) that lie at `paths`."""
+    streamed = _streamed(files.sparkSession, paths).withColumnRenamed("file_id", "uri_hash")
+    known = files.select(F.xxhash64("uri").alias("uri_hash"), "file_id", "file_name", exports.default_texts())
+    verdicts = checkpoint(
+        streamed.where("record_no IS NULL").select("uri_hash", "list_no", "layout", "since").join(known, "uri_hash")
     )
-
-    def read(span: dict) -> Iterator[dict]:
-        yield {**span, **describe(read_piece(*_span_of(span)))}
-
-    return checkpoint(_spread(spans, read, pa.schema(_SPAN | _CONTENT)))
-
-
-def _sound_pieces(files: DataFrame) -> DataFrame:
-    """The pieces to decode. A miscut file becomes one piece, and a malformed one keeps only its empty first."""
-    pieces = _describe_pieces(_piece_starts(files))
-    miscut = files.join(pieces.where(F.col("shape") == MISCUT.shape), "file_name", "left_semi")
-    if failures := miscut.count():
-        log.warning("%d large files cannot be cut between records; each is decoded in one task", failures)
-        whole = _describe_pieces(miscut.selectExpr("file_name", "length", "0L AS start"))
-        pieces = pieces.join(miscut, "file_name", "left_anti").unionByName(whole)
-    pieces = pieces.withColumn("shape", F.first("shape").over(Window.partitionBy("file_name").orderBy("start")))
-    return pieces.where((F.col("start") == 0) | (F.col("shape") != MALFORMED.shape))
-
-
-def _fields_of_files(pieces: DataFrame) -> DataFrame:
-    """Each file's `field_count`, and those of its `fields` that may feed a standard one, in order."""
-    return (
-        pieces.select("file_name", "start", F.posexplode("fields").alias("place", "field"))
-        .groupBy("file_name", "field")
-        .agg(F.min(F.struct("start", "place", "field")).alias("first_seen"))
-        .withColumn("first_seen", F.when(F.col("field").rlike(_RECOGNISED_FIELD), F.col("first_seen")))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("field_count"), F.sort_array(F.collect_list("first_seen"))["field"].alias("fields"))
+    texts = [
+        F.when(F.col("layout.sources")[target].isNull(), F.col("defaults")[target])
+        .when(F.col("record_no") >= F.col("since")[target], streamed[target])
+        .alias(target)
+        for target in ALIASES
+    ]
+    records = (
+        streamed.where("record_no IS NOT NULL")
+        .drop("file_name", "layout", "since")
+        .join(broadcast_if_small(verdicts), ["uri_hash", "list_no"])
+        .select("file_id", "record_no", *texts)
     )
-
-
-def load_large_exports(files: DataFrame) -> DataFrame:
-    """Like `load_exports`, for stored rows of `file_id`, `file_name`, `received_at` and `length`."""
-    pieces, in_file = _sound_pieces(files), Window.partitionBy("file_name")
-    records_so_far = F.sum("record_count").over(in_file.orderBy("start"))
-    placed = (
-        pieces.drop("fields")
-        .withColumn("records_before", records_so_far - F.col("record_count"))
-        .withColumn("record_count", F.sum("record_count").over(in_file))
-        .join(_fields_of_files(pieces), "file_name", "left")
-        .fillna({"field_count": 0})
-        .join(files.select("file_name", "file_id", exports.default_texts()), "file_name")
-    )
-
-    def decode(piece: dict) -> Iterator[dict]:
-        sources = choose_sources(piece["fields"] or [])
-        if piece["start"] == 0:
-            yield {**piece, "layout": {**piece, "sources": sources}}
-        common = {"file_id": piece["file_id"], **piece["defaults"]}
-        yield from record_texts(read_piece(*_span_of(piece)).records, sources, common, piece["records_before"])
-
-    return exports.convert_texts(_spread(placed, decode, exports.DECODED_SCHEMA))
+    layouts = verdicts.select("file_id", "file_name", "layout")
+    return exports.convert_texts(layouts.unionByName(records, allowMissingColumns=True))

@@ -1,8 +1,9 @@
 """Marker files and small documents, on any file system that Spark can reach."""
 
+import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -39,9 +40,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")) if paths else []
 
 
-def input_uris(rows: DataFrame) -> list[str]:
-    """Like `DataFrame.inputFiles`, which makes one call to the JVM for each file."""
-    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
+def literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

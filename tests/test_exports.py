@@ -6,9 +6,11 @@ from creditloom.errors import NoDataError
 from creditloom.plans.ingest import ingest_exports, transaction_table
 from creditloom.queries import ingest as queries
 from creditloom.sources.export_decoder import locate_records
+from creditloom.sources.export_folder import load_export_folder, unpack_exports, watch_export_folder
 from creditloom.sources.exports import export_transactions, load_exports
-from creditloom.sources.tables import TABLE_SCHEMAS
+from creditloom.sources.tables import TABLE_SCHEMAS, read_table
 from creditloom.storage.tables import SnapshotTable
+from creditloom.streaming.ingest import ExportIngest
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import record
@@ -59,7 +61,7 @@ def test_transactions_survive_the_trip_through_files(spark, tables):
 
 def test_a_folder_loads_despite_refused_files_and_reports_them(spark, tmp_path, caplog):
     folder = tmp_path / "in box"
-    (folder / "nested").mkdir(parents=True)
+    (folder / "nested" / "_old").mkdir(parents=True)
     # Made-up files, one of them cut off on purpose.
     bodies = {
         "nested/bare.json": '{"userWallet": "w"}',
@@ -67,6 +69,9 @@ def test_a_folder_loads_despite_refused_files_and_reports_them(spark, tmp_path,
         "no bytes.json": "",
         "scalar.json": "3",
         "none.json": "[]",
+        "_x.json": record(),
+        "nested/_old/kept.json": record(),
+        "_SUCCESS": "",
     }
     for name, body in bodies.items():
         (folder / name).write_text(body)
@@ -84,6 +89,8 @@ def test_a_folder_loads_despite_refused_files_and_reports_them(spark, tmp_path,
             ("no bytes.json", "malformed"),
             ("scalar.json", "unsupported"),
             ("none.json", "empty"),
+            ("_x.json", "hidden"),
+            ("kept.json", "hidden"),
         ],
     )
     assert "Refused 2 files as malformed" in caplog.text
@@ -95,3 +102,21 @@ def test_a_file_without_valid_transactions_fails_the_load(spark, tmp_path):
     with pytest.raises(NoDataError):
         ingest_exports(spark, str(tmp_path / "export.json"), str(tmp_path / "output"))
     assert transaction_table(spark, str(tmp_path / "output")).versions() == []
+
+
+def test_a_watched_folder_reports_hidden_and_empty_files_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = ExportIngest(spark, f"{tmp_path}/job")
+    for arrivals in ({"_x.json": record(), "no bytes.json": ""}, {"good.json": record()}):
+        for name, body in arrivals.items():
+            (tmp_path / "inbox" / name).write_text(body)
+        job.catch_up(watch_export_folder(spark, f"{tmp_path}/inbox"))
+        refused = job.refused.read().selectExpr("substring_index(file_name, '/', -1)", "reason")
+        assert_rows(refused, [("_x.json", "hidden"), ("no bytes.json", "malformed")])
+    assert job.transactions.read().count() == 1
+
+
+def test_exports_are_unpacked_onto_a_file_system_that_only_hadoop_knows(spark, tables, hadoop_only):
+    unpack_exports(read_table(spark, tables, "export_files"), f"{hadoop_only}/exports")
+    loaded = load_export_folder(spark, f"{hadoop_only}/exports")
+    assert_rows(export_transactions(loaded), brute_force.export_transactions(tables))

@@ -1,13 +1,16 @@
-"""An export that is decoded in pieces must give exactly what it gives when decoded whole."""
+"""An export that is decoded as it streams by must give exactly what it gives when decoded whole."""
 
 import json
+import tracemalloc
+from itertools import chain, repeat
 
 import pytest
 
-from creditloom.sources.export_cuts import MISCUT, find_cut, read_piece
-from creditloom.sources.export_decoder import locate_records
+from creditloom.sources.export_decoder import as_text, column_of, fields_of, locate_records
 from creditloom.sources.export_folder import load_export_folder, watch_export_folder
+from creditloom.sources.export_stream import StreamedExport
 from creditloom.sources.exports import export_transactions, load_report
+from creditloom.sources.field_names import choose_sources
 from creditloom.sources.large_exports import EXPORT_LIMIT_SETTING
 from creditloom.storage.scratch import checkpoint
 from creditloom.streaming.ingest import ExportIngest
@@ -28,55 +31,65 @@ RECORDS = [
     }
     for n in range(120)
 ]
-CUTTABLE = {
+BODIES = {
     "compact list": json.dumps(RECORDS, separators=(",", ":"), ensure_ascii=False),
     "indented": json.dumps({"page": 1, "transactions": RECORDS, "next": {"page": 2}}, indent=1),
     "first list": json.dumps({"rows": RECORDS, "errors": []}),
     "scalars between records": json.dumps([*RECORDS[:50], 1, "a", None, [], *RECORDS[50:]]),
     "late field wins": json.dumps([*RECORDS, {"userWallet": "last", "Type": "repay", "time": T0}]),
-}
-UNCUTTABLE = {
     "broken in the middle": json.dumps(RECORDS).replace(f"{T0 + 60},", f"{T0 + 60},,"),
     "two long lists": json.dumps({"data": RECORDS, "transactions": RECORDS[:70]}),
     "another list is the long one": json.dumps({"rows": RECORDS, "data": RECORDS[:1]}),
     "repeated key": f'{{"data": {json.dumps(RECORDS)}, "data": []}}',
     "one huge record": json.dumps([RECORDS[0], {**RECORDS[1], "logs": RECORDS}, RECORDS[2]]),
-}
-OTHERS = {
     "cut off": json.dumps(RECORDS)[:-20],
     "one long text": json.dumps({**RECORDS[1], "note": "x" * 2 * LIMIT}),
     "numbers": str([1] * LIMIT),
+    "better field after thousands": json.dumps([*RECORDS * 20, {"userWallet": "last", "action": "repay", "time": T0}]),
+    "nested one level deeper": json.dumps({"wallet": "w", "result": {"data": RECORDS}}),
+    "no list under the key": json.dumps({"data": {"rows": RECORDS}}),
+    "comma at the end": json.dumps(RECORDS) + ",",
+    "comma before the bracket": json.dumps(RECORDS)[:-1] + ",]",
+    "two documents": json.dumps(RECORDS) * 2,
+    "byte order mark": "\ufeff" + json.dumps(RECORDS),
+    "odd [name] {1}": json.dumps(RECORDS),
     "small": json.dumps(RECORDS[:3]),
 }
 
 
-def pieces_of(body: str, tmp_path, step: int) -> list:
-    file = tmp_path / "export.json"
-    size, path = file.write_bytes(body.encode()), f"file:{file}"
-    cuts = sorted({find_cut(path, offset, step) for offset in range(step, size, step)} - {None})
-    spans = zip([0, *cuts], [*cuts, size], strict=True)
-    return [read_piece(path, start, end, cuts[0], cuts[-1]) for start, end in spans]
-
-
-@pytest.mark.parametrize("name", CUTTABLE)
-def test_pieces_hold_all_records_wherever_the_search_for_cuts_starts(tmp_path, name):
-    whole = locate_records(CUTTABLE[name].encode())
-    for step in range(500, 700):
-        pieces = pieces_of(CUTTABLE[name], tmp_path, step)
-        assert len(pieces) > 10
-        assert (pieces[0].shape, pieces[0].list_key, [x for piece in pieces for x in piece.records]) == whole
-
-
-@pytest.mark.parametrize("name", UNCUTTABLE)
-def test_a_wrong_cut_is_always_noticed(tmp_path, name):
-    for step in range(500, 550):
-        assert MISCUT in pieces_of(UNCUTTABLE[name], tmp_path, step)
+@pytest.mark.parametrize("name", BODIES)
+def test_the_records_are_the_same_wherever_the_chunks_end(name):
+    body = BODIES[name].encode()
+    whole = locate_records(body)
+    for step in (1, 7, *range(500, 510)):
+        export = StreamedExport((body[start : start + step] for start in range(0, len(body), step)), longest_value=step)
+        parts = [part for part in list(export) if export.chosen.number in part["list_no"]]
+        assert (*export.located[:2], export.chosen.count) == (*whole[:2], len(whole.records))
+        assert export.chosen.sources == choose_sources(list(fields_of(whole.records)))
+        for target, source in export.chosen.sources.items():
+            since, values = export.chosen.since[target] - 1, [value for part in parts for value in part[target]]
+            assert [None] * since + [*map(as_text, values[since:])] == [*map(as_text, column_of(whole.records, source))]
+
+
+@pytest.mark.parametrize(
+    ("middle", "shape"), [(b'{}], "transactions": [', "transactions"), (b'{"cut": "off, ', "malformed")]
+)
+def test_a_large_file_with_two_lists_or_with_damage_takes_little_memory(middle, shape):
+    block = json.dumps(RECORDS).encode()[1:-1] + b","
+    export = StreamedExport(chain([b'{"data": ['], repeat(block, 500), [middle], repeat(block, 500), [b"{}]}"]))
+    tracemalloc.start()
+    try:
+        records = sum(len(columns["record_no"]) for columns in export)
+        assert tracemalloc.get_traced_memory()[1] < 1000 * len(block) / 2
+    finally:
+        tracemalloc.stop()
+    assert export.located.shape == shape and records >= 500 * len(RECORDS)
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("exports")
-    for name, body in {**CUTTABLE, **UNCUTTABLE, **OTHERS}.items():
+    for name, body in BODIES.items():
         (path / f"{name}.json").write_bytes(body.encode())
     return str(path)
 
@@ -97,15 +110,19 @@ def tiny_pieces(spark, whole):
         spark.conf.unset(setting)
 
 
-def test_a_folder_loads_alike_whole_and_in_pieces(spark, folder, whole, tiny_pieces, caplog):
+def test_a_folder_loads_alike_whole_and_in_pieces(spark, folder, whole, tiny_pieces):
     in_pieces = checkpoint(load_export_folder(spark, folder))
     assert_rows(export_transactions(in_pieces), export_transactions(whole))
     assert_rows(load_report(in_pieces), load_report(whole))
-    assert f"{len(UNCUTTABLE)} large files cannot be cut" in caplog.text
 
 
-def test_a_stream_loads_large_files_in_pieces_too(spark, folder, whole, tiny_pieces, tmp_path, caplog):
+def test_a_stream_loads_large_files_in_pieces_too(spark, folder, whole, tiny_pieces, tmp_path):
     job = ExportIngest(spark, str(tmp_path))
     job.catch_up(watch_export_folder(spark, folder))
     assert_rows(job.transactions.read(), export_transactions(whole))
-    assert f"{len(UNCUTTABLE)} large files cannot be cut" in caplog.text
+
+
+def test_a_large_export_loads_from_a_file_system_that_only_hadoop_knows(spark, tiny_pieces, tmp_path, hadoop_only):
+    (tmp_path / "large.json").write_text(BODIES["two long lists"])
+    report = load_report(checkpoint(load_export_folder(spark, hadoop_only)))
+    assert_rows(report.select("status", "rows_in"), [("loaded", 70)])
