@@ -12,6 +12,8 @@ from creditloom.errors import CreditloomError
 from creditloom.models.refiner import REFINER_KINDS
 from creditloom.models.scoring import DEFAULT_SETTINGS, ModelSettings
 from creditloom.plans import reporting
+from creditloom.plans.publishing import CSV_OPTIONS
+from creditloom.plans.reading import current_rows
 from creditloom.plans.refresh import FeatureRefresh, backfill_monthly_scores
 from creditloom.plans.scoring import ScoringJob
 from creditloom.queries.catalogue import QUERIES
@@ -148,7 +150,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_report_archive(add: AddCommand) -> None:
     archive = add("report-archive", help="render every template for every run of an archive")
     archive.set_defaults(run=_report_archive)
-    archive.add_argument("archive", help="a folder with `scores` as CSV and `analyses` as JSON Lines")
+    archive.add_argument("archive", help="the output of scoring runs, or `scores` as CSV beside `analyses` as JSON")
     archive.add_argument("templates", help="a Parquet table of `template_name` and `body`")
     archive.add_argument("output", help="the folder for the reports")
 
@@ -172,16 +174,20 @@ def _add_stream(add: AddCommand) -> None:
         "--refit-every", type=float, metavar="HOURS", help="refit the models this often, by the messages' arrival times"
     )
     jobs["borrow-terms"].add_argument(
-        "--tables", required=True, help="the folder with the Parquet tables score_runs, run_scores and loan_terms"
+        "--tables", required=True, help="the folder with the Parquet tables loan_terms, score_runs and run_scores"
     )
+    jobs["borrow-terms"].add_argument("--runs", help="the output of scoring runs, in place of the last two tables")
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.job in PLAIN_STREAMS:
         return PLAIN_STREAMS[args.job](spark, args.output)
     if args.job == "borrow-terms":
-        standing = (read_table(spark, args.tables, name) for name in ("score_runs", "run_scores", "loan_terms"))
-        return BorrowTerms(spark, args.output, *standing)
+        if args.runs:
+            filed = reporting.read_archive(spark, args.runs)
+        else:
+            filed = (read_table(spark, args.tables, name) for name in ("score_runs", "run_scores"))
+        return BorrowTerms(spark, args.output, *filed, read_table(spark, args.tables, "loan_terms"))
     if args.refit_every is None:
         job = LiveModelScores(spark, args.output)
     else:
@@ -199,6 +205,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(stream, args.interval).awaitTermination()
 
 
+def _add_export(add: AddCommand) -> None:
+    export = add("export", help="write the current rows of any job's table as plain files")
+    export.set_defaults(run=_export)
+    export.add_argument("table", help="the table's folder, such as live/scores or out/scored_wallets")
+    export.add_argument("output", help="a new folder for the rows")
+    export.add_argument("--format", choices=("parquet", "csv", "json", "orc"), default="parquet")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = CSV_OPTIONS if args.format == "csv" else {}
+    current_rows(spark, args.table).write.save(args.output, args.format, **options)
+
+
 def _add_query(add: AddCommand) -> None:
     query = add(
         "query",
@@ -224,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for add_to in (_add_score, _add_refresh, _add_backfill, _add_report, _add_report_archive, _add_stream, _add_query):
+    writing = (_add_score, _add_refresh, _add_backfill, _add_stream)
+    for add_to in (*writing, _add_report, _add_report_archive, _add_export, _add_query):
         add_to(commands.add_parser)
     return parser
 

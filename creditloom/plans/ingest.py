@@ -88,6 +88,7 @@ class TransactionTable(SnapshotTable):
         if counts.rows_out == 0 and not allow_empty:
             raise NoDataError(f"no valid transaction among {counts.rows_in} rows")
         files.write_text(self.spark, f"{folder}/{_COUNTS_FILE}", json.dumps(asdict(counts)))
+        self._describe(folder)
 
     def read(self, number: int | None = None, schema: StructType | None = None) -> DataFrame:
         folder = (self.latest() if number is None else self.version(number)).path

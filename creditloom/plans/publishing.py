@@ -41,8 +41,9 @@ def write_ranked_scores(scores: DataFrame, folder: str) -> None:
     ranked.write.options(**CSV_OPTIONS).csv(f"{folder}/{SCORES_FOLDER}")
 
 
-def read_ranked_scores(spark: SparkSession, folder: str) -> DataFrame:
-    scores = spark.read.schema(SCORES_SCHEMA).options(**CSV_OPTIONS).csv(f"{folder}/{SCORES_FOLDER}")
+def read_ranked_scores(spark: SparkSession, *folders: str) -> DataFrame:
+    reader = spark.read.schema(SCORES_SCHEMA).options(**CSV_OPTIONS)
+    scores = reader.csv([f"{folder}/{SCORES_FOLDER}" for folder in folders])
     # The reader takes empty text for null, and no published wallet is null.
     return scores.fillna({"wallet": ""})
 

@@ -25,14 +25,23 @@ def write_archive(score_runs: DataFrame, run_scores: DataFrame, archive: str) ->
     score_runs.select("run_id", "run_at", "analysis_json").write.json(f"{archive}/analyses")
 
 
+def read_archive(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
+    """The `score_runs` and `run_scores` of an archive folder, or of the output folder of a scoring job."""
+    job = scoring.ScoringJob(spark, archive)
+    if job.published.next_number():
+        return job.archive()
+    score_runs = spark.read.schema(TABLE_SCHEMAS["score_runs"]).json(f"{archive}/analyses")
+    lines = spark.read.schema(TABLE_SCHEMAS["run_scores"]).options(**publishing.CSV_OPTIONS).csv(f"{archive}/scores")
+    return score_runs, lines
+
+
 def report_archive(spark: SparkSession, archive: str, templates: DataFrame, output: str) -> DataFrame:
     """Render every template for every archived run, and return the reports as stored.
 
     The new version of `output` holds `reports`, sorted within its files by run and template, and
     `unreadable_runs`, the runs that were passed over.
     """
-    score_runs = spark.read.schema(TABLE_SCHEMAS["score_runs"]).json(f"{archive}/analyses")
-    lines = spark.read.schema(TABLE_SCHEMAS["run_scores"]).options(**publishing.CSV_OPTIONS).csv(f"{archive}/scores")
+    score_runs, lines = read_archive(spark, archive)
     rendered = reports.render_reports(reports.readable_runs(score_runs, lines), templates)
     with VersionedFolder(spark, output).new_version() as folder:
         reports.unreadable_runs(score_runs).write.parquet(f"{folder}/unreadable_runs")

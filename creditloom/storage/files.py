@@ -45,10 +45,10 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a small file; unless told to overwrite, fails if it exists."""
     file_system, hadoop_path = _resolve(spark, path)
-    stream = file_system.create(hadoop_path, False)
+    stream = file_system.create(hadoop_path, overwrite)
     try:
         stream.write(content)
     finally:
@@ -59,6 +59,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file that only this library writes."""
+    write_bytes(spark, path, text.encode(), overwrite=True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     file_system, hadoop_path = _resolve(spark, path)

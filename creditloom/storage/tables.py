@@ -4,6 +4,7 @@ Tables that are fed in batches use the batch number as the version number. A bat
 there is skipped, which makes it safe to repeat a batch that stopped between two of its writes.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,17 @@ from creditloom.frames import empty_frame, union_all
 from creditloom.storage import files
 from creditloom.storage.versions import Version, VersionedFolder
 
+LAYOUT_FILE = "_layout.json"
 _REPLACED_FILE = "_replaced"
 
 
-class SnapshotTable(VersionedFolder):
+class Table(VersionedFolder):
+    def _describe(self, folder: str, **arguments) -> None:
+        """Note in a version how its table is opened, for readers that lack the job that writes it."""
+        files.write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps({"kind": type(self).__name__, **arguments}))
+
+
+class SnapshotTable(Table):
     """A table that is replaced as a whole."""
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -29,7 +37,7 @@ class SnapshotTable(VersionedFolder):
         return self.spark.read.parquet((self.latest() if number is None else self.version(number)).path)
 
 
-class PartitionedTable(VersionedFolder):
+class PartitionedTable(Table):
     """A table in which a write may replace just some partitions."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
@@ -51,6 +59,7 @@ class PartitionedTable(VersionedFolder):
             balanced.write.partitionBy(self.partition_column).parquet(folder)
             names = "\n".join(f"{self.partition_column}={value}" for value in values)
             files.write_text(self.spark, f"{folder}/{_REPLACED_FILE}", names)
+            self._describe(folder, schema=self.schema, partition_column=self.partition_column)
 
     def read(self) -> DataFrame:
         parts, replaced = [empty_frame(self.spark, self.schema)], set()
@@ -66,7 +75,7 @@ class PartitionedTable(VersionedFolder):
         return union_all(parts)
 
 
-class AppendTable(VersionedFolder):
+class AppendTable(Table):
     """A table that grows by numbered batches, for output that later batches do not read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -78,6 +87,7 @@ class AppendTable(VersionedFolder):
         if not self.has_reached(batch):
             with self.new_version(batch, "rows") as folder:
                 rows.write.parquet(folder)
+                self._describe(folder, schema=self.schema)
         return self._read([self.version(batch)])
 
     def read(self, before: int | None = None) -> DataFrame:

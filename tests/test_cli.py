@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,26 @@ def test_a_second_run_replaces_the_first_and_is_reported_on(spark, tmp_path, cap
     assert Path(capsys.readouterr().out.strip()).read_text() == "1 at 492 - 492, 2024-03-01 to 2024-03-01"
 
 
+def test_scoring_runs_feed_the_archive_and_the_loan_terms(spark, tables, tmp_path, capsys):
+    output, times = tmp_path / "output", []
+    for action in ("deposit", "liquidationcall"):
+        history = write_table(tmp_path / action, "wallet_txns", [txn(1, "w", action, T0)])
+        assert main(["score", history, str(output), "--format=history", "--refiner=none"]) == 0
+        times.append(int(time.time()) + 1)
+    current = (output / "CURRENT_RUN").read_text().strip()
+    assert_rows(publishing.read_ranked_scores(spark, current), [("w", 322)])
+
+    assert main(["report-archive", str(output), table_path(tables, "report_templates"), f"{tmp_path}/reports"]) == 0
+    assert f"Wrote {2 * len(brute_force.read_rows(tables, 'report_templates'))} reports" in capsys.readouterr().out
+
+    borrows = [txn(n, "w", "borrow", seconds) for n, seconds in enumerate([T0, *times])]
+    inbox = write_table(tmp_path / "inbox", "wallet_txns", borrows)
+    assert main(["stream", "borrow-terms", inbox, f"{tmp_path}/job", "--tables", tables, "--runs", str(output)]) == 0
+    assert main(["export", f"{tmp_path}/job/decisions", f"{tmp_path}/decided"]) == 0
+    decided = spark.read.parquet(f"{tmp_path}/decided").select("txn_id", "run_id", "filed_score")
+    assert_rows(decided, [(0, None, None), (1, 0, 492), (2, 1, 322)])
+
+
 def test_saved_models_score_the_feed_and_another_input(spark, tmp_path):
     history = table_path(write_table(tmp_path, "wallet_txns", [txn(1, "home", "deposit", T0)]), "wallet_txns")
     message = {"msg_id": 1, "txn_id": 2, "received_at": utc(2024, 3, 1), "payload": DEPOSIT}
@@ -89,6 +110,8 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path):
     inbox = write_table(tmp_path / "inbox", "wallet_txns", [txn(1, "w", "deposit", T0)])
     assert main(["stream", "running-features", inbox, f"{tmp_path}/job"]) == 0
     assert_rows(RunningFeatures(spark, f"{tmp_path}/job").result().select("wallet", "total_volume"), [("w", 1.0)])
+    assert main(["export", f"{tmp_path}/job/running_features", f"{tmp_path}/plain", "--format=csv"]) == 0
+    assert_rows(spark.read.csv(f"{tmp_path}/plain", header=True).select("wallet", "total_volume"), [("w", "1.0")])
 
 
 def test_a_named_query_is_shown_or_written(spark, tables, tmp_path, capsys):
