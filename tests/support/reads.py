@@ -1,31 +1,38 @@
-"""Counting what Spark reads."""
+"""Counting what Spark reads, from an event log."""
 
+import json
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 @dataclass
 class Reads:
-    records: int = 0
-
+    """The records that tasks read from files and checkpoints; known once the block has ended."""
 
-def _records_so_far(spark: SparkSession, after_stage: int) -> tuple[int, int]:
-    """The newest stage, and the records that the stages after `after_stage` read from files and checkpoints."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-    newest, records = after_stage, 0
-    while stages.hasNext() and (stage := stages.next()).stageId() > after_stage:
-        newest, records = max(newest, stage.stageId()), records + stage.inputRecords()
-    return newest, records
+    records: int = 0
 
 
 @contextmanager
 def counted_reads(spark: SparkSession) -> Iterator[Reads]:
-    reads, (start, _) = Reads(), _records_so_far(spark, -1)
-    yield reads
-    reads.records = _records_so_far(spark, start)[1]
+    context, jvm, reads = spark.sparkContext._jsc.sc(), spark._jvm, Reads()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield reads
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        reads.records = sum(e["Task Metrics"]["Input Metrics"]["Records Read"] for e in events if "Task Metrics" in e)

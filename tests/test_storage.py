@@ -85,7 +85,7 @@ def test_a_lookup_opens_only_its_folders_and_pages(spark, tmp_path, rows, monkey
     found = table.look_up(Lookup(rows([("7", 0), ("70000", 0)]), "key"))
     with counted_reads(spark) as reads:
         assert_rows(found, [("7", 7), ("70000", 70_000)])
-    assert reads.records < 1500
+    assert 0 < reads.records < 1500
     assert len(found.inputFiles()) <= 2 < len(table.read().inputFiles())
     assert table.read().count() == 100_000
 

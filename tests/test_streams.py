@@ -190,7 +190,7 @@ def test_a_batch_of_one_row_reads_a_sliver_of_a_large_store(spark, tmp_path, kin
     deliver(job, tmp_path, *(txn(n, f"w{n % wallets}", HEALTHY_CYCLE[n // wallets % 3], T0 + n) for n in range(rows)))
     with counted_reads(spark) as reads:
         deliver(job, tmp_path, txn(rows, "w7", "repay", T0 + 8))
-    assert reads.records < 0.05 * rows
+    assert 0 < reads.records < 0.05 * rows
 
 
 def test_one_message_reads_a_sliver_of_a_large_ledger(spark, data_dir, tmp_path):
@@ -200,7 +200,7 @@ def test_one_message_reads_a_sliver_of_a_large_ledger(spark, data_dir, tmp_path)
     message = {"msg_id": 1, "txn_id": -1, "received_at": utc(2024, 3, 1), "payload": record()}
     with counted_reads(spark) as reads:
         job.catch_up(watch_table(spark, write_table(tmp_path / "inbox", "feed_messages", [message]), "feed_messages"))
-    assert reads.records < 0.05 * history.count()
+    assert 0 < reads.records < 0.05 * history.count()
     assert_rows(job.result().select("wallet", "total_transactions"), [("w", 1)])
 
 
