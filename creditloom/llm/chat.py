@@ -120,6 +120,10 @@ class ChatCodec:
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._learn_end_marker = learn_end_marker
 
+    def __getstate__(self) -> dict:
+        # A pickled tokenizer would forget how it treats special strings.
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
+
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return chat_tokenizer(self._definition)

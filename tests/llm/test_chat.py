@@ -69,6 +69,7 @@ def test_odd_rows(spark):
     turns = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["part", "cuts", "long_id"], F.lit("extra")))
     examples = format_conversations(turns, codec())
     assert_rows(examples.select("conv_id", "part"), [(0, 0), (1, 0), (2, 0), (None, 0)])
+    assert examples.where(F.array_contains("input_ids", codec().tokenizer.token_to_id("<|endoftext|>"))).isEmpty()
     assert_rows(audit_examples(examples, codec()).drop("formatted_chars", "n_tokens"), expected_audit(rows))
     assert audit_examples(format_conversations(turns.limit(0), codec()), codec()).collect() == []
 
