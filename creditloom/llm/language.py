@@ -16,7 +16,7 @@ from creditloom.storage.scratch import scratch_table
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_MAX_LANDMARK_CHARS = 20_000
+_SHORT_TEXT_CHARS = 20_000
 _TEXTS_PER_TRAINING_TASK = 1000
 _PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 _SUMS = pa.schema({"sums": pa.binary()})
@@ -43,7 +43,7 @@ class LanguageModel(NamedTuple):
 
 
 def _training_sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """Up to `per_language` distinct texts of each language, chosen by their hash and numbered in `place`."""
+    """Up to `per_language` distinct texts of each language, chosen by their hash, the `draw`."""
     rates = labelled.sparkSession.createDataFrame(
         pa.table({"lang": list(counts), "rate": [2 * per_language / count for count in counts.values()]})
     )
@@ -55,7 +55,7 @@ def _training_sample(labelled: DataFrame, counts: dict[str, int], per_language:
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return scratch_table(drawn.withColumn("place", place).where(F.col("place") <= per_language))
+    return scratch_table(drawn.withColumn("place", place).where(F.col("place") <= per_language).drop("place"))
 
 
 def _training_sums(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:
@@ -82,8 +82,8 @@ def fit_language_model(
     """Learn to tell the values of `lang` from `text`; no other column is read.
 
     The model is fitted on at most `per_language` distinct whole texts of each language. Of these,
-    `landmarks` texts, in equal shares per language, span the Nyström approximation; a landmark is
-    represented by up to 20,000 characters. So the model's size is bounded whatever the corpus.
+    `landmarks` texts, in equal shares per language, span the Nyström approximation. A text of over
+    20,000 characters is taken as one only for want of shorter ones, which keeps the model small.
     Rows with a null `lang` or without a letter teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
@@ -93,8 +93,8 @@ def fit_language_model(
     sample = _training_sample(labelled, counts, per_language) if counts else None
     if sample is None or sample.isEmpty():
         return LanguageModel([], None)
-    first_places = sample.orderBy("place", "lang").limit(landmarks)
-    chosen = first_places.select("lang", F.left("text", F.lit(_MAX_LANDMARK_CHARS)).alias("text")).collect()
+    short_first = Window.partitionBy("lang").orderBy(F.greatest(F.length("text"), F.lit(_SHORT_TEXT_CHARS)), "draw")
+    chosen = sample.withColumn("place", F.row_number().over(short_first)).orderBy("place", "lang").take(landmarks)
     languages = sorted({row.lang for row in chosen})
     basis = Landmarks(pa.array([row.text for row in chosen]), max_gram)
     sums = _training_sums(sample, basis, languages).reshape(len(chosen), -1)
@@ -116,7 +116,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, with all their columns, that score `min_score` for one of `languages` (default: any learned one)."""
+    """The rows, with all their columns, that score `min_score` for one of `languages`, by default any learned one.
+
+    If none is named and none was learned, every text with a letter is kept.
+    """
+    if languages is None and not model.languages:
+        return docs.where(whole_text().rlike(_LETTER))
     judged = with_language(docs.select("text", F.struct("*").alias("row")), model)
     is_wanted = F.col("lang_pred").isin(model.languages if languages is None else languages)
     return judged.where(is_wanted & (F.col("score") >= min_score)).select("row.*")

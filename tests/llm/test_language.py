@@ -65,7 +65,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled):
 def test_nothing_to_learn_from_or_to_predict(spark, labelled):
     model = fit_language_model(labelled.limit(0))
     assert_rows(with_language(documents(spark, [(1, "text")]), model).select("lang_pred", "score"), [("und", 0.0)])
-    assert keep_languages(documents(spark, []), model).collect() == []
+    assert_rows(keep_languages(documents(spark, enumerate(["text", "1", None])), model).select("doc_id"), [(0,)])
+    assert keep_languages(documents(spark, []), fit_language_model(labelled)).collect() == []
 
 
 def test_held_out_sample_documents_are_recognised(spark, larger_tables):
