@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are clearly in none of the corpus's languages, null and letterless ones included.
 
-    A row with a null `lang` is judged like any other; if no row has a language, none is kept.
+    A row with a null `lang` is judged like any other; if no row has a language, all texts with a letter stay.
     """
     return keep_languages(docs, fit_language_model(docs))
 
