@@ -28,7 +28,7 @@ _LOCAL_NORMALISERS = (
     {"type": "Lowercase"},
 )
 
-_KEY_BYTES = 32
+KEY_BYTES = 32
 _ENCODED_AT_ONCE = 4096
 
 
@@ -111,16 +111,16 @@ class PreTokenTable:
         self.size = 0
         self.capacity = max(capacity, 1)
         self._slot_bits = (2 * self.capacity - 1).bit_length()
-        self._keys = np.zeros((self.capacity, _KEY_BYTES // 8), np.uint64)
+        self._keys = np.zeros((self.capacity, KEY_BYTES // 8), np.uint64)
         self._slots = np.full(1 << self._slot_bits, -1, np.int32)
 
     def _probes(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All keys, the rows whose key is whole, and the first slots of those."""
         data, offsets = flat_bytes(pretokens)
         lengths = np.diff(offsets)
-        keys = leading_bytes(data, offsets[:-1], lengths, _KEY_BYTES)
+        keys = leading_bytes(data, offsets[:-1], lengths, KEY_BYTES)
         keys[:, -1] |= lengths.astype(np.uint64) << 56
-        rows = np.flatnonzero(lengths < _KEY_BYTES)
+        rows = np.flatnonzero(lengths < KEY_BYTES)
         return keys, rows, (mixed(*keys.T)[rows] >> (64 - self._slot_bits)).astype(np.intp)
 
     def find(self, pretokens: pa.Array) -> np.ndarray:

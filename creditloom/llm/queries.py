@@ -11,7 +11,7 @@ from creditloom.llm.pretokens import tokenizer_file
 from creditloom.llm.quality import quality_scores
 from creditloom.llm.simhash import near_duplicate_groups
 from creditloom.llm.text_classifier import fit_text_classifier
-from creditloom.llm.token_counts import with_token_counts
+from creditloom.llm.token_counts import build_counter, with_token_counts
 from creditloom.llm.warc import read_archive, write_archive
 from creditloom.sources.tables import table_path
 from creditloom.storage.scratch import scratch_folder
@@ -101,7 +101,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it has over 512 tokens."""
-    counted = with_token_counts(corpus_table(spark, tables_dir), tokenizer_file(BYTE_TOKENIZER))
+    docs = corpus_table(spark, tables_dir)
+    counted = with_token_counts(docs, build_counter(docs, tokenizer_file(BYTE_TOKENIZER)))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -144,7 +145,7 @@ def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge quality and toxicity. Documents have no URL, so the source is the host and its language section the path."""
+    """Judge quality and toxicity. Documents have no URL, so the source is the host and the language its path."""
     classifier = fit_text_classifier(docs, labels, ("quality", "toxic"))
     return quality_scores(docs, classifier, host=F.col("source"), path=F.col("lang"), unwanted=("toxic",))
 

@@ -1,29 +1,31 @@
-"""Exact token counts in one map-side pass, through two tiers of lookup."""
+"""Exact token counts without a shuffle, through two tiers of lookup."""
+
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.llm.pretokens import CachingEncoder, PreTokenTable
-from creditloom.llm.tasks import SLICE_BYTES, offsets_of, whole_text, with_text_columns
+from creditloom.llm.pretokens import KEY_BYTES, CachingEncoder, PreTokenTable
+from creditloom.llm.tasks import SLICE_BYTES, map_batches, offsets_of, slices, whole_text, with_text_columns
 from creditloom.llm.words import flat_bytes
+from creditloom.storage.scratch import scratch_table
 
 _COUNTS = pa.schema({"n_bytes": pa.int64(), "n_tokens": pa.int64()})
-_MAX_SAMPLED_TEXT_BYTES = 1 << 15
+_TALLY = pa.schema({"pretoken": pa.binary(), "uses": pa.int64()})
+_SUMMARY = pa.schema({field.name: pa.list_(field.type) for field in _TALLY})
+_SUMMARIES_PER_TASK = 256
 
 
 class TwoTierCounter:
-    """Looks a pre-token up in a fixed table of frequent ones first, and then in the worker's cache."""
+    """Looks a pre-token up in a fixed table of `frequent` ones first, and then in the worker's cache."""
 
-    def __init__(self, encoder: CachingEncoder, sample: pa.Array, table_size: int):
-        distinct, uses, _ = encoder.split(sample)
-        counts = np.bincount(uses, minlength=len(distinct))
-        frequent = distinct.take(np.argsort(-counts, kind="stable")[: min(table_size, np.count_nonzero(counts > 1))])
+    def __init__(self, encoder: CachingEncoder, frequent: pa.Array):
         self.encoder = encoder
         self.table = PreTokenTable(len(frequent))
         self.table.add(frequent)
-        self.lengths = encoder.tokenise(frequent)[1].astype(np.int32)
+        self.lengths = encoder.tokenise(frequent)[1].astype(np.int16)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         distinct, uses, firsts = self.encoder.split(texts)
@@ -35,27 +37,63 @@ class TwoTierCounter:
         return np.diff(offsets_of(lengths[uses])[firsts])
 
 
-def with_token_counts(
-    docs: DataFrame, tokenizer_path: str, table_size: int = 1 << 16, sample_texts: int = 2000
-) -> DataFrame:
-    """Add `n_bytes` and `n_tokens` of every whole `text`, as the `tokenizers` file counts them.
+def _summary(tallies: Iterable[pa.Table], size: int) -> Iterator[pa.RecordBatch]:
+    """One row with about the `size` most used pre-tokens. Rare ones are forgotten on the way, which bounds memory."""
+
+    def most_used(tally: pa.Table) -> pa.Table:
+        summed = tally.group_by("pretoken", use_threads=False).aggregate([("uses", "sum")]).rename_columns(_TALLY.names)
+        return summed.take(np.argsort(-summed["uses"].to_numpy())[:size])
+
+    held = _TALLY.empty_table()
+    for tally in tallies:
+        held = pa.concat_tables([held, tally])
+        if len(held) > 8 * size:
+            held = most_used(held)
+    columns = [column.combine_chunks() for column in most_used(held).columns]
+    yield pa.record_batch([pa.ListArray.from_arrays([0, len(column)], column) for column in columns], _SUMMARY)
+
+
+def build_counter(docs: DataFrame, tokenizer_path: str, table_size: int = 1 << 16) -> TwoTierCounter:
+    """A counter for a `tokenizers` file, with a table of the `table_size` most frequent pre-tokens of all `docs`.
+
+    Each task sums up its texts in one row of bounded size. These rows are stored and merged a few
+    hundred at a time, so nothing is shuffled. The table takes about 45 bytes an entry. It decides only
+    which tier answers and never a count, so one counter serves any number of corpora.
+    """
+    encoder = CachingEncoder(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES)):
+            distinct, uses, _ = shared.value.split(texts)
+            tally = pa.table([distinct.cast(pa.binary()), np.bincount(uses, minlength=len(distinct))], schema=_TALLY)
+            yield tally.filter(np.diff(flat_bytes(distinct)[1]) < KEY_BYTES)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        return _summary((pa.table([cell.values for cell in row], schema=_TALLY) for row in rows), table_size)
+
+    texts = docs.select(whole_text().alias("text"))
+    summaries = scratch_table(map_batches(texts, lambda batches: _summary(tallies(batches), table_size), _SUMMARY))
+    while (count := summaries.count()) > 1:
+        fewer_tasks = summaries.coalesce(math.ceil(count / _SUMMARIES_PER_TASK))
+        summaries = scratch_table(map_batches(fewer_tasks, merge, _SUMMARY))
+    return TwoTierCounter(encoder, summaries.toArrow()["pretoken"].combine_chunks().flatten())
+
+
+def with_token_counts(docs: DataFrame, counter: TwoTierCounter) -> DataFrame:
+    """Add `n_bytes` and `n_tokens` of every whole `text`, exactly as the counter's tokenizer gives them.
 
-    The token counts of up to `table_size` frequent pre-tokens are broadcast in a hash table of about
-    50 bytes an entry. Other pre-tokens are encoded where they are met and kept in that worker's
-    cache, so nothing is shuffled. What is frequent is judged from `sample_texts` texts of up to 32 KB;
-    this decides only which tier answers, never a count.
+    The counter's table is broadcast. Other pre-tokens are encoded where they are met and kept in that
+    worker's cache, so this is one pass without a shuffle.
 
     No begin or end token is added, and a special string inside a text counts as its one token. Null
     and empty texts have no bytes and no tokens. Every row is kept, repeated ones too, with its other
     columns; those named like a result are replaced.
     """
-    short_texts = docs.select(whole_text().alias("text")).where(F.octet_length("text") <= _MAX_SAMPLED_TEXT_BYTES)
-    sample = pa.array([row.text for row in short_texts.take(sample_texts)], pa.string())
-    counter = docs.sparkSession.sparkContext.broadcast(
-        TwoTierCounter(CachingEncoder(tokenizer_path), sample, table_size)
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count(texts: pa.Array) -> dict:
-        return {"n_bytes": np.diff(flat_bytes(texts)[1]), "n_tokens": counter.value.count(texts)}
+        return {"n_bytes": np.diff(flat_bytes(texts)[1]), "n_tokens": shared.value.count(texts)}
 
     return with_text_columns(docs, count, _COUNTS, 2 * SLICE_BYTES)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from creditloom.llm import queries
 from creditloom.llm.pretokens import CachingEncoder, PreTokenTable, tokenizer_file
-from creditloom.llm.token_counts import with_token_counts
+from creditloom.llm.token_counts import build_counter, with_token_counts
 from tests.llm.corpus import documents, executed_plan, odd_rows, prose
 from tests.support.compare import assert_rows, records
 
@@ -64,12 +64,21 @@ def test_a_full_table_finds_exactly_its_keys():
 @pytest.mark.parametrize("table_size", [0, 5, 1 << 16])
 def test_odd_rows_are_counted_alike_whatever_the_table_holds(spark, table_size):
     rows = odd_rows([prose(1, 300_000 if table_size == 5 else 50)])
-    counted = with_token_counts(documents(spark, rows), tokenizer_file(queries.BYTE_TOKENIZER), table_size)
+    docs = documents(spark, rows)
+    counted = with_token_counts(docs, build_counter(docs, tokenizer_file(queries.BYTE_TOKENIZER), table_size))
     assert_rows(counted.select("doc_id", "n_bytes", "n_tokens"), library_counts(rows))
 
 
-def test_no_documents(spark):
-    assert with_token_counts(documents(spark, []), tokenizer_file(queries.BYTE_TOKENIZER)).collect() == []
+def test_the_table_holds_what_is_most_frequent_across_all_partitions(spark):
+    docs = spark.range(6, numPartitions=6).selectExpr("concat(' all all', repeat(concat(' ', id), 3 + id)) AS text")
+    counter = build_counter(docs, tokenizer_file(queries.BYTE_TOKENIZER), table_size=2)
+    assert counter.table.find(pa.array([" all", " 5", " 4"])).tolist() == [0, 1, -1]
+
+
+@pytest.mark.parametrize("partitions", [0, 2])
+def test_no_documents(spark, partitions):
+    docs = documents(spark, []).limit(partitions)
+    assert with_token_counts(docs, build_counter(docs, tokenizer_file(queries.BYTE_TOKENIZER))).collect() == []
 
 
 def test_the_sample_documents_are_counted_without_a_shuffle(spark, larger_tables):
