@@ -133,7 +133,8 @@ class ChatCodec:
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
         token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
         learned = np.array(spans, np.int64).reshape(-1, 2) + [0, len(END) * self._learn_end_marker]
-        return {"text": text, "input_ids": np.array(encoding.ids, np.int32), "loss_mask": span_mask(token_spans, learned)}
+        ids = np.array(encoding.ids, np.int32)
+        return {"text": text, "input_ids": ids, "loss_mask": span_mask(token_spans, learned)}
 
     def learned_texts(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """Each run of tokens under the mask, decoded and unescaped."""
@@ -220,5 +221,6 @@ def audit_examples(examples: DataFrame, codec: ChatCodec) -> DataFrame:
             hashes = {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
             yield {"conv_id": conv_id, **counts, **hashes}
 
-    decoded = map_batches(examples, decode, decoded_schema).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(decoded, lambda batches: batches_of(digests(rows_of(batches)), schema, "turns_sha256"), schema)
+    decoded = map_batches(examples, decode, decoded_schema)
+    in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(in_order, lambda batches: batches_of(digests(rows_of(batches)), schema, "turns_sha256"), schema)

@@ -53,7 +53,7 @@ def _are_separate_stars(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("any(has_root) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
-def _star_round(links: DataFrame) -> DataFrame:
+def _star_steps(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours, and then its smaller ones, to its smallest neighbour."""
 
     def smallest_neighbours(of: DataFrame, key: str) -> DataFrame:
@@ -69,11 +69,11 @@ def _star_round(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """For links between 64-bit `node` and `root`: every node but the smallest of its component, with that as `root`.
 
-    Each round contracts the links that share a task, `links_at_once` at a time, and then takes one
-    large-star and one small-star step (Kiveris and others, 2014). The rounds grow with the logarithm
+    Each pass contracts the links that share a task, `links_at_once` at a time, and then takes one
+    large-star and one small-star step (Kiveris and others, 2014). The passes grow with the logarithm
     of a component's size, and each is stored in the shared folder.
     """
     stars = _contracted(links, links_at_once)
     while not _are_separate_stars(stars):
-        stars = _contracted(_star_round(stars), links_at_once)
+        stars = _contracted(_star_steps(stars), links_at_once)
     return stars

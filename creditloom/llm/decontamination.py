@@ -51,8 +51,8 @@ class _TestBlock:
         in_test, in_shard, lengths = found[:, np.argsort(found[1])]
         docs, items = np.searchsorted(firsts, in_shard, "right") - 1, np.searchsorted(self.firsts, in_test, "right") - 1
         fields = [in_shard - firsts[docs], lengths, self.item_ids.take(items), in_test - self.firsts[items]]
-        matches = pa.StructArray.from_arrays(fields, type=_MATCH)
-        return {"n_words": words.counts, "matches": pa.ListArray.from_arrays(np.searchsorted(in_shard, firsts), matches)}
+        matches, offsets = pa.StructArray.from_arrays(fields, type=_MATCH), np.searchsorted(in_shard, firsts)
+        return {"n_words": words.counts, "matches": pa.ListArray.from_arrays(offsets, matches)}
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_TestBlock]:

@@ -41,34 +41,45 @@ def _posterior(evidence: Column, rate: Column) -> Column:
     return 1 / (1 + F.exp(-evidence) * (1 - rate) / rate)
 
 
-def _strength(rate: float, spread: float, expected_groups: float, leverage: float) -> float:
-    """Method of moments: the prior weight under which groups would differ by `spread`, a weighted sum of squares."""
-    excess = spread / max(rate * (1 - rate), 1e-12) - expected_groups
-    if excess <= 0 or leverage - expected_groups <= 1e-9:
+def _strength(rate: float, spread: float, degrees_of_freedom: int, leverage: float) -> float:
+    """The weight in documents of a beta prior, by the method of moments (Kleinman, 1973).
+
+    `spread` sums each group's size times the squared distance of its rate from its parent's. Chance
+    alone gives one binomial variance per degree of freedom; groups of pure labels give `leverage` many.
+    """
+    excess, most = spread / max(rate * (1 - rate), 1e-12) - degrees_of_freedom, leverage - degrees_of_freedom
+    if excess <= 0 or most <= 1e-9:
         return _MAX_STRENGTH
-    return min(max((leverage - expected_groups) / excess - 1, _MIN_STRENGTH), _MAX_STRENGTH)
+    return min(max(most / excess - 1, _MIN_STRENGTH), _MAX_STRENGTH)
 
 
-def _site_priors(hosts: DataFrame, count: int) -> list[SitePrior]:
+def _site_priors(hosts: DataFrame, labels: int) -> list[SitePrior]:
     """Compare the hosts with the corpus, and the paths with their hosts."""
-    sums = {"docs": "host_docs", "hosts": "1", "paths": "paths", "host_weight": "pow(host_docs, 2)"}
-    sums["path_weight"] = "path_weight / host_docs"
-    for n in range(count):
-        sums |= {f"sum_{n}": f"host_sum_{n}", f"hosts_{n}": f"pow(host_sum_{n}, 2) / host_docs"}
-        sums[f"paths_{n}"] = f"path_squares_{n}"
+    sums = {
+        "docs": "host_docs",
+        "hosts": "1",
+        "paths": "paths",
+        "squared_host_docs": "pow(host_docs, 2)",
+        "mean_path_docs": "squared_path_docs / host_docs",
+        **{f"positives_{n}": f"host_sum_{n}" for n in range(labels)},
+        **{f"host_squares_{n}": f"pow(host_sum_{n}, 2) / host_docs" for n in range(labels)},
+        **{f"path_squares_{n}": f"path_squares_{n}" for n in range(labels)},
+    }
     total = hosts.selectExpr(*(f"sum({value}) AS {name}" for name, value in sums.items())).first()
     if not total.docs:
-        return [SitePrior(0.5, _MAX_STRENGTH, _MAX_STRENGTH)] * count
+        return [SitePrior(0.5, _MAX_STRENGTH, _MAX_STRENGTH)] * labels
+    host_leverage, path_leverage = total.docs - total.squared_host_docs / total.docs, total.docs - total.mean_path_docs
 
     def prior(n: int) -> SitePrior:
-        rate, by_host, by_path = total[f"sum_{n}"] / total.docs, total[f"hosts_{n}"], total[f"paths_{n}"]
+        rate = total[f"positives_{n}"] / total.docs
+        host_squares, path_squares = total[f"host_squares_{n}"], total[f"path_squares_{n}"]
         return SitePrior(
             rate,
-            _strength(rate, by_host - total.docs * rate**2, total.hosts - 1, total.docs - total.host_weight / total.docs),
-            _strength(rate, by_path - by_host, total.paths - total.hosts, total.docs - total.path_weight),
+            _strength(rate, host_squares - total.docs * rate**2, total.hosts - 1, host_leverage),
+            _strength(rate, path_squares - host_squares, total.paths - total.hosts, path_leverage),
         )
 
-    return [prior(n) for n in range(count)]
+    return [prior(n) for n in range(labels)]
 
 
 def site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> DataFrame:
@@ -94,19 +105,20 @@ def site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> DataFr
     hosts = paths.groupBy("host").agg(
         F.count("*").alias("paths"),
         F.sum("path_docs").alias("host_docs"),
-        F.sum(F.pow("path_docs", 2)).alias("path_weight"),
+        F.sum(F.pow("path_docs", 2)).alias("squared_path_docs"),
         *(F.sum(f"path_sum_{n}").alias(f"host_sum_{n}") for n, _ in labels),
         *(F.sum(F.pow(f"path_sum_{n}", 2) / F.col("path_docs")).alias(f"path_squares_{n}") for n, _ in labels),
     )
     sites = join_group_facts(paths, hosts.withColumn("group_size", F.col("paths")), "host", F.col("path"))
     sums = [f"{level}_sum_{n}" for level in ("host", "path") for n, _ in labels]
-    sites = sites.select("path", "host_docs", F.col("path_docs").alias("group_size"), *sums)
+    sites = sites.select("path", "host_docs", "path_docs", F.col("path_docs").alias("group_size"), *sums)
 
     results = []
     for (n, label), prior in zip(labels, _site_priors(hosts, len(labels)), strict=True):
         rate = F.lit(prior.rate)
-        for level, size, strength in (("host", "host_docs", prior.host_strength), ("path", "group_size", prior.path_strength)):
-            rate = (F.col(f"{level}_sum_{n}") - F.col(f"own_{n}") + strength * rate) / (F.col(size) - 1 + strength)
+        for level, strength in (("host", prior.host_strength), ("path", prior.path_strength)):
+            positives, others = F.col(f"{level}_sum_{n}") - F.col(f"own_{n}"), F.col(f"{level}_docs") - 1
+            rate = (positives + strength * rate) / (others + strength)
         results += [rate.alias(f"{label}_prior"), _posterior(F.col(f"evidence_{n}"), rate).alias(f"{label}_score")]
     return join_group_facts(docs, sites, "path", F.col("doc_id")).select("doc_id", *results)
 
@@ -124,8 +136,8 @@ def quality_scores(
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
     texts = docs.select("doc_id", "text", host.cast("string").alias("host"), path.cast("string").alias("path"))
     schema = pa.schema(dict.fromkeys(classifier.models, pa.float64()))
-    scores = site_posteriors(with_text_columns(texts, lambda some: shared.value.evidence(some), schema), classifier.base_rates)
-    keep = F.lit(True)
+    evidence = with_text_columns(texts, lambda some: shared.value.evidence(some), schema)
+    scores, keep = site_posteriors(evidence, classifier.base_rates), F.lit(True)
     for label in classifier.models:
         score = F.col(f"{label}_score")
         keep &= (score <= 0.5) if label in unwanted else (score >= 0.5)

@@ -64,8 +64,10 @@ def _fit_evidence(sample: DataFrame, penalty: float) -> tuple[LinearEvidence, fl
     vectors = sample.select("label", array_to_vector("shape").alias("shape"), F.col("terms").cast("array<string>"))
     if terms:
         presence = CountVectorizerModel.from_vocabulary(list(map(str, terms)), "terms", "present", binary=True)
-        vectors = presence.transform(vectors)
-    vectors = VectorAssembler(inputCols=["shape", "present"][: 1 + bool(terms)], outputCol="features").transform(vectors)
+        assembler = VectorAssembler(inputCols=["shape", "present"], outputCol="features")
+        vectors = assembler.transform(presence.transform(vectors))
+    else:
+        vectors = vectors.withColumnRenamed("shape", "features")
     training = scratch_table(vectors.select("label", "features")).coalesce(total // _TEXTS_PER_TRAINING_TASK + 1)
     fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=30, tol=1e-4).fit(training)
     shape_weights, term_weights = np.split(fitted.coefficients.toArray(), [SHAPE_FEATURES])

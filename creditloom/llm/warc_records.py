@@ -78,7 +78,7 @@ def page_record(capture: Capture, payload: bytes, original: Capture | None, repe
     }
     if not original:
         return _record(fields, http_head + payload)
-    reference = {
+    revisit_fields = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Truncated": "length",
         "WARC-Refers-To": original.record_id(payload_digest),
@@ -86,7 +86,7 @@ def page_record(capture: Capture, payload: bytes, original: Capture | None, repe
         "WARC-Refers-To-Date": original.date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _record(fields | reference, http_head)
+    return _record(fields | revisit_fields, http_head)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support.compare import assert_rows, records
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
-TEXTS = st.lists(st.sampled_from([*MARKERS, *"<[\\/ \né😀", "s>", "INST]", "<SYS>>", "<|endoftext|>", "ok"])).map("".join)
+FRAGMENTS = [*MARKERS, *"<[\\/ \né😀", "s>", "INST]", "<SYS>>", "<|endoftext|>", "ok"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 TURNS = st.lists(st.tuples(st.sampled_from(["system", "user", "assistant", "assistant"]) | TEXTS, TEXTS), max_size=5)
 
 
@@ -28,7 +29,7 @@ def expected_audit(rows) -> list[tuple]:
     """Per conversation: id, number and digest of its turns, and length and digest of its assistant texts."""
     audit = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for n, turn, role, text in rows if n == conv_id)
+        turns = sorted((at is None, at or 0, role or "", text or "") for n, at, role, text in rows if n == conv_id)
         said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
         learned = "".join(text for _, _, role, text in turns if role == "assistant")
         said_digest, learned_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))
@@ -54,7 +55,8 @@ def test_no_text_can_forge_a_turn_or_move_the_mask(turns):
 
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
-    tokens, spans = np.array([[0, 2], [2, 3], [2, 3], [3, 7], [7, 9], [9, 12]]), np.array([[2, 3], [5, 5], [8, 10], [11, 12]])
+    tokens = np.array([[0, 2], [2, 3], [2, 3], [3, 7], [7, 9], [9, 12]])
+    spans = np.array([[2, 3], [5, 5], [8, 10], [11, 12]])
     assert span_mask(tokens, spans).tolist() == [False, True, True, False, True, True]
 
 

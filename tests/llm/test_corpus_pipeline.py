@@ -28,7 +28,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, larger_tables):
     assert mean(row["doc_id"] in decent for row in labels if not row["quality"]) <= 0.02
     assert mean(row["doc_id"] in readable for row in labels if row["quality"] and not row["toxic"]) >= 0.99
     assert set(unique) == {first for _, _, first in expected_groups((n, row["text"]) for n, row in readable.items())}
-    quoted = set().union(*(windows(row["text"]) for row in records(queries.corpus_table(spark, larger_tables, "benchmark"))))
+    items = records(queries.corpus_table(spark, larger_tables, "benchmark"))
+    quoted = set().union(*(windows(item["text"]) for item in items))
     assert set(clean) == {n for n, row in unique.items() if not quoted & windows(row["text"])} != set(unique)
     assert {row["doc_id"] for row in records(tables[-1])} == set(clean)
     count_gapless_sequences(records(tables[-1]), 4096)

@@ -67,7 +67,8 @@ def test_only_quoting_documents_are_removed(spark):
 
 def test_no_documents_or_no_items(spark):
     assert decontaminate(documents(spark, []), spark.createDataFrame([(0, "a")], ITEM_SCHEMA)).collect() == []
-    assert decontaminate(documents(spark, odd_rows()), spark.createDataFrame([], ITEM_SCHEMA)).count() == len(odd_rows())
+    docs = documents(spark, odd_rows())
+    assert_rows(decontaminate(docs, spark.createDataFrame([], ITEM_SCHEMA)), docs)
 
 
 def test_the_sample_documents_match_the_sql_without_a_shuffle(spark, larger_tables):

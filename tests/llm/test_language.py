@@ -17,8 +17,13 @@ from tests.support.compare import assert_rows, by_key, records
 SYLLABLES = {"aa": "ka ki ku na ni nu to", "bb": "sch ung ein ber ö ge", "cc": "ция ов на ли ст"}
 
 
+def grams(text: str) -> set[str]:
+    padded = f" {text.lower()} "
+    return {padded[start : start + size] for size in (1, 2, 3) for start in range(len(padded))}
+
+
 def presence_kernel(left: str, right: str) -> float:
-    a, b = ({f" {text.lower()} "[i:j] for j in range(len(text) + 3) for i in range(max(j - 3, 0), j)} for text in (left, right))
+    a, b = grams(left), grams(right)
     return len(a & b) / math.sqrt(len(a) * len(b))
 
 
@@ -35,7 +40,8 @@ def test_with_every_text_a_landmark_the_fit_is_exact_kernel_ridge_regression():
     basis, targets = Landmarks(pa.array(texts), 3), np.eye(2)[[0, 0, 1, 0, 1]]
     assert basis.kernel(pa.array(others)) == pytest.approx(cross)
     functions = basis.ridge_regression(own @ own, own @ targets, 0.1)
-    assert functions.products(pa.array(others)) == pytest.approx(cross @ np.linalg.solve(own + 0.1 * np.eye(5), targets))
+    exact = cross @ np.linalg.solve(own + 0.1 * np.eye(5), targets)
+    assert functions.products(pa.array(others)) == pytest.approx(exact)
 
 
 def test_odd_rows(spark, labelled):

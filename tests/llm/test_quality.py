@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -25,13 +26,14 @@ def probes(spark, rows) -> dict:
 
 
 def test_sparse_sites_shrink_to_the_level_above_and_large_ones_speak_for_themselves(spark):
+    sections = ("articles", "comments")
     rows = [
         *sure_documents("fine", "articles", 950, 50),
         *sure_documents("fine", "comments", 10, 90),
         *sure_documents("spam", "articles", 20, 380),
         *sure_documents("tiny", "articles", 0, 1),
         *sure_documents(None, None, 100, 0),
-        *((f"{host}/{path}", host, path, 0.0) for host in ("fine", "spam", "tiny") for path in ("articles", "comments")),
+        *((f"{host}/{path}", host, path, 0.0) for host, path in product(["fine", "spam", "tiny"], sections)),
         ("fine/new", "fine", "new", 0.0),
         ("unseen", "unseen", "articles", 0.0),
         ("nameless", None, None, 0.0),
@@ -58,7 +60,7 @@ def test_the_strength_of_the_prior_is_recovered_from_the_corpus(spark):
 
 
 def test_hosts_and_paths_of_urls(spark):
-    urls = spark.createDataFrame([("https://A.example/news/1?x",), ("http://b.example",), ("no url",), (None,)], "url string")
+    urls = spark.createDataFrame(zip(["https://A.example/news/1?x", "http://b.example", "no url", None]), "url string")
     assert_rows(urls.select(*site_of(F.col("url"))), [("a.example", "news"), ("b.example", None), *[(None, None)] * 2])
 
 

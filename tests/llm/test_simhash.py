@@ -53,7 +53,8 @@ def test_links_connect_exactly_the_close_pairs_however_cells_are_split(spark, ra
     draw, prints = random.Random(radius), set()
     for crowd in (150, *[4] * 30):
         centre = draw.getrandbits(64)
-        prints |= {signed(centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 5)))) for _ in range(crowd)}
+        for _ in range(crowd):
+            prints.add(signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 5)))))
     table = scratch_table(spark.createDataFrame([(value,) for value in prints], "fingerprint bigint").coalesce(2))
     links, close = ball_links(table, radius, cell_variants).collect(), close_pairs(prints, radius)
     assert partition(prints, links) == partition(prints, close)
