@@ -92,7 +92,8 @@ def load_arrivals(exports: DataFrame, refused_before: Callable[[], DataFrame]) -
     loaded = load_exports(exports.where("uri IS NULL"))
     passed_over = _passed_over(exports.sparkSession, exports.schema["uri"].metadata["folder"])
     if not passed_over.isEmpty():
-        loaded = loaded.unionByName(passed_over.join(refused_before(), "file_id", "left_anti"), allowMissingColumns=True)
+        unreported = passed_over.join(refused_before(), "file_id", "left_anti")
+        loaded = loaded.unionByName(unreported, allowMissingColumns=True)
     unread = checkpoint(exports.where("uri IS NOT NULL").hint("rebalance"))
     # No more than the files of one batch.
     paths = [files.literal(name) for (name,) in unread.select("file_name").collect()]

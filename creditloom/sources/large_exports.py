@@ -73,8 +73,9 @@ def _streamed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     with settings_in_force(spark, _ONE_TASK_PER_FILE):
         pieces = (
             spark.read.text(list(paths), lineSep=",", recursiveFileLookup=True)
-            .where(F.col("_metadata.file_size") > export_limit(spark))
-            .selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_size AS size", "binary(value) AS piece")
+            .selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_size AS size", "value AS piece")
+            .where(F.col("size") > export_limit(spark))
+            .withColumn("piece", F.col("piece").cast("binary"))
         )
         return scratch_table(pieces.mapInArrow(decode, from_arrow_schema(_STREAMED_SCHEMA)))
 

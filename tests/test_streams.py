@@ -230,7 +230,8 @@ def test_refitted_models_are_swapped_in_by_arrival_time_whatever_the_batches(spa
     read_table(spark, tables, "feed_messages").repartition(4).write.parquet(f"{tmp_path}/inbox")
     at_once = RefittingModelScores(spark, f"{tmp_path}/job", refit_every=timedelta(days=120))
     at_once.prepare(home_transactions(spark, tables))
-    assert_rows(at_once.catch_up(watch_table(spark, f"{tmp_path}/inbox", "feed_messages")), map(dict.values, scores.values()))
+    in_one_batch = at_once.catch_up(watch_table(spark, f"{tmp_path}/inbox", "feed_messages"))
+    assert_rows(in_one_batch, map(dict.values, scores.values()))
 
     first = by_key(at_once.models.load(0).score(wallet_features(at_once.ledger.read())))
     differing = {wallet for wallet, row in scores.items() if row["model_score"] != first[wallet]["model_score"]}
