@@ -6,6 +6,8 @@ are called. No documents give no documents. What a stage does with nulls, ties a
 stated with it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.llm import queries
@@ -13,6 +15,7 @@ from creditloom.llm.decontamination import decontaminate
 from creditloom.llm.language import fit_language_model, keep_languages
 from creditloom.llm.quality import keep_quality
 from creditloom.llm.simhash import drop_near_duplicates
+from creditloom.session import build_session
 from creditloom.storage.scratch import scratch_table
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
