@@ -46,9 +46,8 @@ class _TestBlock:
         shard = SuffixArray(np.insert(numbers, words.firsts[1:], BREAK))
         firsts = words.firsts + np.arange(len(words.firsts))
 
-        found = [np.broadcast_arrays(*match) for match in shard.maximal_matches(self.words, self.least)]
-        found = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
-        in_test, in_shard, lengths = found[:, np.argsort(found[1])]
+        found = shard.maximal_matches(self.words, self.least)
+        in_test, in_shard, lengths = np.array(found)[:, np.argsort(found.shard_starts)]
         docs, items = np.searchsorted(firsts, in_shard, "right") - 1, np.searchsorted(self.firsts, in_test, "right") - 1
         fields = [in_shard - firsts[docs], lengths, self.item_ids.take(items), in_test - self.firsts[items]]
         matches, offsets = pa.StructArray.from_arrays(fields, type=_MATCH), np.searchsorted(in_shard, firsts)

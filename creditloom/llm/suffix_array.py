@@ -4,7 +4,7 @@ Words are numbered from 1. In a shard, `BREAK` ends each document and stands for
 test text has; no match runs across it. In the test texts, `END` follows each item.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +12,19 @@ BREAK = 0
 END = -1
 
 
+class Matches(NamedTuple):
+    test_starts: np.ndarray
+    shard_starts: np.ndarray
+    lengths: np.ndarray
+
+
+def _expand(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every member of these ranges: which range it is in, and the member itself."""
+    sizes = high - low
+    ranges = np.repeat(np.arange(len(sizes)), sizes)
+    return ranges, np.arange(len(ranges)) + (high - np.cumsum(sizes))[ranges]
+
+
 class SuffixArray:
     def __init__(self, words: np.ndarray):
         """Sort the suffixes that start at a word, by prefix doubling. `words` ends with a break."""
@@ -31,33 +44,54 @@ class SuffixArray:
             keys = ranks[starts] * 2 * len(words) + ranks[starts + width]
             width *= 2
 
-    def _first_not_below(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
-        """Binary search in many ranges at once, each of suffixes that agree on their first `depth` words."""
+    def _search(self, low: np.ndarray, high: np.ndarray, depths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Binary search in many ranges at once, each of suffixes that agree on their first `depths` words."""
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
         while len(searching):
             middle = (low[searching] + high[searching]) // 2
-            below = self.words[self.order[middle] + depth] < wanted[searching]
+            below = self.words[self.order[middle] + depths[searching]] < wanted[searching]
             low[searching[below]] = middle[below] + 1
             high[searching[~below]] = middle[~below]
             searching = searching[low[searching] < high[searching]]
         return low
 
-    def maximal_matches(self, test: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-        """Yield a start in `test`, the starts in the shard that match it, and the length of those matches.
+    def _narrow(self, low: np.ndarray, high: np.ndarray, depths: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+        """The parts of these ranges that go on with the wanted words."""
+        low = self._search(low, high, depths, wanted)
+        return [low, self._search(low, high, depths, wanted + 1)]
 
-        Every test suffix narrows its range of the array word by word until nothing is left. A match is
-        given if it extends neither to the right nor to the left, and has `least[start]` words or more.
+    def _not_after(self, low: np.ndarray, high: np.ndarray, unwanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_expand`, without the suffixes that follow their range's unwanted word. Those are skipped in runs."""
+        before = self.words[self.order - 1]
+        edges = np.flatnonzero(np.diff(before, prepend=END, append=END))
+        ranges, runs = _expand(np.searchsorted(edges, low, "right") - 1, np.searchsorted(edges, high))
+        differs = before[edges[runs]] != unwanted[ranges]
+        ranges, runs = ranges[differs], runs[differs]
+        kept, places = _expand(np.maximum(edges[runs], low[ranges]), np.minimum(edges[runs + 1], high[ranges]))
+        return ranges[kept], places
+
+    def maximal_matches(self, test: np.ndarray, least: np.ndarray) -> Matches:
+        """The matches of at least `least[start]` words that extend neither to the left nor to the right.
+
+        Every test suffix is searched for to that depth. An occurrence opens a match if the words before
+        it differ, and closes one if the words after it do. Along one alignment of test and shard the two
+        alternate, so matches of any length are found in a time that follows their number.
         """
         starts = np.flatnonzero(test != END)
-        low, high, depth = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
-        while len(starts):
-            wanted = test[starts + depth]
-            next_low = self._first_not_below(low, high, depth, wanted)
-            next_high = self._first_not_below(next_low, high, depth, wanted + 1)
-            for row in np.flatnonzero((depth >= least[starts]) & (next_high - next_low < high - low)).tolist():
-                ended = np.concatenate((self.order[low[row] : next_low[row]], self.order[next_high[row] : high[row]]))
-                if len(found := ended[self.words[ended - 1] != test[starts[row] - 1]]):
-                    yield int(starts[row]), found, depth
-            goes_on = next_low < next_high
-            starts, low, high, depth = starts[goes_on], next_low[goes_on], next_high[goes_on], depth + 1
+        low, high, depths = np.zeros_like(starts), np.full_like(starts, len(self.order)), np.zeros_like(starts)
+        while len(rows := np.flatnonzero(depths < least[starts])):
+            low[rows], high[rows] = self._narrow(low[rows], high[rows], depths[rows], test[(starts + depths)[rows]])
+            depths[rows] += 1
+            occurs = low < high
+            starts, low, high, depths = starts[occurs], low[occurs], high[occurs], depths[occurs]
+
+        def aligned(ranges: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            in_test, in_shard = starts[ranges], self.order[places]
+            by_alignment = np.lexsort((in_test, in_shard - in_test))
+            return in_test[by_alignment], in_shard[by_alignment]
+
+        test_starts, shard_starts = aligned(*self._not_after(low, high, test[starts - 1]))
+        longer_low, longer_high = self._narrow(low, high, depths, test[starts + depths])
+        closing, _ = aligned(*np.hstack((_expand(low, longer_low), _expand(longer_high, high))))
+        return Matches(test_starts, shard_starts, closing - test_starts + least[test_starts])

@@ -55,6 +55,13 @@ def test_all_maximal_matches_are_found_in_any_shards_and_blocks(spark, shard_byt
         assert row["longest_match"] == max((match[1] for match in matches), default=0)
 
 
+def test_long_and_repetitive_items_are_matched_in_full(spark):
+    rows = [(0, prose(1, 50_000)), (1, "spam " * 50_000)]
+    found = with_benchmark_matches(documents(spark, rows), spark.createDataFrame(rows, ITEM_SCHEMA))
+    expected = [(50_000, 50_000, 1), (50_000, 50_000, 2 * (50_000 - 10) + 1)]
+    assert_rows(found.selectExpr("longest_match", "n_hit", "size(matches)"), expected)
+
+
 def test_only_quoting_documents_are_removed(spark):
     item = prose(1, 30).split()
     nine, ten = " ".join(item[5:14]), " ".join(item[5:15]).upper()
