@@ -3,7 +3,6 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
 from functools import cache
 
 import ahocorasick
@@ -90,22 +89,27 @@ def _automaton() -> ahocorasick.Automaton:
     return automaton
 
 
-def _notices(texts: pa.Array, words: Words) -> dict[int, list[dict]]:
-    """The notices of those texts that have any, by row."""
+def _places(words: Words) -> dict[int, list[tuple[int, str]]]:
+    """For each text that has any: the first word of every phrase and tag in it, counted over the whole slice."""
     found = defaultdict(list)
     for end, phrase in _automaton().iter(" " + str(words.data.data, "latin-1")):
         stop = int(np.searchsorted(words.offsets, end))
         start = stop - phrase.count(" ") - 1
         row = int(np.searchsorted(words.firsts, start, "right")) - 1
         if stop <= words.firsts[row + 1]:
-            expression = None
-            if phrase == TAG:
-                tagged = _TAGGED_EXPRESSION.match(texts[row].as_buffer(), words.places[stop - 1])
-                expression = bytes(tagged[1]).decode().strip(" \t.")
-            found[row].append({"word": start - words.firsts[row], "phrase": phrase, "expression": expression})
+            found[row].append((start, phrase))
     return found
 
 
+def _expressions(text: pa.Buffer, tags: list[int], words: Words) -> dict[int, str]:
+    """The expression of each tag of a text, by the tag's first word. It ends before the next tag at the latest."""
+    limits = [*words.places[tags[1:]], len(text)]
+    return {
+        tag: bytes(_TAGGED_EXPRESSION.search(text, words.places[tag], limit)[1]).decode().strip(" \t.")
+        for tag, limit in zip(tags, limits, strict=False)
+    }
+
+
 def _meaning(phrase: str, expression: str | None) -> tuple[Licensing, float]:
     if expression is None:
         return Licensing(frozenset([PHRASES[phrase]]), TERMS_OF_FAMILY[PHRASES[phrase]]), _PHRASE_CONFIDENCE
@@ -115,9 +119,8 @@ def _meaning(phrase: str, expression: str | None) -> tuple[Licensing, float]:
         return Licensing(frozenset(["unknown"]), Terms.UNKNOWN), _MALFORMED_TAG_CONFIDENCE
 
 
-def _verdict(notices: Iterable[dict]) -> dict:
-    notices = sorted(notices, key=lambda notice: (notice["word"], notice["phrase"]))
-    meanings = [_meaning(*stated) for stated in dict.fromkeys((one["phrase"], one["expression"]) for one in notices)]
+def _verdict(notices: list[tuple[int, str, str | None]]) -> dict:
+    meanings = [_meaning(*stated) for stated in dict.fromkeys(notice[1:] for notice in notices)]
     # "All rights reserved" often stands beside a licence, which then grants what it says.
     terms = max((licensing.terms for licensing, _ in meanings), key=lambda t: (t != Terms.RESERVED, t), default=None)
     return {
@@ -131,7 +134,9 @@ def _verdict(notices: Iterable[dict]) -> dict:
 def _scan(texts: pa.Array) -> dict:
     words = Words.split(texts, NOT_ALPHANUMERIC)
     columns = {name: [value] * len(texts) for name, value in _verdict([]).items()}
-    for row, notices in _notices(texts, words).items():
+    for row, places in _places(words).items():
+        expressions = _expressions(texts[row].as_buffer(), [word for word, phrase in places if phrase == TAG], words)
+        notices = [(word - words.firsts[row], phrase, expressions.get(word)) for word, phrase in sorted(places)]
         for name, value in _verdict(notices).items():
             columns[name][row] = value
     return {"n_words": words.counts, **columns}

@@ -15,6 +15,7 @@ NOTICES = {
     "é /* SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) */ and": (("bsd", "gpl"), "permissive"),
     "<!-- spdx-license-identifier: MPL-2.0 AND MIT -->\nOR ISC": (("mit", "mpl"), "weak_copyleft"),
     "SPDX-License-Identifier: MIT OR": (("unknown",), "unknown"),
+    "SPDX-License-Identifier: ISC " * 20_000: (("isc",), "permissive"),
     "SPDX-License-Identifier": (("unknown",), "unknown"),
     "submit license, émit license, and so ends with mit": ((), None),
     "license starts the next text": ((), None),
