@@ -13,26 +13,24 @@ all other texts stay as they are.
 """
 
 import hashlib
-import json
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import AddedToken, Tokenizer
 
 from creditloom.frames import shuffle_partitions
-from creditloom.llm.pretokens import load_tokenizer
-from creditloom.llm.tasks import batches_of, map_batches, rows_of, slices, whole_text
+from creditloom.llm.pretokens import CachingEncoder
+from creditloom.llm.tasks import batches_of, map_batches, offsets_of, rows_of, slices, whole_text
+from creditloom.llm.words import flat_bytes
 from creditloom.storage.scratch import broadcast_if_small, scratch_table
 
 BEGIN, END, ROLE, END_ROLE = "<s>", "</s>", "[ROLE]", "[/ROLE]"
@@ -44,12 +42,9 @@ _MARKER_START = re.compile("|".join(rf"{re.escape(marker[0])}\\*(?={re.escape(ma
 _ROLE_OF_OPENER = {opener: role for role, (opener, _) in BRACKETS.items()}
 _TURN_OVERHEAD = 16
 _QUANTILES = 4096
-_EXAMPLE = {
-    "part": pa.int64(),
-    "text": pa.string(),
-    "input_ids": pa.list_(pa.int32()),
-    "loss_mask": pa.list_(pa.bool_()),
-}
+_PART = {"part": pa.int64(), "is_whole": pa.bool_(), "text": pa.string()}
+_SPANS = {"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
+_TOKENS = {"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
 _AUDIT = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -60,6 +55,13 @@ _AUDIT = {
 }
 
 
+class Rendered(NamedTuple):
+    """A conversation in UTF-8, and the bytes at which each assistant text starts and ends."""
+
+    text: bytes
+    spans: list[tuple[int, int]]
+
+
 def escape(text: str) -> str:
     return _MARKER_START.sub(lambda start: start[0] + "\\", text)
 
@@ -68,16 +70,16 @@ def unescape(text: str) -> str:
     return _MARKER_START.sub(lambda start: start[0].removesuffix("\\"), text)
 
 
-def render(turns: Iterable[tuple[str, str]], opening: str = BEGIN) -> tuple[str, list[tuple[int, int]]]:
-    """The text of these roles and texts, and where in it each assistant text starts and ends."""
-    pieces, size, spans = [opening], len(opening), []
+def render(turns: Iterable[tuple[str, str]], opening: str = BEGIN) -> Rendered:
+    """Lay out pairs of role and text."""
+    pieces, size, spans = [opening.encode()], len(opening), []
     for role, text in turns:
         opener, closer = BRACKETS.get(role) or (ROLE + escape(role) + END_ROLE, END)
-        pieces.append(opener + escape(text) + closer)
+        pieces.append((opener + escape(text) + closer).encode())
         if role == "assistant":
             spans.append((size + len(opener), size + len(pieces[-1]) - len(closer)))
         size += len(pieces[-1])
-    return "".join(pieces), spans
+    return Rendered(b"".join(pieces), spans)
 
 
 def parse(text: str) -> Iterator[tuple[str, str]]:
@@ -90,61 +92,47 @@ def parse(text: str) -> Iterator[tuple[str, str]]:
             yield _ROLE_OF_OPENER[marker], unescape(after)
 
 
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with a token per marker; those that it lacks get the ids after its own.
-
-    Its own special strings become ordinary text, or a turn could end the document.
-    """
-    settings = json.loads(definition)
-    for added in settings["added_tokens"]:
-        added["special"] &= added["content"] not in MARKERS
-    tokenizer = load_tokenizer(json.dumps(settings))
-    tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def span_mask(token_spans: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Which tokens overlap one of `spans`. Both are sorted rows of start and end, so two binary searches do."""
-    spans = spans[spans[:, 0] < spans[:, 1]]
-    firsts = np.searchsorted(token_spans[:, 1], spans[:, 0], "right")
-    stops = np.searchsorted(token_spans[:, 0], spans[:, 1], "left")
-    edges = np.bincount(firsts, minlength=len(token_spans) + 1) - np.bincount(stops, minlength=len(token_spans) + 1)
+def span_mask(token_offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the tokens between sorted offsets overlap a span. Two binary searches find each span's tokens."""
+    firsts = np.searchsorted(token_offsets[1:], starts[starts < ends], "right")
+    stops = np.searchsorted(token_offsets[:-1], ends[starts < ends], "left")
+    edges = np.bincount(firsts, minlength=len(token_offsets)) - np.bincount(stops, minlength=len(token_offsets))
     return np.cumsum(edges[:-1]) > 0
 
 
 class ChatCodec:
-    """Encodes turns and decodes what is learned from them. Broadcast, it loads its tokenizer once per worker."""
-
-    def __init__(self, tokenizer_path: str, learn_end_marker: bool = False):
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._learn_end_marker = learn_end_marker
+    """Encodes conversations with a byte-level `tokenizers` file, and decodes what is learned from them.
 
-    def __getstate__(self) -> dict:
-        # A pickled tokenizer would forget how it treats special strings.
-        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        return chat_tokenizer(self._definition)
+    The markers are its only special tokens, so no text can end the document either.
+    """
 
-    def encode(self, turns: Iterable[tuple[str, str]], opening: str = BEGIN) -> dict:
-        text, spans = render(turns, opening)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        token_spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        learned = np.array(spans, np.int64).reshape(-1, 2) + [0, len(END) * self._learn_end_marker]
-        ids = np.array(encoding.ids, np.int32)
-        return {"text": text, "input_ids": ids, "loss_mask": span_mask(token_spans, learned)}
+    def __init__(self, tokenizer_path: str, learn_end_marker: bool = False):
+        self.encoder = CachingEncoder(tokenizer_path, markers=MARKERS)
+        self._learned_after_text = len(END) if learn_end_marker else 0
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self.encoder.tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+    def encode(self, texts: pa.Array, spans: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """The token ids and the loss masks of rendered conversations."""
+        ids, firsts = self.encoder.encode(texts)
+        offsets, (_, text_offsets) = offsets_of(self._token_bytes[ids]), flat_bytes(texts)
+        if not np.array_equal(offsets[firsts], text_offsets):
+            raise ValueError("masks need a byte-level tokenizer that keeps every byte")
+        shifts = np.repeat(text_offsets[:-1], spans.value_lengths())
+        starts, ends = (bounds.to_numpy() + shifts for bounds in spans.flatten().flatten())
+        mask = span_mask(offsets, starts, ends + self._learned_after_text)
+        return pa.ListArray.from_arrays(firsts, ids.astype(np.int32)), pa.ListArray.from_arrays(firsts, mask)
 
     def learned_texts(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """Each run of tokens under the mask, decoded and unescaped."""
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
         runs = (input_ids[start:stop].tolist() for start, stop in edges)
-        return [unescape(self.tokenizer.decode(run, skip_special_tokens=False)) for run in runs]
+        return [unescape(self.encoder.tokenizer.decode(run, skip_special_tokens=False)) for run in runs]
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add `part`: 0, unless a conversation exceeds `part_bytes` and is cut at quantiles of its turn numbers."""
+    """Add `part` and `is_whole`. A conversation of over `part_bytes` is cut at quantiles of its turn numbers."""
     position = F.coalesce(F.col("turn").cast("double"), F.lit(math.inf))
     size = F.sum(F.octet_length("text") + F.octet_length("role") + _TURN_OVERHEAD)
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.ceil(size / part_bytes).alias("parts"))
@@ -156,15 +144,16 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     cuts = scratch_table(quantiles.selectExpr("long_id", f"array_distinct({evenly}) AS cuts"))
     cut_count = cuts.agg(F.sum(F.size("cuts") + 1)).first()[0] or 0
     part = F.coalesce(F.array_size(F.filter("cuts", lambda cut: cut <= position)), F.lit(0)).cast("long")
-    return turns.join(broadcast_if_small(cuts, cut_count), is_same, "left").select(*turns.columns, part.alias("part"))
+    with_cuts = turns.join(broadcast_if_small(cuts, cut_count), is_same, "left")
+    return with_cuts.select(*turns.columns, part.alias("part"), F.col("cuts").isNull().alias("is_whole"))
 
 
 def format_conversations(turns: DataFrame, codec: ChatCodec, part_bytes: int = 1 << 20) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `text`, `input_ids` and `loss_mask`.
+    """From rows of `conv_id`, `turn`, `role` and `text`: per conversation its `text`, `input_ids` and `loss_mask`.
 
     Each conversation is rendered whole and encoded once. The mask is true for exactly the tokens of the
-    assistant texts. Only a conversation of over `part_bytes` is cut, between turns, into parts that run
-    side by side; in the order of `part` they add up to exactly what the whole would give.
+    assistant texts. Only a conversation of over `part_bytes` is cut, between turns, into rows that are made
+    side by side. These are not `is_whole`; in the order of `part` they add up to exactly the whole.
 
     Turns go by `turn`, nulls last, and ties by role and text. A repeated row is a turn each time. A
     null text or role is empty, and all rows with a null `conv_id` are one conversation. Other columns
@@ -172,12 +161,18 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, part_bytes: int = 1
     """
     spark = turns.sparkSession
     shared = spark.sparkContext.broadcast(codec)
-    schema = pa.schema({"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), **_EXAMPLE})
+    named = {"conv_id": to_arrow_type(turns.schema["conv_id"].dataType), **_PART}
+    schema = pa.schema(named | _TOKENS)
+
+    def rendered(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, part, is_whole), own in groupby(rows, itemgetter("conv_id", "part", "is_whole")):
+            text, spans = render(map(itemgetter("role", "text"), own), "" if part else BEGIN)
+            yield {"conv_id": conv_id, "part": part, "is_whole": is_whole, "text": text, "spans": spans}
 
-    def examples(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
-            encoded = shared.value.encode(map(itemgetter("role", "text"), own), "" if part else BEGIN)
-            yield {"conv_id": conv_id, "part": part, **encoded}
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(rendered(rows_of(batches)), pa.schema(named | _SPANS), "text"):
+            tokens = shared.value.encode(batch["text"], batch["spans"])
+            yield pa.record_batch([*batch.drop_columns("spans").columns, *tokens], schema)
 
     plain = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     in_order = (
@@ -185,7 +180,18 @@ def format_conversations(turns: DataFrame, codec: ChatCodec, part_bytes: int = 1
         .repartition(shuffle_partitions(spark), "conv_id", "part")
         .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
     )
-    return map_batches(in_order, lambda batches: batches_of(examples(rows_of(batches)), schema, "text"), schema)
+    return map_batches(in_order, examples, schema)
+
+
+def _audit(conv_id: object, parts: Iterable[dict]) -> dict:
+    turns_hash, loss_hash, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for part in parts:
+        turns = [f"{role}\n{text}\n" for role, text in parse(part["text"])]
+        turns_hash.update("".join(turns).encode())
+        loss_hash.update(part["learned"].encode())
+        counts.update(n_turns=len(turns), formatted_chars=len(part["text"]))
+        counts.update(n_tokens=part["n_tokens"], loss_chars=len(part["learned"]))
+    return {"conv_id": conv_id, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest(), **counts}
 
 
 def audit_examples(examples: DataFrame, codec: ChatCodec) -> DataFrame:
@@ -193,34 +199,24 @@ def audit_examples(examples: DataFrame, codec: ChatCodec) -> DataFrame:
 
     Per `conv_id`: `n_turns` and `turns_sha256` (role, line feed, text, line feed per turn) from the text;
     `loss_chars` and `loss_sha256` from the tokens under the mask; `formatted_chars` and `n_tokens`.
-    A digest is sequential, so the parts of a conversation stream through one task, one at a time.
+    A whole conversation is read where it lies. A digest is sequential, so the parts of a cut one stream
+    through one task, one at a time.
     """
     shared = examples.sparkSession.sparkContext.broadcast(codec)
-    id_field = {"conv_id": to_arrow_type(examples.schema["conv_id"].dataType)}
-    decoded_schema = pa.schema(
-        id_field | {"part": pa.int64(), "text": pa.string(), "learned": pa.string(), "n_tokens": pa.int32()}
-    )
-    schema = pa.schema(id_field | _AUDIT)
+    named = {"conv_id": to_arrow_type(examples.schema["conv_id"].dataType)}
+    schema, midway = pa.schema(named | _AUDIT), pa.schema(named | _AUDIT | _PART | {"learned": pa.string()})
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            ids, masks = (batch[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask"))
-            learned = ["".join(texts) for texts in map(shared.value.learned_texts, ids, masks)]
-            columns = [batch["conv_id"], batch["part"], batch["text"], learned, batch["input_ids"].value_lengths()]
-            yield pa.record_batch(columns, decoded_schema)
-
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns_hash, loss_hash, counts = hashlib.sha256(), hashlib.sha256(), Counter()
-            for part in parts:
-                turns = [f"{role}\n{text}\n" for role, text in parse(part["text"])]
-                turns_hash.update("".join(turns).encode())
-                loss_hash.update(part["learned"].encode())
-                counts.update(n_turns=len(turns), loss_chars=len(part["learned"]), n_tokens=part["n_tokens"])
-                counts["formatted_chars"] += len(part["text"])
-            hashes = {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
-            yield {"conv_id": conv_id, **counts, **hashes}
-
-    decoded = map_batches(examples, decode, decoded_schema)
-    in_order = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, lambda batches: batches_of(digests(rows_of(batches)), schema, "turns_sha256"), schema)
+            tokens = (batch[name].to_numpy(zero_copy_only=False) for name in _TOKENS)
+            for row, ids, mask in zip(batch.select(["conv_id", *_PART]).to_pylist(), *tokens, strict=True):
+                row |= {"learned": "".join(shared.value.learned_texts(ids, mask)), "n_tokens": len(ids)}
+                yield _audit(row["conv_id"], [row]) if row["is_whole"] else row
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, is_done), rows in groupby(rows_of(batches), lambda row: (row["conv_id"], row["text"] is None)):
+            yield from rows if is_done else [_audit(conv_id, rows)]
+
+    read = map_batches(examples, lambda batches: batches_of(decoded(batches), midway, "text"), midway)
+    in_order = read.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(in_order, lambda batches: batches_of(finished(batches), schema, "turns_sha256"), schema)

@@ -3,6 +3,7 @@
 import json
 import os
 import unicodedata
+from collections.abc import Sequence
 from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from creditloom.errors import CreditloomError
 from creditloom.llm.tasks import offsets_of
@@ -40,16 +41,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition, without truncation or padding."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _kind(character: str) -> int:
     """A character is sure if it has one kind in old and new Unicode, and keeps it when it is normalised."""
     category = unicodedata.category(character)[0]
@@ -82,11 +73,11 @@ def _splits_by_kind(definition: dict) -> bool:
     )
 
 
-def _kinds_for(definition: dict) -> np.ndarray:
+def _kinds_for(definition: dict, markers: Sequence[str]) -> np.ndarray:
     if not _splits_by_kind(definition):
         return np.array([_UNSURE], np.uint8)
     kinds = _plain_kinds().copy()
-    for character in {character for added in definition["added_tokens"] for character in added["content"]}:
+    for character in chain(*markers, *(added["content"] for added in definition["added_tokens"])):
         if not character.isalpha():
             kinds.put(ord(character), _UNSURE, mode="clip")
     return kinds
@@ -184,20 +175,32 @@ class CachingEncoder:
     lasts from task to task and is emptied when it is full. Texts are cut only where the tokenizer is
     sure to cut too. Around apostrophes, special strings and rare characters, several pre-tokens
     therefore stay together, and with a tokenizer of an unknown family the whole text does.
+
+    Each of `markers` becomes one token, with an id after the tokenizer's own unless it has one. Where
+    markers are given, the tokenizer's own special strings are ordinary text.
     """
 
-    def __init__(self, tokenizer_path: str, cache_size: int = 1 << 20):
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._kinds = _kinds_for(json.loads(self._definition))
+    def __init__(self, tokenizer_path: str, cache_size: int = 1 << 20, markers: Sequence[str] = ()):
+        definition = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+        for added in definition["added_tokens"]:
+            added["special"] &= added["content"] not in markers
+        self._definition = json.dumps(definition | {"truncation": None, "padding": None})
+        self._markers = markers
+        self._kinds = _kinds_for(definition, markers)
         self._cache_size = cache_size
         self._cache: _IdCache | None = None
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"} | {"_cache": None}
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"} | {"_cache": None}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return load_tokenizer(self._definition)
+    def tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in self._markers])
+        tokenizer.encode_special_tokens = bool(self._markers)
+        return tokenizer
 
     def split(self, texts: pa.Array) -> PreTokens:
         data, offsets = flat_bytes(texts)
@@ -215,7 +218,7 @@ class CachingEncoder:
         strings, ids = pretokens.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(strings), _ENCODED_AT_ONCE):
             some = strings[start : start + _ENCODED_AT_ONCE]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
     def cached_ids(self, pretokens: pa.Array) -> pa.LargeListArray:

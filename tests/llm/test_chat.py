@@ -4,6 +4,8 @@ import hashlib
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,6 +27,13 @@ def codec(learn_end_marker: bool = False) -> ChatCodec:
     return ChatCodec(tokenizer_file(queries.BYTE_TOKENIZER), learn_end_marker)
 
 
+def example_of(turns, other_codec: ChatCodec | None = None) -> dict:
+    text, spans = render(turns)
+    spans = pa.array([spans], pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+    ids, mask = (np.array(lists[0].values) for lists in (other_codec or codec()).encode(pa.array([text]), spans))
+    return {"text": text.decode(), "input_ids": ids, "loss_mask": mask}
+
+
 def expected_audit(rows) -> list[tuple]:
     """Per conversation: id, number and digest of its turns, and length and digest of its assistant texts."""
     audit = []
@@ -39,29 +48,34 @@ def expected_audit(rows) -> list[tuple]:
 
 def test_the_template_escapes_only_its_own_markers():
     text, spans = render([("system", r"a\b <i>"), ("user", "[INST]"), ("assistant", r"<\/s>"), ("tool", "1")])
-    assert text == r"<s><<SYS>>a\b <i><</SYS>>[INST][\INST][/INST][REPLY]<\\/s></s>[ROLE]tool[/ROLE]1</s>"
-    assert [text[start:end] for start, end in spans] == [r"<\\/s>"]
+    assert text == rb"<s><<SYS>>a\b <i><</SYS>>[INST][\INST][/INST][REPLY]<\\/s></s>[ROLE]tool[/ROLE]1</s>"
+    assert [text[start:end] for start, end in spans] == [rb"<\\/s>"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(TURNS)
 def test_no_text_can_forge_a_turn_or_move_the_mask(turns):
-    example = codec().encode(turns)
+    example = example_of(turns)
     assert list(parse(example["text"])) == turns
+    assert example["input_ids"].tolist() == codec().encoder.tokenizer.encode(example["text"]).ids
     learned = codec().learned_texts(example["input_ids"], example["loss_mask"])
     assert learned == [text for role, text in turns if role == "assistant" and text]
     markers = 1 + sum(2 if role in ("system", "user", "assistant") else 3 for role, _ in turns)
-    assert np.count_nonzero(example["input_ids"] >= codec().tokenizer.token_to_id("<|endoftext|>")) == markers
+    assert np.count_nonzero(example["input_ids"] >= codec().encoder.tokenizer.token_to_id("<|endoftext|>")) == markers
 
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
-    tokens = np.array([[0, 2], [2, 3], [2, 3], [3, 7], [7, 9], [9, 12]])
-    spans = np.array([[2, 3], [5, 5], [8, 10], [11, 12]])
-    assert span_mask(tokens, spans).tolist() == [False, True, True, False, True, True]
+    mask = span_mask(np.array([0, 2, 3, 7, 9, 12, 13]), starts=np.array([2, 5, 8, 11]), ends=np.array([3, 5, 10, 12]))
+    assert mask.tolist() == [False, True, False, True, True, False]
+
+
+def test_a_tokenizer_that_changes_the_text_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        example_of([("assistant", "Two  words")], ChatCodec(tokenizer_file(queries.WORD_TOKENIZER)))
 
 
 def test_the_end_marker_may_be_learned_too():
-    example = codec(True).encode([("user", "hi"), ("assistant", "yes"), ("user", "and"), ("assistant", "")])
+    example = example_of([("user", "hi"), ("assistant", "yes"), ("user", "and"), ("assistant", "")], codec(True))
     assert codec(True).learned_texts(example["input_ids"], example["loss_mask"]) == ["yes</s>", "</s>"]
 
 
@@ -71,7 +85,8 @@ def test_odd_rows(spark):
     turns = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["part", "cuts", "long_id"], F.lit("extra")))
     examples = format_conversations(turns, codec())
     assert_rows(examples.select("conv_id", "part"), [(0, 0), (1, 0), (2, 0), (None, 0)])
-    assert examples.where(F.array_contains("input_ids", codec().tokenizer.token_to_id("<|endoftext|>"))).isEmpty()
+    end_of_text = codec().encoder.tokenizer.token_to_id("<|endoftext|>")
+    assert examples.where(F.array_contains("input_ids", end_of_text)).isEmpty()
     assert_rows(audit_examples(examples, codec()).drop("formatted_chars", "n_tokens"), expected_audit(rows))
     assert audit_examples(format_conversations(turns.limit(0), codec()), codec()).collect() == []
 
