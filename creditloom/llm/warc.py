@@ -7,11 +7,13 @@ and a task that is repeated after a lost executor leaves nothing twice.
 import gzip
 import hashlib
 import json
+import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ _MANIFEST = "manifest"
 _FILE_PATTERN = "*.warc.gz"
 _HEADER_BYTES = 500
 _MAX_SHARDS = 16_384
-_SAMPLES_PER_SHARD = 16
+_MAX_SAMPLES = 16 * _MAX_SHARDS
+_MAX_SAMPLES_PER_SHARD = 1024
 _SORT_KEY_URL_BYTES = 100
 # Spark's text writer ends every row with a separator. A short gzip member ends in a zero byte anyway,
 # so members are written without that byte, and the separator supplies it.
@@ -78,10 +81,13 @@ def _shard_starts(index: DataFrame, shard_bytes: int) -> list[bytes]:
     Shards grow beyond `shard_bytes` where that keeps it within a fixed size.
     """
     total = index.agg(F.sum("weight")).first()[0] or 0
-    bytes_per_sample = max(shard_bytes, total / _MAX_SHARDS) / _SAMPLES_PER_SHARD
+    shard_bytes = max(shard_bytes, total / _MAX_SHARDS)
+    bytes_per_sample = math.ceil(max(shard_bytes / _MAX_SAMPLES_PER_SHARD, total / _MAX_SAMPLES))
     is_drawn = (F.xxhash64(*_IDENTITY) / 2.0**64 + 0.5) * bytes_per_sample < F.col("weight")
-    sample = sorted(index.where(is_drawn).select("sort_key").distinct().toArrow()["sort_key"].to_pylist())
-    return sample[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
+    stands_for = F.sum(F.greatest("weight", F.lit(bytes_per_sample))).alias("bytes")
+    keys, sizes = index.where(is_drawn).groupBy("sort_key").agg(stands_for).toArrow().sort_by("sort_key").columns
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // shard_bytes, return_index=True)
+    return keys.take(firsts[1:]).to_pylist()
 
 
 def _revisit_notes(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
