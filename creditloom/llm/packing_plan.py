@@ -51,11 +51,11 @@ def _scarcest(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, start: np.ndarray, steps: int = 60) -> np.ndarray:
     """Non-negative least squares: the repeats of `patterns` whose pieces come closest to `histogram`.
 
-    Each length's squared error is divided by its count, so that rare lengths are placed too. The
+    A squared error weighs more for long and for rare lengths, which are the hardest to place later. The
     solver is the accelerated projected gradient method, from `start`, with a safe step per pattern.
     """
     columns, places = np.nonzero(patterns)
-    lengths, weights = patterns[columns, places], 1 / np.maximum(histogram, 1)
+    lengths, weights = patterns[columns, places], np.arange(len(histogram)) / np.maximum(histogram, 1)
 
     def gradient(repeats: np.ndarray, wanted: np.ndarray | int) -> np.ndarray:
         surplus = np.bincount(lengths, repeats[columns], len(histogram)) - wanted

@@ -39,7 +39,7 @@ def test_least_squares_meets_its_optimality_conditions():
     assert (patterns.sum(axis=1) == 16).all()
     repeats = fit_repeats(patterns, histogram, np.zeros(len(patterns)), steps=5000)
     matrix = np.array([np.bincount(pattern, minlength=17)[1:] for pattern in patterns]).T
-    gradient = matrix.T @ ((matrix @ repeats - histogram[1:]) / histogram[1:])
+    gradient = matrix.T @ ((matrix @ repeats - histogram[1:]) * np.arange(1, 17) / histogram[1:])
     assert repeats.min() >= 0 and gradient.min() > -1e-4 and np.abs(gradient * repeats).max() < 1e-3
 
 
