@@ -1,3 +1,3 @@
 """Credit scores for the wallets of a lending protocol, computed on Spark from their transactions."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

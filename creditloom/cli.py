@@ -94,10 +94,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         folder = job.score_exports(args.input)
     elif args.format == "history":
         folder = job.score_history(args.input)
-    elif args.format == "json-lines":
-        folder = job.score_events(spark.read.json(args.input, primitivesAsString=True), args.input)
     else:
-        folder = job.score_events(spark.read.load(args.input, format=args.format, header=True), args.input)
+        events = spark.read.load(args.input, args.format.removesuffix("-lines"), header=True, primitivesAsString=True)
+        folder = job.score_events(events, job.describe_input(args.input))
     run = job.summary().first()
     print(f"Scored {run.wallets} wallets: mean {run.mean_score:.1f}, {run.min_score} to {run.max_score}")
     print(folder)
