@@ -16,7 +16,7 @@ from creditloom.llm.language import fit_language_model, keep_languages
 from creditloom.llm.quality import keep_quality
 from creditloom.llm.simhash import drop_near_duplicates
 from creditloom.session import build_session
-from creditloom.storage.scratch import scratch_table
+from creditloom.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = queries.corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
