@@ -72,7 +72,8 @@ class GramMatrix:
         columns = before[block.grams[is_known] >> 6] + np.bitwise_count(up_to_gram[is_known]) - 1
         is_used = np.zeros(len(self.grams), bool)
         is_used[columns] = True
-        presence = np.zeros((len(block.norms), np.count_nonzero(is_used)))
+        shape = (len(block.norms), np.count_nonzero(is_used))
+        presence = np.zeros(shape, np.result_type(self.values, np.float32))
         presence[block.rows[is_known], (np.cumsum(is_used) - 1)[columns]] = 1
         return presence @ self.values[is_used] / block.norms[:, None]
 

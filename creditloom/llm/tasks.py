@@ -19,12 +19,18 @@ from creditloom.storage.scratch import scratch_folder
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 512
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the Python workers import this library, whether or not it is installed on the executors."""
+    """Let the Python workers import this library, whether or not it is installed on the executors.
+
+    Unless the session has a limit of its own, Arrow batches get one that suits documents: at Spark's
+    default a batch holds tens of megabytes, of which the executor and its worker keep several copies.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES)))
     if spark.sparkContext in _shipped_to:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -73,6 +79,7 @@ def with_text_columns(
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield pa.RecordBatch.from_pydict(compute(texts[rows]), schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     return docs.drop(*schema.names).select("*", F.inline(F.array(from_text(whole_text()))))
 
@@ -82,7 +89,13 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for functions of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        # The worker may now sit idle for long.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(converted, from_arrow_schema(schema))
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
