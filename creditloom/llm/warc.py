@@ -60,7 +60,7 @@ _PAGES = pa.schema(
 
 
 def _captures(pages: DataFrame, fetched_at: Column) -> DataFrame:
-    """The pages with a hash of their `content` and a `sort_key` of bounded length: the URL's start, then the id."""
+    """The pages with a hash of their `content`, and a short `sort_key` from the URL's start, id and hash."""
     micros = F.coalesce(F.unix_micros(fetched_at.cast("timestamp")), F.lit(0))
     utc = F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     captures = pages.select(
@@ -71,7 +71,8 @@ def _captures(pages: DataFrame, fetched_at: Column) -> DataFrame:
     )
     url_start = F.substring(whole_text("url").cast("binary"), 1, _SORT_KEY_URL_BYTES)
     id_bytes = F.unhex(F.lpad(F.hex(F.coalesce("page_id", F.lit(0))), 18, "0"))
-    return captures.withColumns({"sort_key": F.concat(url_start, id_bytes), "content": F.unhex(F.sha2("payload", 256))})
+    hashed = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    return hashed.withColumn("sort_key", F.concat(url_start, id_bytes, F.substring("content", 1, 4)))
 
 
 def _shard_starts(index: DataFrame, shard_bytes: int) -> list[bytes]:
