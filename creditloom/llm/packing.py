@@ -13,7 +13,7 @@ from creditloom.frames import shuffle_partitions
 from creditloom.llm.joins import PARTS_PER_PARTITION
 from creditloom.llm.packing_plan import Pattern, plan_packing
 from creditloom.llm.pretokens import CachingEncoder
-from creditloom.llm.tasks import SLICE_BYTES, map_batches, offsets_of, slices, whole_text
+from creditloom.llm.tasks import map_batches, offsets_of, slices, whole_text
 from creditloom.llm.words import cut_bytes
 from creditloom.storage.scratch import scratch_table
 
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         return pa.record_batch(columns, names=schema.names).cast(schema)
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut(batch[rows]) for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES))
+        return (cut(batch[rows]) for batch in batches for rows in slices(batch["text"]))
 
     return map_batches(docs.select("doc_id", whole_text().alias("text")), cut_all, schema)
 

@@ -65,6 +65,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed, since the worker may now sit idle or turn to other work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], dict], schema: pa.Schema, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -79,7 +85,7 @@ def with_text_columns(
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield pa.RecordBatch.from_pydict(compute(texts[rows]), schema).to_struct_array()
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return docs.drop(*schema.names).select("*", F.inline(F.array(from_text(whole_text()))))
 
@@ -92,8 +98,7 @@ def map_batches(
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from convert(batches)
-        # The worker may now sit idle for long.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(converted, from_arrow_schema(schema))
 

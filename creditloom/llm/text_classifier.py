@@ -1,78 +1,112 @@
-"""Fitting the document classifier: logistic regression on a bounded sample of labelled texts."""
+"""Fitting the document classifier: logistic regression on a bounded sample of labelled texts.
+
+The executors count the sample's terms and reduce each text to a few hundred bytes: its shape, and a
+bit for each term that tells about the label. Only those are collected for the fit.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.concurrency import side_by_side
-from creditloom.llm.tasks import with_text_columns
-from creditloom.llm.text_features import SHAPE_FEATURES, LinearEvidence, TextClassifier, text_features
+from creditloom.llm.logistic import fit_logistic
+from creditloom.llm.tasks import map_batches, slices, with_text_columns
+from creditloom.llm.text_features import SHAPE_FEATURES, TERM_BITS, LinearEvidence, TextClassifier, text_features
+from creditloom.llm.words import cut_bytes, flat_bytes
 from creditloom.storage.scratch import scratch_table
 
 _MAX_TERMS = 2048
 # The least G statistic of a term that is kept; chance gives as much to about one term in 100,000.
 _MIN_SIGNIFICANCE = 20
-_TEXTS_PER_TRAINING_TASK = 5000
-_FEATURES = pa.schema({"terms": pa.list_(pa.int32()), "shape": pa.list_(pa.float64())})
+_TEXTS_PER_TASK = 5000
+_COUNTS_AT_ONCE = 1 << 16
+_FEATURES = pa.schema({"terms": pa.binary(), "shape": pa.binary()})
+_TERM_COUNTS = pa.schema({"term": pa.int64(), "texts": pa.int32(), "positives": pa.int32()})
+_EXAMPLES = pa.schema({"label": pa.bool_(), "shape": pa.binary(), "flags": pa.binary()})
+
+
+def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
+    return pa.array(map(np.ndarray.tobytes, matrix), pa.binary())
 
 
 def _feature_columns(texts: pa.Array) -> dict:
     rows, terms, shapes = text_features(texts)
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return {"terms": pa.ListArray.from_arrays(offsets, terms.astype(np.int32)), "shape": shapes.tolist()}
+    offsets = 4 * np.searchsorted(rows, np.arange(len(texts) + 1))
+    return {"terms": cut_bytes(terms.astype(np.int32), offsets).cast(pa.binary()), "shape": _rows_as_bytes(shapes)}
+
+
+def _stored_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the sample, each with its pairs of a row and a term."""
+    for batch in (whole[rows] for whole in batches for rows in slices(whole["terms"])):
+        data, offsets = flat_bytes(batch["terms"])
+        yield batch, np.repeat(np.arange(len(batch)), np.diff(offsets) // 4), data.view(np.int32)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int) -> DataFrame:
     """The features and `targets` of the distinct texts of up to `max_rows` labelled ids, chosen by hash."""
-    targets = F.array(*((F.avg(F.col(name).cast("double")) >= 0.5).cast("double") for name in names))
+    targets = F.array(*(F.avg(F.col(name).cast("double")) >= 0.5 for name in names))
     known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(targets.alias("targets"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "targets").distinct()
     return scratch_table(with_text_columns(texts, _feature_columns, _FEATURES).drop("text"))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, positives = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for batch, rows, terms in _stored_terms(batches):
+        np.add.at(texts, terms, np.int32(1))
+        np.add.at(positives, terms, np.array(batch["label"], np.int32)[rows])
+    terms = np.flatnonzero(texts)
+    yield from pa.table([terms, texts[terms], positives[terms]], schema=_TERM_COUNTS).to_batches(_COUNTS_AT_ONCE)
+
+
 def _entropy(positives: Column, total: Column) -> Column:
     """The entropy, in nats, of `total` labels of which so many are positive."""
     return -sum(F.when(part > 0, part * F.ln(part / total)).otherwise(0) for part in (positives, total - positives))
 
 
-def _telling_terms(sample: DataFrame, positives: float, total: int) -> list[int]:
-    """The terms whose presence is most significantly tied to the label."""
-    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term")
-    inside, positive_inside = F.count("*"), F.sum("label")
+def _telling_terms(sample: DataFrame, positives: int, total: int) -> np.ndarray:
+    """The terms whose presence is most significantly tied to the label, the strongest first."""
+    counts = map_batches(sample.select("label", "terms"), _count_terms, _TERM_COUNTS).groupBy("term")
+    inside, positive_inside = F.sum("texts"), F.sum("positives")
     split = _entropy(positive_inside, inside) + _entropy(positives - positive_inside, total - inside)
     tested = counts.agg(F.round(2 * (_entropy(F.lit(positives), F.lit(total)) - split), 6).alias("g"))
     strongest = tested.where(F.col("g") >= _MIN_SIGNIFICANCE).orderBy(F.desc("g"), "term").limit(_MAX_TERMS)
-    return [row.term for row in strongest.collect()]
+    return np.array([row.term for row in strongest.collect()], np.int64)
+
+
+def _examples(sample: DataFrame, wanted: np.ndarray) -> pa.Table:
+    """Per text: its label, its shape, and packed `flags` for the wanted terms."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.full(1 << TERM_BITS, len(wanted), np.int16)
+        columns[wanted] = np.arange(len(wanted))
+        for batch, rows, terms in _stored_terms(batches):
+            present = np.zeros((len(batch), len(wanted) + 1), bool)
+            present[rows, columns[terms]] = True
+            flags = _rows_as_bytes(np.packbits(present[:, :-1], axis=1))
+            yield pa.record_batch([batch["label"], batch["shape"], flags], _EXAMPLES)
+
+    return map_batches(sample, reduce, _EXAMPLES).toArrow()
 
 
 def _fit_evidence(sample: DataFrame, penalty: float) -> tuple[LinearEvidence, float]:
     """The model of one `label` and its base rate. Without examples of both kinds, no text is evidence."""
-    total, positives = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    total, positives = sample.agg(F.count("label"), F.count_if("label")).first()
     base_rate = (positives + 0.5) / (total + 1)
     if positives in (0, total):
         return LinearEvidence(np.empty(0, int), np.empty(0), np.zeros(SHAPE_FEATURES), 0.0), base_rate
 
+    sample = sample.where("label IS NOT NULL").coalesce(total // _TEXTS_PER_TASK + 1)
     terms = _telling_terms(sample, positives, total)
-    vectors = sample.select("label", array_to_vector("shape").alias("shape"), F.col("terms").cast("array<string>"))
-    if terms:
-        presence = CountVectorizerModel.from_vocabulary(list(map(str, terms)), "terms", "present", binary=True)
-        assembler = VectorAssembler(inputCols=["shape", "present"], outputCol="features")
-        vectors = assembler.transform(presence.transform(vectors))
-    else:
-        vectors = vectors.withColumnRenamed("shape", "features")
-    training = scratch_table(vectors.select("label", "features")).coalesce(total // _TEXTS_PER_TRAINING_TASK + 1)
-    fitted = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=30, tol=1e-4).fit(training)
-    shape_weights, term_weights = np.split(fitted.coefficients.toArray(), [SHAPE_FEATURES])
+    examples = _examples(sample, terms).sort_by([(name, "ascending") for name in _EXAMPLES.names])
+    shapes, flags = (flat_bytes(examples[name].combine_chunks())[0].reshape(total, -1) for name in ("shape", "flags"))
+    fitted = fit_logistic(shapes.view(float), flags, np.array(examples["label"], float), penalty)
     bias = fitted.intercept - math.log(base_rate / (1 - base_rate))
-    return LinearEvidence(np.array(terms, int), term_weights, shape_weights, bias), base_rate
+    return LinearEvidence(terms, fitted.flags[: len(terms)], fitted.dense, bias), base_rate
 
 
 def fit_text_classifier(
@@ -87,10 +121,8 @@ def fit_text_classifier(
     The fit uses the whole texts of at most `max_training_rows` labelled documents, and counts equal
     texts once. A null label or id teaches nothing. Several labels of one id are averaged, and a tie is a 1.
     """
-    sample = _training_sample(docs, labels, names, max_training_rows)
-
-    def fit(index: int) -> tuple[LinearEvidence, float]:
-        return _fit_evidence(sample.withColumn("label", F.col("targets")[index]).dropna(subset="label"), penalty)
-
-    models, base_rates = zip(*side_by_side(docs.sparkSession, fit, range(len(names))), strict=True)
-    return TextClassifier(dict(zip(names, models, strict=True)), dict(zip(names, base_rates, strict=True)))
+    sample, models, base_rates = _training_sample(docs, labels, names, max_training_rows), {}, {}
+    for index, name in enumerate(names):
+        labelled = sample.select(F.col("targets")[index].alias("label"), *_FEATURES.names)
+        models[name], base_rates[name] = _fit_evidence(labelled, penalty)
+    return TextClassifier(models, base_rates)

@@ -3,10 +3,12 @@ import random
 from itertools import product
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm import queries
+from creditloom.llm.logistic import fit_logistic
 from creditloom.llm.quality import keep_quality, quality_scores, site_of, site_posteriors
 from creditloom.llm.text_classifier import fit_text_classifier
 from tests.llm.corpus import documents, odd_rows, prose
@@ -59,6 +61,14 @@ def test_the_strength_of_the_prior_is_recovered_from_the_corpus(spark):
     assert probes(spark, rows)["probe"]["good_prior"] == pytest.approx((10 + 5) / (10 + 10), abs=0.03)
 
 
+def test_logistic_regression_recovers_the_weights_that_made_the_labels():
+    draw = np.random.default_rng(0)
+    dense, flags = draw.normal(3, 2, (40_000, 2)), draw.random((40_000, 10)) < 0.1
+    log_odds = -2 + dense @ [0.5, 0] + flags @ [2, -1.5, *[0] * 8]
+    fitted = fit_logistic(dense, np.packbits(flags, axis=1), 1.0 * (draw.logistic(size=40_000) < log_odds), 1e-4)
+    assert [fitted.intercept, *fitted.dense, *fitted.flags] == pytest.approx([-2, 0.5, 0, 2, -1.5, *[0] * 14], abs=0.12)
+
+
 def test_hosts_and_paths_of_urls(spark):
     urls = spark.createDataFrame(zip(["https://A.example/news/1?x", "http://b.example", "no url", None]), "url string")
     assert_rows(urls.select(*site_of(F.col("url"))), [("a.example", "news"), ("b.example", None), *[(None, None)] * 2])
