@@ -108,7 +108,21 @@ def best_fit_decreasing(histogram: np.ndarray) -> list[Pattern]:
     return [pattern for _, pattern in by_room]
 
 
+def _sequence_count(plan: list[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in plan)
+
+
 def plan_packing(histogram: np.ndarray, max_pieces: int) -> list[Pattern]:
-    """Patterns that hold exactly the pieces of `histogram`: fitted ones first, then those of the residual."""
-    fitted, residual = _fitted_patterns(histogram, max_pieces)
-    return fitted + best_fit_decreasing(residual)
+    """Patterns that hold exactly the pieces of `histogram`: fitted ones first, then those of the residual.
+
+    Where long pieces abound, patterns of many short ones use up the partners that those need. So until
+    a plan reaches the lower bound, the fit is repeated with one piece fewer per pattern, and the best is taken.
+    """
+    capacity, plans = len(histogram) - 1, []
+    fewest = -(-int(histogram @ np.arange(len(histogram))) // capacity)
+    for pieces in range(max_pieces, min(max_pieces, 2) - 1, -1):
+        fitted, residual = _fitted_patterns(histogram, pieces)
+        plans.append(fitted + best_fit_decreasing(residual))
+        if _sequence_count(plans[-1]) == fewest:
+            break
+    return min(plans, key=_sequence_count)

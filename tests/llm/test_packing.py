@@ -61,6 +61,13 @@ def test_a_plan_holds_every_piece_and_comes_close_to_the_lower_bound(pieces):
     assert sum(pattern.repeats for pattern in plan) <= 1.003 * lengths.sum() / 512 + 2
 
 
+@pytest.mark.parametrize("pieces", [300, 3000, 100_000])
+def test_short_pieces_are_not_used_up_while_long_ones_need_them(pieces):
+    histogram = np.bincount(np.random.default_rng(pieces).integers(1, 4097, pieces), minlength=4097)
+    fitted, greedy = plan_packing(histogram, 8), best_fit_decreasing(histogram)
+    assert sum(pattern.repeats for pattern in fitted) <= sum(pattern.repeats for pattern in greedy)
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     rows = odd_rows(["the " * 63, "the " * 64, prose(1, 5000)])
     placed = pack(token_pieces(documents(spark, rows), tokenizer_file(queries.WORD_TOKENIZER), 64, 1), 64)
