@@ -43,14 +43,14 @@ class LanguageModel(NamedTuple):
 
 
 def _training_sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """Up to `per_language` distinct texts of each language, chosen by their hash, the `draw`."""
+    """Up to `per_language` of each language's `counts` distinct texts, chosen by their hash, the `draw`."""
     rates = labelled.sparkSession.createDataFrame(
         pa.table({"lang": list(counts), "rate": [2 * per_language / count for count in counts.values()]})
     )
     drawn = (
         labelled.join(F.broadcast(rates), "lang")
         .withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-        .where((F.col("draw") <= F.col("rate")) & F.col("text").rlike(_LETTER))
+        .where("draw <= rate")
         .select("lang", "draw", "text")
         .distinct()
     )
@@ -84,10 +84,11 @@ def fit_language_model(
     The model is fitted on at most `per_language` distinct whole texts of each language. Of these,
     `landmarks` texts, in equal shares per language, span the Nyström approximation. A text of over
     20,000 characters is taken as one only for want of shorter ones, which keeps the model small.
-    Rows with a null `lang` or without a letter teach nothing.
+    Rows with a null `lang` or without a letter teach nothing, and copies of a text change nothing.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().take(landmarks + 1))
+    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(landmarks + 1))
     if len(counts) > landmarks:
         raise ValueError(f"there are more languages than the {landmarks} landmarks")
     sample = _training_sample(labelled, counts, per_language) if counts else None

@@ -80,3 +80,13 @@ def test_held_out_sample_documents_are_recognised(spark, larger_tables):
     found = by_key(queries.predicted_languages(spark, larger_tables), "doc_id")
     assert {n: row["held_out"] for n, row in found.items()} == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in truth}
     assert mean(row["lang_pred"] == truth[n]["lang"] for n, row in found.items() if row["held_out"]) >= 0.98
+
+
+@pytest.mark.parametrize("crowd", [prose(0, 40, "ku zo wy pi"), "1234"], ids=["copies", "letterless"])
+def test_a_crowd_of_rows_does_not_push_its_language_out_of_the_sample(spark, crowd):
+    rows = [(prose(n, 40), "common") for n in range(200)] + [(prose(n, 40, "ku zo wy pi"), "rare") for n in range(10)]
+    distinct = spark.createDataFrame(rows, "text string, lang string")
+    docs = distinct.union(spark.range(200_000).select(F.lit(crowd), F.lit("rare")))
+    model = fit_language_model(docs, per_language=20, landmarks=16)
+    assert model.languages == ["common", "rare"]
+    assert with_language(distinct, model).where("lang_pred != lang").isEmpty()
