@@ -10,7 +10,7 @@ import json
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import side_by_side
 from creditloom.frames import empty_frame
 from creditloom.llm.joins import join_group_facts
 from creditloom.llm.tasks import batches_of, map_batches, rows_of, ship_library, whole_text
@@ -35,6 +36,8 @@ _MAX_SHARDS = 16_384
 _MAX_SAMPLES = 16 * _MAX_SHARDS
 _MAX_SAMPLES_PER_SHARD = 1024
 _SORT_KEY_URL_BYTES = 100
+# On an object store a rename is a copy, which takes seconds for a large file.
+_RENAMES_AT_ONCE = 32
 # Spark's text writer ends every row with a separator. A short gzip member ends in a zero byte anyway,
 # so members are written without that byte, and the separator supplies it.
 _SEPARATOR = "\0"
@@ -195,9 +198,14 @@ def _commit(spark: SparkSession, staging: str, folder: str) -> None:
     if files.exists(spark, f"{staging}/file={_MANIFEST}"):
         entries = spark.read.json(f"{staging}/file={_MANIFEST}", MANIFEST_SCHEMA, encoding="UTF-8", lineSep=_SEPARATOR)
     manifest = entries.repartition(1).sortWithinPartitions("file")
-    for (name,) in manifest.select("file").toLocalIterator():
+
+    def give_name(name: str) -> None:
         (staged,) = files.glob(spark, f"{staging}/file={name}/part-*")
         files.rename(spark, staged, f"{folder}/{name}")
+
+    names = (row.file for row in manifest.select("file").toLocalIterator())
+    while some := list(islice(names, _RENAMES_AT_ONCE)):
+        side_by_side(spark, give_name, some)
     manifest.write.json(f"{folder}/{_MANIFEST}")
     files.remove(spark, staging)
 
