@@ -25,6 +25,9 @@ SCHEMAS = {
             "stored_at": _INSTANT,
         }
     ),
+    "export_files": pa.schema(
+        {"file_id": pa.int64(), "file_name": pa.string(), "received_at": _INSTANT, "body": pa.string()}
+    ),
     "feed_messages": pa.schema(
         {"msg_id": pa.int64(), "txn_id": pa.int64(), "received_at": _INSTANT, "payload": pa.string()}
     ),

@@ -8,6 +8,7 @@ from creditloom.queries import history as queries
 from creditloom.queries.inputs import home_transactions
 from creditloom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.reads import counted_reads
 from tests.support.stops import Stopped, stop
 from tests.support.tables import DAY, T0, txn, utc, write_table
 
@@ -106,3 +107,15 @@ def test_score_lines_may_be_merged_in_any_batches_and_twice(spark, tables, tmp_p
     assert_matches_sql(job.scores.read().drop("previous_run_id", "previous_run_at"), tables, "current_scores")
     reasons = [("unknown_run",), ("no_wallet",), ("no_score",), ("score_out_of_range",)]
     assert_rows(job.quarantine.read().select("reason").distinct(), reasons)
+
+
+def test_refreshing_one_wallet_reads_a_sliver_of_a_large_history(spark, tmp_path):
+    def raw(name: str, rows):
+        return read_table(spark, write_table(tmp_path / name, "wallet_txns", rows), "wallet_txns")
+
+    rows, job = 100_000, FeatureRefresh(spark, f"{tmp_path}/job")
+    job.apply_batch(raw("first", [txn(n, f"w{n % 20_000}", "deposit", T0 + n) for n in range(rows)]), date(2024, 1, 1))
+    with counted_reads(spark) as reads:
+        job.apply_batch(raw("second", [txn(rows, "w7", "borrow", T0 + DAY)]), date(2024, 1, 2))
+    assert 0 < reads.records < 0.05 * rows
+    assert_rows(job.features.read().where("refreshes = 2").select("wallet", "total_transactions"), [("w7", 6)])

@@ -204,6 +204,33 @@ def test_one_message_reads_a_sliver_of_a_large_ledger(spark, data_dir, tmp_path)
     assert_rows(job.result().select("wallet", "total_transactions"), [("w", 1)])
 
 
+def test_one_borrow_reads_a_sliver_of_a_large_archive(spark, tables, tmp_path):
+    runs = spark.sql(f"SELECT 1L AS run_id, timestamp_seconds({T0}) AS run_at")
+    lines = spark.range(100_000).selectExpr("1L AS run_id", "concat('w', id) AS wallet", "int(id % 1000) filed_score")
+    job = BorrowTerms(spark, f"{tmp_path}/job", runs, lines, read_table(spark, tables, "loan_terms"))
+    deliver(job, tmp_path, txn(1, "w5", "borrow", T0 + DAY))
+    with counted_reads(spark) as reads:
+        deliver(job, tmp_path, txn(2, "w1700", "borrow", T0 + DAY))
+    assert 0 < reads.records < 0.05 * lines.count()
+    assert_rows(job.result().select("wallet", "filed_score"), [("w5", 5), ("w1700", 700)])
+
+
+def test_one_export_reads_a_sliver_of_a_large_register(spark, tmp_path):
+    wallets, job = 100_000, ExportIngest(spark, f"{tmp_path}/job")
+
+    def deliver_export(file_id: int, numbers):
+        body = f"[{','.join(record(f'w{n}') for n in numbers)}]"
+        export = {"file_id": file_id, "file_name": f"{file_id}.json", "received_at": utc(2024, 3, 1), "body": body}
+        write_table(tmp_path / "inbox" / str(file_id), "export_files", [export])
+        return job.catch_up(watch_table(spark, f"{tmp_path}/inbox/*", "export_files"))
+
+    deliver_export(1, range(wallets))
+    with counted_reads(spark) as reads:
+        register = deliver_export(2, [7])
+    assert 0 < reads.records < 0.05 * wallets
+    assert_rows(register.where("files > 1").select("wallet", "transactions"), [("w7", 2)])
+
+
 def test_feed_wallets_are_scored_with_the_models_of_the_history(spark, larger_tables):
     scores = by_key(queries.stream_model_scores(spark, larger_tables))
     assert_blended(scores, feed_wallet_scores(larger_tables))
