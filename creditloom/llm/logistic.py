@@ -21,16 +21,19 @@ def _chances(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_logistic(dense: np.ndarray, packed_flags: np.ndarray, labels: np.ndarray, penalty: float) -> Weights:
+def fit_logistic(
+    dense: np.ndarray, packed_flags: np.ndarray, labels: np.ndarray, penalty: float, precisions: np.ndarray | float = 0
+) -> Weights:
     """Minimise the mean log loss by coordinate descent (Friedman, Hastie and Tibshirani, 2010).
 
     `packed_flags` has eight features to a byte, as `np.packbits` gives them. For each feature's weight w on
     the scale of its standard deviation, `penalty` times w * w / 4 is added, and for a flag also times |w| / 2.
+    The dense weights also have normal priors of these `precisions`, which matter only in a small sample.
     """
     means, scales = dense.mean(axis=0), np.maximum(dense.std(axis=0), 1e-6)
     block = np.column_stack((np.ones(len(labels)), (dense - means) / scales))
     strength, by_byte = penalty * len(labels) / 2, np.ascontiguousarray(packed_flags.T)
-    ridge = np.append(1e-9, np.full(len(means), strength))
+    ridge = np.append(1e-9, np.full(len(means), strength) + precisions)
     block_weights, flag_weights, log_odds = np.zeros(len(ridge)), np.zeros(8 * len(by_byte)), np.zeros(len(labels))
 
     for sweep in range(1, _SWEEPS):

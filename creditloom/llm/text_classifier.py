@@ -1,7 +1,8 @@
 """Fitting the document classifier: logistic regression on a bounded sample of labelled texts.
 
-The executors count the sample's terms and reduce each text to a few hundred bytes: its shape, and a
-bit for each term that tells about the label. Only those are collected for the fit.
+The executors count the sample's terms and reduce each text to a few hundred bytes: its shape, the
+strengths of its strongest terms, and a bit for each term that tells about the label. Only those are
+collected for the fit.
 """
 
 import math
@@ -14,24 +15,41 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.logistic import fit_logistic
 from creditloom.llm.tasks import map_batches, slices, with_text_columns
-from creditloom.llm.text_features import SHAPE_FEATURES, TERM_BITS, LinearEvidence, TextClassifier, text_features
+from creditloom.llm.text_features import (
+    SHAPE_FEATURES,
+    STRONGEST_TERMS,
+    TERM_BITS,
+    LinearEvidence,
+    TextClassifier,
+    strongest_terms,
+    text_features,
+)
 from creditloom.llm.words import cut_bytes, flat_bytes
 from creditloom.storage.scratch import scratch_table
 
 _MAX_TERMS = 2048
 # The least G statistic of a term that is kept; chance gives as much to about one term in 100,000.
 _MIN_SIGNIFICANCE = 20
+# A term's odds are smoothed as if it had also been seen in so many texts of the base rate.
+_PRIOR_TEXTS = 4
+# Shape features pass no test of significance, so a standard normal prior keeps them from fitting a few labels.
+_PRECISIONS = np.repeat([1.0, 0.0], [SHAPE_FEATURES, STRONGEST_TERMS])
 _TEXTS_PER_TASK = 5000
 _COUNTS_AT_ONCE = 1 << 16
 _FEATURES = pa.schema({"terms": pa.binary(), "shape": pa.binary()})
 _TERM_COUNTS = pa.schema({"term": pa.int64(), "texts": pa.int32(), "positives": pa.int32()})
-_EXAMPLES = pa.schema({"label": pa.bool_(), "shape": pa.binary(), "flags": pa.binary()})
+_EXAMPLES = pa.schema({"label": pa.bool_(), "dense": pa.binary(), "flags": pa.binary()})
+_NO_EVIDENCE = LinearEvidence(np.empty(0, int), np.empty(0), np.empty(0), np.zeros(SHAPE_FEATURES + STRONGEST_TERMS), 0)
 
 
 def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.array(map(np.ndarray.tobytes, matrix), pa.binary())
 
 
+def _bytes_as_rows(values: pa.Array) -> np.ndarray:
+    return flat_bytes(values)[0].reshape(len(values), -1)
+
+
 def _feature_columns(texts: pa.Array) -> dict:
     rows, terms, shapes = text_features(texts)
     offsets = 4 * np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -68,27 +86,57 @@ def _entropy(positives: Column, total: Column) -> Column:
     return -sum(F.when(part > 0, part * F.ln(part / total)).otherwise(0) for part in (positives, total - positives))
 
 
-def _telling_terms(sample: DataFrame, positives: int, total: int) -> np.ndarray:
-    """The terms whose presence is most significantly tied to the label, the strongest first."""
-    counts = map_batches(sample.select("label", "terms"), _count_terms, _TERM_COUNTS).groupBy("term")
-    inside, positive_inside = F.sum("texts"), F.sum("positives")
-    split = _entropy(positive_inside, inside) + _entropy(positives - positive_inside, total - inside)
-    tested = counts.agg(F.round(2 * (_entropy(F.lit(positives), F.lit(total)) - split), 6).alias("g"))
-    strongest = tested.where(F.col("g") >= _MIN_SIGNIFICANCE).orderBy(F.desc("g"), "term").limit(_MAX_TERMS)
-    return np.array([row.term for row in strongest.collect()], np.int64)
-
+def _telling_terms(sample: DataFrame, positives: int, total: int) -> pa.Table:
+    """Each `term` whose presence is most significantly tied to the label, with its `strength`.
 
-def _examples(sample: DataFrame, wanted: np.ndarray) -> pa.Table:
-    """Per text: its label, its shape, and packed `flags` for the wanted terms."""
+    `without_negative` and `without_positive` are its strength had one such text with the term not been seen.
+    """
+    rate = positives / total
+
+    def significance(positive_inside: Column, inside: Column) -> Column:
+        split = _entropy(positive_inside, inside) + _entropy(positives - positive_inside, total - inside)
+        return F.round(2 * (_entropy(F.lit(positives), F.lit(total)) - split), 6)
+
+    def strength(positive_inside: Column, inside: Column) -> Column:
+        odds = F.try_divide(positive_inside + _PRIOR_TEXTS * rate, inside - positive_inside + _PRIOR_TEXTS * (1 - rate))
+        to_rarer = F.ln(odds * (1 - rate) / rate) * (1 if rate < 0.5 else -1)
+        return F.when((significance(positive_inside, inside) >= _MIN_SIGNIFICANCE) & (to_rarer > 0), to_rarer)
+
+    counts = map_batches(sample.select("label", "terms"), _count_terms, _TERM_COUNTS)
+    summed = counts.groupBy("term").agg(F.sum("positives").alias("positives"), F.sum("texts").alias("texts"))
+    positive_inside, inside = F.col("positives"), F.col("texts")
+    tested = summed.withColumn("g", significance(positive_inside, inside))
+    telling = tested.where(F.col("g") >= _MIN_SIGNIFICANCE).orderBy(F.desc("g"), "term").limit(_MAX_TERMS)
+    strengths = telling.select(
+        "term",
+        strength(positive_inside, inside).alias("strength"),
+        strength(positive_inside, inside - 1).alias("without_negative"),
+        strength(positive_inside - 1, inside - 1).alias("without_positive"),
+    )
+    return strengths.fillna(0.0).toArrow()
+
+
+def _examples(sample: DataFrame, telling: pa.Table) -> pa.Table:
+    """Per text: its label, its `dense` features, and packed `flags` for the telling terms.
+
+    A text's terms get the strengths that they have without it. Otherwise they would give its label away,
+    and the fit would trust them more than they deserve on new texts.
+    """
+    wanted = telling["term"].to_numpy()
+    left_out = np.column_stack((telling["without_negative"], telling["without_positive"]))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.full(1 << TERM_BITS, len(wanted), np.int16)
-        columns[wanted] = np.arange(len(wanted))
+        column_of = np.full(1 << TERM_BITS, -1, np.int16)
+        column_of[wanted] = np.arange(len(wanted))
         for batch, rows, terms in _stored_terms(batches):
-            present = np.zeros((len(batch), len(wanted) + 1), bool)
-            present[rows, columns[terms]] = True
-            flags = _rows_as_bytes(np.packbits(present[:, :-1], axis=1))
-            yield pa.record_batch([batch["label"], batch["shape"], flags], _EXAMPLES)
+            columns = column_of[terms]
+            rows, columns = rows[columns >= 0], columns[columns >= 0]
+            present = np.zeros((len(batch), len(wanted)), bool)
+            present[rows, columns] = True
+            strongest = strongest_terms(rows, left_out[columns, np.array(batch["label"], int)[rows]], len(batch))
+            dense = np.hstack((_bytes_as_rows(batch["shape"]).view(float), strongest))
+            flags = np.packbits(present, axis=1)
+            yield pa.record_batch([batch["label"], _rows_as_bytes(dense), _rows_as_bytes(flags)], _EXAMPLES)
 
     return map_batches(sample, reduce, _EXAMPLES).toArrow()
 
@@ -98,15 +146,16 @@ def _fit_evidence(sample: DataFrame, penalty: float) -> tuple[LinearEvidence, fl
     total, positives = sample.agg(F.count("label"), F.count_if("label")).first()
     base_rate = (positives + 0.5) / (total + 1)
     if positives in (0, total):
-        return LinearEvidence(np.empty(0, int), np.empty(0), np.zeros(SHAPE_FEATURES), 0.0), base_rate
+        return _NO_EVIDENCE, base_rate
 
     sample = sample.where("label IS NOT NULL").coalesce(total // _TEXTS_PER_TASK + 1)
-    terms = _telling_terms(sample, positives, total)
-    examples = _examples(sample, terms).sort_by([(name, "ascending") for name in _EXAMPLES.names])
-    shapes, flags = (flat_bytes(examples[name].combine_chunks())[0].reshape(total, -1) for name in ("shape", "flags"))
-    fitted = fit_logistic(shapes.view(float), flags, np.array(examples["label"], float), penalty)
+    telling = _telling_terms(sample, positives, total)
+    examples = _examples(sample, telling).sort_by([(name, "ascending") for name in _EXAMPLES.names])
+    dense, flags = (_bytes_as_rows(examples[name].combine_chunks()) for name in ("dense", "flags"))
+    fitted = fit_logistic(dense.view(float), flags, np.array(examples["label"], float), penalty, _PRECISIONS)
     bias = fitted.intercept - math.log(base_rate / (1 - base_rate))
-    return LinearEvidence(terms, fitted.flags[: len(terms)], fitted.dense, bias), base_rate
+    terms, strengths = telling["term"].to_numpy(), telling["strength"].to_numpy()
+    return LinearEvidence(terms, fitted.flags[: len(terms)], strengths, fitted.dense, bias), base_rate
 
 
 def fit_text_classifier(

@@ -12,12 +12,17 @@ from creditloom.llm.words import NOT_ALPHANUMERIC, Words, flat_bytes, leading_by
 TERM_BITS = 22
 
 # A word also counts as its first so many bytes, which lets inflected forms share a weight.
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = range(3, 9)
+# A term that a text repeats at least once in so many words counts as a second term too, under a flipped hash.
+# This tells a text's habits from what any long text mentions by chance.
+_HABIT_WORDS = 250
+_HABIT_FLIP = 0x155555
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " ", "\n", ".,", "!?", "#$%&*+<=>@[\\]^_`{|}~")
 _CLASS_OF_BYTE = bytes(
     next((index for index, members in enumerate(_BYTE_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)
 )
 SHAPE_FEATURES = len(_BYTE_CLASSES) + 5
+STRONGEST_TERMS = 3
 
 
 class TextFeatures(NamedTuple):
@@ -37,6 +42,15 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
     return counts[:, 1:] / np.maximum(np.diff(offsets), 1)[:, None]
 
 
+def _with_habits(uses: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """The distinct keys of row and term among `uses`, and a second key for each habit, all sorted."""
+    uses.sort()
+    firsts = np.flatnonzero(np.diff(uses, prepend=-1))
+    keys, counts = uses[firsts], np.diff(firsts, append=len(uses))
+    is_habit = (counts > 1) & (counts * _HABIT_WORDS >= word_counts[keys >> TERM_BITS])
+    return sorted_distinct(np.concatenate((keys, keys[is_habit] ^ _HABIT_FLIP)))
+
+
 def text_features(texts: pa.Array) -> TextFeatures:
     words = Words.split(texts, NOT_ALPHANUMERIC)
     owners, lengths, counts = words.owners, np.diff(words.offsets) - 1, np.maximum(words.counts, 1)
@@ -50,7 +64,7 @@ def text_features(texts: pa.Array) -> TextFeatures:
 
     whole = mixed(tail, head)
     stems = [keyed(mixed(head << (64 - 8 * size), np.uint64(size)))[lengths >= size] for size in _STEM_BYTES]
-    present = sorted_distinct(np.concatenate([keyed(whole), *stems]))
+    present = _with_habits(np.concatenate([keyed(whole), *stems]), counts)
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(whole, 1), 0)
     shapes = [
         np.sqrt(_byte_shares(texts)),
@@ -63,12 +77,28 @@ def text_features(texts: pa.Array) -> TextFeatures:
     return TextFeatures(present >> TERM_BITS, present & (1 << TERM_BITS) - 1, np.column_stack(shapes))
 
 
+def strongest_terms(rows: np.ndarray, strengths: np.ndarray, texts: int) -> np.ndarray:
+    """One row per text with the largest few of its terms' `strengths`, in falling order and padded with zeros."""
+    rows, strengths = rows[strengths > 0], strengths[strengths > 0]
+    order = np.lexsort((-strengths, rows))
+    rows, strengths = rows[order], strengths[order]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    strongest, chosen = np.zeros((texts, STRONGEST_TERMS)), ranks < STRONGEST_TERMS
+    strongest[rows[chosen], ranks[chosen]] = strengths[chosen]
+    return strongest
+
+
 class LinearEvidence(NamedTuple):
-    """A log likelihood ratio: a bias, plus weights of the terms present and of the shape features."""
+    """A log likelihood ratio: a bias, plus weights of the terms present, of the shape and of the strongest terms.
+
+    A term's strength is how far it alone raises the log odds of the rarer value of the label. The weights of
+    a text's strongest terms are shared by all terms, so they also serve those that were seldom seen.
+    """
 
     terms: np.ndarray
     term_weights: np.ndarray
-    shape_weights: np.ndarray
+    term_strengths: np.ndarray
+    dense_weights: np.ndarray
     bias: float
 
 
@@ -94,6 +124,8 @@ class TextClassifier:
         for label, model in self.models.items():
             _, here, there = np.intersect1d(terms, model.terms, assume_unique=True, return_indices=True)
             weights = np.bincount(here, model.term_weights[there], len(terms))
-            from_shape = (shapes * model.shape_weights).sum(axis=1)
-            evidence[label] = model.bias + from_shape + np.bincount(rows, weights[uses], len(texts))
+            strengths = np.bincount(here, model.term_strengths[there], len(terms))
+            dense = np.hstack((shapes, strongest_terms(rows, strengths[uses], len(texts))))
+            from_dense = (dense * model.dense_weights).sum(axis=1)
+            evidence[label] = model.bias + from_dense + np.bincount(rows, weights[uses], len(texts))
         return evidence

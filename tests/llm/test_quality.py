@@ -11,6 +11,7 @@ from creditloom.llm import queries
 from creditloom.llm.logistic import fit_logistic
 from creditloom.llm.quality import keep_quality, quality_scores, site_of, site_posteriors
 from creditloom.llm.text_classifier import fit_text_classifier
+from creditloom.llm.text_features import strongest_terms
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import assert_rows, by_key, records
 
@@ -69,6 +70,20 @@ def test_logistic_regression_recovers_the_weights_that_made_the_labels():
     assert [fitted.intercept, *fitted.dense, *fitted.flags] == pytest.approx([-2, 0.5, 0, 2, -1.5, *[0] * 14], abs=0.12)
 
 
+def test_the_strongest_terms_of_each_text():
+    rows, strengths = np.array([0, 0, 0, 0, 2, 2]), np.array([1.0, 4.0, 2.0, 4.0, 0.0, 3.0])
+    assert strongest_terms(rows, strengths, 4).tolist() == [[4, 4, 2], [0, 0, 0], [3, 0, 0], [0, 0, 0]]
+
+
+def test_a_habit_is_told_from_a_passing_mention(spark):
+    # A made-up insult, which every text has: the good ones once, the bad ones four times.
+    texts = [prose(n, 200 + n % 97) + " zork" * (1 if n % 4 else 4) for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(200)], LABEL_SCHEMA)
+    docs = documents(spark, enumerate(texts))
+    scores = quality_scores(docs, fit_text_classifier(docs, labels), F.col("host"), F.col("path"))
+    assert_rows(keep_quality(docs, scores), docs.where("doc_id % 4 > 0"))
+
+
 def test_hosts_and_paths_of_urls(spark):
     urls = spark.createDataFrame(zip(["https://A.example/news/1?x", "http://b.example", "no url", None]), "url string")
     assert_rows(urls.select(*site_of(F.col("url"))), [("a.example", "news"), ("b.example", None), *[(None, None)] * 2])
@@ -99,4 +114,20 @@ def test_held_out_sample_documents_are_judged_as_labelled(spark, data_dir):
     held_out = [row for row in verdicts if row["doc_id"] % 3 == 0]
     assert mean((row["quality_score"] >= 0.5) == row["quality"] for row in held_out) >= 0.98
     assert mean(row["keep"] for row in held_out if row["quality"] and not row["toxic"]) >= 0.99
-    assert mean(row["keep"] for row in held_out if row["toxic"]) <= 0.2
+    assert mean(row["keep"] for row in held_out if row["toxic"]) <= 0.05
+
+
+@pytest.fixture(scope="module")
+def judged_with_few_labels(spark, data_dir) -> list[dict]:
+    docs, labels = (queries.corpus_table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
+    verdicts = queries.quality_verdicts(docs, labels.where("doc_id % 10 = 0"))
+    return records(verdicts.join(labels.where("doc_id % 10 > 0 AND quality = 1"), "doc_id"))
+
+
+def test_a_few_hundred_labels_leave_clean_documents_alone(judged_with_few_labels):
+    assert mean(row["keep"] for row in judged_with_few_labels if not row["toxic"]) >= 0.99
+
+
+@pytest.mark.xfail(strict=True, reason="two of the languages have under five toxic examples among these labels")
+def test_a_few_hundred_labels_find_most_toxic_documents(judged_with_few_labels):
+    assert mean(row["keep"] for row in judged_with_few_labels if row["toxic"]) <= 0.2
