@@ -42,6 +42,10 @@ def _byte_shares(texts: pa.Array) -> np.ndarray:
     return counts[:, 1:] / np.maximum(np.diff(offsets), 1)[:, None]
 
 
+def _terms(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - TERM_BITS)).view(np.int64)
+
+
 def _with_habits(uses: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """The distinct keys of row and term among `uses`, and a second key for each habit, all sorted."""
     uses.sort()
@@ -51,28 +55,32 @@ def _with_habits(uses: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     return sorted_distinct(np.concatenate((keys, keys[is_habit] ^ _HABIT_FLIP)))
 
 
-def text_features(texts: pa.Array) -> TextFeatures:
+def text_features(texts: pa.Array, is_needed: np.ndarray | None = None) -> TextFeatures:
+    """The features of whole texts. Given a flag per hashed term, only the needed terms and their habits are listed."""
     words = Words.split(texts, NOT_ALPHANUMERIC)
     owners, lengths, counts = words.owners, np.diff(words.offsets) - 1, np.maximum(words.counts, 1)
     head, tail = leading_bytes(words.data, words.offsets[:-1], lengths, 16).T
 
-    def keyed(hashes: np.ndarray) -> np.ndarray:
-        return owners << TERM_BITS | (hashes >> (64 - TERM_BITS)).view(np.int64)
+    def uses(hashes: np.ndarray, least_bytes: int) -> np.ndarray:
+        terms, is_long = _terms(hashes), lengths >= least_bytes
+        used = np.flatnonzero(is_long if is_needed is None else is_long & is_needed[terms])
+        return owners[used] << TERM_BITS | terms[used]
 
-    def repeated_share(keys: np.ndarray) -> np.ndarray:
-        return 1 - np.bincount(sorted_distinct(keys) >> TERM_BITS, minlength=len(texts)) / counts
+    def repeated_share(hashes: np.ndarray) -> np.ndarray:
+        distinct = sorted_distinct(owners << TERM_BITS | _terms(hashes))
+        return 1 - np.bincount(distinct >> TERM_BITS, minlength=len(texts)) / counts
 
     whole = mixed(tail, head)
-    stems = [keyed(mixed(head << (64 - 8 * size), np.uint64(size)))[lengths >= size] for size in _STEM_BYTES]
-    present = _with_habits(np.concatenate([keyed(whole), *stems]), counts)
+    stems = (uses(mixed(head << (64 - 8 * size), np.uint64(size)), size) for size in _STEM_BYTES)
+    present = _with_habits(np.concatenate([uses(whole, 1), *stems]), counts)
     previous = np.where(np.diff(owners, prepend=-1) == 0, np.roll(whole, 1), 0)
     shapes = [
         np.sqrt(_byte_shares(texts)),
         np.log(counts) / 10,
         np.log1p(np.bincount(owners, lengths, len(texts)) / counts),
         np.bincount(owners, lengths <= 3, len(texts)) / counts,
-        repeated_share(keyed(whole)),
-        repeated_share(keyed(mixed(previous, whole))),
+        repeated_share(whole),
+        repeated_share(mixed(previous, whole)),
     ]
     return TextFeatures(present >> TERM_BITS, present & (1 << TERM_BITS) - 1, np.column_stack(shapes))
 
@@ -110,16 +118,16 @@ class TextClassifier:
         self.base_rates = base_rates
 
     @cached_property
-    def _is_weighted(self) -> np.ndarray:
-        is_weighted = np.zeros(1 << TERM_BITS, bool)
+    def _is_needed(self) -> np.ndarray:
+        """Flags the terms that have a weight, or whose habit has."""
+        is_needed = np.zeros(1 << TERM_BITS, bool)
         for model in self.models.values():
-            is_weighted[model.terms] = True
-        return is_weighted
+            is_needed[model.terms] = is_needed[model.terms ^ _HABIT_FLIP] = True
+        return is_needed
 
     def evidence(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        rows, terms, shapes = text_features(texts)
-        weighted = self._is_weighted[terms]
-        rows, (terms, uses) = rows[weighted], np.unique(terms[weighted], return_inverse=True)
+        rows, terms, shapes = text_features(texts, self._is_needed)
+        terms, uses = np.unique(terms, return_inverse=True)
         evidence = {}
         for label, model in self.models.items():
             _, here, there = np.intersect1d(terms, model.terms, assume_unique=True, return_indices=True)
