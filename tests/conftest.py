@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditloom.operators.ordered_groups import GROUP_LIMIT_SETTING
-from creditloom.session import build_session
+from creditloom.session import build_session, settings_in_force
+from creditloom.storage import keyed, scratch
 from tests.support import odd_rows
 from tests.support.tables import extend_tables
 
@@ -56,6 +57,16 @@ def tiny_groups(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(GROUP_LIMIT_SETTING)
 
 
+@pytest.fixture
+def large_batches(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat every batch as too large to broadcast, so that small tables take the joins meant for huge ones."""
+    monkeypatch.setattr(keyed, "MAX_LOOKUP_KEYS", 0)
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 @pytest.fixture
 def hadoop_only(spark: SparkSession, tmp_path: Path) -> str:
     """The test's `tmp_path`, mounted on a file system that nothing but Hadoop can open."""

@@ -1,4 +1,4 @@
-"""Counting what Spark reads, from an event log."""
+"""Counting what Spark reads, shuffles and writes, from an event log."""
 
 import json
 import tempfile
@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Reads:
-    """The records that tasks read from files and checkpoints; known once the block has ended."""
+    """The records that tasks read from files and checkpoints, shuffled and wrote; known once the block has ended."""
 
     records: int = 0
+    shuffled: int = 0
+    written: int = 0
+    plans: str = ""
 
 
 @contextmanager
@@ -34,5 +37,9 @@ def counted_reads(spark: SparkSession) -> Iterator[Reads]:
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "events").read_text().splitlines())
-        reads.records = sum(e["Task Metrics"]["Input Metrics"]["Records Read"] for e in events if "Task Metrics" in e)
+        events = list(map(json.loads, Path(folder, "events").read_text().splitlines()))
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        reads.records = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        reads.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        reads.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+        reads.plans = "".join(event.get("physicalPlanDescription", "") for event in events)

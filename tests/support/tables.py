@@ -51,6 +51,12 @@ def txn(txn_id, wallet, action, seconds, amount=ONE_TOKEN, reserve="DAI", **more
     }
 
 
+def steady_history(rows: int, wallets: int = 100) -> list[dict]:
+    """Rows of `wallet_txns` in which each wallet deposits, borrows and repays in turn, once a day."""
+    actions = ("deposit", "borrow", "repay")
+    return [txn(n, f"w{n % wallets}", actions[n // wallets % 3], T0 + n // wallets * DAY) for n in range(rows)]
+
+
 def write_table(folder: Path, name: str, rows: Sequence[dict]) -> str:
     """Write one input table into `folder`, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
