@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.frames import union_all
 from creditloom.functions.score_ranges import score_segment
 from creditloom.functions.times import utc_date
-from creditloom.operators.ordered_groups import OrderedGroups
-from creditloom.operators.rules import score_totals
+from creditloom.operators.ordered_groups import OrderedGroups, group_limit
+from creditloom.operators.rules import rule_scores, score_totals
 from creditloom.operators.signals import HEALTHY_CYCLE, healthy_cycles, per_timeline, with_day, with_signals
 from creditloom.operators.totals import PLAIN_TOTALS, SEQUENCE_TOTALS, merge_parts, totals_of_rows
 from creditloom.sources.history import clean_history
@@ -19,6 +20,8 @@ from creditloom.streaming.job import StreamJob
 
 # Gaps, repeats and cycles look back at most this many rows, and so at most this many active days.
 _REACH = len(HEALTHY_CYCLE) - 1
+# Up to so many transactions, going through a wallet's history again costs less than keeping it by day.
+SHORT_HISTORY = 1_000
 
 
 class Revision(NamedTuple):
@@ -32,8 +35,19 @@ class Revision(NamedTuple):
     transactions: DataFrame
 
 
+class Intake(NamedTuple):
+    """The touched wallets with a `short` history, and the `revision` of the others if there are any.
+
+    `histories` are all transactions of the former, and perhaps those of a few more wallets.
+    """
+
+    short: Lookup
+    histories: DataFrame
+    revision: Revision | None
+
+
 class DailyHistory:
-    """Stored transactions with an index of each wallet's active days.
+    """Stored transactions with an index of each busy wallet's active days.
 
     A new transaction changes the signals only of its own day and of the wallet's next active days.
     The index finds those, so a batch never sorts the rest of a busy wallet's history again.
@@ -41,13 +55,36 @@ class DailyHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"txn_id bigint, {TRANSACTION_SCHEMA}, day date"
+        self.spark = spark
         self.transactions = HistoryTable(spark, f"{folder}/transactions", schema, ["wallet", "day"])
+        self.sizes = HistoryTable(spark, f"{folder}/sizes", "wallet string, rows bigint, is_busy boolean", ["wallet"])
         self.active_days = HistoryTable(spark, f"{folder}/active_days", "wallet string, day date", ["wallet", "day"])
 
-    def take_in(self, rows: DataFrame, batch: int) -> Revision:
-        arrived = self.transactions.append(with_day(rows), batch)
-        wallets = Lookup(arrived, "wallet")
-        known_days, new_days = self.active_days.look_up(wallets, batch), arrived.select("wallet", "day").distinct()
+    def take_in(self, rows: DataFrame, batch: int) -> Intake:
+        arrived = self.transactions.append(with_day(rows), batch, rows.count())
+        wallets = self._count(arrived, batch)
+        short, busy = (Lookup(wallets.where(kind), "wallet") for kind in ("NOT is_busy", "is_busy"))
+        revision = None
+        if busy.hashes != []:
+            # All days of a wallet that has just become busy are new to the index.
+            unindexed = Lookup(wallets.where("is_busy AND NOT was_busy"), "wallet")
+            earlier = self.transactions.look_up(unindexed, batch).select("wallet", "day")
+            revision = self._revise(busy, busy.matching(arrived.select("wallet", "day")).union(earlier), batch)
+        return Intake(short, self.transactions.candidates(short, batch + 1), revision)
+
+    def _count(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """Note the rows that a batch adds to each wallet, and tell whether the wallet `was_busy` and `is_busy`."""
+        added = checkpoint(arrived.groupBy("wallet").agg(F.count("*").alias("rows")))
+        known = self.sizes.candidates(Lookup(added, "wallet"), batch).groupBy("wallet")
+        earlier = known.agg(F.sum("rows").alias("earlier_rows"), F.max("is_busy").alias("was_busy"))
+        is_long = F.col("rows") + F.col("earlier_rows") > min(SHORT_HISTORY, group_limit(self.spark))
+        wallets = added.join(earlier, "wallet", "left").fillna({"earlier_rows": 0, "was_busy": False})
+        wallets = checkpoint(wallets.withColumn("is_busy", F.col("was_busy") | is_long))
+        self.sizes.append(wallets.select(self.sizes.columns), batch, wallets.count())
+        return wallets
+
+    def _revise(self, wallets: Lookup, arrived: DataFrame, batch: int) -> Revision:
+        known_days, new_days = self.active_days.look_up(wallets, batch), arrived.distinct()
         # This window has one row per day, however many transactions the wallet makes.
         by_day = Window.partitionBy("wallet").orderBy("day")
         days = checkpoint(
@@ -68,7 +105,7 @@ class DailyHistory:
 
 
 class LiveRuleScores(StreamJob):
-    """Every wallet's full rule score, merged from stored totals per day and reserve."""
+    """Every wallet's full rule score; that of a busy wallet is merged from stored totals per day and reserve."""
 
     _TOTALS = PLAIN_TOTALS | SEQUENCE_TOTALS
 
@@ -88,18 +125,17 @@ class LiveRuleScores(StreamJob):
         return clean_history(stream)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        revision = self.history.take_in(rows, batch)
-        self.daily_totals.upsert(per_timeline(revision.transactions, self._revised_totals), batch)
-        parts = self.daily_totals.look_up(revision.wallets)
-        scores = score_totals(merge_parts(parts, self._TOTALS, ["day", "reserve"])).select(
-            "wallet",
-            F.col("transactions").alias("total_transactions"),
-            "last_ts",
-            "base_score",
-            "rule_score",
-            score_segment(F.col("rule_score")).alias("segment"),
-        )
-        self.table.upsert(scores, batch)
+        short, histories, revision = self.history.take_in(rows, batch)
+        scores = [short.matching(self._as_stored(rule_scores(histories)))]
+        if revision:
+            self.daily_totals.upsert(per_timeline(revision.transactions, self._revised_totals), batch)
+            parts = self.daily_totals.look_up(revision.wallets)
+            scores.append(self._as_stored(score_totals(merge_parts(parts, self._TOTALS, ["day", "reserve"]))))
+        self.table.upsert(union_all(scores), batch, row_count=short.values.count())
+
+    def _as_stored(self, scores: DataFrame) -> DataFrame:
+        shown = {"total_transactions": F.col("transactions"), "segment": score_segment(F.col("rule_score"))}
+        return checkpoint(scores.withColumns(shown).select(self.table.columns))
 
     def _revised_totals(self, timelines: OrderedGroups) -> DataFrame:
         revised = with_signals(timelines).where("is_revised")
@@ -122,11 +158,14 @@ class LiveCycles(StreamJob):
         return clean_history(stream)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        revision = self.history.take_in(rows, batch)
+        short, histories, revision = self.history.take_in(rows, batch)
 
         def finished_on_revised_days(cycles: DataFrame) -> DataFrame:
             dated = cycles.withColumn("day", utc_date(F.col("finished_at")))
             return dated.join(revision.days, ["wallet", "day"], "left_semi").drop("day")
 
-        found = checkpoint(finished_on_revised_days(healthy_cycles(revision.transactions)))
-        self.table.upsert(found, batch, replacing=finished_on_revised_days(self.table.read(near=revision.wallets)))
+        found, known = short.matching(checkpoint(healthy_cycles(histories))), self.table.look_up(short)
+        if revision:
+            found = found.unionByName(checkpoint(finished_on_revised_days(healthy_cycles(revision.transactions))))
+            known = known.unionByName(finished_on_revised_days(self.table.look_up(revision.wallets)))
+        self.table.upsert(found, batch, replacing=known, row_count=found.count())

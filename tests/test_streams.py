@@ -26,7 +26,7 @@ from tests.support.odd_rows import record
 from tests.support.reads import counted_reads
 from tests.support.score_laws import assert_blended, r_squared
 from tests.support.stops import Stopped, stop
-from tests.support.tables import DAY, T0, txn, utc, write_table
+from tests.support.tables import DAY, T0, steady_history, txn, utc, write_table
 
 
 def run_roughly(make_job, tables: str, folder: Path):
@@ -264,3 +264,15 @@ def test_refitted_models_are_swapped_in_by_arrival_time_whatever_the_batches(spa
     differing = {wallet for wallet, row in scores.items() if row["model_score"] != first[wallet]["model_score"]}
     assert differing == {wallet for wallet, row in scores.items() if row["model_version"]}
     assert 0.25 * len(scores) < len(differing) < len(scores)
+
+
+def rows_shuffled_per_transaction(job, folder: Path) -> float:
+    with counted_reads(job.spark) as work:
+        deliver(job, folder, *steady_history(6000))
+    return work.shuffled / 6000
+
+
+def test_scoring_short_histories_takes_two_shuffles(spark, tmp_path, large_batches):
+    job = LiveRuleScores(spark, f"{tmp_path}/job")
+    assert rows_shuffled_per_transaction(job, tmp_path) < 2.5
+    assert_rows(job.result().groupBy("total_transactions").count(), [(60, 100)])
