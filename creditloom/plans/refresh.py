@@ -16,7 +16,7 @@ from creditloom.operators.score_history import monthly_scores
 from creditloom.sources.history import clean_history
 from creditloom.sources.tables import TRANSACTION_SCHEMA
 from creditloom.storage.keyed import HistoryTable, Lookup, UpsertTable
-from creditloom.storage.scratch import scratch_scope, scratch_table
+from creditloom.storage.scratch import checkpoint, scratch_scope, scratch_table
 from creditloom.storage.tables import AppendTable, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -53,9 +53,10 @@ class FeatureRefresh:
         if self.features.has_reached(batch):
             log.info("The batch of %s is already done", batch_date)
             return
-        arrived = self.history.append(rows, batch)
+        arrived = self.history.append(rows, batch, rows.count())
         with scratch_scope(raw.sparkSession):
-            self.features.upsert(self._refreshed_rows(arrived, batch), batch)
+            wallets = Lookup(arrived, "wallet")
+            self.features.upsert(self._refreshed_rows(wallets, batch), batch, row_count=wallets.values.count())
 
     def apply_by_month(self, raw: DataFrame) -> DataFrame:
         """Take in a raw table as one batch per UTC month of arrival, and return the feature table."""
@@ -76,11 +77,10 @@ class FeatureRefresh:
         elif last > 0 and not self.features.has_reached(last):
             raise ValueError(f"the batch of {date.fromordinal(last)} must be finished first")
 
-    def _refreshed_rows(self, arrived: DataFrame, batch: int) -> DataFrame:
-        wallets = Lookup(arrived, "wallet")
-        refreshed = with_rule_score(wallet_features(self.history.look_up(wallets)))
-        counted = self.features.look_up(wallets).select("wallet", "refreshes")
-        return refreshed.join(counted, "wallet", "left").select(
+    def _refreshed_rows(self, wallets: Lookup, batch: int) -> DataFrame:
+        refreshed = with_rule_score(wallet_features(self.history.candidates(wallets)))
+        counted = self.features.candidates(wallets).select("wallet", "refreshes")
+        return refreshed.join(checkpoint(wallets.values.join(counted, "wallet", "left")), "wallet").select(
             "wallet",
             F.expr("coalesce(refreshes, 0) + 1").alias("refreshes"),
             F.lit(date.fromordinal(batch)).alias("last_batch"),

@@ -10,7 +10,7 @@ from creditloom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.reads import counted_reads
 from tests.support.stops import Stopped, stop
-from tests.support.tables import DAY, T0, txn, utc, write_table
+from tests.support.tables import DAY, T0, steady_history, txn, utc, write_table
 
 ORDERED_QUERIES = [
     (queries.monthly_score_backfill, "monthly_scores"),
@@ -119,3 +119,13 @@ def test_refreshing_one_wallet_reads_a_sliver_of_a_large_history(spark, tmp_path
         job.apply_batch(raw("second", [txn(rows, "w7", "borrow", T0 + DAY)]), date(2024, 1, 2))
     assert 0 < reads.records < 0.05 * rows
     assert_rows(job.features.read().where("refreshes = 2").select("wallet", "total_transactions"), [("w7", 6)])
+
+
+def test_a_large_batch_is_refreshed_without_joining_or_copying_the_history(spark, tmp_path, large_batches):
+    rows, job = 6000, FeatureRefresh(spark, f"{tmp_path}/job")
+    raw = read_table(spark, write_table(tmp_path, "wallet_txns", steady_history(rows)), "wallet_txns")
+    with counted_reads(spark) as work:
+        job.apply_batch(raw, date(2024, 1, 1))
+    assert work.shuffled < 2.5 * rows
+    assert work.written < 1.2 * rows
+    assert_rows(job.features.read().groupBy("refreshes", "total_transactions").count(), [(1, 60, 100)])
