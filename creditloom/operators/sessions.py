@@ -12,22 +12,27 @@ from creditloom.frames import named
 from creditloom.functions.times import MICROS_PER_SECOND, period_number
 from creditloom.operators.ordered_groups import OrderedGroups, per_group
 from creditloom.operators.signals import RAPID_GAP_SECONDS
-from creditloom.storage.scratch import checkpoint
 
 _ORDER = ["first_ts", "last_ts", "action"]
 
 
 def as_stretches(transactions: DataFrame) -> DataFrame:
-    """Pre-aggregate by clock periods too short to hold a long pause, however busy a wallet is."""
-    period = period_number(F.col("ts"), RAPID_GAP_SECONDS).alias("period")
-    spans = named({"first_ts": "min(ts)", "last_ts": "max(ts)", "transactions": "count(*)"})
-    return transactions.groupBy("wallet", "action", period).agg(*spans).drop("period")
+    """Each transaction as a stretch of its own."""
+    return transactions.selectExpr("wallet", "action", "ts AS first_ts", "ts AS last_ts", "1L AS transactions")
+
+
+def _by_period(stretches: DataFrame) -> DataFrame:
+    """Unite stretches that start in one clock period too short to hold a long pause; no two are equal after that."""
+    period = period_number(F.col("first_ts"), RAPID_GAP_SECONDS).alias("period")
+    spans = named({"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "transactions": "sum(transactions)"})
+    return stretches.groupBy("wallet", "action", period).agg(*spans).drop("period")
 
 
 def merge_stretches(stretches: DataFrame) -> DataFrame:
-    """One stretch per session and action, with the session's start as `first_ts`."""
+    """One stretch per session and action, with the session's start as `first_ts`. `stretches` should be stored."""
 
     def merge(wallets: OrderedGroups) -> DataFrame:
+        wallets = wallets.reordered(_by_period(wallets.rows), _ORDER)
         reached = wallets.rows.withColumn("reached", F.unix_micros("last_ts"))
         reached = wallets.accumulated(reached, {"reached": "max"}, include_current=False)
         continues = F.unix_micros("first_ts") - F.col("reached") < RAPID_GAP_SECONDS * MICROS_PER_SECOND
@@ -38,8 +43,7 @@ def merge_stretches(stretches: DataFrame) -> DataFrame:
             .agg(*named({"last_ts": "max(last_ts)", "transactions": "sum(transactions)"}))
         )
 
-    unique = stretches.groupBy("wallet", *_ORDER).agg(F.sum("transactions").alias("transactions"))
-    return per_group(checkpoint(unique), ["wallet"], _ORDER, merge)
+    return per_group(stretches, ["wallet"], _ORDER, merge)
 
 
 def sessions(merged: DataFrame) -> DataFrame:

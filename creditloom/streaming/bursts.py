@@ -30,13 +30,16 @@ class BurstSessions(StreamJob):
         return clean_history(stream).select("wallet", "action", "ts")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = checkpoint(as_stretches(rows))
+        arrived = as_stretches(rows)
         wallets = Lookup(arrived, "wallet")
-        nearby = checkpoint(_sessions_near(self.table.read(near=wallets), arrived))
-        reopened = _stretches_of(nearby, self.actions.read(batch, wallets))
+        keys = self.table.keys
+        wanted = checkpoint(_sessions_near(self.table.unmerged(wallets), arrived).select(keys))
+        nearby = checkpoint(self.table.rows_of(wanted, wallets).select(*keys, "last_ts"))
+        reopened = checkpoint(self.actions.rows_of(wanted, wallets, batch).join(nearby, keys))
         merged = checkpoint(merge_stretches(reopened.unionByName(arrived)))
-        self.actions.upsert(merged.drop("last_ts"), batch, replacing=reopened)
-        self.table.upsert(sessions(merged), batch, replacing=nearby)
+        row_count = merged.count()
+        self.actions.upsert(merged.drop("last_ts"), batch, replacing=reopened, row_count=row_count)
+        self.table.upsert(sessions(merged), batch, replacing=nearby, row_count=row_count)
 
     def result(self) -> DataFrame:
         return self.table.read().where("transactions >= 2")
@@ -51,12 +54,4 @@ def _sessions_near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     is_near = F.expr(
         "wallet = span_wallet AND unix_seconds(last_ts) >= span_start AND unix_seconds(first_ts) <= span_end"
     )
-    nearby = stored.join(broadcast_if_small(checkpoint(spans)), is_near, "left_semi")
-    return nearby.select("wallet", "first_ts", "last_ts")
-
-
-def _stretches_of(some_sessions: DataFrame, actions: DataFrame) -> DataFrame:
-    """The stored actions of some sessions, each with its session's span."""
-    wanted, keys = broadcast_if_small(some_sessions), ["wallet", "first_ts"]
-    # Unlike the inner join, the semi-join filters the table before its changes are laid over it.
-    return actions.join(wanted, keys, "left_semi").join(wanted, keys)
+    return stored.join(broadcast_if_small(checkpoint(spans)), is_near, "left_semi")

@@ -276,3 +276,10 @@ def test_scoring_short_histories_takes_two_shuffles(spark, tmp_path, large_batch
     job = LiveRuleScores(spark, f"{tmp_path}/job")
     assert rows_shuffled_per_transaction(job, tmp_path) < 2.5
     assert_rows(job.result().groupBy("total_transactions").count(), [(60, 100)])
+
+
+def test_finding_sessions_takes_four_shuffles(spark, tmp_path, large_batches):
+    job = BurstSessions(spark, f"{tmp_path}/job")
+    assert rows_shuffled_per_transaction(job, tmp_path) < 4.5
+    joined = deliver(job, tmp_path, txn(6000, "w7", "borrow", T0 - 1))
+    assert_rows(joined.select("wallet", "transactions", "unique_actions"), [("w7", 2, 2)])
