@@ -283,3 +283,10 @@ def test_finding_sessions_takes_four_shuffles(spark, tmp_path, large_batches):
     assert rows_shuffled_per_transaction(job, tmp_path) < 4.5
     joined = deliver(job, tmp_path, txn(6000, "w7", "borrow", T0 - 1))
     assert_rows(joined.select("wallet", "transactions", "unique_actions"), [("w7", 2, 2)])
+
+
+def test_cycles_of_short_histories_are_cheap_and_outlast_a_wallet_becoming_busy(spark, tmp_path, large_batches):
+    job = LiveCycles(spark, f"{tmp_path}/job")
+    assert rows_shuffled_per_transaction(job, tmp_path) < 3
+    cycles = deliver(job, tmp_path, *(txn(6000 + n, "w7", "transfer", T0 + n) for n in range(1000)))
+    assert_rows(cycles.groupBy(cycles.wallet == "w7").count(), [(True, 19), (False, 99 * 20)])
