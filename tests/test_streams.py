@@ -290,3 +290,11 @@ def test_cycles_of_short_histories_are_cheap_and_outlast_a_wallet_becoming_busy(
     assert rows_shuffled_per_transaction(job, tmp_path) < 3
     cycles = deliver(job, tmp_path, *(txn(6000 + n, "w7", "transfer", T0 + n) for n in range(1000)))
     assert_rows(cycles.groupBy(cycles.wallet == "w7").count(), [(True, 19), (False, 99 * 20)])
+
+
+def test_a_replay_delivers_every_row_without_sorting(spark, tmp_path):
+    rows = [*steady_history(300), txn(300, "w", "deposit", T0, stored_at=None)]
+    with counted_reads(spark) as work:
+        streams = list(replay_table(spark, write_table(tmp_path, "wallet_txns", rows), "wallet_txns"))
+    assert "Sort" not in work.plans
+    assert (len(streams), ReplayFilter(spark, f"{tmp_path}/job").catch_up(streams[-1]).count()) == (3, 301)
