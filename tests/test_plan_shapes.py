@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from creditloom import frames
 from creditloom.operators.features import wallet_features
 from creditloom.operators.rules import rule_scores
 from creditloom.operators.score_history import scores_before_borrows
@@ -91,3 +92,10 @@ def test_slicing_scans_the_source_three_times(spark, tables, tiny_groups, operat
     transactions = home_transactions(spark, tables)
     operator(transactions.mapInArrow(counted, transactions.schema)).collect()
     assert seen.value == 3 * transactions.count()
+
+
+def test_more_transactions_make_more_tasks_for_replaying_borrows(spark, larger_tables, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 200)
+    plan = plan_of(history.score_before_each_borrow(spark, larger_tables))
+    (tasks,) = re.findall(r"hashpartitioning\(wallet#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert 50 < home_transactions(spark, larger_tables).count() / int(tasks) < 800
