@@ -8,7 +8,7 @@ from creditloom import frames
 from creditloom.operators.features import wallet_features
 from creditloom.operators.rules import rule_scores
 from creditloom.operators.score_history import scores_before_borrows
-from creditloom.queries import features, history, scores
+from creditloom.queries import features, history, ingest, scores
 from creditloom.queries.inputs import home_transactions
 from creditloom.sources.exports import export_transactions, load_exports
 from creditloom.sources.feed import accepted_messages, parse_messages
@@ -99,3 +99,10 @@ def test_more_transactions_make_more_tasks_for_replaying_borrows(spark, larger_t
     plan = plan_of(history.score_before_each_borrow(spark, larger_tables))
     (tasks,) = re.findall(r"hashpartitioning\(wallet#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert 50 < home_transactions(spark, larger_tables).count() / int(tasks) < 800
+
+
+def test_the_load_summary_groups_ids_only_in_tasks_of_bounded_size(spark, tables, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    plan = plan_of(ingest.daily_ingest_summary(spark, tables))
+    tasks = frames.tasks_for(read_table(spark, tables, "wallet_txns").count())
+    assert (plan.count(f", {tasks}), REPARTITION_BY_NUM"), operators(plan, "Expand")) == (2, 0)
