@@ -51,17 +51,18 @@ class DailyHistory:
 
     A new transaction changes the signals only of its own day and of the wallet's next active days.
     The index finds those, so a batch never sorts the rest of a busy wallet's history again.
+    Of a transaction, only its id and the columns of `kept_schema` are stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"txn_id bigint, {TRANSACTION_SCHEMA}, day date"
+    def __init__(self, spark: SparkSession, folder: str, kept_schema: str = TRANSACTION_SCHEMA):
+        schema = f"txn_id bigint, {kept_schema}, day date"
         self.spark = spark
         self.transactions = HistoryTable(spark, f"{folder}/transactions", schema, ["wallet", "day"])
         self.sizes = HistoryTable(spark, f"{folder}/sizes", "wallet string, rows bigint, is_busy boolean", ["wallet"])
         self.active_days = HistoryTable(spark, f"{folder}/active_days", "wallet string, day date", ["wallet", "day"])
 
     def take_in(self, rows: DataFrame, batch: int) -> Intake:
-        arrived = self.transactions.append(with_day(rows), batch, rows.count())
+        arrived = self.transactions.append(with_day(rows).select(self.transactions.columns), batch, rows.count())
         wallets = self._count(arrived, batch)
         short, busy = (Lookup(wallets.where(kind), "wallet") for kind in ("NOT is_busy", "is_busy"))
         revision = None
@@ -151,7 +152,7 @@ class LiveCycles(StreamJob):
             "wallet string, deposit_txn_id bigint, borrow_txn_id bigint, repay_txn_id bigint, "
             "started_at timestamp, finished_at timestamp"
         )
-        self.history = DailyHistory(spark, folder)
+        self.history = DailyHistory(spark, folder, "wallet string, action string, ts timestamp")
         self.table = UpsertTable(spark, f"{folder}/cycles", schema, ["wallet", "deposit_txn_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -298,3 +298,11 @@ def test_a_replay_delivers_every_row_without_sorting(spark, tmp_path):
         streams = list(replay_table(spark, write_table(tmp_path, "wallet_txns", rows), "wallet_txns"))
     assert "Sort" not in work.plans
     assert (len(streams), ReplayFilter(spark, f"{tmp_path}/job").catch_up(streams[-1]).count()) == (3, 301)
+
+
+def test_cycles_are_found_without_storing_amounts_or_reserves(spark, tmp_path):
+    job = LiveCycles(spark, f"{tmp_path}/job")
+    assert deliver(job, tmp_path, *steady_history(300)).count() == 100
+    stored = spark.read.parquet(job.history.transactions.latest().path)
+    assert stored.count() == 300
+    assert not {"amount", "reserve"} & set(stored.columns)
