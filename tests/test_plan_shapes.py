@@ -13,6 +13,7 @@ from creditloom.queries.inputs import home_transactions
 from creditloom.sources.exports import export_transactions, load_exports
 from creditloom.sources.feed import accepted_messages, parse_messages
 from creditloom.sources.tables import read_table
+from creditloom.storage.keyed import UpsertTable
 
 
 @pytest.fixture
@@ -106,3 +107,15 @@ def test_the_load_summary_groups_ids_only_in_tasks_of_bounded_size(spark, tables
     plan = plan_of(ingest.daily_ingest_summary(spark, tables))
     tasks = frames.tasks_for(read_table(spark, tables, "wallet_txns").count())
     assert (plan.count(f", {tasks}), REPARTITION_BY_NUM"), operators(plan, "Expand")) == (2, 0)
+
+
+def test_large_versions_are_merged_in_tasks_of_bounded_size(spark, tmp_path, large_batches, plan_of, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
+    for batch in range(3):
+        table.upsert(spark.range(500 * batch, 500 * batch + 1000).selectExpr("id", f"{batch} AS batch"), batch)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    plan = plan_of(table.read())
+    (tasks,) = re.findall(r"hashpartitioning\(id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) > 20
+    assert operators(plan, "SortMergeJoin") == 0
+    assert sorted(table.read().collect()) == [(n, min(n // 500, 2)) for n in range(2000)]

@@ -15,6 +15,7 @@ from creditloom.queries.sql import statement
 from creditloom.sources.export_folder import watch_export_folder
 from creditloom.sources.replay import replay_table
 from creditloom.sources.tables import read_table, watch_table
+from creditloom.streaming import totals
 from creditloom.streaming.bursts import BurstSessions
 from creditloom.streaming.ingest import ExportIngest, FeedIngest, ReplayFilter
 from creditloom.streaming.risk_engine import BorrowTerms, LiveModelScores, RefittingModelScores
@@ -306,3 +307,12 @@ def test_cycles_are_found_without_storing_amounts_or_reserves(spark, tmp_path):
     stored = spark.read.parquet(job.history.transactions.latest().path)
     assert stored.count() == 300
     assert not {"amount", "reserve"} & set(stored.columns)
+
+
+@pytest.mark.parametrize(("kind", "groups"), [(DailyActivity, 600), (RunningFeatures, 100)])
+def test_a_large_history_gets_more_state_partitions_and_keeps_them(spark, tmp_path, monkeypatch, kind, groups):
+    monkeypatch.setattr(totals, "ROWS_PER_STATE_PARTITION", 50)
+    assert deliver(kind(spark, f"{tmp_path}/job", expected_rows=600), tmp_path, *steady_history(600)).count() == groups
+    assert deliver(kind(spark, f"{tmp_path}/job"), tmp_path, txn(600, "w7", "repay", T0)).count() == groups
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/job/checkpoint")
+    assert (state.first()["numPartitions"], spark.conf.get("spark.sql.shuffle.partitions")) == (12, "8")
