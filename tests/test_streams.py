@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from creditloom.models.scoring import ModelSettings
 from creditloom.operators.features import wallet_features
@@ -316,3 +317,17 @@ def test_a_large_history_gets_more_state_partitions_and_keeps_them(spark, tmp_pa
     assert deliver(kind(spark, f"{tmp_path}/job"), tmp_path, txn(600, "w7", "repay", T0)).count() == groups
     state = spark.read.format("state-metadata").load(f"{tmp_path}/job/checkpoint")
     assert (state.first()["numPartitions"], spark.conf.get("spark.sql.shuffle.partitions")) == (12, "8")
+
+
+def test_a_backlog_is_added_up_in_small_splits(spark, tmp_path, monkeypatch):
+    rows = pq.read_table(f"{write_table(tmp_path, 'wallet_txns', steady_history(6000))}/wallet_txns.parquet")
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(rows, tmp_path / "inbox" / "backlog.parquet", row_group_size=500)
+    monkeypatch.setattr(totals, "BYTES_PER_TASK", (tmp_path / "inbox" / "backlog.parquet").stat().st_size // 4)
+    stream = watch_table(spark, f"{tmp_path}/inbox", "wallet_txns")
+    by_task = stream.withColumn("user_wallet", F.spark_partition_id().cast("string"))
+    features = RunningFeatures(spark, f"{tmp_path}/job").catch_up(by_task)
+    counts = [row["total_transactions"] for row in features.collect()]
+    assert sum(counts) == 6000
+    assert max(counts) <= 2500
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
