@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from creditloom.operators import quantiles
 from creditloom.operators.quantiles import exact_quantiles
 from creditloom.storage.scratch import checkpoint
 from tests.support.compare import assert_rows
+from tests.support.reads import counted_reads
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.9, 1.0]
 GROUP_SIZES = {"one": 1, "two": 2, "just bracketed": 4_000, "large": 30_001}
@@ -62,3 +64,17 @@ def test_nulls_are_ignored_and_infinity_ranks_highest(spark, row_count):
     values = spark.createDataFrame([(1.0,), (None,), (math.inf,), (3.0,)], "x double")
     found = exact_quantiles(values, ["x"], [0.25, 0.5, 0.75, 1.0], row_count=row_count)
     assert_rows(found, [("x", 0.25, 2.0), ("x", 0.5, 3.0), ("x", 0.75, math.inf), ("x", 1.0, math.inf)])
+
+
+def test_values_are_tallied_once_for_all_probabilities(spark, frame, groups):
+    with counted_reads(spark) as reads:
+        found = exact_quantiles(frame, frame.columns[1:], PROBABILITIES, ["key"])
+    groupings = re.findall(r"Keys \[\d+\]: (.*)\nFunctions .*partial_count\(1\)", reads.plans)
+    assert "probability" not in groupings[0]
+    assert_rows(found, expected(groups))
+
+
+def test_overlapping_brackets_each_give_their_exact_quantile(frame, groups):
+    close = [0.5, 0.499, 0.5005, 0.503]
+    found = exact_quantiles(frame.where("key = 'large'"), ["heavy_tailed"], close)
+    assert_rows(found, [("heavy_tailed", p, float(np.quantile(groups["large"]["heavy_tailed"], p))) for p in close])
