@@ -119,3 +119,8 @@ def test_large_versions_are_merged_in_tasks_of_bounded_size(spark, tmp_path, lar
     assert int(tasks) > 20
     assert operators(plan, "SortMergeJoin") == 0
     assert sorted(table.read().collect()) == [(n, min(n // 500, 2)) for n in range(2000)]
+
+
+def test_only_amounts_with_stray_characters_are_rewritten(spark, tables, plan_of):
+    plan = plan_of(home_transactions(spark, tables))
+    assert plan.count("ELSE regexp_replace(") == plan.count("regexp_replace(") == 1
