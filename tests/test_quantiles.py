@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from creditloom.operators import quantiles
+from creditloom.operators import quantiles, sorted_runs
+from creditloom.operators.ordered_groups import GROUP_LIMIT_SETTING
 from creditloom.operators.quantiles import exact_quantiles
+from creditloom.session import settings_in_force
 from creditloom.storage.scratch import checkpoint
 from tests.support.compare import assert_rows
 from tests.support.reads import counted_reads
@@ -78,3 +80,21 @@ def test_overlapping_brackets_each_give_their_exact_quantile(frame, groups):
     close = [0.5, 0.499, 0.5005, 0.503]
     found = exact_quantiles(frame.where("key = 'large'"), ["heavy_tailed"], close)
     assert_rows(found, [("heavy_tailed", p, float(np.quantile(groups["large"]["heavy_tailed"], p))) for p in close])
+
+
+@pytest.mark.parametrize("block_rows", [1, 130_000])
+def test_sorted_runs_give_exact_quantiles_from_one_read(spark, frame, groups, monkeypatch, block_rows):
+    monkeypatch.setattr(sorted_runs, "BLOCK_ROWS", block_rows)
+    row_count = frame.count()
+    with settings_in_force(spark, {GROUP_LIMIT_SETTING: 1000}), counted_reads(spark) as reads:
+        found = exact_quantiles(frame.coalesce(2), frame.columns[1:], PROBABILITIES, ["key"], row_count)
+        assert_rows(found, expected(groups))
+    assert reads.records < 1.1 * row_count
+
+
+def test_sorted_runs_ignore_nulls_and_rank_infinity_highest(spark, tiny_groups):
+    rows = [(None, x, None) for x in (1.0, None, math.inf, 3.0, -math.inf) for _ in range(300)]
+    values = spark.createDataFrame(rows, "key string, x double, empty double").coalesce(1)
+    found = exact_quantiles(values, ["x", "empty"], [0.0, 0.3, 0.5, 0.7, 1.0], ["key"], len(rows))
+    wanted = {0.0: -math.inf, 0.3: 1.0, 0.5: 2.0, 0.7: 3.0, 1.0: math.inf}
+    assert_rows(found, [(None, "x", *pair) for pair in wanted.items()])

@@ -3,10 +3,13 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.operators import timeline_arrays
 from creditloom.operators.features import wallet_features
+from creditloom.operators.ordered_groups import GROUP_LIMIT_SETTING
 from creditloom.queries.inputs import home_transactions
+from creditloom.session import settings_in_force
 from creditloom.sources.tables import TRANSACTION_SCHEMA
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -71,3 +74,52 @@ def test_chunks_keep_wallets_whole(odd_transactions, many_transactions, monkeypa
     whole = sorted(wallet_features(odd_transactions, tie_break=BY_CONTENT).collect())
     monkeypatch.setattr(timeline_arrays, "CHUNK_ROWS", 25)
     assert sorted(wallet_features(odd_transactions, tie_break=BY_CONTENT).collect()) == whole
+
+
+def busy_transactions(spark, seconds: str):
+    # Made up for the test: two busy wallets, and 50 with eight transactions each.
+    return spark.range(1200, numPartitions=2).selectExpr(
+        "id AS txn_id",
+        "if(id < 800, concat('busy', id % 2), concat('w', id % 50)) AS wallet",
+        "array('deposit', 'borrow', 'repay')[pmod(hash(id), 3)] AS action",
+        "array('DAI', 'WETH', NULL)[pmod(hash(id, 1), 3)] AS reserve",
+        "double(pmod(hash(id, 2), 1000)) AS amount",
+        f"timestamp_seconds({seconds}) AS ts",
+    )
+
+
+def test_a_large_table_with_busy_wallets_converts_each_amount_once(spark, many_transactions, tiny_groups):
+    converted = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def convert(amount):
+        converted.add(1)
+        return amount
+
+    settings = spark.conf.getAll
+    transactions = busy_transactions(spark, "id * 100").withColumn("amount", convert("amount"))
+    assert len(wallet_features(transactions).collect()) == 52
+    assert converted.value == 1200
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("seconds", "limit"),
+    [("pmod(hash(id, 3), 300) * 4000", 100), ("nullif(id * id, 0)", 8), ("id % 3", 30)],
+    ids=["tied times", "slices shorter than a run", "floods within an instant"],
+)
+def test_slices_of_busy_wallets_add_up_to_their_whole_timelines(spark, monkeypatch, seconds, limit):
+    transactions = busy_transactions(spark, seconds)
+    whole = wallet_features(transactions)
+    monkeypatch.setattr(timeline_arrays, "MANY_TRANSACTIONS", 0)
+    with settings_in_force(spark, {GROUP_LIMIT_SETTING: limit}):
+        sliced = wallet_features(transactions)
+    assert sliced.dtypes == whole.dtypes
+    assert_rows(sliced, whole)
+
+
+def test_slices_and_windows_agree_on_odd_transactions(spark, odd_transactions, monkeypatch):
+    with settings_in_force(spark, {GROUP_LIMIT_SETTING: 30}):
+        by_windows = wallet_features(odd_transactions, tie_break=BY_CONTENT)
+        monkeypatch.setattr(timeline_arrays, "MANY_TRANSACTIONS", 0)
+        assert_rows(wallet_features(odd_transactions, tie_break=BY_CONTENT), by_windows)
